@@ -1,8 +1,6 @@
 """Serving requests for a sensor's time range from the archive, the live feed or both.
 
 The feed reaches back seven days from the moment a request runs; anything older comes from the archive.
-A request meets its data through the calendar days it covers, which turns a range join into an equi-join
-and spreads a much-requested sensor over its days.
 """
 
 from __future__ import annotations
@@ -12,6 +10,7 @@ from pyspark.sql import functions as F
 
 from fluxloom.functions.clock import DAY, day_of, days_between, plus_seconds
 from fluxloom.operators.minutes import added_sums, with_means
+from fluxloom.operators.rows import join_ranges
 
 FEED_DAYS = 7
 
@@ -65,15 +64,11 @@ def collect_minutes(routed: DataFrame, tiers: DataFrame) -> DataFrame:
     Archive files are taken whole by their day, so their readings may run past the archive span and blend
     with the feed's there.
     """
-    ts, first, last = F.col("ts"), F.col("range_from"), F.col("range_to")
-    # The planner sizes exploded rows as if they were the requests themselves, so it must not broadcast them.
-    request_days = routed.withColumn("day", F.explode(days_between(first, last))).hint("merge")
-    from_feed = F.col("file_day").isNull() & (ts >= F.col("feed_from"))
+    from_feed = F.col("file_day").isNull() & (F.col("ts") >= F.col("feed_from"))
     from_archive = F.col("file_day").between(day_of(F.col("archive_from")), day_of(F.col("archive_to")))
     return (
-        tiers.withColumn("day", day_of(ts))
-        .join(request_days, ["sensor_id", "day"])
-        .where(ts.between(first, last) & (from_feed | from_archive))
+        join_ranges(tiers, routed, "sensor_id", "range_from", "range_to")
+        .where(from_feed | from_archive)
         .groupBy("request_id", "ts", "sensor_id")
         .agg(*added_sums())
         .transform(with_means)

@@ -10,6 +10,7 @@ from fluxloom.functions.text import parse_date
 from fluxloom.models.forecaster import FLOOR_SHORT, Forecaster
 from fluxloom.operators.forecasting import forecast_minutes, pair_seeds
 from fluxloom.operators.hourly import hourly_lists
+from fluxloom.operators.rows import salted_join
 
 REPORT_KEY = ["sensor_id", "report_date"]
 
@@ -54,8 +55,7 @@ def check_requests(requests: DataFrame, pairs: DataFrame, window: int) -> DataFr
     is_dated = F.col("report_date").isNotNull()
     status = F.when(~is_dated, "bad_date").when(F.col("n_seed_rows") < window, "not_enough_seed").otherwise("ok")
     return (
-        _dated(requests)
-        .join(available, REPORT_KEY, "left")
+        salted_join(_dated(requests), available, REPORT_KEY, "request_id", "left")
         .withColumns({count: F.when(is_dated, F.coalesce(count, F.lit(0))) for count in counts.values()})
         .select(
             "request_id",

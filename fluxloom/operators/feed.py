@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fluxloom.functions.clock import day_of
 from fluxloom.functions.flux import CHANNELS, flare_class, same_class, usable
 from fluxloom.functions.text import parse_channel, parse_time_tag
-from fluxloom.operators.rows import newest_rows, repeat_rows, with_parsed
+from fluxloom.operators.rows import repeat_rows, with_parsed
 
 READING_KEY = ["sensor_id", "ts", "channel"]
 REJECTION_REASONS = ("bad_time", "unknown_energy", "missing_flux")
@@ -29,6 +30,10 @@ def _on_channel(channel: str, value: Column) -> Column:
     return F.when(F.col("channel") == channel, value)
 
 
+def _is_paired() -> Column:
+    return F.col("long").isNotNull() & F.col("short").isNotNull()
+
+
 def check_records(records: DataFrame) -> DataFrame:
     """Add `reason`: the first of `REJECTION_REASONS` that keeps a record from supplying a value, or null."""
     bad_time, unknown_energy, missing_flux = REJECTION_REASONS
@@ -86,7 +91,7 @@ def instants_of(records: DataFrame) -> DataFrame:
 
 def pairs_of(instants: DataFrame) -> DataFrame:
     """The instants at which both channels have arrived, classified, with the time the later one came."""
-    return instants.where(F.col("long").isNotNull() & F.col("short").isNotNull()).select(
+    return instants.where(_is_paired()).select(
         "sensor_id",
         "ts",
         F.col("long.flux").alias("long_flux"),
@@ -99,17 +104,23 @@ def pairs_of(instants: DataFrame) -> DataFrame:
 def newest_instants(instants: DataFrame, n_pairs: int) -> DataFrame:
     """Drop the instants that can never again be among a sensor's newest `n_pairs` pairs.
 
-    Lone channels stay as long as their partner could still make them one of those.
+    Lone channels stay as long as their partner could still make them one of those. Whole days are dropped by
+    their counts first, so only a sensor's last days are ever sorted together.
     """
-    oldest_kept = (
-        newest_rows(pairs_of(instants), ["sensor_id"], ["ts"], n_pairs)
-        .where(F.col("age_rank") == n_pairs - 1)
-        .select("sensor_id", F.col("ts").alias("oldest_kept"))
-    )
+
+    def pairs_after(time: str) -> Column:
+        newer = Window.partitionBy("sensor_id").orderBy(F.desc(time)).rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum("pairs").over(newer), F.lit(0))
+
+    has_room = F.col("pairs_after") < n_pairs
+    dated = instants.withColumns({"day": day_of(F.col("ts")), "pairs": _is_paired().cast("int")})
+    days = dated.groupBy("sensor_id", "day").agg(F.sum("pairs").alias("pairs"))
+    last_days = days.withColumn("pairs_after", pairs_after("day")).where(has_room)
     return (
-        instants.join(oldest_kept, "sensor_id", "left")
-        .where(F.col("ts") >= F.coalesce("oldest_kept", "ts"))
-        .drop("oldest_kept")
+        dated.join(last_days, ["sensor_id", "day"], "left_semi")
+        .withColumn("pairs_after", pairs_after("ts"))
+        .where(has_room)
+        .select(instants.columns)
     )
 
 
@@ -150,10 +161,8 @@ def pair_within_downloads(records: DataFrame) -> DataFrame:
         .agg(F.count("*").alias(f"n_{channel}"))
         for channel in CHANNELS
     )
-    combinations = long_side.join(short_side, key).select(
-        "download_id", "sensor_id", "ts", "long_flux", "short_flux", (F.col("n_long") * F.col("n_short")).alias("copies")
-    )
-    return repeat_rows(combinations, "copies")
+    combinations = long_side.join(short_side, key).withColumn("copies", F.col("n_long") * F.col("n_short"))
+    return repeat_rows(combinations.drop("time_tag", "n_long", "n_short"), "copies")
 
 
 def revisions(records: DataFrame) -> DataFrame:

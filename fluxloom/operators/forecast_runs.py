@@ -10,7 +10,6 @@ from fluxloom.functions.clock import (
     MINUTE,
     MINUTES_PER_DAY,
     day_of,
-    days_between,
     plus_minutes,
     twelve_hour_label,
     whole_units,
@@ -18,6 +17,7 @@ from fluxloom.functions.clock import (
 from fluxloom.functions.flux import class_index, flare_class, usable
 from fluxloom.functions.text import forecast_name
 from fluxloom.operators.hourly import hourly_lists, resample_hours
+from fluxloom.operators.rows import join_ranges, salted_join
 
 
 def newest_run(*carried: str | Column) -> Column:
@@ -57,7 +57,7 @@ def check_runs(runs: DataFrame, forecast_rows: DataFrame, horizon: int = MINUTES
     )
     lead = whole_units(start, ts, MINUTE)
     per_run = (
-        per_time.join(forecast_rows.groupBy("run_id").agg(F.min(ts).alias("start")), "run_id")
+        salted_join(per_time, forecast_rows.groupBy("run_id").agg(F.min(ts).alias("start")), ["run_id"], "ts")
         .groupBy("run_id")
         .agg(
             *(F.sum(name).alias(name) for name in ("n_rows", "n_bad_flux", "n_wrong_label")),
@@ -93,18 +93,11 @@ def newest_per_name(named_runs: DataFrame) -> DataFrame:
 
 def overlay_lines(runs: DataFrame, forecasts: DataFrame, actuals: DataFrame) -> DataFrame:
     """Each listed run's `forecast` line and the `actual` line over the same span, for a logarithmic axis."""
-    ts, first, last = F.col("ts"), F.col("first_ts"), F.col("last_ts")
-    forecast_line = (
-        forecasts.groupBy("run_id", "ts").agg(F.avg("long_flux_pred").alias("flux")).join(runs, "run_id", "left_semi")
-    )
-    run_days = run_spans(runs, forecasts).withColumn("day", F.explode(days_between(first, last)))
-    actual_line = (
-        actuals.groupBy("sensor_id", "ts")
-        .agg(F.avg("long_flux").alias("flux"))
-        .withColumn("day", day_of(ts))
-        .join(run_days, ["sensor_id", "day"])
-        .where(ts.between(first, last))
-    )
+    spans = run_spans(runs, forecasts)
+    predicted = forecasts.groupBy("run_id", "ts").agg(F.avg("long_flux_pred").alias("flux"))
+    measured = actuals.groupBy("sensor_id", "ts").agg(F.avg("long_flux").alias("flux"))
+    forecast_line = salted_join(predicted, spans, ["run_id"], "ts")
+    actual_line = join_ranges(measured, spans, "sensor_id", "first_ts", "last_ts")
     return (
         forecast_line.select("run_id", F.lit("forecast").alias("line"), "ts", "flux")
         .unionByName(actual_line.select("run_id", F.lit("actual").alias("line"), "ts", "flux"))

@@ -116,7 +116,7 @@ def flux_quantiles(readings: DataFrame) -> DataFrame:
     )
 
 
-def minute_coverage(archive: DataFrame, feed: DataFrame) -> DataFrame:
+def minute_coverage(archive_sums: DataFrame, records: DataFrame) -> DataFrame:
     """Per day, the sketched distinct sensors and sensor minutes of the archive, the feed and `any` of them.
 
     Each source is sketched once; `any` is the union of those sketches and needs no pass of its own.
@@ -126,11 +126,11 @@ def minute_coverage(archive: DataFrame, feed: DataFrame) -> DataFrame:
         "approx_sensors": F.col("sensor_id"),
     }
     return (
-        archive.select(F.lit("archive").alias("source"), "sensor_id", "ts")
-        .unionByName(feed.select(F.lit("feed").alias("source"), "sensor_id", "ts"))
+        archive_sums.select(F.lit("archive").alias("source"), "sensor_id", "ts", "n_samples")
+        .unionByName(records.select(F.lit("feed").alias("source"), "sensor_id", "ts", F.lit(1).alias("n_samples")))
         .groupBy("source", day_of(F.col("ts")).alias("flux_date"))
         .agg(
-            F.count("*").alias("n_rows"),
+            F.sum("n_samples").alias("n_rows"),
             *(F.hll_sketch_agg(value, _DISTINCT_LOG_REGISTERS).alias(name) for name, value in distinct.items()),
         )
         .withColumn("source", F.explode(F.array("source", F.lit("any"))))

@@ -11,13 +11,9 @@ from fluxloom.operators.rows import with_parsed
 
 
 def typed_minutes(minute_rows: DataFrame) -> DataFrame:
-    """Every row of the minute files with typed cells; a damaged or empty cell becomes null."""
-    return with_parsed(minute_rows, "ts", parse_time(F.col("ts"))).withColumns(
-        {
-            **{f"{channel}_flux": parse_flux(F.col(f"{channel}_flux")) for channel in CHANNELS},
-            "goes_class": F.nullif(F.col("goes_class"), F.lit("")),
-        }
-    )
+    """Every row of the minute files with its time and fluxes typed; a damaged or empty one becomes null."""
+    fluxes = {f"{channel}_flux": parse_flux(F.col(f"{channel}_flux")) for channel in CHANNELS}
+    return with_parsed(minute_rows, "ts", parse_time(F.col("ts"))).withColumns(fluxes)
 
 
 def timed_minutes(minute_rows: DataFrame) -> DataFrame:

@@ -18,7 +18,9 @@ DELIVERY_KEY = ["sensor_id", "fetched_at"]
 def merge_alerts(alerts: DataFrame) -> DataFrame:
     """Combine alerts of the same sensor, hour and class."""
     return alerts.groupBy("sensor_id", "hour_start", "alert_class").agg(
-        F.min("first_ts").alias("first_ts"), F.max("peak_flux").alias("peak_flux"), F.min("raised_at").alias("raised_at")
+        F.min("first_ts").alias("first_ts"),
+        F.max("peak_flux").alias("peak_flux"),
+        F.min("raised_at").alias("raised_at"),
     )
 
 
@@ -38,20 +40,22 @@ def flare_alerts(records: DataFrame) -> DataFrame:
     )
 
 
+def count_copies(records: DataFrame) -> DataFrame:
+    """Each distinct record of a fetch once, with the number of its `copies`."""
+    return records.groupBy(*DELIVERY_KEY, "ts", "channel", "flux").agg(F.count("*").alias("copies"))
+
+
 def with_newest_before(records: DataFrame, earlier_deliveries: DataFrame) -> DataFrame:
     """Add `newest_before`: the latest instant that the record's sensor had delivered in earlier fetches.
 
     `earlier_deliveries` stands for the fetches before all of `records`, as rows of `summarise_deliveries`.
     """
-    carried = earlier_deliveries.groupBy("sensor_id").agg(F.max("newest").alias("carried"))
-    deliveries = (
-        records.groupBy(*DELIVERY_KEY)
-        .agg(F.max("ts").alias("newest"))
-        .transform(greatest_before, "sensor_id", ["fetched_at"], "newest", "newest_before")
-        .join(carried, "sensor_id", "left")
-        .select(*DELIVERY_KEY, F.greatest("newest_before", "carried").alias("newest_before"))
+    carried = earlier_deliveries.groupBy("sensor_id").agg(
+        F.max("fetched_at").alias("fetched_at"), F.max("newest").alias("newest")
     )
-    return records.join(deliveries, DELIVERY_KEY)
+    deliveries = records.groupBy(*DELIVERY_KEY).agg(F.max("ts").alias("newest")).unionByName(carried)
+    marks = greatest_before(deliveries, "sensor_id", ["fetched_at"], "newest", "newest_before")
+    return records.join(marks.drop("newest"), DELIVERY_KEY)
 
 
 def is_late(after_minutes: int = LATE_AFTER_MINUTES) -> Column:
@@ -60,10 +64,10 @@ def is_late(after_minutes: int = LATE_AFTER_MINUTES) -> Column:
 
 
 def summarise_deliveries(records: DataFrame, late: Column) -> DataFrame:
-    """Per sensor and fetch of `with_newest_before`: its records, the late ones, and its `newest` instant."""
+    """Per sensor and fetch: how many records it brought, how many were late, and its `newest` instant."""
     return records.groupBy(*DELIVERY_KEY, "newest_before").agg(
-        F.count("*").alias("n_records"),
-        F.count_if(late).alias("n_late"),
+        F.sum("copies").alias("n_records"),
+        F.sum(F.when(late, F.col("copies")).otherwise(0)).alias("n_late"),
         F.min(F.when(late, F.col("ts"))).alias("oldest_late"),
         F.max("ts").alias("newest"),
     )

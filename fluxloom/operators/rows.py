@@ -7,10 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fluxloom.functions.clock import day_of
+from fluxloom.functions.clock import HOUR, HOURS_PER_DAY, day_of, to_second
 from fluxloom.session import spread
 
 _COPIES_PER_ROW = 10_000
+_SALTS = 16
 
 
 def with_parsed(rows: DataFrame, name: str, parsed: Column) -> DataFrame:
@@ -22,6 +23,36 @@ def with_parsed(rows: DataFrame, name: str, parsed: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(parsed)))
 
 
+def salted_join(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], salt_by: str, how: str = "inner"
+) -> DataFrame:
+    """Join an aggregate with one row per key to rows in which a single key may be very frequent.
+
+    The salt splits such a key by the column `salt_by`. It also gives the aggregate a shuffle of its own, without
+    which adaptive execution cannot split a partition that is still too large.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.hash(salt_by), F.lit(_SALTS)))
+    repeated = summary.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+
+
+def join_ranges(rows: DataFrame, ranges: DataFrame, key: str, first: str, last: str) -> DataFrame:
+    """Join each row to the closed time ranges of its key that contain its `ts`.
+
+    A range is listed under every clock hour that it touches. That turns the range join into an equi-join, and
+    spreads a key with many rows or many ranges over its hours.
+    """
+    first_hour, last_hour, hour = (F.floor(to_second(F.col(time)) / HOUR) for time in (first, last, "ts"))
+    range_hours = (
+        ranges.where(F.col(first) <= F.col(last))
+        .withColumn("_hour", F.explode(F.sequence(first_hour, last_hour, F.lit(HOURS_PER_DAY))))
+        .withColumn("_hour", F.explode(F.sequence("_hour", F.least(F.col("_hour") + (HOURS_PER_DAY - 1), last_hour))))
+    )
+    # The planner sizes exploded rows as if they were the ranges themselves, so it must not broadcast them.
+    joined = rows.withColumn("_hour", hour).join(range_hours.hint("merge"), [key, "_hour"])
+    return joined.where(F.col("ts").between(F.col(first), F.col(last))).drop("_hour")
+
+
 def newest_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int) -> DataFrame:
     """Each key's last `count` rows by `order`, with `age_rank` 0 for the very last.
 
@@ -61,6 +92,6 @@ def greatest_before(rows: DataFrame, key: str, order: Sequence[str], value: str,
 def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
     """Replace each row by as many copies as its column `copies` says; many tasks share a large count."""
     total = F.col(copies)
-    portions = rows.withColumn("_from", F.explode(F.sequence(F.lit(1), total, F.lit(_COPIES_PER_ROW))))
+    portions = rows.where(total > 0).withColumn("_from", F.explode(F.sequence(F.lit(1), total, F.lit(_COPIES_PER_ROW))))
     numbers = F.sequence("_from", F.least(F.col("_from") + (_COPIES_PER_ROW - 1), total))
     return spread(portions, *portions.columns).withColumn("_from", F.explode(numbers)).drop("_from", copies)

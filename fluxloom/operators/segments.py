@@ -16,7 +16,6 @@ work than a short one.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -130,16 +129,6 @@ def values_at(position: int, count: int) -> Column:
     return F.slice("values", N_CHANNELS * F.col("rows_skipped") + position + 1, count)
 
 
-def expand_samples(segments: DataFrame, shape: SampleShape) -> DataFrame:
-    """One row per sample with its full `inputs` and `targets`. This multiplies the data by the window length."""
-    return each_anchor(segments).select(
-        "sensor_id",
-        "ts",
-        values_at(0, shape.n_inputs).alias("inputs"),
-        F.array(*map(value_at, shape.target_positions())).alias("targets"),
-    )
-
-
 def unpack_segments(batches: Iterable[pd.DataFrame]) -> Iterator[tuple[np.ndarray, int]]:
     """Inside a task, each segment as its rows (one column per channel) and its number of anchors."""
     for batch in batches:

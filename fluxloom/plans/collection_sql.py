@@ -41,7 +41,8 @@ readings AS (
     SELECT request_id, sensor_id, start_time, range_end, date_trunc('minute', ts), long_flux, short_flux
     FROM ranges JOIN pairs USING (sensor_id)
     WHERE is_valid AND date_trunc('minute', ts) >= cutoff)
-SELECT request_id, ts, sensor_id, avg(long) AS long_flux, avg(short) AS short_flux, {class_of("long_flux")} AS goes_class
+SELECT request_id, ts, sensor_id, avg(long) AS long_flux, avg(short) AS short_flux,
+       {class_of("long_flux")} AS goes_class
 FROM readings WHERE ts BETWEEN start_time AND range_end
 GROUP BY request_id, ts, sensor_id
 """

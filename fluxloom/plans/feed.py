@@ -77,7 +77,8 @@ def feed_revisions(spark: SparkSession, tables: str) -> DataFrame:
 def upsert_feed_load(records: DataFrame, folder: str, load_no: int) -> DataFrame:
     """Merge one numbered load of valid records into the day-partitioned table of current values in `folder`."""
     table = MergedTable(records.sparkSession, folder, f"{feed.VALUES_SCHEMA}, {LOADS_SCHEMA}", by_day("ts"))
-    table.merge(str(load_no), with_load(feed.current_values(records), load_no), regrouped(feed.current_values, *load_range()))
+    changes = with_load(feed.current_values(records), load_no)
+    table.merge(str(load_no), changes, regrouped(feed.current_values, *load_range()))
     return table.read()
 
 

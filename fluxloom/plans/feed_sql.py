@@ -73,7 +73,8 @@ FROM latest JOIN (SELECT sensor_id, ts, channel, min(fetched_at) AS earliest FRO
 
 REVISIONS_SQL = f"""
 WITH {VALID_RECORDS},
-versions AS (SELECT sensor_id, ts, channel, fetched_at, max(flux) AS flux FROM valid WHERE flux IS NOT NULL GROUP BY ALL)
+versions AS (
+    SELECT sensor_id, ts, channel, fetched_at, max(flux) AS flux FROM valid WHERE flux IS NOT NULL GROUP BY ALL)
 SELECT v.*, p.fetched_at AS previous_fetched_at, p.flux AS previous_flux,
        CASE WHEN v.channel = 'long' THEN {class_of("v.flux")} <> {class_of("p.flux")} END AS class_changed
 FROM versions v ASOF JOIN versions p

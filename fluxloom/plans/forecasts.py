@@ -15,7 +15,14 @@ from fluxloom.models.shapes import BLOCK, ONE_STEP, SampleShape
 from fluxloom.operators import day_reports, forecasting
 from fluxloom.operators.cleaning import log_series
 from fluxloom.operators.forecast_runs import run_spans
-from fluxloom.plans.inputs import read_forecasts, read_minutes, read_pairs, read_samples, report_skipped_sensors
+from fluxloom.plans.inputs import (
+    read_forecasts,
+    read_latest_seeds,
+    read_minutes,
+    read_pairs,
+    read_samples,
+    report_skipped_sensors,
+)
 from fluxloom.session import checkpoint, run_together, scratch_folder, spread
 from fluxloom.sources.model_store import load_model, save_and_reload
 from fluxloom.sources.sinks import report_rows, write_csv_per_key, write_documents
@@ -25,12 +32,7 @@ from fluxloom.sources.tables import read_stored, read_table
 BACKFILL_SCHEMA = "sensor_id bigint, origin_ts timestamp_ntz, log_flux_pred array<double>, forecast_date date"
 
 
-def read_latest_seeds(spark: SparkSession, tables: str, window: int) -> DataFrame:
-    """The seed of every sensor whose cleaned series has both channels and at least `window` minutes."""
-    return forecasting.latest_seeds(log_series(read_minutes(spark, tables), last_minutes=window), window)
-
-
-def write_named_forecasts(forecast: DataFrame, path: str, model_name: str, horizon: int) -> None:
+def _write_named_forecasts(forecast: DataFrame, path: str, model_name: str, horizon: int) -> None:
     """Write each sensor's forecast as CSV under the name of its model and dates, replacing an earlier one."""
     first_ts = plus_minutes(F.col("ts"), 1 - F.col("step"))
     name = forecast_name(F.lit(model_name), first_ts, plus_minutes(first_ts, horizon - 1))
@@ -38,7 +40,13 @@ def write_named_forecasts(forecast: DataFrame, path: str, model_name: str, horiz
 
 
 def _forecast_latest(
-    spark: SparkSession, tables: str, output: str | None, models: str, horizon: int, shape: SampleShape, feedback: Feedback
+    spark: SparkSession,
+    tables: str,
+    output: str | None,
+    models: str,
+    horizon: int,
+    shape: SampleShape,
+    feedback: Feedback,
 ) -> DataFrame:
     output = output or scratch_folder(spark, "forecast")
     model = load_model(spark, models, shape)
@@ -48,12 +56,16 @@ def _forecast_latest(
         lambda: checkpoint(planned.drop("short_flux_pred")),
         lambda: report_skipped_sensors(spark, tables, output, shape.window),
     )
-    write_named_forecasts(forecast, f"{output}/forecasts", shape.model_name, horizon)
+    _write_named_forecasts(forecast, f"{output}/forecasts", shape.model_name, horizon)
     return forecast
 
 
 def forecast_one_step(
-    spark: SparkSession, tables: str, output: str | None = None, horizon: int = MINUTES_PER_DAY, models: str | None = None
+    spark: SparkSession,
+    tables: str,
+    output: str | None = None,
+    horizon: int = MINUTES_PER_DAY,
+    models: str | None = None,
 ) -> DataFrame:
     """Forecast every sensor minute by minute with the one-step model, feeding each prediction back.
 
@@ -64,7 +76,11 @@ def forecast_one_step(
 
 
 def forecast_blocks(
-    spark: SparkSession, tables: str, output: str | None = None, horizon: int = MINUTES_PER_DAY, models: str | None = None
+    spark: SparkSession,
+    tables: str,
+    output: str | None = None,
+    horizon: int = MINUTES_PER_DAY,
+    models: str | None = None,
 ) -> DataFrame:
     """Forecast every sensor in 60-minute blocks with the block model, feeding each block back.
 

@@ -9,7 +9,7 @@ from fluxloom.models.shapes import SampleShape
 from fluxloom.operators.cleaning import log_series, series_extents
 from fluxloom.operators.feed import current_pairs, valid_records
 from fluxloom.operators.forecast_runs import timed_forecasts
-from fluxloom.operators.forecasting import readiness
+from fluxloom.operators.forecasting import latest_seeds, readiness
 from fluxloom.operators.minute_files import timed_minutes, typed_minutes
 from fluxloom.operators.minutes import both_tiers
 from fluxloom.operators.segments import sample_segments
@@ -47,6 +47,11 @@ def read_samples(spark: SparkSession, tables: str, shape: SampleShape) -> DataFr
     return sample_segments(log_series(read_minutes(spark, tables)), shape)
 
 
+def read_latest_seeds(spark: SparkSession, tables: str, window: int) -> DataFrame:
+    """The seed of every sensor whose cleaned series has both channels and at least `window` minutes."""
+    return latest_seeds(log_series(read_minutes(spark, tables), last_minutes=window), window)
+
+
 def read_forecasts(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
     """The listed forecast runs and the forecast rows that have a time."""
     return read_table(spark, tables, "forecast_runs"), timed_forecasts(read_table(spark, tables, "forecast_rows"))

@@ -47,7 +47,8 @@ valid AS (
 LATEST_OF_VALID = """
 latest AS (
     SELECT sensor_id, ts, channel, flux, fetched_at FROM valid
-    QUALIFY row_number() OVER (PARTITION BY sensor_id, ts, channel ORDER BY fetched_at DESC, flux DESC NULLS LAST) = 1)"""
+    QUALIFY row_number() OVER (
+        PARTITION BY sensor_id, ts, channel ORDER BY fetched_at DESC, flux DESC NULLS LAST) = 1)"""
 
 PAIRS = f"""{VALID_RECORDS}, {LATEST_OF_VALID},
 pairs AS (

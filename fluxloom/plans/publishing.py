@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fluxloom.operators import forecast_runs
 from fluxloom.plans.inputs import read_forecasts, read_minutes
 from fluxloom.session import checkpoint, scratch_folder
-from fluxloom.sources.sinks import counted, replace_partitions, report_figures, write_csv_per_key, write_documents
+from fluxloom.sources.sinks import replace_partitions, report_figures, write_csv_per_key, write_documents
 from fluxloom.sources.tables import read_stored, read_table
 
 PUBLISHED_SCHEMA = (
@@ -29,10 +29,11 @@ def hourly_forecast_files(spark: SparkSession, tables: str, output: str | None =
     Reports the minute rows read and the hourly rows written.
     """
     output = output or scratch_folder(spark, "hourly-forecasts")
-    rows, read = counted(read_table(spark, tables, "forecast_rows"), minute_rows_read=F.count("*"))
+    rows = read_table(spark, tables, "forecast_rows")
     hours = checkpoint(forecast_runs.hourly_forecasts(forecast_runs.timed_forecasts(rows)))
     write_csv_per_key(hours, f"{output}/hourly", ["run_id"], "hour_start")
-    report_figures(spark, output, "hourly_forecasts", {**read.get, "hourly_rows_written": hours.count()})
+    figures = {"minute_rows_read": rows.count(), "hourly_rows_written": hours.count()}
+    report_figures(spark, output, "hourly_forecasts", figures)
     return hours
 
 

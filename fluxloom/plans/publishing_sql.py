@@ -10,7 +10,8 @@ SELECT run_id, model_name IS NOT NULL AS is_listed, count(r.run_id) AS n_rows, c
        count(r.run_id) FILTER (flux IS NULL OR flux <= 0) AS n_bad_flux,
        count(r.run_id) FILTER (goes_class_pred IS DISTINCT FROM {class_of("flux")}) AS n_wrong_label,
        is_listed AND n_rows = 1440 AND n_absent + n_bad_flux + n_wrong_label = 0 AS is_complete
-FROM (SELECT *, {finite("long_flux_pred")} AS flux, epoch_us(ts) - epoch_us(min(ts) OVER (PARTITION BY run_id)) AS micros
+FROM (SELECT *, {finite("long_flux_pred")} AS flux,
+             epoch_us(ts) - epoch_us(min(ts) OVER (PARTITION BY run_id)) AS micros
       FROM forecast_rows) r
 FULL JOIN forecast_runs USING (run_id)
 GROUP BY run_id, is_listed
@@ -21,15 +22,14 @@ WITH {_HOURS} SELECT run_id, hour_start, n_rows, mean_flux AS long_flux_pred, me
 """
 
 PUBLISHED_FORECASTS_SQL = """
-SELECT *, count(*) OVER (PARTITION BY sensor_id, output_name) - 1 AS n_replaced
-FROM (SELECT sensor_id,
-             'forecast_' || model_name || strftime(min(ts), '_%Y_%m_%d') || strftime(max(ts), '-%Y_%m_%d') AS output_name,
-             run_id, min(ts) AS first_ts, max(ts) AS last_ts, count(*) AS n_rows
-      FROM forecast_runs JOIN forecast_rows USING (run_id) WHERE ts IS NOT NULL
-      GROUP BY sensor_id, model_name, run_id) named
-QUALIFY row_number() OVER (
-    PARTITION BY sensor_id, output_name
-    ORDER BY (SELECT issued_at FROM forecast_runs WHERE run_id = named.run_id) DESC, run_id DESC) = 1
+SELECT sensor_id,
+       'forecast_' || model_name || strftime(first_ts, '_%Y_%m_%d') || strftime(last_ts, '-%Y_%m_%d') AS output_name,
+       run_id, first_ts, last_ts, n_rows, count(*) OVER (PARTITION BY sensor_id, output_name) - 1 AS n_replaced
+FROM forecast_runs
+JOIN (SELECT run_id, min(ts) AS first_ts, max(ts) AS last_ts, count(ts) AS n_rows FROM forecast_rows GROUP BY run_id)
+     USING (run_id)
+WHERE n_rows > 0
+QUALIFY row_number() OVER (PARTITION BY sensor_id, output_name ORDER BY issued_at DESC, run_id DESC) = 1
 """
 
 OVERLAY_LINES_SQL = f"""

@@ -2,27 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fluxloom.models.shapes import BLOCK, N_CHANNELS, ONE_STEP, SampleShape
 from fluxloom.operators import scaling
 from fluxloom.operators.cleaning import log_series
-from fluxloom.operators.segments import expand_samples, sample_segments
+from fluxloom.operators.samples import describe_samples, expand_samples
+from fluxloom.operators.segments import sample_segments
 from fluxloom.plans.inputs import read_minutes, read_samples
 from fluxloom.session import checkpoint, scratch_folder
 from fluxloom.sources.model_store import save_scalers
 from fluxloom.sources.sinks import write_table
 
-
-def _position_check(values: str) -> Column:
-    """The sum of each value times its position from 1: a fingerprint that also changes with their order."""
-    return F.aggregate(F.transform(values, lambda value, index: value * (index + 1)), F.lit(0.0), lambda a, b: a + b)
+# Neighbouring samples repeat each other's values in order, which zstd finds only if no dictionary hides it.
+_SAMPLE_STORAGE = {"compression": "zstd", "parquet.enable.dictionary": "false"}
 
 
 def _store_samples(spark: SparkSession, tables: str, output: str | None, shape: SampleShape) -> DataFrame:
     path = f"{output or scratch_folder(spark, 'samples')}/{shape.model_name}_samples"
-    return write_table(expand_samples(read_samples(spark, tables, shape), shape), path)
+    stored = write_table(expand_samples(read_samples(spark, tables, shape), shape), path, _SAMPLE_STORAGE)
+    return describe_samples(stored, shape)
 
 
 def one_step_samples(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
@@ -30,22 +30,17 @@ def one_step_samples(spark: SparkSession, tables: str, output: str | None = None
     return _store_samples(spark, tables, output, ONE_STEP).select(
         "sensor_id",
         "ts",
-        F.element_at("targets", 1).alias("label"),
-        F.element_at("inputs", 1).alias("first_feature"),
-        F.element_at("inputs", -1).alias("last_feature"),
-        _position_check("inputs").alias("feature_check"),
+        F.col("first_target").alias("label"),
+        F.col("first_input").alias("first_feature"),
+        F.col("last_input").alias("last_feature"),
+        F.col("input_check").alias("feature_check"),
     )
 
 
 def block_samples(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Store every one-day sample of the block model in `block_samples`, and describe what is stored."""
     return _store_samples(spark, tables, output, BLOCK).select(
-        "sensor_id",
-        "ts",
-        F.element_at("targets", 1).alias("first_target"),
-        F.element_at("targets", -1).alias("last_target"),
-        _position_check("inputs").alias("input_check"),
-        _position_check("targets").alias("target_check"),
+        "sensor_id", "ts", "first_target", "last_target", "input_check", "target_check"
     )
 
 
@@ -90,7 +85,8 @@ def fit_target_scalers(spark: SparkSession, tables: str, output: str | None = No
 
     scales = checkpoint(scales_of(ONE_STEP).unionByName(scales_of(BLOCK)))
     model_name = F.col("model_name")
-    _save(spark, output, {shape.target_scaler: scales.where(model_name == shape.model_name) for shape in (ONE_STEP, BLOCK)})
+    per_model = {shape.target_scaler: scales.where(model_name == shape.model_name) for shape in (ONE_STEP, BLOCK)}
+    _save(spark, output, per_model)
     return scales.select(
         model_name, F.col("position").alias("target_no"), F.col("n").alias("n_samples"), "mean_value", "scale_value"
     )

@@ -29,7 +29,7 @@ def read_minute_csv(spark: SparkSession, tables: str, output: str | None = None)
     text = read_table(spark, output, "minute_rows")
     nulls = {column: F.count_if(F.isnull(column)) for column in text.drop("sensor_id").columns}
     text, before = counted(text, **nulls)
-    typed, after = counted(typed_minutes(text), **nulls)
+    typed, after = counted(typed_minutes(text).replace("", None, "goes_class"), **nulls)
     stored = write_table(typed, f"{output}/typed_minutes")
     absent, null = before.get, after.get
     figures = {column: {"null": null[column], "became_null": null[column] - absent[column]} for column in nulls}

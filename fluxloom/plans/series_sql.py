@@ -9,7 +9,8 @@ WITH {MINUTES}
 SELECT sensor_id, count(*) AS n_rows, count(*) - count(ts) AS n_bad_time, count(ts) - count(DISTINCT ts) AS n_repeated,
        count(*) FILTER (date_diff('second', earliest, ts) % 60 <> 0) AS n_off_grid,
        count(ts) FILTER (long_flux IS NULL) AS n_bad_long, count(ts) FILTER (short_flux IS NULL) AS n_bad_short,
-       count(ts) FILTER (long_flux IS NOT NULL AND goes_class IS DISTINCT FROM {class_of("long_flux")}) AS n_wrong_label,
+       count(ts) FILTER (long_flux IS NOT NULL AND goes_class IS DISTINCT FROM {class_of("long_flux")})
+           AS n_wrong_label,
        n_bad_time + n_repeated + n_off_grid + n_bad_long + n_bad_short + n_wrong_label = 0 AS is_clean
 FROM (SELECT *, min(ts) OVER (PARTITION BY sensor_id) AS earliest FROM typed)
 GROUP BY sensor_id
@@ -62,6 +63,7 @@ STANDARDISED_SERIES_SQL = f"""
 WITH {CLEAN}
 SELECT sensor_id, ts, ({log_of("long_flux")} - means[1]) / scales[1] AS z_long,
        ({log_of("short_flux")} - means[2]) / scales[2] AS z_short,
-       pow(10, z_long * scales[1] + means[1]) AS restored_long, pow(10, z_short * scales[2] + means[2]) AS restored_short
+       pow(10, z_long * scales[1] + means[1]) AS restored_long,
+       pow(10, z_short * scales[2] + means[2]) AS restored_short
 FROM (SELECT *, 'block_x' AS scaler FROM clean) JOIN model_scalers USING (scaler)
 """

@@ -21,6 +21,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     builder = SparkSession.builder.appName("fluxloom").config(
         map={
             "spark.ui.enabled": "false",
+            "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
             "spark.sql.session.timeZone": "UTC",
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
             "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

@@ -17,9 +17,9 @@ from fluxloom.sources.tables import CSV_OPTIONS, read_stored
 log = logging.getLogger("fluxloom")
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
+def write_table(rows: DataFrame, path: str, options: Mapping[str, str] | None = None) -> DataFrame:
     """Replace a Parquet table and return its stored rows."""
-    rows.write.parquet(path, mode="overwrite")
+    rows.write.options(**(options or {})).parquet(path, mode="overwrite")
     return read_stored(rows.sparkSession, path, rows.schema)
 
 
@@ -60,11 +60,11 @@ def write_csv(rows: DataFrame, path: str) -> None:
 def write_csv_per_key(rows: DataFrame, path: str, keys: Sequence[str], time: str) -> None:
     """Write each key's rows in time order to a CSV folder of its own, replacing only those keys' folders.
 
-    A key's rows of one calendar year always share a file. Longer exports may continue in further files,
+    A key's rows of one calendar month always share a file. Longer exports may continue in further files,
     whose names sort in time order, so that no key is too long for a task. `rows` is read twice.
     """
     (
-        rows.repartitionByRange(task_count(rows.sparkSession), *keys, F.year(time))
+        rows.repartitionByRange(task_count(rows.sparkSession), *keys, F.trunc(day_of(F.col(time)), "month"))
         .sortWithinPartitions(*keys, time)
         .write.options(**CSV_OPTIONS, timestampNTZFormat=TIME_FORMAT, partitionOverwriteMode="dynamic")
         .partitionBy(*keys)

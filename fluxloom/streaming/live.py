@@ -23,8 +23,12 @@ def _buffers_table(spark: SparkSession, output: str) -> MergedTable:
     return MergedTable(spark, f"{output}/buffers", feed.INSTANTS_SCHEMA, by_bucket("sensor_id"))
 
 
-def _merged_and_trimmed(instants: DataFrame, window: int) -> DataFrame:
-    return feed.newest_instants(feed.merge_instants(instants), window)
+def _refill(buffers: MergedTable, load: str, records: DataFrame, window: int) -> list[str]:
+    """Merge a load of feed records into the buffers, and return the partitions that it touches."""
+    merge_and_trim = regrouped(lambda instants: feed.newest_instants(feed.merge_instants(instants), window))
+    with cached(feed.instants_of(feed.valid_records(records))) as changes:
+        buffers.merge(load, changes, merge_and_trim)
+        return buffers.partitions_of(changes)
 
 
 def _replace_sensors(stored: DataFrame, changes: DataFrame) -> DataFrame:
@@ -37,12 +41,7 @@ def stream_seed_buffers(
     """Keep each sensor's newest 720 readings in `buffers`, ready for a forecast."""
     output = output or scratch_folder(spark, "buffer-stream")
     buffers = _buffers_table(spark, output)
-
-    def apply_load(load: str, records: DataFrame) -> None:
-        changes = feed.instants_of(feed.valid_records(records))
-        buffers.merge(load, changes, regrouped(partial(_merged_and_trimmed, window=window)))
-
-    follow_table(spark, tables, "feed_records", output, pace, apply_load)
+    follow_table(spark, tables, "feed_records", output, pace, partial(_refill, buffers, window=window))
     newest = forecasting.newest_pairs(feed.pairs_of(buffers.read()), ["sensor_id"], window)
     return newest.withColumn("is_full", F.count("*").over(Window.partitionBy("sensor_id")) == window)
 
@@ -66,9 +65,7 @@ def stream_live_forecast(
     log_flux_pred = forecasting.rolled_forward(model, horizon, FLOOR_SHORT)["long"]
 
     def apply_load(load: str, records: DataFrame) -> None:
-        with cached(feed.instants_of(feed.valid_records(records))) as changes:
-            buffers.merge(load, changes, regrouped(partial(_merged_and_trimmed, window=model.window)))
-            touched = buffers.partitions_of(changes)
+        touched = _refill(buffers, load, records, model.window)
         seeds = forecasting.pair_seeds(feed.pairs_of(buffers.read(touched)), ["sensor_id"], model.window)
         changed = spread(seeds.join(forecasts.read(touched), seeds.columns, "left_anti"), "sensor_id")
         forecasts.merge(load, changed.withColumn("log_flux_pred", log_flux_pred), _replace_sensors)

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fluxloom.operators import monitoring, scoring
-from fluxloom.operators.feed import valid_records
+from fluxloom.operators.feed import VALUES_SCHEMA, valid_records
 from fluxloom.operators.minute_files import timed_minutes
+from fluxloom.operators.rows import repeat_rows
 from fluxloom.plans.inputs import read_forecasts
-from fluxloom.session import checkpoint, scratch_folder
+from fluxloom.session import scratch_folder
 from fluxloom.sources.kept_tables import AppendedTable, KeptTable, MergedTable, by_day, cached, regrouped
 from fluxloom.streaming.runner import Pace, follow_table
 
@@ -17,15 +18,15 @@ _ALERTS_SCHEMA = (
     "sensor_id bigint, hour_start timestamp_ntz, alert_class string, first_ts timestamp_ntz, peak_flux double,"
     " raised_at timestamp_ntz"
 )
-_ARRIVALS_SCHEMA = "sensor_id bigint, fetched_at timestamp_ntz, ts timestamp_ntz, channel string, flux double"
+_ARRIVALS_SCHEMA = f"{VALUES_SCHEMA}, copies bigint"
+_LATE_SCHEMA = f"{VALUES_SCHEMA}, newest_before timestamp_ntz"
 _DELIVERIES_SCHEMA = (
     "sensor_id bigint, fetched_at timestamp_ntz, newest_before timestamp_ntz, n_records bigint, n_late bigint,"
     " oldest_late timestamp_ntz, newest timestamp_ntz"
 )
-_SCORES_SCHEMA = (
-    "run_id bigint, model_name string, issued_at timestamp_ntz, n_compared bigint, n_matched bigint,"
-    " total_error double, last_ts timestamp_ntz"
-)
+_RUN = "run_id bigint, model_name string, issued_at timestamp_ntz"
+_PREDICTIONS_SCHEMA = f"{_RUN}, sensor_id bigint, ts timestamp_ntz, predicted double"
+_SCORES_SCHEMA = f"{_RUN}, n_compared bigint, n_matched bigint, total_error double, last_ts timestamp_ntz"
 
 
 def stream_flare_alerts(spark: SparkSession, tables: str, output: str | None = None, pace: Pace = Pace()) -> DataFrame:
@@ -49,18 +50,18 @@ def stream_late_records(
 ) -> DataFrame:
     """Watch the live feed for records that lie more than ten minutes behind what their sensor had delivered.
 
-    Records are kept in `arrivals` by the day of their fetch. Each batch derives `deliveries` and the side table
-    `late_records` anew from its earliest such day on: just today while files come in fetch order, and as far
-    back as needed when one does not.
+    Records are kept in `arrivals`, with their number of copies, by the day of their fetch. Each batch derives
+    `deliveries` and the side table `late_records` anew from its earliest such day on: just today while files
+    come in fetch order, and as far back as needed when one does not.
     """
     output = output or scratch_folder(spark, "lateness-stream")
     by_fetch, late = by_day("fetched_at"), monitoring.is_late(late_after_minutes)
     arrivals = AppendedTable(spark, f"{output}/arrivals", _ARRIVALS_SCHEMA, by_fetch)
     deliveries = KeptTable(spark, f"{output}/deliveries", _DELIVERIES_SCHEMA, by_fetch)
-    side_table = KeptTable(spark, f"{output}/late_records", f"{_ARRIVALS_SCHEMA}, newest_before timestamp_ntz", by_fetch)
+    side_table = KeptTable(spark, f"{output}/late_records", _LATE_SCHEMA, by_fetch)
 
     def apply_load(load: str, records: DataFrame) -> None:
-        with cached(valid_records(records).select(arrivals.columns)) as arrived:
+        with cached(monitoring.count_copies(valid_records(records))) as arrived:
             arrivals.append(load, arrived)
             days = arrivals.partitions_of(arrived)
         if not days:
@@ -68,7 +69,7 @@ def stream_late_records(
         recent = arrivals.read([day for day in arrivals.partitions() if day >= days[0]])
         earlier = deliveries.read([day for day in deliveries.partitions() if day < days[0]])
         with cached(monitoring.with_newest_before(recent, earlier)) as judged:
-            side_table.replace(judged.where(late))
+            side_table.replace(repeat_rows(judged.where(late), "copies"))
             deliveries.replace(monitoring.summarise_deliveries(judged, late))
 
     follow_table(spark, tables, "feed_records", output, pace, apply_load)
@@ -78,15 +79,19 @@ def stream_late_records(
 def stream_forecast_accuracy(
     spark: SparkSession, tables: str, output: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Keep every issued forecast's score in `scores` current as the actual minutes arrive."""
+    """Keep every issued forecast's score in `scores` current as the actual minutes arrive.
+
+    The forecasts are laid out by day in `predictions` at the start, so a batch reads only those of its own days.
+    """
     output = output or scratch_folder(spark, "score-stream")
-    runs, forecasts = read_forecasts(spark, tables)
-    predictions = checkpoint(scoring.mean_per_time(forecasts, "run_id", "long_flux_pred", "predicted").join(runs, "run_id"))
+    predictions = KeptTable(spark, f"{output}/predictions", _PREDICTIONS_SCHEMA, by_day("ts"))
+    predictions.replace(scoring.run_predictions(*read_forecasts(spark, tables)))
     scores = MergedTable(spark, f"{output}/scores", _SCORES_SCHEMA, by_day("issued_at"))
 
     def apply_load(load: str, minute_rows: DataFrame) -> None:
-        changes = scoring.running_scores(predictions, timed_minutes(minute_rows))
-        scores.merge(load, changes, regrouped(scoring.merge_running_scores))
+        with cached(timed_minutes(minute_rows).select("sensor_id", "ts", "long_flux")) as actuals:
+            changes = scoring.running_scores(predictions.read(predictions.partitions_of(actuals)), actuals)
+            scores.merge(load, changes, regrouped(scoring.merge_running_scores))
 
     follow_table(spark, tables, "minute_rows", output, pace, apply_load)
     return scores.read().select(

@@ -1,0 +1 @@
+"""Tests of the library, on the sample tables below TEST_DATA_DIR and on small tables that they make up."""

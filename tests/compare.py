@@ -42,8 +42,9 @@ def _is_close(left, right, slack: float) -> bool:
 
 def _order(row: dict) -> tuple:
     """Exact values first, so that rounding cannot change which rows are compared with each other."""
-    exact = [str(value) for value in row.values() if not isinstance(value, (float, list))]
-    return exact, [f"{value:.6e}" if isinstance(value, float) else "" for value in row.values()]
+    values = [row[name] for name in sorted(row)]
+    exact = [str(value) for value in values if not isinstance(value, (float, list))]
+    return exact, [f"{value:.6e}" for value in values if isinstance(value, float)]
 
 
 def rows_of(frame: DataFrame) -> list[dict]:
