@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame
 
 from fluxloom.plans import chain, collection, evaluation, feed, forecasts, publishing, samples, series, training
 from fluxloom.session import build_session
-from fluxloom.sources.sinks import write_table
 from fluxloom.streaming import ingest, live, monitoring
 
 BATCH_MODULES = (feed, collection, series, samples, training, forecasts, publishing, evaluation, chain)
@@ -77,7 +76,7 @@ def build_parser() -> argparse.ArgumentParser:
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         _add_options(command, job)
-        command.add_argument("--result", help="write the returned rows here as Parquet instead of showing the first")
+        command.add_argument("--result", help="a new folder for the returned rows as Parquet; else the first are shown")
         command.set_defaults(job=job)
     return parser
 
@@ -89,6 +88,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("fluxloom").setLevel(logging.INFO)
     rows = options.job(build_session(), **job_arguments(options.job, options))
     if options.result:
-        write_table(rows, options.result)
+        rows.write.parquet(options.result)
     else:
         rows.show(truncate=40)

@@ -16,7 +16,8 @@ from fluxloom.sources.model_store import save_scalers
 from fluxloom.sources.sinks import write_table
 
 # Neighbouring samples repeat each other's values in order, which zstd finds only if no dictionary hides it.
-_SAMPLE_STORAGE = {"compression": "zstd", "parquet.enable.dictionary": "false"}
+# Small row groups keep a reader's batch of these very wide rows to a few megabytes.
+_SAMPLE_STORAGE = {"compression": "zstd", "parquet.enable.dictionary": "false", "parquet.block.row.count.limit": "512"}
 
 
 def _store_samples(spark: SparkSession, tables: str, output: str | None, shape: SampleShape) -> DataFrame:

@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.ml.linalg import Vectors
+from pyspark.ml.regression import GBTRegressor
 
 from fluxloom.models.shapes import SampleShape
 from fluxloom.operators.boosting import Boosting, fit_trees, settled_after
@@ -55,9 +56,8 @@ def test_the_saved_trees_fit_all_samples_from_all_features(spark, sample_tables,
 
 
 def test_exported_trees_predict_what_mllib_does(spark, odd_tables, monkeypatch):
-    fitted, estimator_type = [], type(Boosting().estimator())
-    fit = estimator_type.fit
-    monkeypatch.setattr(estimator_type, "fit", lambda self, rows: fitted.append(fit(self, rows)) or fitted[-1])
+    fitted, fit = [], GBTRegressor.fit
+    monkeypatch.setattr(GBTRegressor, "fit", lambda self, rows: fitted.append(fit(self, rows)) or fitted[-1])
     shape = SampleShape("small", window=6, target_rows=range(1), rows_after=0)
     samples = training_set(checkpoint(read_samples(spark, odd_tables, shape)), shape)
     model = fit_trees(samples, Boosting(window_minutes=4, max_rounds=4, min_gain=0))
