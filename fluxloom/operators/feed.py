@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fluxloom.functions.clock import day_of
+from fluxloom.functions.clock import HOUR, floor_to
 from fluxloom.functions.flux import CHANNELS, flare_class, same_class, usable
 from fluxloom.functions.text import parse_channel, parse_time_tag
 from fluxloom.operators.rows import repeat_rows, with_parsed
@@ -104,8 +104,8 @@ def pairs_of(instants: DataFrame) -> DataFrame:
 def newest_instants(instants: DataFrame, n_pairs: int) -> DataFrame:
     """Drop the instants that can never again be among a sensor's newest `n_pairs` pairs.
 
-    Lone channels stay as long as their partner could still make them one of those. Whole days are dropped by
-    their counts first, so only a sensor's last days are ever sorted together.
+    Lone channels stay as long as their partner could still make them one of those. Whole hours are dropped by
+    their counts first, so only a sensor's last hours are ever sorted together.
     """
 
     def pairs_after(time: str) -> Column:
@@ -113,11 +113,11 @@ def newest_instants(instants: DataFrame, n_pairs: int) -> DataFrame:
         return F.coalesce(F.sum("pairs").over(newer), F.lit(0))
 
     has_room = F.col("pairs_after") < n_pairs
-    dated = instants.withColumns({"day": day_of(F.col("ts")), "pairs": _is_paired().cast("int")})
-    days = dated.groupBy("sensor_id", "day").agg(F.sum("pairs").alias("pairs"))
-    last_days = days.withColumn("pairs_after", pairs_after("day")).where(has_room)
+    marked = instants.withColumns({"hour": floor_to(F.col("ts"), HOUR), "pairs": _is_paired().cast("int")})
+    hours = marked.groupBy("sensor_id", "hour").agg(F.sum("pairs").alias("pairs"))
+    last_hours = hours.withColumn("pairs_after", pairs_after("hour")).where(has_room)
     return (
-        dated.join(last_days, ["sensor_id", "day"], "left_semi")
+        marked.join(last_hours, ["sensor_id", "hour"], "left_semi")
         .withColumn("pairs_after", pairs_after("ts"))
         .where(has_room)
         .select(instants.columns)

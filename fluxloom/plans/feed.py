@@ -14,7 +14,7 @@ from fluxloom.operators.loads import LOADS_SCHEMA, last_action, load_range, with
 from fluxloom.plans.inputs import read_feed, read_pairs
 from fluxloom.session import scratch_folder
 from fluxloom.sources import payloads
-from fluxloom.sources.kept_tables import MergedTable, by_day, regrouped
+from fluxloom.sources.kept_tables import MergedTable, by_day, new_load, regrouped
 from fluxloom.sources.sinks import counted, report_figures, write_split
 from fluxloom.sources.tables import read_table
 
@@ -75,10 +75,13 @@ def feed_revisions(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def upsert_feed_load(records: DataFrame, folder: str, load_no: int) -> DataFrame:
-    """Merge one numbered load of valid records into the day-partitioned table of current values in `folder`."""
+    """Merge one numbered load of valid records into the day-partitioned table of current values in `folder`.
+
+    The newest version of a reading wins, so merging the same records again changes nothing.
+    """
     table = MergedTable(records.sparkSession, folder, f"{feed.VALUES_SCHEMA}, {LOADS_SCHEMA}", by_day("ts"))
     changes = with_load(feed.current_values(records), load_no)
-    table.merge(str(load_no), changes, regrouped(feed.current_values, *load_range()))
+    table.merge(new_load(), changes, regrouped(feed.current_values, *load_range()))
     return table.read()
 
 

@@ -24,12 +24,13 @@ from fluxloom.plans.inputs import (
     report_skipped_sensors,
 )
 from fluxloom.session import checkpoint, run_together, scratch_folder, spread
+from fluxloom.sources.kept_tables import AppendedTable, by_day, new_load
 from fluxloom.sources.model_store import load_model, save_and_reload
-from fluxloom.sources.sinks import report_rows, write_csv_per_key, write_documents
-from fluxloom.sources.tables import read_stored, read_table
+from fluxloom.sources.sinks import report_rows, write_csv_per_key, write_documents, write_table
+from fluxloom.sources.tables import columns_of, read_table
 
 # A backfilled sensor day is a single row, so it can only be stored whole.
-BACKFILL_SCHEMA = "sensor_id bigint, origin_ts timestamp_ntz, log_flux_pred array<double>, forecast_date date"
+_BACKFILL_SCHEMA = "sensor_id bigint, origin_ts timestamp_ntz, log_flux_pred array<double>, forecast_date date"
 
 
 def _write_named_forecasts(forecast: DataFrame, path: str, model_name: str, horizon: int) -> None:
@@ -90,6 +91,37 @@ def forecast_blocks(
     return _forecast_latest(spark, tables, output, models or tables, horizon, BLOCK, BLOCK_FEEDBACK)
 
 
+def issue_forecast_runs(
+    spark: SparkSession,
+    tables: str,
+    output: str | None = None,
+    horizon: int = MINUTES_PER_DAY,
+    one_step_model: str | None = None,
+    block_model: str | None = None,
+) -> DataFrame:
+    """Forecast every sensor with both models and store the results as runs, for the jobs that score and publish.
+
+    Writes the tables `forecast_runs` and `forecast_rows`. A run counts as issued at its seed's last minute, and
+    its id follows from its sensor, model and that time, so issuing it again gives the same run.
+    """
+    output = output or scratch_folder(spark, "runs")
+    series = checkpoint(log_series(read_minutes(spark, tables), last_minutes=max(ONE_STEP.window, BLOCK.window)))
+
+    def issue(shape: SampleShape, folder: str | None, feedback: Feedback) -> DataFrame:
+        seeds = (
+            forecasting.latest_seeds(series, shape.window)
+            .withColumns({"model_name": F.lit(shape.model_name), "issued_at": plus_minutes(F.col("origin_ts"), -1)})
+            .withColumn("run_id", F.xxhash64("sensor_id", "model_name", "issued_at"))
+        )
+        return forecasting.forecast_minutes(seeds, load_model(spark, folder or tables, shape), horizon, feedback)
+
+    one_step, block = issue(ONE_STEP, one_step_model, FLOOR_SHORT), issue(BLOCK, block_model, BLOCK_FEEDBACK)
+    minutes = checkpoint(one_step.unionByName(block))
+    write_table(minutes.select(columns_of("forecast_rows")), f"{output}/forecast_rows.parquet")
+    runs = minutes.where(F.col("step") == 1).select(columns_of("forecast_runs"))
+    return write_table(runs, f"{output}/forecast_runs.parquet")
+
+
 def forecast_hold_short(
     spark: SparkSession, tables: str, horizon: int = MINUTES_PER_DAY, models: str | None = None
 ) -> DataFrame:
@@ -164,30 +196,30 @@ def backfill_missing_forecasts(
 ) -> DataFrame:
     """Produce a one-step forecast for every sensor day that has the history for one but never got it.
 
-    Appends to `backfill/forecast_date=<day>`, `days_per_commit` days at a time. Sensor days that are already
+    Appends to the day-partitioned table `backfill`, `days_per_commit` days at a time. Sensor days that are already
     there are skipped, so a stopped job continues where it was and a repeated one adds nothing.
     """
-    path = f"{output or scratch_folder(spark, 'backfill')}/backfill"
+    output = output or scratch_folder(spark, "backfill")
+    table = AppendedTable(spark, f"{output}/backfill", _BACKFILL_SCHEMA, by_day("forecast_date"))
     model = load_model(spark, models or tables, ONE_STEP)
     key = ["sensor_id", "forecast_date"]
     runs, forecasts = read_forecasts(spark, tables)
     done = (
         run_spans(runs.where(F.col("model_name") == ONE_STEP.model_name), forecasts)
         .select("sensor_id", day_of(F.col("first_ts")).alias("forecast_date"))
-        .unionByName(read_stored(spark, path, BACKFILL_SCHEMA).select(*key))
+        .unionByName(table.read().select(*key))
     )
     missing = checkpoint(
         forecasting.midnight_seeds(log_series(read_minutes(spark, tables)), model.window)
         .withColumn("forecast_date", day_of(F.col("origin_ts")))
         .join(done, key, "left_anti")
     )
-    log_flux_pred = forecasting.rolled_forward(model, MINUTES_PER_DAY, FLOOR_SHORT)["long"].alias("log_flux_pred")
+    log_flux_pred = forecasting.rolled_forward(model, MINUTES_PER_DAY, FLOOR_SHORT)["long"]
     calendar = sorted(row.forecast_date for row in missing.select("forecast_date").distinct().collect())
     for days in batched(calendar, days_per_commit):
         seeds = spread(missing.where(F.col("forecast_date").between(days[0], days[-1])), *key)
-        new_days = seeds.select(*key, "origin_ts", log_flux_pred).hint("rebalance", "forecast_date")
-        new_days.write.parquet(path, mode="append", partitionBy="forecast_date")
-    return forecasting.each_step(read_stored(spark, path, BACKFILL_SCHEMA), F.col("log_flux_pred")).select(
+        table.append(new_load(), seeds.withColumn("log_flux_pred", log_flux_pred))
+    return forecasting.each_step(table.read(), F.col("log_flux_pred")).select(
         *key, "step", "ts", "long_flux_pred", "goes_class_pred"
     )
 

@@ -51,6 +51,11 @@ def write_json(spark: SparkSession, path: str, content: Any) -> None:
         stream.close()
 
 
+def read_json(spark: SparkSession, path: str) -> Any:
+    """Read a file that `write_json` wrote."""
+    return json.loads(spark.read.text(path, wholetext=True).first().value)
+
+
 @contextmanager
 def staging_folder(spark: SparkSession, prefix: str) -> Iterator[str]:
     """A new folder `<prefix>.<random>`, removed after the block succeeds and kept for recovery if it fails."""

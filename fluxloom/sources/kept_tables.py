@@ -7,6 +7,7 @@ A table has one writer at a time. Its rows lie in `<folder>/rows` as plain Parqu
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -20,6 +21,8 @@ from fluxloom.sources.folders import exists, is_written, list_names, staging_fol
 from fluxloom.sources.sinks import replace_partitions, write_partitioned
 from fluxloom.sources.tables import empty_table, read_stored
 
+Combine = Callable[[DataFrame, DataFrame], DataFrame]
+
 
 @dataclass(frozen=True, eq=False)
 class Layout:
@@ -39,7 +42,9 @@ def by_bucket(column: str, buckets: int = 16) -> Layout:
     return Layout("bucket", F.pmod(F.hash(column), F.lit(buckets)))
 
 
-Combine = Callable[[DataFrame, DataFrame], DataFrame]
+def new_load() -> str:
+    """A name for a load that is never replayed, because its job works out anew what is left to do."""
+    return uuid.uuid4().hex
 
 
 def regrouped(aggregate: Callable[..., DataFrame], *also: Column) -> Combine:
@@ -98,18 +103,18 @@ class KeptTable:
         """Make `rows` the whole content of the partitions they belong to."""
         replace_partitions(self._placed(rows), self.path, self.layout.name)
 
-    def _placed(self, rows: DataFrame) -> DataFrame:
-        return rows.select(self.columns).withColumn(self.layout.name, self.layout.value)
-
     @contextmanager
-    def _stored_beside(self, rows: DataFrame) -> Iterator[DataFrame]:
-        """The stored rows of the partitions that `rows` touch."""
+    def stored_beside(self, rows: DataFrame) -> Iterator[DataFrame]:
+        """The stored rows of the partitions that `rows` touch; `rows` stay cached for the block."""
         if not self.partitions():
             yield self.read([])
             return
         with cached(rows):
             yield self.read(self.partitions_of(rows))
 
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        return rows.select(self.columns).withColumn(self.layout.name, self.layout.value)
+
 
 class MergedTable(KeptTable):
     """A table whose stored rows are combined with each load's rows.
@@ -124,10 +129,15 @@ class MergedTable(KeptTable):
         self._finish_stopped_loads()
         if self._is_applied(load):
             return
-        with self._stored_beside(changes) as stored, staging_folder(self.spark, self._staged(load)) as staged:
+        with self.stored_beside(changes) as stored, staging_folder(self.spark, self._staged(load)) as staged:
             write_partitioned(self._placed(combine(stored, changes)), staged, self.layout.name)
             self._apply(load, staged)
 
+    def applied_loads(self) -> list[str]:
+        """The loads whose rows are in the table, after finishing any that stopped while being copied."""
+        self._finish_stopped_loads()
+        return list_names(self.spark, f"{self.folder}/applied")
+
     def _staged(self, name: str = "") -> str:
         return f"{self.folder}/staged/{name}"
 
@@ -157,14 +167,8 @@ class AppendedTable(KeptTable):
     def append_new(self, load: str, rows: DataFrame) -> None:
         """Add one copy of each of a load's rows that no other load has brought."""
         offered = rows.distinct()
-        with self._with_loads()._stored_beside(offered) as stored:
+        with_loads = KeptTable(self.spark, self.folder, f"{self.schema}, load string", self.layout)
+        with with_loads.stored_beside(offered) as stored:
             known = stored.where(F.col("load") != load)
             same_row = [offered[column].eqNullSafe(known[column]) for column in offered.columns]
             self.append(load, offered.join(known, same_row, "left_anti"))
-
-    def added_by(self, load: str) -> DataFrame:
-        """The rows that one load added."""
-        return self._with_loads().read().where(F.col("load") == load).drop("load")
-
-    def _with_loads(self) -> KeptTable:
-        return KeptTable(self.spark, self.folder, f"{self.schema}, load string", self.layout)

@@ -19,11 +19,11 @@ from pyspark.sql.types import StructType
 from fluxloom.models.forecaster import Forecaster, Scaler
 from fluxloom.models.regressors import LinearMap, RecurrentNetwork, Regressor, TreeEnsemble
 from fluxloom.models.shapes import SampleShape
-from fluxloom.sources.folders import exists, is_written, size_of
+from fluxloom.sources.folders import is_written, size_of
 from fluxloom.sources.schemas import SCHEMAS
-from fluxloom.sources.tables import read_table
+from fluxloom.sources.tables import locate_table, read_table
 
-MAX_TABLE_BYTES = 256 * 2**20
+MAX_TABLE_BYTES = 64 * 2**20
 
 
 class ModelError(ValueError):
@@ -36,12 +36,13 @@ def _write_rows(spark: SparkSession, folder: str, table: str, rows: list[dict],
     spark.createDataFrame(content, schema).coalesce(1).write.parquet(f"{folder}/{table}.parquet", mode="overwrite")
 
 
-def _read_rows(spark: SparkSession, folder: str, table: str) -> list[dict]:
-    path = f"{folder}/{table}.parquet"
-    if not exists(spark, path):
+def _read_rows(spark: SparkSession, folders: str, table: str) -> list[dict]:
+    try:
+        folder, file_format = locate_table(spark, folders, table)
+    except FileNotFoundError:
         return []
-    if size_of(spark, path) > MAX_TABLE_BYTES:
-        raise ModelError(f"{path} is larger than {MAX_TABLE_BYTES} bytes")
+    if size_of(spark, f"{folder}/{table}.{file_format}") > MAX_TABLE_BYTES:
+        raise ModelError(f"{table} in {folder} is larger than {MAX_TABLE_BYTES} bytes")
     return read_table(spark, folder, table).toArrow().to_pylist()
 
 

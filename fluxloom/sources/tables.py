@@ -1,11 +1,14 @@
 """Input tables, read in batch or as a stream and always with their declared schema.
 
 A table lives in a folder of tables as `<name>.parquet`, or failing that as `<name>.csv` or `<name>.json`
-(JSON lines). Each of these may be one file or a folder of files.
+(JSON lines). Each of these may be one file or a folder of files. `tables` may list several folders, separated by
+commas; the first that has a table supplies it, so one job's output can be put in front of the other inputs.
 """
 
 from __future__ import annotations
 
+from itertools import product
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -25,27 +28,34 @@ CSV_OPTIONS = {
 _FORMAT_OPTIONS = {"parquet": {}, "csv": CSV_OPTIONS, "json": {}}
 
 
-def _format_of(spark: SparkSession, folder: str, name: str) -> str:
-    for file_format in _FORMAT_OPTIONS:
+def columns_of(name: str) -> list[str]:
+    """The columns of an input table, in order."""
+    return StructType.fromDDL(SCHEMAS[name]).names
+
+
+def locate_table(spark: SparkSession, tables: str, name: str) -> tuple[str, str]:
+    """The folder that supplies a table, and the table's format."""
+    for folder, file_format in product(tables.split(","), _FORMAT_OPTIONS):
         if exists(spark, f"{folder}/{name}.{file_format}"):
-            return file_format
-    raise FileNotFoundError(f"no table {name} in {folder}")
+            return folder, file_format
+    raise FileNotFoundError(f"no table {name} in {tables}")
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     """Read one of the input tables."""
-    file_format = _format_of(spark, folder, name)
-    return spark.read.load(f"{folder}/{name}.{file_format}", file_format, SCHEMAS[name], **_FORMAT_OPTIONS[file_format])
+    folder, file_format = locate_table(spark, tables, name)
+    reader = spark.read.schema(SCHEMAS[name]).options(**_FORMAT_OPTIONS[file_format])
+    return reader.load(f"{folder}/{name}.{file_format}", file_format).selectExpr(*columns_of(name))
 
 
-def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_table(spark: SparkSession, tables: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Read an input table as a stream of its files, oldest first, picking up files that are added later."""
-    file_format = _format_of(spark, folder, name)
-    options = dict(_FORMAT_OPTIONS[file_format])
+    folder, file_format = locate_table(spark, tables, name)
+    reader = spark.readStream.schema(SCHEMAS[name]).options(**_FORMAT_OPTIONS[file_format])
     if files_per_batch:
-        options["maxFilesPerTrigger"] = str(files_per_batch)
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream takes a folder or a glob; the braces make a glob of a table that is a single file.
-    return spark.readStream.load(f"{folder}/{{{name}.{file_format}}}", file_format, SCHEMAS[name], **options)
+    return reader.load(f"{folder}/{{{name}.{file_format}}}", file_format).selectExpr(*columns_of(name))
 
 
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:

@@ -5,6 +5,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 
 from fluxloom.plans import collection, evaluation, feed, publishing, samples, series
+from fluxloom.plans.inputs import read_minutes
 from fluxloom.sources.model_store import load_scaler
 from tests import brute_force
 from tests.compare import assert_same_rows, rows_of
@@ -15,7 +16,7 @@ from tests.outputs import csv_rows, data_files, figures, json_lines
 def test_each_request_gets_ordered_csv_and_a_line_in_the_report(spark, odd_tables, output):
     collected = rows_of(collection.collect_flux_minutes(spark, odd_tables, output))
     for request in json_lines(f"{output}/reports/requests"):
-        folder = f"{output}/minutes/request_id={request['request_id']}"
+        folder = f"{output}/minute_rows.csv/request_id={request['request_id']}"
         times = sorted(str(row["ts"]) for row in collected if row["request_id"] == request["request_id"])
         assert [row["ts"] for row in csv_rows(folder)] == times
         assert request["n_saved"] == len(times)
@@ -28,6 +29,8 @@ def test_each_request_gets_ordered_csv_and_a_line_in_the_report(spark, odd_table
         "rows_saved": len(collected),
         "unreadable_files_skipped": 4,
     }
+    as_minute_files = [{name: value for name, value in row.items() if name != "request_id"} for row in collected]
+    assert_same_rows(read_minutes(spark, output), as_minute_files)
 
 
 def test_collecting_again_replaces_only_the_repeated_request(spark, tmp_path, output):
@@ -43,8 +46,8 @@ def test_collecting_again_replaces_only_the_repeated_request(spark, tmp_path, ou
 
     collect("first", 1e-6, [1, 2])
     collect("second", 1e-4, [2])
-    classes = [[row["goes_class"] for row in csv_rows(f"{output}/minutes/request_id={number}")] for number in (1, 2)]
-    assert classes == [["C"], ["X"]]
+    files = [csv_rows(f"{output}/minute_rows.csv/request_id={number}") for number in (1, 2)]
+    assert [[row["goes_class"] for row in rows] for rows in files] == [["C"], ["X"]]
 
 
 def test_the_minute_table_is_stored_by_day_and_replaces_an_earlier_one(spark, sample_tables, odd_tables, output):
