@@ -18,7 +18,7 @@ CHANNEL_ENERGY = {"long": "0.1-0.8nm", "short": "0.05-0.4nm"}
 # How times are written in CSV files.
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
-_DATE = r"\d{4}-\d\d-\d\d"
+_DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _CLOCK = r"\d\d:\d\d:\d\d"
 _ZONE = r"(?:Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)"
 _NUMBER = r" *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+"

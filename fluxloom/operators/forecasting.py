@@ -43,8 +43,7 @@ def _gather_seeds(rows: DataFrame, keys: Sequence[str], window: int) -> DataFram
     """Seeds from at most `window` rows of log flux per key; keys with fewer rows give none."""
     row = F.struct("ts", F.array("log_long", "log_short").alias("values"))
     return (
-        spread(rows, *keys)
-        .groupBy(*keys)
+        rows.groupBy(*keys)
         .agg(F.sort_array(F.collect_list(row)).alias("rows"), plus_minutes(F.max("ts"), 1).alias("origin_ts"))
         .where(F.size("rows") == window)
         .select(*keys, "origin_ts", F.flatten("rows.values").alias("seed"))
@@ -54,7 +53,7 @@ def _gather_seeds(rows: DataFrame, keys: Sequence[str], window: int) -> DataFram
 def latest_seeds(series: DataFrame, window: int) -> DataFrame:
     """Each sensor's seed from the last `window` rows of a `log_series`."""
     latest = series.where(F.col("second") > F.col("last_second") - window * MINUTE)
-    return _gather_seeds(latest, ["sensor_id"], window)
+    return _gather_seeds(spread(latest, "sensor_id"), ["sensor_id"], window)
 
 
 def newest_pairs(pairs: DataFrame, keys: Sequence[str], window: int) -> DataFrame:
@@ -71,7 +70,7 @@ def newest_pairs(pairs: DataFrame, keys: Sequence[str], window: int) -> DataFram
 def pair_seeds(pairs: DataFrame, keys: Sequence[str], window: int) -> DataFrame:
     """Each key's seed from its `newest_pairs`; the forecast begins at the next whole minute."""
     seeds = _gather_seeds(newest_pairs(pairs, keys, window), keys, window)
-    return seeds.withColumn("origin_ts", floor_to(F.col("origin_ts"), MINUTE))
+    return spread(seeds.withColumn("origin_ts", floor_to(F.col("origin_ts"), MINUTE)), *keys, "origin_ts")
 
 
 def _first_origin(window: int, every_minutes: int) -> Column:

@@ -21,7 +21,7 @@ def number_in(text: str) -> str:
     return rf"CASE WHEN regexp_full_match({text}, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *') THEN {finite(value)} END"
 
 
-_DATE = r"\d{4}-\d\d-\d\d"
+_DATE = r"([1-9]\d\d\d|0[1-9]\d\d|00[1-9]\d|000[1-9])-\d\d-\d\d"
 _HOUR_MINUTE = r"([01]\d|2[0-3]):[0-5]\d"
 
 INSTANT = rf"""

@@ -66,7 +66,8 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Shuffle rows that are small but costly to process over all cores.
 
     Adaptive execution sizes tasks by bytes, so it would hand a few megabytes of forecast seeds, minutes of
-    work, to a single task. An explicit partition count is left alone.
+    work, to a single task. An explicit partition count is left alone, unless the rows are already shuffled by
+    exactly these keys.
     """
     return rows.repartition(task_count(rows.sparkSession), *keys)
 

@@ -43,7 +43,7 @@ def _read_rows(spark: SparkSession, folders: str, table: str) -> list[dict]:
         return []
     if size_of(spark, f"{folder}/{table}.{file_format}") > MAX_TABLE_BYTES:
         raise ModelError(f"{table} in {folder} is larger than {MAX_TABLE_BYTES} bytes")
-    return read_table(spark, folder, table).toArrow().to_pylist()
+    return read_table(spark, folder, table).toArrow().to_pandas().to_dict("records")
 
 
 def save_scalers(spark: SparkSession, folder: str, scalers: Mapping[str, Scaler], version: str | None = None) -> None:

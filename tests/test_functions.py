@@ -57,8 +57,8 @@ def test_time_tags_become_utc_instants(evaluate):
 
 
 def test_dates_must_be_real_and_exactly_in_form(evaluate):
-    texts = ["2024-02-29", "2023-02-29", "2024-2-29", "2024-02-29 ", "2024-02-29T00:00:00", "20240229"]
-    assert evaluate(text.parse_date, "string", texts) == [date(2024, 2, 29), *[None] * 5]
+    texts = ["2024-02-29", "2023-02-29", "2024-2-29", "2024-02-29 ", "2024-02-29T00:00:00", "20240229", "0000-01-01"]
+    assert evaluate(text.parse_date, "string", texts) == [date(2024, 2, 29), *[None] * 6]
 
 
 def test_flooring_ignores_the_session_zone_and_rounds_down_before_1970(evaluate):

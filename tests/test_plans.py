@@ -2,7 +2,11 @@
 
 import pytest
 
+from fluxloom.models.shapes import ONE_STEP
+from fluxloom.operators.forecasting import pair_seeds
 from fluxloom.plans import collection, evaluation, feed, forecasts, publishing, series
+from fluxloom.plans.inputs import read_latest_seeds, read_pairs, read_samples
+from fluxloom.session import task_count
 
 LAZY_JOBS = [
     feed.feed_download_status,
@@ -56,3 +60,12 @@ def test_cleaning_reads_the_minute_files_once(spark, odd_tables, plan_of):
 @pytest.mark.parametrize("job", [forecasts.score_one_step_samples, forecasts.backtest_blocks_daily])
 def test_the_optimiser_does_not_repeat_a_models_work(spark, odd_tables, plan_of, job):
     assert plan_of(job(spark, odd_tables)).count(") ArrowEvalPython") == 1
+
+
+def test_few_bytes_of_costly_model_work_are_still_spread_over_all_cores(spark, odd_tables):
+    inputs = [
+        pair_seeds(read_pairs(spark, odd_tables), ["sensor_id"], 720),
+        read_latest_seeds(spark, odd_tables, 720),
+        read_samples(spark, odd_tables, ONE_STEP),
+    ]
+    assert [rows.rdd.getNumPartitions() for rows in inputs] == [task_count(spark)] * 3

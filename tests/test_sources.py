@@ -1,7 +1,9 @@
 """Payloads, archive folders and model folders. The broken bodies and damaged files are made up for the tests."""
 
+import json
 from dataclasses import replace
 from datetime import date
+from random import Random
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +13,7 @@ import pytest
 from fluxloom.models.forecaster import BLOCK_FEEDBACK, FLOOR_SHORT, Forecaster, Scaler
 from fluxloom.models.regressors import LinearMap, TreeEnsemble
 from fluxloom.models.shapes import BLOCK, ONE_STEP
-from fluxloom.plans import collection, feed
+from fluxloom.plans import collection, feed, series
 from fluxloom.sources import model_store
 from fluxloom.sources.model_store import ModelError, load_model, save_model, save_scalers
 from fluxloom.sources.tables import read_table
@@ -51,6 +53,38 @@ def test_a_body_that_is_not_strict_json_is_quarantined_whole(spark, tmp_path, ou
     assert set(quarantined["reason"].to_pylist()) == {"malformed"}
 
 
+def test_randomly_damaged_bodies_are_judged_as_a_strict_json_parser_would(spark, tmp_path):
+    def status_of(body):
+        try:
+            records = json.loads(body, parse_constant=int)
+        except ValueError:
+            return "malformed", 0
+        if not isinstance(records, list) or not all(isinstance(record, dict) for record in records):
+            return "malformed", 0
+        return "ok" if records else "empty", len(records)
+
+    def damaged(body):
+        for _ in range(rng.randint(1, 2)):
+            place = rng.randrange(len(body) + 1)
+            body = body[:place] + rng.choice(["", *'[]{}",:\\ \n\t0.-+eux/']) + body[place + rng.choice([0, 1, 9]) :]
+        return body
+
+    rng = Random(3)
+    good = '[{"flux": -1.5e-6, "energy": "a\\u0062\\n", "x": [1, {"y": "z\\t"}]}, {"time_tag": {"a": ["b"]}, "k": "v"}]'
+    bodies = [damaged(good) for _ in range(4000)]
+    tables = write_tables(tmp_path, feed_payloads=[(n, 1, at(0), 200, body) for n, body in enumerate(bodies)])
+    found = {row.payload_id: (row.status, row.n_records) for row in feed.feed_download_status(spark, tables).collect()}
+    assert [body for number, body in enumerate(bodies) if found[number] != status_of(body)] == []
+
+
+def test_any_label_survives_the_csv_round_trip(spark, tmp_path):
+    rng = Random(5)
+    labels = ["".join(rng.choices('a ,"\'\\\r\n\t#\0\ufeffé', k=rng.randint(1, 5))) for _ in range(4000)] + ["x" * 2**21]
+    tables = write_tables(tmp_path, minute_rows=[(n, label, label, None, label) for n, label in enumerate(labels)])
+    found = series.read_minute_csv(spark, tables).orderBy("sensor_id").collect()
+    assert [(row.goes_class, label) for row, label in zip(found, labels, strict=True) if row.goes_class != label] == []
+
+
 def test_one_bad_field_spoils_nothing_else(spark, tmp_path):
     fluxes = {"0.0000021": 2.1e-6, "3": 3.0, "1" + "0" * 40: 1e40}
     fluxes |= dict.fromkeys(["1e999", '"1e-6"', "true", "{}"])
