@@ -1,15 +1,26 @@
-"""The model families. Each maps a batch of standardised windows (one per row) to standardised results."""
+"""The model families that can be applied to windows: linear maps, tree ensembles and recurrent networks."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import Protocol
 
 import numpy as np
 
 Node = Mapping[str, float | int | None]
 
 
+class Regressor(Protocol):
+    """What a forecast needs of a model, whatever its family."""
+
+    def predict(self, inputs: np.ndarray) -> np.ndarray:
+        """One row of standardised results for each row of standardised inputs."""
+
+    def fits(self, n_inputs: int, n_results: int) -> bool:
+        """Whether the model takes rows of so many inputs and gives so many results."""
+
+
 @dataclass(frozen=True, eq=False)
 class LinearMap:
     """`bias + weights · input`, with one row of weights per result."""
@@ -135,6 +146,3 @@ def _lstm_outputs(layer: LinearMap, sequence: np.ndarray) -> np.ndarray:
         cell += admit * candidate
         np.multiply(emit, np.tanh(cell), out=output)
     return outputs
-
-
-Regressor = LinearMap | TreeEnsemble | RecurrentNetwork

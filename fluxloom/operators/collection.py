@@ -66,8 +66,9 @@ def collect_minutes(routed: DataFrame, tiers: DataFrame) -> DataFrame:
     """
     from_feed = F.col("file_day").isNull() & (F.col("ts") >= F.col("feed_from"))
     from_archive = F.col("file_day").between(day_of(F.col("archive_from")), day_of(F.col("archive_to")))
+    per_file_day = tiers.groupBy("sensor_id", "ts", "file_day").agg(*added_sums())
     return (
-        join_ranges(tiers, routed, "sensor_id", "range_from", "range_to")
+        join_ranges(per_file_day, routed, "sensor_id", "range_from", "range_to")
         .where(from_feed | from_archive)
         .groupBy("request_id", "ts", "sensor_id")
         .agg(*added_sums())

@@ -2,6 +2,7 @@
 
 
 def class_of(flux: str) -> str:
+    """The flare class of a usable or null flux."""
     return (
         f"CASE WHEN {flux} >= 1e-4 THEN 'X' WHEN {flux} >= 1e-5 THEN 'M' WHEN {flux} >= 1e-6 THEN 'C'"
         f" WHEN {flux} >= 1e-7 THEN 'B' ELSE 'A' END"
@@ -9,14 +10,17 @@ def class_of(flux: str) -> str:
 
 
 def log_of(flux: str) -> str:
+    """The floored logarithm of a usable or null flux."""
     return f"CASE WHEN {flux} IS NOT NULL THEN log10(greatest({flux}, 1e-12)) END"
 
 
 def finite(flux: str) -> str:
+    """The flux if it is usable, else null."""
     return f"CASE WHEN isfinite({flux}) THEN {flux} END"
 
 
 def number_in(text: str) -> str:
+    """The usable flux that a text spells, else null."""
     value = f"try_cast(trim({text}, ' ') AS DOUBLE)"
     return rf"CASE WHEN regexp_full_match({text}, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *') THEN {finite(value)} END"
 

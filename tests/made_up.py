@@ -54,9 +54,11 @@ def add_file(folder: Path | str, name: str, rows: list[tuple]) -> None:
     table = Path(folder, f"{name}.parquet")
     table.mkdir(parents=True, exist_ok=True)
     number, schema = len(list(table.iterdir())), pa.schema(_COLUMNS[name])
-    path = table / f"part-{number:03}.parquet"
+    # Written under a hidden name first, so that a running stream never sees half a file.
+    path = table / f".part-{number:03}.parquet"
     pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema), path)
     os.utime(path, (path.stat().st_atime, path.stat().st_mtime + number))
+    path.rename(table / path.name.lstrip("."))
 
 
 def write_tables(folder: Path | str, **tables: list[tuple]) -> str:

@@ -12,6 +12,7 @@ from fluxloom.operators import cleaning, history, scaling, scoring
 from fluxloom.operators.rows import greatest_before, repeat_rows
 from fluxloom.operators.samples import expand_samples
 from fluxloom.operators.segments import clip_samples, hold_out_latest, sample_segments
+from tests.brute_force import class_of, log_of
 from tests.compare import assert_same_rows, rows_of
 from tests.made_up import at
 
@@ -137,6 +138,25 @@ def test_many_copies_of_one_row_are_made_by_several_tasks(spark):
     assert found == {"one": (1, False), "portion": (10_000, False), "many": (250_001, True)}
 
 
+def test_running_scores_equal_those_of_pairing_every_run_with_every_actual_row(spark):
+    rng = Random(2)
+    predicted, measured = (rng.choices([0.0, 3e-7, 1e-6, 2e-6, 5e-5, 4e-4], k=count) for count in (8, 40))
+    predictions = spark.createDataFrame(
+        [(run, "block", at(0), 1, at(0), flux) for run, flux in enumerate(predicted)],
+        "run_id long, model_name string, issued_at timestamp_ntz, sensor_id long, ts timestamp_ntz, predicted double",
+    )
+    actuals = spark.createDataFrame([(1, at(0), flux, None) for flux in [*measured, None]], MINUTES)
+    scores = scoring.running_scores(predictions, actuals).orderBy("run_id").collect()
+    assert [(row.n_compared, row.n_matched, row.total_error) for row in scores] == [
+        (
+            len(measured),
+            sum(class_of(own) == class_of(actual) for actual in measured),
+            pytest.approx(sum(abs(log_of(own) - log_of(actual)) for actual in measured)),
+        )
+        for own in predicted
+    ]
+
+
 @pytest.mark.parametrize("n_points", [3, 8, 10])
 def test_a_short_last_batch_weighs_as_much_as_a_full_one(spark, n_points):
     losses = [float(number**2) for number in range(n_points)]

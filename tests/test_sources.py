@@ -79,7 +79,8 @@ def test_randomly_damaged_bodies_are_judged_as_a_strict_json_parser_would(spark,
 
 def test_any_label_survives_the_csv_round_trip(spark, tmp_path):
     rng = Random(5)
-    labels = ["".join(rng.choices('a ,"\'\\\r\n\t#\0\ufeffé', k=rng.randint(1, 5))) for _ in range(4000)] + ["x" * 2**21]
+    labels = ["".join(rng.choices('a ,"\'\\\r\n\t#\0\ufeffé', k=rng.randint(1, 5))) for _ in range(4000)]
+    labels.append("x" * 2**21)
     tables = write_tables(tmp_path, minute_rows=[(n, label, label, None, label) for n, label in enumerate(labels)])
     found = series.read_minute_csv(spark, tables).orderBy("sensor_id").collect()
     assert [(row.goes_class, label) for row, label in zip(found, labels, strict=True) if row.goes_class != label] == []

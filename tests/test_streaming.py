@@ -1,5 +1,7 @@
 """Streams reach the same table whatever the order and batching of their input, also across a stop."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from unittest.mock import patch
 
@@ -83,6 +85,24 @@ def test_the_live_forecast_starts_from_the_newest_pairs(spark, tmp_path, output)
     assert data_files(f"{output}/forecasts") == before, "a pair too old for the buffer must not cause a new forecast"
 
 
+def test_a_running_stream_picks_up_new_files(spark, tmp_path, output):
+    add_file(tmp_path, "feed_records", [(1, 1, at(5), tag(at(3)), LONG, 2e-5)])
+    with ThreadPoolExecutor(1) as background:
+        job = background.submit(monitoring.stream_flare_alerts, spark, str(tmp_path), output, Pace(every="1 second"))
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        (stream,) = spark.streams.active
+        try:
+            stream.processAllAvailable()
+            add_file(tmp_path, "feed_records", [(2, 1, at(9), tag(at(2)), LONG, 3e-4)])
+            while stream.isActive and not any(batch.batchId and batch.numInputRows for batch in stream.recentProgress):
+                time.sleep(0.1)
+        finally:
+            stream.stop()
+    alerts = {row.alert_class: (row.first_ts, row.raised_at) for row in job.result().collect()}
+    assert alerts == {"M": (at(2), at(5)), "X": (at(2), at(9))}
+
+
 def test_closed_minutes_match_sql(spark, tables):
     assert assert_matches_sql(ingest.stream_closed_minutes(spark, tables), ingest_sql.CLOSED_MINUTES_SQL, tables) > 0
 
