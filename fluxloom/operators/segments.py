@@ -26,6 +26,8 @@ from fluxloom.functions.clock import MINUTE, MINUTES_PER_DAY, from_second
 from fluxloom.models.shapes import N_CHANNELS, SampleShape
 from fluxloom.session import spread
 
+SEGMENT_MINUTES = MINUTES_PER_DAY
+
 
 def cut_segments(
     series: DataFrame,
@@ -34,7 +36,7 @@ def cut_segments(
     rows_before: int,
     rows_after: int,
     stride: int = 1,
-    segment_minutes: int = MINUTES_PER_DAY,
+    segment_minutes: int = SEGMENT_MINUTES,
 ) -> DataFrame:
     """Group a `log_series` into segments, with an anchor every `stride` minutes between two numbered seconds.
 
@@ -71,7 +73,7 @@ def cut_segments(
     )
 
 
-def sample_segments(series: DataFrame, shape: SampleShape, segment_minutes: int = MINUTES_PER_DAY) -> DataFrame:
+def sample_segments(series: DataFrame, shape: SampleShape, segment_minutes: int = SEGMENT_MINUTES) -> DataFrame:
     """The segments that hold all training samples of a model, one sample per anchor."""
     return cut_segments(
         series,

@@ -12,7 +12,7 @@ from fluxloom.operators.forecast_runs import timed_forecasts
 from fluxloom.operators.forecasting import latest_seeds, readiness
 from fluxloom.operators.minute_files import timed_minutes, typed_minutes
 from fluxloom.operators.minutes import both_tiers
-from fluxloom.operators.segments import sample_segments
+from fluxloom.operators.segments import SEGMENT_MINUTES, sample_segments
 from fluxloom.sources.sinks import report_rows
 from fluxloom.sources.tables import read_table
 
@@ -42,9 +42,11 @@ def read_minutes(spark: SparkSession, tables: str) -> DataFrame:
     return timed_minutes(read_table(spark, tables, "minute_rows"))
 
 
-def read_samples(spark: SparkSession, tables: str, shape: SampleShape) -> DataFrame:
+def read_samples(
+    spark: SparkSession, tables: str, shape: SampleShape, segment_minutes: int = SEGMENT_MINUTES
+) -> DataFrame:
     """All training samples of the cleaned minute files, as segments."""
-    return sample_segments(log_series(read_minutes(spark, tables)), shape)
+    return sample_segments(log_series(read_minutes(spark, tables)), shape, segment_minutes)
 
 
 def read_latest_seeds(spark: SparkSession, tables: str, window: int) -> DataFrame:

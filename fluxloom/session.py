@@ -40,11 +40,16 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise ValueError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="fluxloom-")
-    if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
+def enable_checkpoints(spark: SparkSession) -> None:
+    """Let DataFrames and MLlib cut their lineage in the shared folder."""
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(shared_folder(spark))
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new path in the shared folder; jobs write there when they are given no output location."""
     return f"{shared_folder(spark)}/fluxloom/{purpose}-{uuid.uuid4().hex}"
@@ -52,7 +57,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, where they outlive any executor."""
-    shared_folder(rows.sparkSession)
+    enable_checkpoints(rows.sparkSession)
     return rows.checkpoint()
 
 

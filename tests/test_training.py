@@ -45,9 +45,9 @@ def held_out_mask(keys):
     return np.concatenate([np.arange(size) >= size - size // 5 for size in sizes])
 
 
-def test_the_saved_trees_fit_all_samples_from_all_features(spark, sample_tables, output):
-    _, inputs, labels = one_step_samples(sample_tables)
-    label, fitted = columns(training.train_one_step_model(spark, sample_tables, output), "label", "fitted")
+def test_the_saved_trees_fit_all_samples_from_all_features(spark, odd_tables, output):
+    _, inputs, labels = one_step_samples(odd_tables)
+    label, fitted = columns(training.train_one_step_model(spark, odd_tables, output), "label", "fitted")
     assert label == pytest.approx(labels)
     assert np.mean((fitted - labels) ** 2) < labels.var() / 4
     saved = brute_force.one_step_model(output)
@@ -104,20 +104,20 @@ def test_every_sensor_gets_a_model_from_its_own_samples(spark, odd_tables, outpu
     assert {row["sensor_id"] for row in json_lines(f"{output}/reports/skipped_sensors")} == {4, 5, 6, -7, 8, 9}
 
 
-def test_the_next_minute_model_beats_the_mean_on_unseen_samples(spark, sample_tables):
-    keys, _, labels = one_step_samples(sample_tables, target_row=0)
+def test_the_next_minute_model_beats_the_mean_on_unseen_samples(spark, odd_tables):
+    keys, _, labels = one_step_samples(odd_tables, target_row=0)
     held_out = held_out_mask(keys)
-    tested = training.holdout_next_minute_model(spark, sample_tables, SMALL_TREES)
+    tested = training.holdout_next_minute_model(spark, odd_tables, SMALL_TREES)
     label, baseline, predicted = columns(tested, "label", "baseline", "predicted")
     assert label == pytest.approx(labels[held_out])
     assert baseline == pytest.approx(labels[~held_out].mean())
     assert np.abs(predicted - label).mean() < 0.75 * np.abs(baseline - label).mean()
 
 
-def test_tuning_saves_the_candidate_with_the_least_held_out_error(spark, sample_tables, output):
-    keys, inputs, labels = one_step_samples(sample_tables)
+def test_tuning_saves_the_candidate_with_the_least_held_out_error(spark, odd_tables, output):
+    keys, inputs, labels = one_step_samples(odd_tables)
     held_out = held_out_mask(keys)
-    rows = rows_of(training.tune_one_step_model(spark, sample_tables, output, SMALL_TREES, windows=(2, 9)))
+    rows = rows_of(training.tune_one_step_model(spark, odd_tables, output, SMALL_TREES, windows=(2, 9)))
     (best,) = (row for row in rows if row["is_best"])
     assert {(row["n_train"], row["n_holdout"]) for row in rows} == {((~held_out).sum(), held_out.sum())}
     assert len(rows) == 4 and best["holdout_mae"] == min(row["holdout_mae"] for row in rows)
@@ -130,10 +130,10 @@ def test_tuning_saves_the_candidate_with_the_least_held_out_error(spark, sample_
     assert pq.read_table(f"{output}/candidates").num_rows == 4 * held_out.sum()
 
 
-def test_the_training_loss_falls_with_every_boosting_step(spark, sample_tables):
-    keys, _, labels = one_step_samples(sample_tables)
+def test_the_training_loss_falls_with_every_boosting_step(spark, odd_tables):
+    keys, _, labels = one_step_samples(odd_tables)
     settings = replace(SMALL_TREES, max_depth=2, max_rounds=22)
-    curve = training.boosting_loss_curve(spark, sample_tables, settings).orderBy("round_no").collect()
+    curve = training.boosting_loss_curve(spark, odd_tables, settings).orderBy("round_no").collect()
     held_out_losses = [row.holdout_mse for row in curve]
     assert [row.round_no for row in curve] == list(range(1, (settled_after(held_out_losses) or 22) + 1))
     assert curve[0].label_variance == pytest.approx(labels[~held_out_mask(keys)].var())
@@ -163,11 +163,11 @@ def test_a_week_is_predicted_from_earlier_labels_and_is_not_retrained(spark, odd
     assert np.abs(predicted - label).mean() < np.abs(baseline - label).mean()
 
 
-def test_both_channels_are_fed_back_from_their_own_models(spark, sample_tables, output):
-    found = rows_of(training.forecast_both_channels(spark, sample_tables, output, SMALL_TREES, horizon=30))
+def test_both_channels_are_fed_back_from_their_own_models(spark, odd_tables, output):
+    found = rows_of(training.forecast_both_channels(spark, odd_tables, output, SMALL_TREES, horizon=30))
     models = [brute_force.one_step_model(f"{output}/{name}") for name in ("long", "short")]
     expected, first_moves = [], []
-    for sensor, rows in ((sensor, rows) for sensor, rows in complete_series(sample_tables).items() if len(rows) >= 720):
+    for sensor, rows in ((sensor, rows) for sensor, rows in complete_series(odd_tables).items() if len(rows) >= 720):
         history = window_of(rows[-720:])
         for step in range(1, 31):
             history += [model(history[-1440:])[0] for model in models]
