@@ -7,7 +7,7 @@ import re
 import zlib
 from base64 import b32encode
 from collections.abc import Iterator, Mapping
-from io import BufferedReader, BytesIO
+from io import BufferedIOBase, BytesIO
 from urllib.parse import quote
 
 _CRLF = b"\r\n"
@@ -58,7 +58,7 @@ def encode_record(fields: Mapping[str, object], block: bytes) -> bytes:
     return _CRLF.join([b"WARC/1.1", *map(str.encode, lines), b"", block, b"", b""])
 
 
-def _read_record(first_line: bytes, stream: BufferedReader) -> tuple[dict[str, str], bytes]:
+def _read_record(first_line: bytes, stream: BufferedIOBase) -> tuple[dict[str, str], bytes]:
     if not first_line.startswith(b"WARC/"):
         raise ValueError("no record starts here")
     fields, name = {}, ""
@@ -80,7 +80,7 @@ def decode_records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes | Non
 
     The file is inflated as it is read. Damage ends it with one last entry that has no fields and no block.
     """
-    stream = BufferedReader(gzip.open(BytesIO(archive)) if archive.startswith(_GZIP_MAGIC) else BytesIO(archive))
+    stream = gzip.open(BytesIO(archive)) if archive.startswith(_GZIP_MAGIC) else BytesIO(archive)
     try:
         for line in stream:
             if line.strip():
