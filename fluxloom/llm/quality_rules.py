@@ -63,8 +63,8 @@ class QualityRules:
     )
     fence_spreads: float = 3.0
     """A threshold lies so many interquartile ranges beyond its quartile."""
-    prior_documents: int = 100
-    """A group's quartiles lean on its language's, and those on the corpus's, with the weight of so many documents."""
+    trusted_documents: int = 100
+    """As far as a group falls short of this size, its quartiles lean on its language's, and those on the corpus's."""
 
 
 def _repeat_words(words: list[bytes]) -> int:
@@ -116,7 +116,7 @@ def _peer_quartiles(measured: DataFrame, rules: QualityRules) -> DataFrame:
     )
 
     def leaning_on(wider: Column) -> Column:
-        weight = F.col("n") / (F.col("n") + rules.prior_documents)
+        weight = F.least(F.col("n") / rules.trusted_documents, F.lit(1.0))
         return F.zip_with("own", wider, lambda own, other: weight * own + (1 - weight) * other)
 
     corpus = levels.where("language IS NULL").first()
