@@ -35,6 +35,20 @@ class LinearMap:
         return self.weights.shape == (n_results, n_inputs)
 
 
+@dataclass(frozen=True, eq=False)
+class BoundedMap:
+    """A linear map whose results are kept within `bounds`: one row of the lowest and the highest per result."""
+
+    head: LinearMap
+    bounds: np.ndarray
+
+    def predict(self, inputs: np.ndarray) -> np.ndarray:
+        return self.head.predict(inputs).clip(*self.bounds.T)
+
+    def fits(self, n_inputs: int, n_results: int) -> bool:
+        return self.head.fits(n_inputs, n_results) and self.bounds.shape == (n_results, 2)
+
+
 @dataclass(frozen=True, eq=False)
 class TreeEnsemble:
     """Regression trees whose leaves are summed, with the nodes of all trees numbered in one sequence.

@@ -26,7 +26,7 @@ from fluxloom.models.forecaster import Feedback, Forecaster
 from fluxloom.models.shapes import N_CHANNELS, SampleShape
 from fluxloom.operators.rows import newest_rows
 from fluxloom.operators.segments import cut_segments, each_anchor, value_at
-from fluxloom.session import spread
+from fluxloom.session import broadcast_model, spread
 
 # How many windows a task works on at a time: enough to amortise numpy's calls, few enough to stay in cache.
 _WINDOWS_AT_ONCE = 128
@@ -103,12 +103,14 @@ def midnight_seeds(series: DataFrame, window: int, compared_minutes: int = 0) ->
 def rolled_forward(model: Forecaster, horizon: int, feedback: Feedback) -> Column:
     """The forecast from the column `seed`: a struct of `horizon` `long` and as many `short` log fluxes."""
     model.check_horizon(horizon)
+    get_model = broadcast_model(model)
 
     @F.pandas_udf("long array<double>, short array<double>")
     def roll(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        local = get_model()
         for seeds in batches:
             for start in range(0, len(seeds), _WINDOWS_AT_ONCE):
-                long, short = model.roll(np.stack(seeds.array[start : start + _WINDOWS_AT_ONCE]), horizon, feedback)
+                long, short = local.roll(np.stack(seeds.array[start : start + _WINDOWS_AT_ONCE]), horizon, feedback)
                 yield pd.DataFrame({"long": list(long), "short": list(short)})
 
     return roll("seed")
@@ -184,13 +186,15 @@ def predict_anchors(segments: DataFrame, model: Forecaster, stride: int = 1) ->
 
     Only segments cross to Python; their windows are views taken there.
     """
+    get_model = broadcast_model(model)
 
     @F.pandas_udf("array<double>")
     def predict(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        local = get_model()
         for values, counts in batches:
             for start in range(0, len(values), _SEGMENTS_AT_ONCE):
                 some = slice(start, start + _SEGMENTS_AT_ONCE)
-                yield _predict_segments(model, values.to_numpy()[some], counts.to_numpy()[some], stride)
+                yield _predict_segments(local, values.to_numpy()[some], counts.to_numpy()[some], stride)
 
     anchors = each_anchor(segments.withColumn("predicted", predict("values", "n_anchors")), stride)
     return anchors.withColumn("predicted", F.slice("predicted", F.col("anchor_no") * model.block + 1, model.block))

@@ -146,12 +146,12 @@ def forecast_hold_short(
 
 
 def model_store_roundtrip(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Store both models in `one_step` and `block`, and predict each sensor's next minute from the reloaded ones."""
+    """Store both models in one folder, and predict each sensor's next minute from the reloaded ones."""
     output = output or scratch_folder(spark, "models")
     series = log_series(read_minutes(spark, tables), last_minutes=max(ONE_STEP.window, BLOCK.window))
 
     def first_step(shape: SampleShape) -> DataFrame:
-        model = save_and_reload(spark, f"{output}/{shape.model_name}", shape, load_model(spark, tables, shape))
+        model = save_and_reload(spark, output, shape, load_model(spark, tables, shape))
         return (
             forecasting.forecast_minutes(forecasting.latest_seeds(series, shape.window), model, model.block, HOLD_SHORT)
             .where(F.col("step") == 1)

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import pickle
 import tempfile
 import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+MAX_MODEL_BYTES = "spark.fluxloom.maxModelBytes"
 
 Result = TypeVar("Result")
 
@@ -61,6 +63,20 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def model_size_limit(spark: SparkSession) -> int:
+    """The bytes that a model may have, stored or in memory: the session's `MAX_MODEL_BYTES`, or 256 MiB."""
+    return int(spark.conf.get(MAX_MODEL_BYTES, None) or 256 * 2**20)
+
+
+def broadcast_model(model: Result) -> Callable[[], Result]:
+    """Send a model within `model_size_limit` to each executor once; tasks call the result to get it."""
+    spark, content = SparkSession.active(), cloudpickle.dumps(model)
+    if len(content) > model_size_limit(spark):
+        raise ValueError(f"a model of {len(content)} bytes is larger than {MAX_MODEL_BYTES} allows")
+    shared = spark.sparkContext.broadcast(content)
+    return lambda: pickle.loads(shared.value)
+
+
 def task_count(spark: SparkSession) -> int:
     """One task per core, or as many as the session was told to shuffle into."""
     configured = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -63,3 +64,21 @@ def staging_folder(spark: SparkSession, prefix: str) -> Iterator[str]:
     yield folder
     file_system, location = _resolve(spark, folder)
     file_system.delete(location, True)
+
+
+def _versions(spark: SparkSession, folder: str) -> list[int]:
+    return sorted(int(name[1:]) for name in list_names(spark, folder) if re.fullmatch("v[0-9]+", name))
+
+
+def current_version(spark: SparkSession, folder: str) -> str | None:
+    """The newest subfolder that `new_version` completed, if there is any."""
+    newest_first = (f"{folder}/v{number}" for number in reversed(_versions(spark, folder)))
+    return next((version for version in newest_first if is_written(spark, version)), None)
+
+
+@contextmanager
+def new_version(spark: SparkSession, folder: str) -> Iterator[str]:
+    """A new subfolder `v<number>`, which becomes the current version only once the block has succeeded."""
+    version = f"{folder}/v{max(_versions(spark, folder), default=0) + 1}"
+    yield version
+    write_json(spark, f"{version}/_SUCCESS", {})

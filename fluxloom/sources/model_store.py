@@ -1,39 +1,38 @@
-"""Model folders: a model and its two scalers as small Parquet tables.
+"""Model folders: models and their scalers as small Parquet tables.
 
-A folder holds `model_scalers` and either `model_trees` or `model_weights`, in the layout of the input tables
-of those names. So a folder written by any training job can be given to any forecasting job. Models have a
-fixed size whatever they were trained on; it is checked before one is fetched to be sent along with tasks.
+A saved model is a version of its own, `<folder>/<model name>/v<number>`, with `model_scalers` and either
+`model_trees` or `model_weights` in the layout of the input tables of those names. So one folder can hold both
+models, and can be given to any forecasting job. Where a folder has no such version, those tables are read from the
+folder itself. Models have a fixed size whatever they were trained on; it is checked before one is fetched.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from fluxloom.models.forecaster import Forecaster, Scaler
-from fluxloom.models.regressors import LinearMap, RecurrentNetwork, Regressor, TreeEnsemble
+from fluxloom.models.regressors import BoundedMap, LinearMap, RecurrentNetwork, Regressor, TreeEnsemble
 from fluxloom.models.shapes import SampleShape
-from fluxloom.sources.folders import is_written, size_of
+from fluxloom.session import MAX_MODEL_BYTES, model_size_limit
+from fluxloom.sources.folders import current_version, new_version, size_of
 from fluxloom.sources.schemas import SCHEMAS
+from fluxloom.sources.sinks import replace_partitions
 from fluxloom.sources.tables import locate_table, read_table
 
-MAX_TABLE_BYTES = 64 * 2**20
-
 
 class ModelError(ValueError):
     """A model folder is incomplete, or its parts do not belong together."""
 
 
-def _write_rows(spark: SparkSession, folder: str, table: str, rows: list[dict], version: str | None) -> None:
+def _as_table(spark: SparkSession, table: str, rows: list[dict]) -> DataFrame:
     schema = StructType.fromDDL(SCHEMAS[table])
-    content = pa.Table.from_pylist([{**row, "version": version} for row in rows], to_arrow_schema(schema))
-    spark.createDataFrame(content, schema).coalesce(1).write.parquet(f"{folder}/{table}.parquet", mode="overwrite")
+    return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(schema)), schema).coalesce(1)
 
 
 def _read_rows(spark: SparkSession, folders: str, table: str) -> list[dict]:
@@ -41,98 +40,107 @@ def _read_rows(spark: SparkSession, folders: str, table: str) -> list[dict]:
         folder, file_format = locate_table(spark, folders, table)
     except FileNotFoundError:
         return []
-    if size_of(spark, f"{folder}/{table}.{file_format}") > MAX_TABLE_BYTES:
-        raise ModelError(f"{table} in {folder} is larger than {MAX_TABLE_BYTES} bytes")
+    if size_of(spark, f"{folder}/{table}.{file_format}") > model_size_limit(spark):
+        raise ModelError(f"{table} in {folder} is larger than {MAX_MODEL_BYTES} allows")
     return read_table(spark, folder, table).toArrow().to_pandas().to_dict("records")
 
 
-def save_scalers(spark: SparkSession, folder: str, scalers: Mapping[str, Scaler], version: str | None = None) -> None:
-    """Replace a folder's scalers."""
+def _model_tables(spark: SparkSession, folders: str, model_name: str) -> str:
+    """Where a model's tables are: in its current version, or failing that in the folders themselves."""
+    versions = (current_version(spark, f"{folder}/{model_name}") for folder in folders.split(","))
+    return next(filter(None, versions), folders)
+
+
+def _scaler_table(spark: SparkSession, scalers: Mapping[str, Scaler]) -> DataFrame:
     rows = [{"scaler": name, "means": scaler.means, "scales": scaler.scales} for name, scaler in scalers.items()]
-    _write_rows(spark, folder, "model_scalers", rows, version)
+    return _as_table(spark, "model_scalers", rows)
 
 
-def _scaler_row(rows: list[dict], name: str, length: int) -> dict:
+def save_scalers(spark: SparkSession, folder: str, scalers: Mapping[str, Scaler]) -> None:
+    """Replace the scalers of these names in the folder's own `model_scalers`, and leave the others."""
+    replace_partitions(_scaler_table(spark, scalers), f"{folder}/model_scalers.parquet", "scaler")
+
+
+def _scaler(rows: list[dict], name: str, length: int) -> Scaler:
     row = next((row for row in rows if row["scaler"] == name), None)
     if row is None:
         raise ModelError(f"scaler {name} is absent")
     if not len(row["means"]) == len(row["scales"]) == length:
         raise ModelError(f"scaler {name} must have {length} means and scales")
-    return row
-
-
-def _scaler(row: dict) -> Scaler:
     return Scaler(np.array(row["means"]), np.array(row["scales"]))
 
 
 def load_scaler(spark: SparkSession, folder: str, name: str, length: int) -> Scaler:
-    """Load one scaler, refusing it if it is absent or of another length."""
-    return _scaler(_scaler_row(_read_rows(spark, folder, "model_scalers"), name, length))
+    """Load one scaler, such as `block_x`, refusing it if it is absent or of another length."""
+    tables = _model_tables(spark, folder, model_name=name.rpartition("_")[0])
+    return _scaler(_read_rows(spark, tables, "model_scalers"), name, length)
 
 
-def _layers_of(regressor: LinearMap | RecurrentNetwork) -> dict[str, LinearMap]:
+def _layers_of(regressor: LinearMap | BoundedMap | RecurrentNetwork) -> dict[str, LinearMap]:
     if isinstance(regressor, LinearMap):
         return {"head": regressor}
+    if isinstance(regressor, BoundedMap):
+        return {"head": regressor.head, "bounds": LinearMap(regressor.bounds, np.zeros(len(regressor.bounds)))}
     return {**{f"lstm{number}": layer for number, layer in enumerate(regressor.layers, 1)}, "head": regressor.head}
 
 
-def _from_layers(rows: list[dict]) -> LinearMap | RecurrentNetwork:
+def _from_layers(rows: list[dict]) -> LinearMap | BoundedMap | RecurrentNetwork:
     def layer(name: str) -> LinearMap:
         own = sorted((row for row in rows if row["layer"] == name), key=lambda row: row["row_no"])
         if not own:
             raise ModelError(f"layer {name} is absent")
         return LinearMap(np.array([row["weights"] for row in own]), np.array([row["bias"] for row in own]))
 
-    n_recurrent = len({row["layer"] for row in rows} - {"head"})
-    recurrent = tuple(layer(f"lstm{number}") for number in range(1, n_recurrent + 1))
+    beside_head = {row["layer"] for row in rows} - {"head"}
+    if beside_head == {"bounds"}:
+        return BoundedMap(layer("head"), layer("bounds").weights)
+    recurrent = tuple(layer(f"lstm{number}") for number in range(1, len(beside_head) + 1))
     return RecurrentNetwork(recurrent, layer("head")) if recurrent else layer("head")
 
 
+def _regressor_rows(regressor: Regressor) -> tuple[str, list[dict]]:
+    """The table that holds a regressor of this family, and its rows."""
+    if isinstance(regressor, TreeEnsemble):
+        return "model_trees", [{"tree_id": number, "nodes": nodes} for number, nodes in enumerate(regressor.to_nodes())]
+    return "model_weights", [
+        {"layer": name, "row_no": number, "bias": bias, "weights": weights}
+        for name, layer in _layers_of(regressor).items()
+        for number, (bias, weights) in enumerate(zip(layer.bias, layer.weights))
+    ]
+
+
 def save_model(spark: SparkSession, folder: str, shape: SampleShape, model: Forecaster) -> None:
-    """Replace a folder's model.
-
-    Its tables share a new version, and the scalers are written last. A save that stops midway therefore
-    never leaves a new model that would load with the old scalers.
-    """
-    version = uuid.uuid4().hex
-    if isinstance(model.regressor, TreeEnsemble):
-        trees = [{"tree_id": number, "nodes": nodes} for number, nodes in enumerate(model.regressor.to_nodes())]
-        _write_rows(spark, folder, "model_trees", trees, version)
-    else:
-        rows = [
-            {"layer": name, "row_no": number, "bias": bias, "weights": weights}
-            for name, layer in _layers_of(model.regressor).items()
-            for number, (bias, weights) in enumerate(zip(layer.bias, layer.weights))
-        ]
-        _write_rows(spark, folder, "model_weights", rows, version)
-    save_scalers(spark, folder, {shape.input_scaler: model.inputs, shape.target_scaler: model.targets}, version)
-
-
-def is_saved(spark: SparkSession, folder: str) -> bool:
-    """Whether a `save_model` to this folder ran to its end."""
-    return is_written(spark, f"{folder}/model_scalers.parquet")
+    """Make this the folder's model for samples of this shape. Until that is complete, the earlier one is loaded."""
+    table, rows = _regressor_rows(model.regressor)
+    scalers = _scaler_table(spark, {shape.input_scaler: model.inputs, shape.target_scaler: model.targets})
+    with new_version(spark, f"{folder}/{shape.model_name}") as version:
+        _as_table(spark, table, rows).write.parquet(f"{version}/{table}.parquet")
+        scalers.write.parquet(f"{version}/model_scalers.parquet")
+
 
+def is_saved(spark: SparkSession, folder: str, shape: SampleShape) -> bool:
+    """Whether a `save_model` to this folder ran to its end."""
+    return current_version(spark, f"{folder}/{shape.model_name}") is not None
 
-def _load_regressor(spark: SparkSession, folder: str, shape: SampleShape, version: str | None) -> Regressor:
-    def rows_of(table: str) -> list[dict]:
-        return [row for row in _read_rows(spark, folder, table) if row["version"] == version]
 
-    if shape.n_targets == 1 and (trees := rows_of("model_trees")):
+def _load_regressor(spark: SparkSession, tables: str, shape: SampleShape) -> Regressor:
+    if shape.n_targets == 1 and (trees := _read_rows(spark, tables, "model_trees")):
         return TreeEnsemble.from_nodes([row["nodes"] for row in sorted(trees, key=lambda row: row["tree_id"])])
-    if weights := rows_of("model_weights"):
+    if weights := _read_rows(spark, tables, "model_weights"):
         return _from_layers(weights)
-    raise ModelError(f"{folder} has no {shape.model_name} model that was saved with its scalers")
+    raise ModelError(f"{tables} has no {shape.model_name} model")
 
 
 def load_model(spark: SparkSession, folder: str, shape: SampleShape) -> Forecaster:
     """Load a folder's model for samples of this shape, refusing absent or ill-fitting parts."""
-    scalers = _read_rows(spark, folder, "model_scalers")
-    inputs = _scaler_row(scalers, shape.input_scaler, shape.n_input_scales)
-    targets = _scaler_row(scalers, shape.target_scaler, shape.n_targets)
-    regressor = _load_regressor(spark, folder, shape, inputs["version"])
+    tables = _model_tables(spark, folder, shape.model_name)
+    scalers = _read_rows(spark, tables, "model_scalers")
+    inputs = _scaler(scalers, shape.input_scaler, shape.n_input_scales)
+    targets = _scaler(scalers, shape.target_scaler, shape.n_targets)
+    regressor = _load_regressor(spark, tables, shape)
     if not regressor.fits(shape.n_inputs, shape.n_targets):
-        raise ModelError(f"the model in {folder} does not map {shape.n_inputs} inputs to {shape.n_targets} results")
-    return Forecaster(regressor, shape.window, _scaler(inputs), _scaler(targets))
+        raise ModelError(f"the model in {tables} does not map {shape.n_inputs} inputs to {shape.n_targets} results")
+    return Forecaster(regressor, shape.window, inputs, targets)
 
 
 def save_and_reload(spark: SparkSession, folder: str, shape: SampleShape, model: Forecaster) -> Forecaster:

@@ -20,11 +20,10 @@ SCHEMAS = {
         " run_at timestamp_ntz"
     ),
     "report_requests": "request_id bigint, sensor_id bigint, date_iso string, requested_at timestamp_ntz",
-    "model_scalers": "scaler string, means array<double>, scales array<double>, version string",
+    "model_scalers": "scaler string, means array<double>, scales array<double>",
     "model_trees": (
         "tree_id bigint,"
-        " nodes array<struct<feature:int, threshold:double, left_node:int, right_node:int, leaf_value:double>>,"
-        " version string"
+        " nodes array<struct<feature:int, threshold:double, left_node:int, right_node:int, leaf_value:double>>"
     ),
-    "model_weights": "layer string, row_no int, bias double, weights array<double>, version string",
+    "model_weights": "layer string, row_no int, bias double, weights array<double>",
 }

@@ -6,6 +6,7 @@ import math
 from collections.abc import Callable
 from functools import cache
 from itertools import groupby
+from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -56,11 +57,16 @@ def _table(folder: str, name: str) -> list[dict]:
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
 
 
+def _newest_version(folder: str, model_name: str) -> str:
+    return str(max(Path(folder, model_name).glob("v*"), default=folder))
+
+
 def _scalers(folder: str) -> dict[str, tuple[np.ndarray, np.ndarray]]:
     return {row["scaler"]: (np.array(row["means"]), np.array(row["scales"])) for row in _table(folder, "model_scalers")}
 
 
 def one_step_model(folder: str) -> Model:
+    folder = _newest_version(folder, "one_step")
     trees, scalers = [row["nodes"] for row in _table(folder, "model_trees")], _scalers(folder)
     (x_means, x_scales), (y_mean, y_scale) = scalers["one_step_x"], scalers["one_step_y"]
 
@@ -101,6 +107,20 @@ def block_model(folder: str) -> Model:
     return predict
 
 
+def linear_block_model(folder: str) -> Model:
+    folder = _newest_version(folder, "block")
+    rows, scalers = sorted(_table(folder, "model_weights"), key=lambda row: row["row_no"]), _scalers(folder)
+    (x_means, x_scales), (y_means, y_scales) = scalers["block_x"], scalers["block_y"]
+    head, bounds = ([row for row in rows if row["layer"] == name] for name in ("head", "bounds"))
+
+    def predict(window: list[float]) -> list[float]:
+        features = ((np.reshape(window, (-1, 2)) - x_means) / x_scales).ravel()
+        results = [np.clip(row["bias"] + features @ row["weights"], *own["weights"]) for row, own in zip(head, bounds)]
+        return (results * y_scales + y_means).tolist()
+
+    return predict
+
+
 def forecast(model: Model, seed: list[dict], horizon: int, hold_short: bool, lowest: float = -12) -> list[float]:
     """The plain flux of `horizon` minutes after the seed rows."""
     window, predictions = window_of(seed), []

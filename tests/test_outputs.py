@@ -4,9 +4,10 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 
+from fluxloom.models.shapes import BLOCK, ONE_STEP
 from fluxloom.plans import collection, evaluation, feed, publishing, samples, series
 from fluxloom.plans.inputs import read_minutes
-from fluxloom.sources.model_store import load_scaler
+from fluxloom.sources.model_store import load_model
 from tests import brute_force
 from tests.compare import assert_same_rows, rows_of
 from tests.made_up import LONG, SHORT, at, tag, write_tables
@@ -120,7 +121,11 @@ def test_samples_are_stored_in_full(spark, sample_tables, output):
         assert abs(stored[name].combine_chunks().flatten().to_numpy() - expected.ravel()).max() < 1e-12
 
 
-def test_a_fitted_scaler_can_be_loaded(spark, sample_tables, output):
-    fitted = samples.fit_lag_scaler(spark, sample_tables, output).orderBy("feature").collect()
-    scaler = load_scaler(spark, output, "one_step_x", 1440)
-    assert list(zip(scaler.means, scaler.scales)) == [(row.mean_value, row.scale_value) for row in fitted]
+def test_the_scaler_jobs_leave_all_four_scalers_for_later_forecasts(spark, sample_tables, output):
+    jobs = (samples.fit_lag_scaler, samples.fit_channel_scaler, samples.fit_target_scalers)
+    lags, channels, targets = (sorted(job(spark, sample_tables, output).collect()) for job in jobs)
+    one_step, block = (load_model(spark, f"{output},{sample_tables}", shape) for shape in (ONE_STEP, BLOCK))
+    loaded = (one_step.inputs, block.inputs, block.targets, one_step.targets)
+    assert [pair for scaler in loaded for pair in zip(scaler.means, scaler.scales)] == [
+        (row.mean_value, row.scale_value) for row in lags + channels + targets
+    ]

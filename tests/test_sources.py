@@ -11,10 +11,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from fluxloom.models.forecaster import BLOCK_FEEDBACK, FLOOR_SHORT, Forecaster, Scaler
-from fluxloom.models.regressors import LinearMap, TreeEnsemble
+from fluxloom.models.regressors import LinearMap, RecurrentNetwork, TreeEnsemble
 from fluxloom.models.shapes import BLOCK, ONE_STEP
 from fluxloom.plans import collection, feed, series
-from fluxloom.sources import model_store
+from fluxloom.session import MAX_MODEL_BYTES, broadcast_model
+from fluxloom.sources import folders
 from fluxloom.sources.model_store import ModelError, load_model, save_model, save_scalers
 from fluxloom.sources.tables import read_table
 from tests.compare import rows_of
@@ -137,29 +138,38 @@ def test_a_folder_without_readable_files_gives_empty_samples(spark, tmp_path, ou
 
 def test_a_model_with_absent_or_ill_fitting_scalers_is_refused(spark, odd_tables, output):
     model = load_model(spark, odd_tables, BLOCK)
-    save_model(spark, output, BLOCK, replace(model, targets=Scaler(np.zeros(59), np.ones(59))))
-    with pytest.raises(ModelError, match="block_y must have 60"):
-        load_model(spark, output, BLOCK)
     save_scalers(spark, output, {"block_y": model.targets})
     with pytest.raises(ModelError, match="block_x is absent"):
         load_model(spark, output, BLOCK)
+    save_model(spark, output, BLOCK, replace(model, targets=Scaler(np.zeros(59), np.ones(59))))
+    with pytest.raises(ModelError, match="block_y must have 60"):
+        load_model(spark, output, BLOCK)
+
 
+def test_a_save_replaces_only_its_own_model_and_only_once_it_is_complete(spark, odd_tables, output):
+    def stored_families():
+        return [type(load_model(spark, output, shape).regressor) for shape in (ONE_STEP, BLOCK)]
 
-def test_a_half_replaced_model_is_refused_and_a_replaced_one_is_gone(spark, odd_tables, output):
     trees = load_model(spark, odd_tables, ONE_STEP)
+    linear = replace(trees, regressor=LinearMap(np.ones((1, 1440)), np.zeros(1)))
     save_model(spark, output, ONE_STEP, trees)
-    with stop_at(model_store, "save_scalers"), pytest.raises(Stop):
-        save_model(spark, output, ONE_STEP, trees)
-    with pytest.raises(ModelError, match="saved with its scalers"):
-        load_model(spark, output, ONE_STEP)
-    save_model(spark, output, ONE_STEP, replace(trees, regressor=LinearMap(np.ones((1, 1440)), np.zeros(1))))
-    assert isinstance(load_model(spark, output, ONE_STEP).regressor, LinearMap)
-
-
-def test_an_oversized_model_table_is_not_fetched(spark, odd_tables, monkeypatch):
-    monkeypatch.setattr(model_store, "MAX_TABLE_BYTES", 100)
-    with pytest.raises(ModelError, match="larger than"):
-        load_model(spark, odd_tables, ONE_STEP)
+    save_model(spark, output, BLOCK, load_model(spark, odd_tables, BLOCK))
+    with stop_at(folders, "write_json"), pytest.raises(Stop):
+        save_model(spark, output, ONE_STEP, linear)
+    assert stored_families() == [TreeEnsemble, RecurrentNetwork]
+    save_model(spark, output, ONE_STEP, linear)
+    assert stored_families() == [LinearMap, RecurrentNetwork]
+
+
+def test_a_model_beyond_the_sessions_limit_is_neither_fetched_nor_broadcast(spark, odd_tables):
+    spark.conf.set(MAX_MODEL_BYTES, 100)
+    try:
+        with pytest.raises(ModelError, match="larger than"):
+            load_model(spark, odd_tables, ONE_STEP)
+        with pytest.raises(ValueError, match="larger than"):
+            broadcast_model(np.zeros(100))
+    finally:
+        spark.conf.unset(MAX_MODEL_BYTES)
 
 
 def test_a_tree_goes_left_on_its_threshold_and_right_when_the_feature_is_missing():
