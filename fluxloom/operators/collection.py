@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fluxloom.functions.clock import DAY, day_of, days_between, plus_seconds
 from fluxloom.operators.minutes import added_sums, with_means
-from fluxloom.operators.rows import join_ranges
+from fluxloom.operators.rows import KeySet, join_ranges
 
 FEED_DAYS = 7
 
@@ -45,6 +45,12 @@ def route_requests(requests: DataFrame, feed_days: int = FEED_DAYS) -> DataFrame
     )
 
 
+def requested_days(routed: DataFrame) -> KeySet:
+    """The sensors and days that routed requests touch."""
+    days = days_between(F.col("range_from"), F.col("range_to"))
+    return KeySet.of(routed.select("sensor_id", F.explode(days).alias("day")))
+
+
 def count_archive_files(routed: DataFrame, files: DataFrame) -> DataFrame:
     """Each routed request with the number of archive files in its archive span, and of unreadable ones."""
     per_day = files.groupBy("sensor_id", "file_day").agg(

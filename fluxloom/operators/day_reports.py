@@ -10,7 +10,7 @@ from fluxloom.functions.text import parse_date
 from fluxloom.models.forecaster import FLOOR_SHORT, Forecaster
 from fluxloom.operators.forecasting import forecast_minutes, pair_seeds
 from fluxloom.operators.hourly import hourly_lists
-from fluxloom.operators.rows import salted_join
+from fluxloom.operators.rows import KeySet, salted_join
 
 REPORT_KEY = ["sensor_id", "report_date"]
 
@@ -34,11 +34,20 @@ def _each_slice(rows: DataFrame) -> DataFrame:
     return rows.select("*", F.inline(slices).alias("slice_name", "days_before"))
 
 
+def _wanted_slices(requests: DataFrame) -> DataFrame:
+    reports = _dated(requests).select(*REPORT_KEY).dropna().distinct()
+    return _each_slice(reports).withColumn("day", F.date_sub("report_date", "days_before"))
+
+
+def needed_days(requests: DataFrame) -> KeySet:
+    """The sensors and days of the feed that the requests' reports are made from."""
+    return KeySet.of(_wanted_slices(requests).select("sensor_id", "day"))
+
+
 def day_slices(requests: DataFrame, pairs: DataFrame) -> DataFrame:
     """The feed pairs of the `seed` and the `actual` day of every distinct, validly requested report."""
-    wanted = _each_slice(_dated(requests).select(*REPORT_KEY).dropna().distinct())
     return (
-        wanted.withColumn("day", F.date_sub("report_date", "days_before"))
+        _wanted_slices(requests)
         .join(_pairs_by_day(pairs), ["sensor_id", "day"])
         .select(*REPORT_KEY, "ts", "slice_name", "long_flux", "short_flux", "goes_class")
     )

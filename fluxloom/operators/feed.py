@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fluxloom.functions.clock import HOUR, floor_to
+from fluxloom.functions.clock import HOUR, day_of, floor_to
 from fluxloom.functions.flux import CHANNELS, flare_class, same_class, usable
 from fluxloom.functions.text import parse_channel, parse_time_tag
-from fluxloom.operators.rows import repeat_rows, with_parsed
+from fluxloom.operators.rows import KeySet, repeat_rows, with_parsed
 
 READING_KEY = ["sensor_id", "ts", "channel"]
 REJECTION_REASONS = ("bad_time", "unknown_energy", "missing_flux")
@@ -56,6 +56,17 @@ def valid_records(records: DataFrame) -> DataFrame:
     )
 
 
+def valid_records_on(records: DataFrame, days: KeySet) -> DataFrame:
+    """The `valid_records` of some sensors and days (sensor_id, day).
+
+    A valid tag begins with a date at most one day from its instant's, so the scan can skip tags as text.
+    """
+    first, last = days.bounds("day")
+    last_date = F.least(F.date_add(last, 1), F.expr("DATE '9999-12-31'")).cast("string")
+    nearby = F.col("time_tag").between(F.date_sub(first, 1).cast("string"), F.concat(last_date, F.lit("T24")))
+    return days.restrict(valid_records(records.where(nearby)), day=day_of(F.col("ts")))
+
+
 def current_values(records: DataFrame, *also: Column) -> DataFrame:
     """The current version of each reading, with any further aggregates. Its output can be fed back in."""
     return (

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from fluxloom.functions.clock import MINUTE, from_second, to_second
 from fluxloom.functions.flux import CHANNELS, flare_class, usable
+from fluxloom.operators.rows import KeySet
 
 SUM_COLUMNS = ("long_sum", "long_count", "short_sum", "short_count", "n_samples")
 MINUTES_SCHEMA = (
@@ -32,7 +33,7 @@ def archive_readings(samples: DataFrame) -> DataFrame:
 
 def accepted_readings(samples: DataFrame, files: DataFrame) -> DataFrame:
     """The archive readings whose file is listed as readable."""
-    return archive_readings(samples).join(files.where("readable"), "file_id", "left_semi")
+    return KeySet.of(files.where("readable").select("file_id")).restrict(archive_readings(samples))
 
 
 def minute_sums(readings: DataFrame, *keys: str) -> DataFrame:

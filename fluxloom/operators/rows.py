@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from fluxloom.functions.clock import HOUR, HOURS_PER_DAY, day_of, to_second
@@ -12,6 +13,7 @@ from fluxloom.session import spread
 
 _COPIES_PER_ROW = 10_000
 _SALTS = 16
+_BROADCAST_KEYS = 1_000_000
 
 
 def with_parsed(rows: DataFrame, name: str, parsed: Column) -> DataFrame:
@@ -24,7 +26,7 @@ def with_parsed(rows: DataFrame, name: str, parsed: Column) -> DataFrame:
 
 
 def salted_join(
-    rows: DataFrame, summary: DataFrame, keys: Sequence[str], salt_by: str, how: str = "inner"
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], salt_by: Column | str, how: str = "inner"
 ) -> DataFrame:
     """Join an aggregate with one row per key to rows in which a single key may be very frequent.
 
@@ -33,7 +35,39 @@ def salted_join(
     """
     salted = rows.withColumn("_salt", F.pmod(F.hash(salt_by), F.lit(_SALTS)))
     repeated = summary.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    # The planner sizes the repeated rows as if they were the aggregate itself, so it must not broadcast them.
+    return salted.join(repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
+@dataclass(frozen=True, eq=False)
+class KeySet:
+    """The ids, days or hours that a job needs, for cutting a large table down before it is aggregated."""
+
+    keys: DataFrame
+    summary: Row
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> KeySet:
+        """The distinct rows without a null. Their columns must have a fixed width."""
+        keys = rows.dropna().distinct()
+        ranges = (F.array(F.min(name), F.max(name)).cast("array<string>").alias(name) for name in keys.columns)
+        return cls(keys, keys.agg(F.count("*").alias("n_keys"), *ranges).first())
+
+    def bounds(self, name: str) -> list[Column]:
+        """A column's least and greatest value, as literals."""
+        return [F.lit(value).cast(self.keys.schema[name].dataType) for value in self.summary[name]]
+
+    def restrict(self, rows: DataFrame, **derived: Column) -> DataFrame:
+        """The rows that have one of the keys; `derived` gives the key columns that the rows lack.
+
+        The keys' bounds reach the scan. Up to a million keys are broadcast, and more are joined with a salt.
+        """
+        names, keyed = self.keys.columns, rows.withColumns(derived)
+        for name in names:
+            keyed = keyed.where(F.col(name).between(*self.bounds(name)))
+        if self.summary.n_keys <= _BROADCAST_KEYS:
+            return keyed.join(F.broadcast(self.keys), names, "left_semi").select(rows.columns)
+        return salted_join(keyed, self.keys, names, F.struct(*rows.columns), "left_semi").select(rows.columns)
 
 
 def join_ranges(rows: DataFrame, ranges: DataFrame, key: str, first: str, last: str) -> DataFrame:

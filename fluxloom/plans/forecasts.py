@@ -19,7 +19,7 @@ from fluxloom.plans.inputs import (
     read_forecasts,
     read_latest_seeds,
     read_minutes,
-    read_pairs,
+    read_pairs_on,
     read_samples,
     report_skipped_sensors,
 )
@@ -224,15 +224,19 @@ def backfill_missing_forecasts(
     )
 
 
+def _requests_and_pairs(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
+    requests = read_table(spark, tables, "report_requests")
+    return requests, read_pairs_on(spark, tables, day_reports.needed_days(requests))
+
+
 def feed_day_slices(spark: SparkSession, tables: str) -> DataFrame:
     """Cut the feed into the seed day and the actual day behind every requested report."""
-    return day_reports.day_slices(read_table(spark, tables, "report_requests"), read_pairs(spark, tables))
+    return day_reports.day_slices(*_requests_and_pairs(spark, tables))
 
 
 def validate_report_requests(spark: SparkSession, tables: str) -> DataFrame:
     """Decide for every report request whether it can be served, and why not."""
-    requests = read_table(spark, tables, "report_requests")
-    return day_reports.check_requests(requests, read_pairs(spark, tables), ONE_STEP.window)
+    return day_reports.check_requests(*_requests_and_pairs(spark, tables), ONE_STEP.window)
 
 
 def day_report(spark: SparkSession, tables: str, output: str | None = None, models: str | None = None) -> DataFrame:
@@ -242,9 +246,9 @@ def day_report(spark: SparkSession, tables: str, output: str | None = None, mode
     reports the rejected requests with their reasons.
     """
     output = output or scratch_folder(spark, "day-reports")
-    requests = read_table(spark, tables, "report_requests")
+    requests, wanted = _requests_and_pairs(spark, tables)
     model, pairs = run_together(
-        spark, lambda: load_model(spark, models or tables, ONE_STEP), lambda: checkpoint(read_pairs(spark, tables))
+        spark, lambda: load_model(spark, models or tables, ONE_STEP), lambda: checkpoint(wanted)
     )
     status = F.col("status")
     rejected = day_reports.check_requests(requests, pairs, model.window).where(status != "ok")

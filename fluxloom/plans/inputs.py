@@ -5,13 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fluxloom.functions.clock import day_of
 from fluxloom.models.shapes import SampleShape
 from fluxloom.operators.cleaning import log_series, series_extents
-from fluxloom.operators.feed import current_pairs, valid_records
+from fluxloom.operators.collection import collect_minutes, requested_days
+from fluxloom.operators.feed import current_pairs, valid_records, valid_records_on
 from fluxloom.operators.forecast_runs import timed_forecasts
 from fluxloom.operators.forecasting import latest_seeds, readiness
 from fluxloom.operators.minute_files import timed_minutes, typed_minutes
 from fluxloom.operators.minutes import both_tiers
+from fluxloom.operators.rows import KeySet
 from fluxloom.operators.segments import SEGMENT_MINUTES, sample_segments
 from fluxloom.sources.sinks import report_rows
 from fluxloom.sources.tables import read_table
@@ -27,6 +30,11 @@ def read_pairs(spark: SparkSession, tables: str) -> DataFrame:
     return current_pairs(read_feed(spark, tables))
 
 
+def read_pairs_on(spark: SparkSession, tables: str, days: KeySet) -> DataFrame:
+    """The same for some sensors and days only; no other record is paired."""
+    return current_pairs(valid_records_on(read_table(spark, tables, "feed_records"), days))
+
+
 def read_archive(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
     """The archive's samples and its list of files."""
     return read_table(spark, tables, "archive_samples"), read_table(spark, tables, "archive_files")
@@ -37,6 +45,13 @@ def read_tiers(spark: SparkSession, tables: str) -> DataFrame:
     return both_tiers(*read_archive(spark, tables), read_pairs(spark, tables))
 
 
+def read_collected(spark: SparkSession, tables: str, routed: DataFrame) -> DataFrame:
+    """The minutes of routed requests. Only readings of the sensors and days they ask for are aggregated."""
+    days, (samples, files) = requested_days(routed), read_archive(spark, tables)
+    samples = days.restrict(samples, day=day_of(F.col("sample_time")))
+    return collect_minutes(routed, both_tiers(samples, files, read_pairs_on(spark, tables, days)))
+
+
 def read_minutes(spark: SparkSession, tables: str) -> DataFrame:
     """The typed rows of the minute files that have a valid time."""
     return timed_minutes(read_table(spark, tables, "minute_rows"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fluxloom.operators import forecast_runs
+from fluxloom.operators.rows import salted_join
 from fluxloom.plans.inputs import read_forecasts, read_minutes
 from fluxloom.session import checkpoint, scratch_folder
 from fluxloom.sources.sinks import replace_partitions, report_figures, write_csv_per_key, write_documents
@@ -49,7 +50,7 @@ def publish_forecasts(spark: SparkSession, tables: str, output: str | None = Non
     offered = forecast_runs.name_runs(runs, forecasts)
     stored = read_stored(spark, path, PUBLISHED_SCHEMA).select(offered.columns)
     newest = checkpoint(forecast_runs.newest_per_name(offered.unionByName(stored).distinct()))
-    replace_partitions(newest.drop("n_replaced").join(forecasts, "run_id"), path, *name)
+    replace_partitions(salted_join(forecasts, newest.drop("n_replaced"), ["run_id"], "ts"), path, *name)
     return (
         read_stored(spark, path, PUBLISHED_SCHEMA)
         .groupBy(*name, "run_id")

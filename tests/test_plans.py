@@ -1,12 +1,19 @@
 """Properties of the query plans that small tables would never reveal."""
 
+import re
+
 import pytest
+from pyspark.sql import DataFrame
 
 from fluxloom.models.shapes import ONE_STEP
+from fluxloom.operators import rows as row_operators
 from fluxloom.operators.forecasting import pair_seeds
 from fluxloom.plans import collection, evaluation, feed, forecasts, publishing, series
 from fluxloom.plans.inputs import read_latest_seeds, read_pairs, read_samples
 from fluxloom.session import task_count
+from fluxloom.sources.kept_tables import MergedTable
+from tests.compare import assert_same_rows, rows_of
+from tests.stops import Stop
 
 LAZY_JOBS = [
     feed.feed_download_status,
@@ -51,6 +58,48 @@ def test_pairing_the_feed_takes_one_scan_one_parse_and_one_shuffle(spark, odd_ta
     assert "download_id" not in plan
 
 
+def steps_before_aggregating(frame, column):
+    """The plan's steps from the scan that reads `column` up to the first aggregate or shuffle above it."""
+
+    def path_to_scan(node):
+        children = [node.children().apply(number) for number in range(node.children().size())]
+        if not children:
+            return [node.metadata().apply("PushedFilters")] if column in node.schema().fieldNames() else None
+        below = next(filter(None, map(path_to_scan, children)), None)
+        return below and [*below, node.simpleString(100)]
+
+    steps = "\n".join(path_to_scan(frame._jdf.queryExecution().sparkPlan()))
+    return re.split("Aggregate|Exchange|SortMergeJoin", steps)[0]
+
+
+@pytest.mark.parametrize(
+    ("job", "owner", "step", "column", "bounded"),
+    [
+        (collection.collect_flux_minutes, collection, "checkpoint", "xrsa", ("sensor_id", "sample_time")),
+        (collection.collect_flux_minutes, collection, "checkpoint", "energy", ("sensor_id", "time_tag")),
+        (collection.merge_archive_arrivals, MergedTable, "merge", "xrsa", ("file_id",)),
+        (forecasts.day_report, forecasts, "checkpoint", "energy", ("sensor_id", "time_tag")),
+        (forecasts.feed_day_slices, forecasts.day_reports, "day_slices", "energy", ("sensor_id", "time_tag")),
+        (forecasts.validate_report_requests, forecasts.day_reports, "check_requests", "energy", ("time_tag",)),
+    ],
+)
+def test_only_what_is_asked_for_is_aggregated(spark, odd_tables, monkeypatch, job, owner, step, column, bounded):
+    def stop_with_last_frame(*arguments):
+        raise Stop([argument for argument in arguments if isinstance(argument, DataFrame)][-1])
+
+    monkeypatch.setattr(owner, step, stop_with_last_frame)
+    with pytest.raises(Stop) as stopped:
+        job(spark, odd_tables)
+    steps = steps_before_aggregating(stopped.value.args[0], column)
+    assert "LeftSemi" in steps and all(f"GreaterThanOrEqual({name}," in steps for name in bounded)
+
+
+def test_too_many_keys_to_broadcast_give_the_same_rows(spark, odd_tables, monkeypatch):
+    expected = rows_of(forecasts.feed_day_slices(spark, odd_tables))
+    monkeypatch.setattr(row_operators, "_BROADCAST_KEYS", 0)
+    assert_same_rows(forecasts.feed_day_slices(spark, odd_tables), expected)
+
+
 def test_cleaning_reads_the_minute_files_once(spark, odd_tables, plan_of):
     cleaned = series.clean_minute_series(spark, odd_tables)
     cleaned.collect()
