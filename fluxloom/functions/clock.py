@@ -37,18 +37,6 @@ def from_second(second: Column) -> Column:
     return plus_seconds(F.expr(_ORIGIN), second)
 
 
-def to_event_time(ts: Column) -> Column:
-    """The same UTC time as an instant, the only type that watermarks accept."""
-    return F.make_timestamp_ltz(
-        F.year(ts), F.month(ts), F.day(ts), F.hour(ts), F.minute(ts), F.extract(F.lit("SECOND"), ts), F.lit("UTC")
-    )
-
-
-def from_event_time(instant: Column) -> Column:
-    """An instant on a whole second as a zone-less UTC timestamp."""
-    return plus_seconds(timestamp(datetime(1970, 1, 1)), F.unix_seconds(instant))
-
-
 def plus_seconds(ts: Column, seconds: Column | int) -> Column:
     """A timestamp moved by whole seconds."""
     return ts + F.lit(seconds).cast("interval second")

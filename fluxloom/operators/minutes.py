@@ -72,6 +72,12 @@ def combine_minutes(sums: DataFrame, *also: Column) -> DataFrame:
     return with_means(sums.groupBy("sensor_id", "ts").agg(*added_sums(), *also))
 
 
+def channel_means(values: DataFrame) -> DataFrame:
+    """The minute means of readings that have a row per `channel`, paired or not."""
+    fluxes = {f"{channel}_flux": F.when(F.col("channel") == channel, F.col("flux")) for channel in CHANNELS}
+    return with_means(minute_sums(values.withColumns(fluxes)))
+
+
 def both_tiers(samples: DataFrame, files: DataFrame, pairs: DataFrame) -> DataFrame:
     """The minute sums of archive and feed in one table; `file_id` is null on the feed's rows."""
     return archive_sums(samples, files).unionByName(minute_sums(pairs), allowMissingColumns=True)

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fluxloom.functions.clock import HOUR, floor_to, plus_minutes
+from fluxloom.functions.clock import HOUR, MINUTE, floor_to, plus_minutes
 from fluxloom.functions.flux import CLASS_THRESHOLDS
-from fluxloom.operators.rows import greatest_before
+from fluxloom.operators.rows import greatest_before, salted_join
 
 ALERT_CLASSES = ("M", "X")
 LATE_AFTER_MINUTES = 10
@@ -40,19 +40,32 @@ def flare_alerts(records: DataFrame) -> DataFrame:
     )
 
 
+def mark_closed(records: DataFrame, known: DataFrame, delay_minutes: int) -> DataFrame:
+    """Add `is_closed`: whether the sensor's `known` readings reach `delay_minutes` past the end of a record's minute.
+
+    A reading counts as no newer than its fetch, so a tag in the future cannot close minutes that are yet to come.
+    """
+    watermarks = known.groupBy("sensor_id").agg(F.max(F.least("ts", "fetched_at")).alias("watermark"))
+    is_closed = plus_minutes(floor_to(F.col("ts"), MINUTE), 1 + delay_minutes) <= F.col("watermark")
+    marked = salted_join(records, watermarks, ["sensor_id"], "ts", "left")
+    return marked.withColumn("is_closed", F.coalesce(is_closed, F.lit(False))).drop("watermark")
+
+
 def count_copies(records: DataFrame) -> DataFrame:
     """Each distinct record of a fetch once, with the number of its `copies`."""
     return records.groupBy(*DELIVERY_KEY, "ts", "channel", "flux").agg(F.count("*").alias("copies"))
 
 
-def with_newest_before(records: DataFrame, earlier_deliveries: DataFrame) -> DataFrame:
+def as_one_delivery(deliveries: DataFrame) -> DataFrame:
+    """Each sensor's last fetch and `newest` instant, which is all that later records are judged by."""
+    return deliveries.groupBy("sensor_id").agg(F.max("fetched_at").alias("fetched_at"), F.max("newest").alias("newest"))
+
+
+def with_newest_before(records: DataFrame, carried: DataFrame) -> DataFrame:
     """Add `newest_before`: the latest instant that the record's sensor had delivered in earlier fetches.
 
-    `earlier_deliveries` stands for the fetches before all of `records`, as rows of `summarise_deliveries`.
+    `carried` stands for the fetches before all of `records`, `as_one_delivery`.
     """
-    carried = earlier_deliveries.groupBy("sensor_id").agg(
-        F.max("fetched_at").alias("fetched_at"), F.max("newest").alias("newest")
-    )
     deliveries = records.groupBy(*DELIVERY_KEY).agg(F.max("ts").alias("newest")).unionByName(carried)
     marks = greatest_before(deliveries, "sensor_id", ["fetched_at"], "newest", "newest_before")
     return records.join(marks.drop("newest"), DELIVERY_KEY)

@@ -2,12 +2,13 @@
 
 Every load has a name, such as the number of a streaming batch. A load takes effect once, however often it is
 offered and wherever an earlier attempt stopped, and it reads and writes only the partitions it has rows for.
-A table has one writer at a time. Its rows lie in `<folder>/rows` as plain Parquet that any reader can use.
+A table has one writer at a time. Its rows are plain Parquet, by default in `<folder>/rows`.
 """
 
 from __future__ import annotations
 
 import uuid
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -17,10 +18,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fluxloom.functions.clock import day_of
-from fluxloom.sources.folders import exists, is_written, list_names, staging_folder, write_json
+from fluxloom.sources.folders import exists, is_written, list_names, read_json, staging_folder, write_json
 from fluxloom.sources.sinks import replace_partitions, write_partitioned
 from fluxloom.sources.tables import empty_table, read_stored
 
+BUCKETS = 16
+MAX_LAYERS = 32
+
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
@@ -37,8 +41,16 @@ def by_day(column: str) -> Layout:
     return Layout("day", day_of(F.col(column)))
 
 
-def by_bucket(column: str, buckets: int = 16) -> Layout:
-    """A fixed number of partitions, for tables whose rows have no lasting day."""
+def by_bucket(spark: SparkSession, folder: str, column: str, buckets: int) -> Layout:
+    """A fixed number of partitions, for tables whose rows have no lasting day.
+
+    The number is noted in `folder` on first use and holds from then on, since stored rows cannot move.
+    """
+    settings = f"{folder}/buckets.json"
+    if exists(spark, settings):
+        buckets = read_json(spark, settings)["buckets"]
+    else:
+        write_json(spark, settings, {"buckets": buckets})
     return Layout("bucket", F.pmod(F.hash(column), F.lit(buckets)))
 
 
@@ -52,6 +64,11 @@ def regrouped(aggregate: Callable[..., DataFrame], *also: Column) -> Combine:
     return lambda stored, changes: aggregate(stored.unionByName(changes), *also)
 
 
+def replacing(key: str) -> Combine:
+    """Let the changed rows take the place of all stored rows with their key."""
+    return lambda stored, changes: stored.join(changes.select(key).distinct(), key, "left_anti").unionByName(changes)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows that a block reads several times; their lineage stays, so a lost executor costs only time."""
@@ -72,10 +89,11 @@ class KeptTable:
     folder: str
     schema: str
     layout: Layout
+    rows_folder: str | None = None
 
     @property
     def path(self) -> str:
-        return f"{self.folder}/rows"
+        return self.rows_folder or f"{self.folder}/rows"
 
     @property
     def columns(self) -> list[str]:
@@ -116,22 +134,18 @@ class KeptTable:
         return rows.select(self.columns).withColumn(self.layout.name, self.layout.value)
 
 
-class MergedTable(KeptTable):
-    """A table whose stored rows are combined with each load's rows.
+class StagedTable(KeptTable, ABC):
+    """A table in which loads may replace stored rows.
 
     Replacing a partition is not atomic, and a stop in the middle would lose rows that exist nowhere else.
     So a load's merged partitions are first written in full to `staged/`, then copied into the table, and the
     load is then noted in `applied/`. A staged load without that note is copied again before anything else.
     """
 
-    def merge(self, load: str, changes: DataFrame, combine: Combine) -> None:
-        """Replace the partitions that `changes` touch by `combine(their stored rows, changes)`."""
+    def has_load(self, load: str) -> bool:
+        """Whether a load's rows are in the table, after finishing any that stopped while being copied."""
         self._finish_stopped_loads()
-        if self._is_applied(load):
-            return
-        with self.stored_beside(changes) as stored, staging_folder(self.spark, self._staged(load)) as staged:
-            write_partitioned(self._placed(combine(stored, changes)), staged, self.layout.name)
-            self._apply(load, staged)
+        return self._is_applied(load)
 
     def applied_loads(self) -> list[str]:
         """The loads whose rows are in the table, after finishing any that stopped while being copied."""
@@ -144,10 +158,16 @@ class MergedTable(KeptTable):
     def _is_applied(self, load: str) -> bool:
         return exists(self.spark, f"{self.folder}/applied/{load}")
 
+    def _stage_and_apply(self, load: str, rows: DataFrame) -> None:
+        with staging_folder(self.spark, self._staged(load)) as staged:
+            write_partitioned(self._placed(rows), staged, self.layout.name)
+            self._apply(load, staged)
+
+    @abstractmethod
     def _apply(self, load: str, staged: str) -> None:
-        rows = self._placed(read_stored(self.spark, staged, self.schema))
-        writer = rows.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, mode="overwrite", partitionBy=self.layout.name)
+        """Copy the staged partitions over the table's, and note the load."""
+
+    def _note_applied(self, load: str) -> None:
         write_json(self.spark, f"{self.folder}/applied/{load}", {"load": load})
 
     def _finish_stopped_loads(self) -> None:
@@ -157,6 +177,70 @@ class MergedTable(KeptTable):
                 self._apply(load, self._staged(name))
 
 
+class MergedTable(StagedTable):
+    """A table whose stored rows are combined with each load's rows, so that any reader can use it as it is."""
+
+    def merge(self, load: str, changes: DataFrame, combine: Combine) -> None:
+        """Replace the partitions that `changes` touch by `combine(their stored rows, changes)`."""
+        if self.has_load(load):
+            return
+        with self.stored_beside(changes) as stored:
+            self._stage_and_apply(load, combine(stored, changes))
+
+    def _apply(self, load: str, staged: str) -> None:
+        rows = self._placed(read_stored(self.spark, staged, self.schema))
+        writer = rows.write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path, mode="overwrite", partitionBy=self.layout.name)
+        self._note_applied(load)
+
+
+@dataclass(frozen=True, eq=False, kw_only=True)
+class LayeredTable(StagedTable):
+    """A table of aggregates for frequent small loads, each of which writes only its own rows.
+
+    A load adds a layer, `<partition>/load=<name>`, and reading combines the layers. A partition that has
+    `MAX_LAYERS` is merged into one by the next load that touches it.
+    """
+
+    aggregate: Callable[[DataFrame], DataFrame]
+    """Combines rows of the same key, and accepts its own output."""
+
+    def add(self, load: str, changes: DataFrame) -> None:
+        """Add a load's rows."""
+        if self.has_load(load):
+            return
+        with cached(changes):
+            touched = self.partitions_of(changes) if self.partitions() else []
+            full = [name for name in touched if len(self._other_layers(name, load)) >= MAX_LAYERS]
+            is_full = F.concat(F.lit(f"{self.layout.name}="), self.layout.value.cast("string")).isin(full)
+            layer = self._placed(changes.where(~is_full)).withColumn("load", F.lit(load))
+            replace_partitions(layer, self.path, self.layout.name, "load")
+            if full:
+                together = self.layers(full).unionByName(changes.where(is_full).select(self.columns))
+                self._stage_and_apply(load, self.aggregate(together))
+            else:
+                self._note_applied(load)
+
+    def layers(self, partitions: Sequence[str] | None = None) -> DataFrame:
+        """The stored rows as they are, for callers that narrow them down before they `aggregate` them."""
+        return super().read(partitions)
+
+    def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
+        """The table's current rows, or those of some partitions."""
+        return self.aggregate(self.layers(partitions)).select(self.columns)
+
+    def _other_layers(self, partition: str, load: str) -> set[str]:
+        return set(list_names(self.spark, f"{self.path}/{partition}")) - {f"load={load}", "_SUCCESS"}
+
+    def _apply(self, load: str, staged: str) -> None:
+        for name in list_names(self.spark, staged):
+            if name.startswith(f"{self.layout.name}="):
+                rows = read_stored(self.spark, f"{staged}/{name}", self.schema).withColumn("load", F.lit(load))
+                writer = rows.write.option("partitionOverwriteMode", "static")
+                writer.parquet(f"{self.path}/{name}", mode="overwrite", partitionBy="load")
+        self._note_applied(load)
+
+
 class AppendedTable(KeptTable):
     """A table that only grows. Each load has a subfolder in every partition, which a repeat overwrites."""
 

@@ -35,10 +35,12 @@ FROM pairs GROUP BY sensor_id, hour_start
 
 # Holds if the input arrived as one batch, so that no reading came after its minute had closed.
 CLOSED_MINUTES_SQL = f"""
-WITH {VALID_RECORDS}
+WITH {VALID_RECORDS}, {LATEST_OF_VALID}
 SELECT sensor_id, minute AS ts, avg(flux) FILTER (channel = 'long') AS long_flux,
        avg(flux) FILTER (channel = 'short') AS short_flux, {class_of("long_flux")} AS goes_class
-FROM (SELECT DISTINCT sensor_id, ts AS instant, date_trunc('minute', ts) AS minute, channel, flux FROM valid)
-WHERE minute + INTERVAL 11 MINUTE <= (SELECT max(ts) FROM valid)
+FROM (SELECT sensor_id, date_trunc('minute', ts) AS minute, channel, flux,
+             max(least(ts, fetched_at)) OVER (PARTITION BY sensor_id) AS watermark
+      FROM latest)
+WHERE minute + INTERVAL 11 MINUTE <= watermark
 GROUP BY sensor_id, minute
 """

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,38 +9,47 @@ from fluxloom.functions.clock import MINUTES_PER_DAY
 from fluxloom.models.forecaster import FLOOR_SHORT
 from fluxloom.models.shapes import ONE_STEP
 from fluxloom.operators import feed, forecasting
+from fluxloom.operators.rows import KeySet
 from fluxloom.session import scratch_folder, spread
-from fluxloom.sources.kept_tables import MergedTable, by_bucket, cached, regrouped
+from fluxloom.sources.kept_tables import BUCKETS, LayeredTable, MergedTable, by_bucket, cached, replacing
 from fluxloom.sources.model_store import load_model
 from fluxloom.streaming.runner import Pace, follow_table
 
 _FORECASTS_SCHEMA = "sensor_id bigint, origin_ts timestamp_ntz, seed array<double>, log_flux_pred array<double>"
 
 
-def _buffers_table(spark: SparkSession, output: str) -> MergedTable:
-    return MergedTable(spark, f"{output}/buffers", feed.INSTANTS_SCHEMA, by_bucket("sensor_id"))
-
+def _buffers_table(spark: SparkSession, output: str, window: int, buckets: int) -> LayeredTable:
+    def merge_and_trim(instants: DataFrame) -> DataFrame:
+        return feed.newest_instants(feed.merge_instants(instants), window)
 
-def _refill(buffers: MergedTable, load: str, records: DataFrame, window: int) -> list[str]:
-    """Merge a load of feed records into the buffers, and return the partitions that it touches."""
-    merge_and_trim = regrouped(lambda instants: feed.newest_instants(feed.merge_instants(instants), window))
-    with cached(feed.instants_of(feed.valid_records(records))) as changes:
-        buffers.merge(load, changes, merge_and_trim)
-        return buffers.partitions_of(changes)
+    by_sensor = by_bucket(spark, output, "sensor_id", buckets)
+    return LayeredTable(spark, f"{output}/buffers", feed.INSTANTS_SCHEMA, by_sensor, aggregate=merge_and_trim)
 
 
-def _replace_sensors(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    return stored.join(changes, "sensor_id", "left_anti").unionByName(changes)
+def _newest_of(records: DataFrame, window: int) -> DataFrame:
+    return feed.newest_instants(feed.instants_of(feed.valid_records(records)), window)
 
 
 def stream_seed_buffers(
-    spark: SparkSession, tables: str, output: str | None = None, pace: Pace = Pace(), window: int = ONE_STEP.window
+    spark: SparkSession,
+    tables: str,
+    output: str | None = None,
+    pace: Pace = Pace(),
+    window: int = ONE_STEP.window,
+    buckets: int = BUCKETS,
 ) -> DataFrame:
-    """Keep each sensor's newest 720 readings in `buffers`, ready for a forecast."""
+    """Keep each sensor's newest 720 readings in `buffers`, ready for a forecast.
+
+    Sensors are stored in so many `buckets`, a number that is fixed at the first start and should suit the fleet.
+    """
     output = output or scratch_folder(spark, "buffer-stream")
-    buffers = _buffers_table(spark, output)
-    follow_table(spark, tables, "feed_records", output, pace, partial(_refill, buffers, window=window))
-    newest = forecasting.newest_pairs(feed.pairs_of(buffers.read()), ["sensor_id"], window)
+    buffers = _buffers_table(spark, output, window, buckets)
+
+    def apply_load(load: str, records: DataFrame) -> None:
+        buffers.add(load, _newest_of(records, window))
+
+    follow_table(spark, tables, "feed_records", output, pace, apply_load)
+    newest = forecasting.newest_pairs(feed.pairs_of(feed.merge_instants(buffers.layers())), ["sensor_id"], window)
     return newest.withColumn("is_full", F.count("*").over(Window.partitionBy("sensor_id")) == window)
 
 
@@ -53,22 +60,28 @@ def stream_live_forecast(
     pace: Pace = Pace(),
     horizon: int = MINUTES_PER_DAY,
     models: str | None = None,
+    buckets: int = BUCKETS,
 ) -> DataFrame:
     """Refresh a sensor's forecast in `forecasts` whenever the live feed changes its newest readings.
 
-    A forecast is one row, stored with its seed, so only sensors whose seed differs are forecast again.
+    A forecast is one row, stored with its seed, so only sensors whose seed differs are forecast again, and only
+    their `buckets` are rewritten. That number is fixed at the first start and should suit the fleet.
     """
     output = output or scratch_folder(spark, "forecast-stream")
     model = load_model(spark, models or tables, ONE_STEP)
-    buffers = _buffers_table(spark, output)
+    buffers = _buffers_table(spark, output, model.window, buckets)
     forecasts = MergedTable(spark, f"{output}/forecasts", _FORECASTS_SCHEMA, buffers.layout)
     log_flux_pred = forecasting.rolled_forward(model, horizon, FLOOR_SHORT)["long"]
 
     def apply_load(load: str, records: DataFrame) -> None:
-        touched = _refill(buffers, load, records, model.window)
-        seeds = forecasting.pair_seeds(feed.pairs_of(buffers.read(touched)), ["sensor_id"], model.window)
-        changed = spread(seeds.join(forecasts.read(touched), seeds.columns, "left_anti"), "sensor_id")
-        forecasts.merge(load, changed.withColumn("log_flux_pred", log_flux_pred), _replace_sensors)
+        with cached(_newest_of(records, model.window)) as changes:
+            buffers.add(load, changes)
+            touched = buffers.partitions_of(changes)
+            instants = feed.merge_instants(KeySet.of(changes.select("sensor_id")).restrict(buffers.layers(touched)))
+            seeds = forecasting.pair_seeds(feed.pairs_of(instants), ["sensor_id"], model.window)
+            changed = spread(seeds.join(forecasts.read(touched), seeds.columns, "left_anti"), "sensor_id")
+            with cached(changed.withColumn("log_flux_pred", log_flux_pred)) as fresh:
+                forecasts.merge(load, fresh, replacing("sensor_id"))
 
     follow_table(spark, tables, "feed_records", output, pace, apply_load)
     return forecasting.each_step(forecasts.read(), F.col("log_flux_pred")).select(

@@ -11,7 +11,10 @@ from fluxloom.operators.minute_files import timed_minutes
 from fluxloom.operators.rows import repeat_rows
 from fluxloom.plans.inputs import read_forecasts
 from fluxloom.session import scratch_folder
+from fluxloom.sources.folders import current_version, new_version, read_json, write_json
 from fluxloom.sources.kept_tables import AppendedTable, KeptTable, MergedTable, by_day, cached, regrouped
+from fluxloom.sources.sinks import write_table
+from fluxloom.sources.tables import empty_table, read_stored
 from fluxloom.streaming.runner import Pace, follow_table
 
 _ALERTS_SCHEMA = (
@@ -24,6 +27,7 @@ _DELIVERIES_SCHEMA = (
     "sensor_id bigint, fetched_at timestamp_ntz, newest_before timestamp_ntz, n_records bigint, n_late bigint,"
     " oldest_late timestamp_ntz, newest timestamp_ntz"
 )
+_CARRIED_SCHEMA = "sensor_id bigint, fetched_at timestamp_ntz, newest timestamp_ntz"
 _RUN = "run_id bigint, model_name string, issued_at timestamp_ntz"
 _PREDICTIONS_SCHEMA = f"{_RUN}, sensor_id bigint, ts timestamp_ntz, predicted double"
 _SCORES_SCHEMA = f"{_RUN}, n_compared bigint, n_matched bigint, total_error double, last_ts timestamp_ntz"
@@ -41,6 +45,24 @@ def stream_flare_alerts(spark: SparkSession, tables: str, output: str | None = N
     return alerts.read()
 
 
+def _carried_into(day: str, deliveries: KeptTable, folder: str) -> DataFrame:
+    """All deliveries before a day's partition, as one per sensor.
+
+    The answer is kept in `folder` and carried on from day to day. Only a step back in time rereads the history.
+    """
+    spark = deliveries.spark
+    since, carried = "", empty_table(spark, _CARRIED_SCHEMA)
+    if (version := current_version(spark, folder)) and (kept_for := read_json(spark, f"{version}/day.json")) <= day:
+        since, carried = kept_for, read_stored(spark, f"{version}/rows", _CARRIED_SCHEMA)
+    if since == day:
+        return carried
+    meanwhile = deliveries.read([name for name in deliveries.partitions() if since <= name < day])
+    with new_version(spark, folder) as version:
+        write_json(spark, f"{version}/day.json", day)
+        merged = monitoring.as_one_delivery(carried.unionByName(meanwhile.select(carried.columns)))
+        return write_table(merged, f"{version}/rows")
+
+
 def stream_late_records(
     spark: SparkSession,
     tables: str,
@@ -67,7 +89,7 @@ def stream_late_records(
         if not days:
             return
         recent = arrivals.read([day for day in arrivals.partitions() if day >= days[0]])
-        earlier = deliveries.read([day for day in deliveries.partitions() if day < days[0]])
+        earlier = _carried_into(days[0], deliveries, f"{output}/carried")
         with cached(monitoring.with_newest_before(recent, earlier)) as judged:
             side_table.replace(repeat_rows(judged.where(late), "copies"))
             deliveries.replace(monitoring.summarise_deliveries(judged, late))

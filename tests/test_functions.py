@@ -67,10 +67,5 @@ def test_flooring_ignores_the_session_zone_and_rounds_down_before_1970(evaluate)
     assert floored == [datetime(2024, 3, 10, 2, 30), datetime(1969, 12, 31, 23, 59)]
 
 
-def test_event_time_survives_a_daylight_saving_gap(evaluate):
-    times = [datetime(2024, 3, 10, 2, 30, 7)]
-    assert evaluate(lambda ts: clock.from_event_time(clock.to_event_time(ts)), "timestamp_ntz", times) == times
-
-
 def test_twelve_hour_labels(evaluate):
     assert evaluate(clock.twelve_hour_label, "bigint", [0, 1, 11, 12, 13, 23]) == "12AM 1AM 11AM 12PM 1PM 11PM".split()

@@ -3,6 +3,8 @@
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
+from itertools import product
+from pathlib import Path
 from unittest.mock import patch
 
 import pyarrow.parquet as pq
@@ -11,13 +13,14 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
 from fluxloom.plans.feed_sql import CURRENT_PAIRS_SQL
+from fluxloom.sources.kept_tables import MergedTable
 from fluxloom.streaming import ingest, ingest_sql, live, live_sql, monitoring, monitoring_sql
 from fluxloom.streaming.runner import Pace
 from tests import brute_force, made_up
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.made_up import LONG, SHORT, add_file, at, tag
 from tests.outputs import data_files
-from tests.stops import Stop
+from tests.stops import Stop, stop_at
 
 STREAMS = [
     (ingest.stream_payload_ingest, "feed_payloads", ingest_sql.PAYLOAD_VALUES_SQL),
@@ -85,18 +88,23 @@ def test_the_live_forecast_starts_from_the_newest_pairs(spark, tmp_path, output)
     assert data_files(f"{output}/forecasts") == before, "a pair too old for the buffer must not cause a new forecast"
 
 
+def wait_until(condition, seconds=120):
+    deadline = time.monotonic() + seconds
+    while not condition():
+        assert time.monotonic() < deadline
+        time.sleep(0.1)
+
+
 def test_a_running_stream_picks_up_new_files(spark, tmp_path, output):
     add_file(tmp_path, "feed_records", [(1, 1, at(5), tag(at(3)), LONG, 2e-5)])
     with ThreadPoolExecutor(1) as background:
         job = background.submit(monitoring.stream_flare_alerts, spark, str(tmp_path), output, Pace(every="1 second"))
-        while not (spark.streams.active or job.done()):
-            time.sleep(0.1)
+        wait_until(lambda: spark.streams.active or job.done())
         (stream,) = spark.streams.active
         try:
             stream.processAllAvailable()
             add_file(tmp_path, "feed_records", [(2, 1, at(9), tag(at(2)), LONG, 3e-4)])
-            while stream.isActive and not any(batch.batchId and batch.numInputRows for batch in stream.recentProgress):
-                time.sleep(0.1)
+            wait_until(lambda: any(batch.batchId and batch.numInputRows for batch in stream.recentProgress))
         finally:
             stream.stop()
     alerts = {row.alert_class: (row.first_ts, row.raised_at) for row in job.result().collect()}
@@ -115,6 +123,34 @@ def test_a_closed_minute_ignores_repeats_and_stragglers(spark, tmp_path, output)
     assert sorted((row.ts, row.long_flux) for row in closed.collect()) == [(at(0), 1.0), (at(15), 2.0)]
 
 
+def test_a_revision_replaces_its_value_and_no_future_tag_closes_punctual_minutes(spark, tmp_path, output):
+    files = [
+        [(1, 1, 0, 2e-4), (1, 1, 9000, 1e-7), (2, 9000, 9000, 1e-7)],
+        [(1, 5, 0, 1e-6), (1, 5, 1, 3e-5), (1, 12, 12, 1e-7), (1, 12, 2, 1e-7)],
+        [(1, 13, 0, 9e-4)],
+    ]
+    for readings in files:
+        records = [(1, sensor, at(fetched), tag(at(minute)), LONG, flux) for sensor, fetched, minute, flux in readings]
+        add_file(tmp_path, "feed_records", records)
+    with stop_at(MergedTable, "merge", call=2), pytest.raises(StreamingQueryException, match="Stop"):
+        ingest.stream_closed_minutes(spark, str(tmp_path), output, Pace(files_per_batch=1))
+    closed = ingest.stream_closed_minutes(spark, str(tmp_path), output, Pace(files_per_batch=1), buckets=3)
+    assert sorted(closed.collect()) == [(1, at(0), 1e-6, None, "C"), (1, at(1), 3e-5, None, "M")]
+    assert pq.read_table(f"{output}/too_late/rows")["flux"].to_pylist() == [9e-4]
+
+
+@pytest.mark.parametrize("job", [ingest.stream_align_channels, ingest.stream_hourly_classes, live.stream_seed_buffers])
+def test_one_late_record_does_not_rewrite_the_fleets_day(spark, tmp_path, output, job):
+    fleet = product(range(20), range(0, 1440, 120), (LONG, SHORT))
+    add_file(tmp_path, "feed_records", [(1, sensor, at(n), tag(at(n)), energy, 1e-6) for sensor, n, energy in fleet])
+    job(spark, str(tmp_path), output)
+    before = data_files(output)
+    add_file(tmp_path, "feed_records", [(2, 7, at(5000), tag(at(120)), LONG, 1e-4)])
+    assert job(spark, str(tmp_path), output).count() == 20 * 12
+    assert before < data_files(output)
+    assert {pq.read_metadata(f"{output}/{name}").num_rows for name in data_files(output) - before} == {1}
+
+
 def test_a_buffer_keeps_only_what_can_still_enter_it(spark, tmp_path, output):
     def arrive(*readings):
         records = [(1, 1, at(50), tag(at(minute)), energy, 1e-6) for minute, energy in readings]
@@ -135,6 +171,17 @@ def test_late_records_go_to_a_side_table(spark, tmp_path, output):
     assert pq.read_table(f"{output}/late_records/rows")["ts"].to_pylist() == [at(88), at(88)]
 
 
+def test_lateness_is_judged_without_rereading_earlier_days(spark, tmp_path, output):
+    add_file(tmp_path, "feed_records", [(1, 1, at(100), tag(at(99)), LONG, 1e-6)])
+    add_file(tmp_path, "feed_records", [(2, 2, at(1500), tag(at(1499)), LONG, 1e-6)])
+    monitoring.stream_late_records(spark, str(tmp_path), output, Pace(files_per_batch=1))
+    for path in Path(output).glob("*/rows/day=2024-03-07/**/*.parquet"):
+        path.write_text("made unreadable for the test")
+    add_file(tmp_path, "feed_records", [(3, 1, at(3000), tag(at(88)), LONG, 1e-6)])
+    monitoring.stream_late_records(spark, str(tmp_path), output)
+    assert pq.read_table(f"{output}/late_records/rows")["newest_before"].to_pylist() == [at(99)]
+
+
 def test_broken_payloads_are_quarantined_without_stopping_the_stream(spark, tmp_path, output):
     # The bodies are made up for the test.
     payloads = [(1, 1, at(0), 200, "[{"), (2, 1, at(0), 503, "busy"), (3, 1, at(0), 200, "[]")]
