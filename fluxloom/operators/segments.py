@@ -92,10 +92,13 @@ def clip_samples(segments: DataFrame, since: Column | None = None, before: Colum
     until = count if before is None else F.least(F.ceil((before - first) / MINUTE), count)
     kept = until - skipped
     n_values = F.size("values") - N_CHANNELS * (count - kept)
+    earliest, too_late = (first + F.ceil((F.lit(limit) - first) / MINUTE) * MINUTE for limit in (since, before))
     return segments.where(kept > 0).withColumns(
         {
             "first_anchor": first + skipped * MINUTE,
             "n_anchors": kept.cast("int"),
+            "anchors_from": F.greatest("anchors_from", earliest),
+            "anchors_to": F.least("anchors_to", too_late - MINUTE),
             "values": F.slice("values", (N_CHANNELS * skipped + 1).cast("int"), n_values.cast("int")),
         }
     )

@@ -13,9 +13,11 @@ import pytest
 from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import GBTRegressor
 
-from fluxloom.models.shapes import SampleShape
+from fluxloom.models.shapes import ONE_STEP, SampleShape
+from fluxloom.operators import boosting
 from fluxloom.operators.boosting import Boosting, fit_trees, settled_after
 from fluxloom.operators.scaling import training_set
+from fluxloom.operators.segments import each_anchor, hold_out_latest
 from fluxloom.plans import chain, feed_sql, forecasts, training
 from fluxloom.plans.inputs import read_samples
 from fluxloom.session import checkpoint
@@ -47,7 +49,8 @@ def held_out_mask(keys):
 
 def test_the_saved_trees_fit_all_samples_from_all_features(spark, odd_tables, output):
     _, inputs, labels = one_step_samples(odd_tables)
-    label, fitted = columns(training.train_one_step_model(spark, odd_tables, output), "label", "fitted")
+    trained = training.train_one_step_model(spark, odd_tables, output, Boosting(max_rounds=5))
+    label, fitted = columns(trained, "label", "fitted")
     assert label == pytest.approx(labels)
     assert np.mean((fitted - labels) ** 2) < labels.var() / 4
     saved = brute_force.one_step_model(output)
@@ -60,13 +63,40 @@ def test_exported_trees_predict_what_mllib_does(spark, odd_tables, monkeypatch):
     monkeypatch.setattr(GBTRegressor, "fit", lambda self, rows: fitted.append(fit(self, rows)) or fitted[-1])
     shape = SampleShape("small", window=6, target_rows=range(1), rows_after=0)
     samples = training_set(checkpoint(read_samples(spark, odd_tables, shape)), shape)
-    model = fit_trees(samples, Boosting(window_minutes=4, max_rounds=4, min_gain=0))
+    model = fit_trees(samples, Boosting(window_minutes=4, max_rounds=4))
     windows = brute_force.samples(odd_tables, 6, range(1), 0)[1][::50]
     by_mllib = np.array([[fitted[0].predict(Vectors.dense(window[-8:]))] for window in windows])
     assert len(model.regressor.roots) == 4
     assert model.predict(windows) == pytest.approx(samples.targets.restore(by_mllib), rel=1e-12)
 
 
+def test_a_round_moves_the_prediction_by_five_percent_of_the_residual(spark):
+    # The first stump takes the first feature and leaves residuals of -1 and 1 to the second.
+    corners = [(Vectors.dense(a, b), 10.0 * a + 2 * b) for a in (0, 1) for b in (0, 1)]
+    fitted = Boosting(max_depth=1).estimator(2).fit(spark.createDataFrame(corners * 20, ["features", "label"]))
+    assert [fitted.predict(features) for features, _ in corners] == pytest.approx([0.95, 1.05, 10.95, 11.05])
+
+
+@pytest.mark.parametrize(("falling_for", "rounds"), [(15, 25), (60, 500)])
+def test_all_samples_get_500_rounds_unless_the_held_out_loss_settles(spark, odd_tables, monkeypatch, falling_for, rounds):
+    def note_fit(segments, samples, settings, n_rounds):
+        fits.append((each_anchor(segments).count(), n_rounds))
+
+    fits, held_out = [], held_out_mask(one_step_samples(odd_tables)[0])
+    monkeypatch.setattr(boosting, "_fit", note_fit)
+    monkeypatch.setattr(boosting, "_losses", lambda *_: [0.9 ** min(step, falling_for) for step in range(1, 61)])
+    with stop_at(boosting, "_as_ensemble"), pytest.raises(Stop):
+        fit_trees(training_set(checkpoint(read_samples(spark, odd_tables, ONE_STEP)), ONE_STEP))
+    assert fits == [((~held_out).sum(), 60), (len(held_out), rounds)]
+
+
+def test_a_fifth_can_be_held_out_again_from_what_is_left(spark, odd_tables):
+    keys = np.array(one_step_samples(odd_tables)[0])
+    earlier = keys[~held_out_mask(keys)]
+    _, inner = hold_out_latest(hold_out_latest(read_samples(spark, odd_tables, ONE_STEP, 120))[0])
+    assert_same_rows(each_anchor(inner).select("sensor_id", "ts"), list(earlier[held_out_mask(earlier)]))
+
+
 def test_the_linear_model_is_the_exact_ridge_solution(spark, tables):
     _, inputs, labels = one_step_samples(tables)
     x, y = (inputs - inputs.mean(axis=0)) / inputs.std(axis=0), (labels - labels.mean()) / labels.std()
