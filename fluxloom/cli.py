@@ -15,11 +15,22 @@ from typing import Any, get_args, get_origin
 
 from pyspark.sql import DataFrame
 
-from fluxloom.plans import chain, collection, evaluation, feed, forecasts, publishing, samples, series, training
+from fluxloom.plans import (
+    chain,
+    collection,
+    datasets,
+    evaluation,
+    feed,
+    forecasts,
+    publishing,
+    samples,
+    series,
+    training,
+)
 from fluxloom.session import build_session
 from fluxloom.streaming import ingest, live, monitoring
 
-BATCH_MODULES = (feed, collection, series, samples, training, forecasts, publishing, evaluation, chain)
+BATCH_MODULES = (feed, collection, datasets, series, samples, training, forecasts, publishing, evaluation, chain)
 STREAM_MODULES = (ingest, live, monitoring)
 
 

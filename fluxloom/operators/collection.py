@@ -35,6 +35,8 @@ def route_requests(requests: DataFrame, feed_days: int = FEED_DAYS) -> DataFrame
     return requests.select(
         "request_id",
         "sensor_id",
+        "dataset",
+        "run_at",
         route.alias("route"),
         F.when(has_archive, start).alias("archive_from"),
         F.when(has_archive, archive_to).alias("archive_to"),
@@ -76,8 +78,22 @@ def collect_minutes(routed: DataFrame, tiers: DataFrame) -> DataFrame:
     return (
         join_ranges(per_file_day, routed, "sensor_id", "range_from", "range_to")
         .where(from_feed | from_archive)
-        .groupBy("request_id", "ts", "sensor_id")
+        .groupBy("request_id", "ts", "sensor_id", "dataset", "run_at")
         .agg(*added_sums())
         .transform(with_means)
-        .select("request_id", "ts", "sensor_id", "long_flux", "short_flux", "goes_class")
+        .select("request_id", "ts", "sensor_id", "long_flux", "short_flux", "goes_class", "dataset", "run_at")
     )
+
+
+def request_outcomes(routes: DataFrame, collected: DataFrame) -> DataFrame:
+    """Add to routed requests their `n_saved` minutes and their `outcome`: `rejected`, `empty` or `saved`."""
+    counts = collected.groupBy("request_id").agg(F.count("*").alias("n_saved"))
+    outcome = F.when(F.col("route") == "rejected", "rejected").when(F.col("n_saved") == 0, "empty").otherwise("saved")
+    return routes.join(counts, "request_id", "left").fillna(0, ["n_saved"]).withColumn("outcome", outcome)
+
+
+def newest_per_minute(collected: DataFrame) -> DataFrame:
+    """Each sensor minute once, whole from the request with the latest `run_at` and then the greatest id."""
+    supplied = F.struct("request_id", "long_flux", "short_flux", "goes_class")
+    newest = F.max_by(supplied, F.struct("run_at", "request_id")).alias("newest")
+    return collected.groupBy("sensor_id", "ts").agg(newest).select("sensor_id", "ts", "newest.*")

@@ -47,6 +47,13 @@ FROM readings WHERE ts BETWEEN start_time AND range_end
 GROUP BY request_id, ts, sensor_id
 """
 
+DATASET_MINUTES_SQL = f"""
+SELECT dataset, sensor_id, ts, request_id, long_flux, short_flux, goes_class
+FROM ({COLLECTED_MINUTES_SQL}) JOIN collect_requests USING (request_id, sensor_id)
+WHERE dataset IN ('training', 'prediction', 'actual')
+QUALIFY row_number() OVER (PARTITION BY dataset, sensor_id, ts ORDER BY run_at DESC, request_id DESC) = 1
+"""
+
 ARCHIVE_MINUTES_SQL = f"""
 WITH {ACCEPTED}
 SELECT sensor_id, ts, avg(long_flux) AS long_flux, avg(short_flux) AS short_flux, count(*) AS n_samples,

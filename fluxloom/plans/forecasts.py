@@ -12,10 +12,11 @@ from fluxloom.functions.flux import flare_class, plain_flux, same_class
 from fluxloom.functions.text import forecast_name
 from fluxloom.models.forecaster import BLOCK_FEEDBACK, FLOOR_SHORT, HOLD_SHORT, Feedback
 from fluxloom.models.shapes import BLOCK, ONE_STEP, SampleShape
-from fluxloom.operators import day_reports, forecasting
+from fluxloom.operators import day_reports, forecasting, sensor_models
 from fluxloom.operators.cleaning import log_series
 from fluxloom.operators.forecast_runs import run_spans
 from fluxloom.plans.inputs import (
+    read_extents,
     read_forecasts,
     read_latest_seeds,
     read_minutes,
@@ -24,10 +25,11 @@ from fluxloom.plans.inputs import (
     report_skipped_sensors,
 )
 from fluxloom.session import checkpoint, run_together, scratch_folder, spread
-from fluxloom.sources.kept_tables import AppendedTable, by_day, new_load
+from fluxloom.sources.kept_tables import AppendedTable, MergedTable, by_day, new_load, replacing
 from fluxloom.sources.model_store import load_model, save_and_reload
-from fluxloom.sources.sinks import report_rows, write_csv_per_key, write_documents, write_table
-from fluxloom.sources.tables import columns_of, read_table
+from fluxloom.sources.schemas import SCHEMAS
+from fluxloom.sources.sinks import report_rows, write_csv_per_key, write_documents
+from fluxloom.sources.tables import read_table
 
 # A backfilled sensor day is a single row, so it can only be stored whole.
 _BACKFILL_SCHEMA = "sensor_id bigint, origin_ts timestamp_ntz, log_flux_pred array<double>, forecast_date date"
@@ -91,6 +93,38 @@ def forecast_blocks(
     return _forecast_latest(spark, tables, output, models or tables, horizon, BLOCK, BLOCK_FEEDBACK)
 
 
+def forecast_with_sensor_models(
+    spark: SparkSession, tables: str, models: str, output: str | None = None, horizon: int = MINUTES_PER_DAY
+) -> DataFrame:
+    """Forecast every sensor with its own model from the folder `models`, written by `train_per_sensor_models`.
+
+    Feeds back and writes as `forecast_one_step` does. No sensor borrows a model; those without one are reported,
+    with those that have too little history or lack a channel.
+    """
+    output = output or scratch_folder(spark, "sensor-forecast")
+    own = spark.read.schema(sensor_models.MODELS_SCHEMA).parquet(f"{models}/sensor_models")
+    seeds = read_latest_seeds(spark, tables, ONE_STEP.window)
+    skipped = (
+        forecasting.readiness(read_extents(spark, tables), ONE_STEP.window)
+        .join(own.select("sensor_id", F.lit("ready").alias("status")), ["sensor_id", "status"], "left_anti")
+        .replace("ready", "no_model", "status")
+    )
+    forecast, _ = run_together(
+        spark,
+        lambda: checkpoint(sensor_models.forecast_by_own_model(seeds, own, horizon, FLOOR_SHORT)),
+        lambda: report_rows(skipped, output, "skipped_sensors"),
+    )
+    _write_named_forecasts(forecast.drop("n_train"), f"{output}/forecasts", "per_sensor", horizon)
+    return forecast
+
+
+def _merge_runs(rows: DataFrame, output: str, name: str, schema: str) -> DataFrame:
+    """Replace or add runs in one of the two tables of runs, which are partitioned by day of issue."""
+    table = MergedTable(rows.sparkSession, f"{output}/{name}", schema, by_day("issued_at"), f"{output}/{name}.parquet")
+    table.merge(new_load(), rows.select(table.columns), replacing("run_id"))
+    return table.read()
+
+
 def issue_forecast_runs(
     spark: SparkSession,
     tables: str,
@@ -101,8 +135,8 @@ def issue_forecast_runs(
 ) -> DataFrame:
     """Forecast every sensor with both models and store the results as runs, for the jobs that score and publish.
 
-    Writes the tables `forecast_runs` and `forecast_rows`. A run counts as issued at its seed's last minute, and
-    its id follows from its sensor, model and that time, so issuing it again gives the same run.
+    Adds to the tables `forecast_runs` and `forecast_rows`, and returns all stored runs. A run counts as issued at
+    its seed's last minute, and its id follows from its sensor, model and that time, so issuing it again replaces it.
     """
     output = output or scratch_folder(spark, "runs")
     series = checkpoint(log_series(read_minutes(spark, tables), last_minutes=max(ONE_STEP.window, BLOCK.window)))
@@ -117,9 +151,8 @@ def issue_forecast_runs(
 
     one_step, block = issue(ONE_STEP, one_step_model, FLOOR_SHORT), issue(BLOCK, block_model, BLOCK_FEEDBACK)
     minutes = checkpoint(one_step.unionByName(block))
-    write_table(minutes.select(columns_of("forecast_rows")), f"{output}/forecast_rows.parquet")
-    runs = minutes.where(F.col("step") == 1).select(columns_of("forecast_runs"))
-    return write_table(runs, f"{output}/forecast_runs.parquet")
+    _merge_runs(minutes, output, "forecast_rows", f"{SCHEMAS['forecast_rows']}, issued_at timestamp_ntz")
+    return _merge_runs(minutes.where(F.col("step") == 1), output, "forecast_runs", SCHEMAS["forecast_runs"])
 
 
 def forecast_hold_short(

@@ -79,13 +79,15 @@ def read_extents(spark: SparkSession, tables: str) -> DataFrame:
     return series_extents(typed_minutes(read_table(spark, tables, "minute_rows")))
 
 
-def report_skipped_sensors(spark: SparkSession, tables: str, output: str, rows_needed: int) -> None:
+def report_skipped_sensors(
+    spark: SparkSession, tables: str, output: str, rows_needed: int, name: str = "skipped_sensors"
+) -> None:
     """Report the sensors that a job leaves out because their series is too short or lacks a channel."""
     status = F.col("status")
     report_rows(
         readiness(read_extents(spark, tables), rows_needed).where(status != "ready"),
         output,
-        "skipped_sensors",
+        name,
         too_short=F.count_if(status == "too_short"),
         no_channel=F.count_if(status == "no_channel"),
     )

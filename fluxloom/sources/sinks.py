@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fluxloom.functions.clock import day_of
 from fluxloom.functions.text import TIME_FORMAT
 from fluxloom.session import task_count
-from fluxloom.sources.folders import write_json
+from fluxloom.sources.folders import exists, write_json
 from fluxloom.sources.tables import CSV_OPTIONS, read_stored
 
 log = logging.getLogger("fluxloom")
@@ -72,6 +72,17 @@ def write_csv_per_key(rows: DataFrame, path: str, keys: Sequence[str], time: str
     )
 
 
+def empty_csv_per_key(keys: DataFrame, path: str, columns: Sequence[str]) -> None:
+    """Replace what `write_csv_per_key` wrote earlier for these keys, if anything, by a header without rows."""
+    if not exists(keys.sparkSession, path):
+        return
+    files = keys.sparkSession.read.format("binaryFile").load(path)
+    if set(keys.columns) <= set(files.columns):
+        stale = keys.join(files.select(keys.columns), keys.columns, "left_semi")
+        headers = stale.withColumns({name: F.lit(name) for name in columns})
+        headers.write.option("partitionOverwriteMode", "dynamic").partitionBy(keys.columns).csv(path, mode="overwrite")
+
+
 def write_documents(rows: DataFrame, path: str) -> DataFrame:
     """Replace a folder of JSON documents, one per line with nulls spelt out, and return them as read back."""
     rows.write.json(path, mode="overwrite", ignoreNullFields=False)

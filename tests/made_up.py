@@ -28,7 +28,9 @@ _COLUMNS = {
     "minute_rows": dict(sensor_id=_ID, ts=_TEXT, long_flux=_TEXT, short_flux=_TEXT, goes_class=_TEXT),
     "forecast_runs": dict(run_id=_ID, sensor_id=_ID, model_name=_TEXT, issued_at=_TIME),
     "forecast_rows": dict(run_id=_ID, ts=_TIME, long_flux_pred=_FLUX, goes_class_pred=_TEXT),
-    "collect_requests": dict(request_id=_ID, sensor_id=_ID, start_time=_TIME, end_time=_TIME, run_at=_TIME),
+    "collect_requests": dict(
+        request_id=_ID, dataset=_TEXT, sensor_id=_ID, start_time=_TIME, end_time=_TIME, run_at=_TIME
+    ),
     "report_requests": dict(request_id=_ID, sensor_id=_ID, date_iso=_TEXT),
     "model_scalers": dict(scaler=_TEXT, means=pa.list_(_FLUX), scales=pa.list_(_FLUX)),
     "model_trees": dict(tree_id=_ID, nodes=pa.list_(_NODE)),
@@ -189,7 +191,8 @@ def collect_requests() -> list[tuple]:
         (1, at(9), None, at(100)),
         (77, at(0), at(100), at(200)),
     ]
-    return [(number, *request) for number, request in enumerate(ranges)]
+    datasets = ("training", "training", "training", "prediction", "Actual", "actual", None)
+    return [(number, datasets[number % len(datasets)], *request) for number, request in enumerate(ranges)]
 
 
 def report_requests() -> list[tuple]:

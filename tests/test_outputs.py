@@ -35,20 +35,22 @@ def test_each_request_gets_ordered_csv_and_a_line_in_the_report(spark, odd_table
 
 
 def test_collecting_again_replaces_only_the_repeated_request(spark, tmp_path, output):
-    def collect(name, flux, request_ids):
+    def collect(name, flux, starts):
         tables = write_tables(
             tmp_path / name,
             archive_files=[],
             archive_samples=[],
             feed_records=[(1, 1, at(5), tag(at(0)), energy, flux) for energy in (LONG, SHORT)],
-            collect_requests=[(number, 1, at(0), at(9), at(9)) for number in request_ids],
+            collect_requests=[(number, None, 1, at(start), at(9), at(9)) for number, start in starts.items()],
         )
         collection.collect_flux_minutes(spark, tables, output)
 
-    collect("first", 1e-6, [1, 2])
-    collect("second", 1e-4, [2])
-    files = [csv_rows(f"{output}/minute_rows.csv/request_id={number}") for number in (1, 2)]
-    assert [[row["goes_class"] for row in rows] for rows in files] == [["C"], ["X"]]
+    collect("first", 1e-6, {1: 0, 2: 0, 3: 0, 4: 0})
+    # Request 3 now finds nothing and request 4 is rejected.
+    collect("second", 1e-4, {2: 0, 3: 5, 4: 10})
+    files = [csv_rows(f"{output}/minute_rows.csv/request_id={number}") for number in (1, 2, 3, 4)]
+    assert [[row["goes_class"] for row in rows] for rows in files] == [["C"], ["X"], [], []]
+    assert read_minutes(spark, output).count() == 2
 
 
 def test_the_minute_table_is_stored_by_day_and_replaces_an_earlier_one(spark, sample_tables, odd_tables, output):

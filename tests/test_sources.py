@@ -1,6 +1,7 @@
 """Payloads, archive folders and model folders. The broken bodies and damaged files are made up for the tests."""
 
 import json
+from collections import Counter
 from dataclasses import replace
 from datetime import date
 from random import Random
@@ -14,12 +15,14 @@ from fluxloom.models.forecaster import BLOCK_FEEDBACK, FLOOR_SHORT, Forecaster,
 from fluxloom.models.regressors import LinearMap, RecurrentNetwork, TreeEnsemble
 from fluxloom.models.shapes import BLOCK, ONE_STEP
 from fluxloom.plans import collection, feed, series
+from fluxloom.plans.inputs import read_minutes
 from fluxloom.session import MAX_MODEL_BYTES, broadcast_model
 from fluxloom.sources import folders
 from fluxloom.sources.model_store import ModelError, load_model, save_model, save_scalers
 from fluxloom.sources.tables import read_table
 from tests.compare import rows_of
 from tests.made_up import LONG, NAN, at, write_tables
+from tests.outputs import json_lines
 from tests.stops import Stop, stop_at
 
 MALFORMED_BODIES = [
@@ -136,6 +139,37 @@ def test_a_folder_without_readable_files_gives_empty_samples(spark, tmp_path, ou
     assert (stored.num_rows, stored.column_names) == (0, ["file_id", "sensor_id", "sample_time", "xrsa", "xrsb"])
 
 
+def test_series_files_are_read_by_their_headers_and_replace_only_their_own_rows(spark, tmp_path, output):
+    def import_files(folder, files):
+        for name, content in files.items():
+            (tmp_path / folder / name).parent.mkdir(parents=True, exist_ok=True)
+            (tmp_path / folder / name).write_bytes(content.encode())
+        return Counter(map(tuple, series.import_series_files(spark, str(tmp_path / folder), output).collect()))
+
+    header, noon = "timestamp,long_flux,short_flux,goes_class\n", "2024-03-07 12:00:00"
+    first = {
+        "minutes/1.csv": f'{header}{noon},1e-6, 2e-7,C\n{noon},1e-6, 2e-7,C\nnoon,inf,,"a,""b""\nc"\n',
+        "minutes/2.csv": f'\ufeffgoes_class,"a, note",short_flux,"long_flux",timestamp\r\n m,x,1,2,{noon}\r\n',
+        "minutes/3.csv": "long_flux,goes_class\n1e-6,C\n",
+        "minutes/4.csv": f"{header}{noon},4,4,X\n",
+        "forecast/1.csv": f"timestamp,long_flux_pred,goes_class_pred\n{noon},3.3e-5,\n",
+        "unnamed.csv": header,
+    }
+    assert import_files("first", first) == {
+        ("minutes", 1, at(720), 1e-6, 2e-7, "C"): 2,
+        ("minutes", 1, None, None, None, 'a,"b"\nc'): 1,
+        ("minutes", 2, at(720), 2.0, 1.0, " m"): 1,
+        ("minutes", 4, at(720), 4.0, 4.0, "X"): 1,
+        ("forecast", 1, at(720), 3.3e-5, None, None): 1,
+    }
+    rejected = {row["series_id"]: row["lacks"] for row in json_lines(f"{output}/reports/rejected_files")}
+    assert rejected == {3: ["timestamp", "short_flux"], None: []}
+
+    import_files("second", {"minutes/1.csv": f"{header}{noon},5,6,X\n", "minutes/4.csv": header})
+    assert sorted(read_minutes(spark, output).collect()) == [(1, at(720), 5, 6, "X"), (2, at(720), 2, 1, " m")]
+    assert read_table(spark, output, "forecast_rows").collect() == [(1, at(720), 3.3e-5, None)]
+
+
 def test_a_model_with_absent_or_ill_fitting_scalers_is_refused(spark, odd_tables, output):
     model = load_model(spark, odd_tables, BLOCK)
     save_scalers(spark, output, {"block_y": model.targets})

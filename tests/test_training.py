@@ -16,6 +16,7 @@ from pyspark.ml.regression import GBTRegressor
 from fluxloom.models.shapes import ONE_STEP, SampleShape
 from fluxloom.operators import boosting
 from fluxloom.operators.boosting import Boosting, fit_trees, settled_after
+from fluxloom.operators.least_squares import BLOCK_PENALTIES
 from fluxloom.operators.scaling import training_set
 from fluxloom.operators.segments import each_anchor, hold_out_latest
 from fluxloom.plans import chain, feed_sql, forecasts, training
@@ -55,7 +56,7 @@ def test_the_saved_trees_fit_all_samples_from_all_features(spark, odd_tables, ou
     assert np.mean((fitted - labels) ** 2) < labels.var() / 4
     saved = brute_force.one_step_model(output)
     assert fitted == pytest.approx([saved(window)[0] for window in inputs])
-    assert figures(output, "skipped_sensors")["too_short"] > 0
+    assert figures(output, "one_step_skipped")["too_short"] > 0
 
 
 def test_exported_trees_predict_what_mllib_does(spark, odd_tables, monkeypatch):
@@ -112,7 +113,9 @@ def test_the_block_model_beats_any_constant_on_the_flare_weighted_loss(spark, ta
     loss, constant_loss = (np.mean(np.exp(y) * (guess - y) ** 2) for guess in (p, np.average(y, weights=np.exp(y))))
     assert first_target == pytest.approx(targets[:, 0])
     assert loss < 0.9 * constant_loss
-    assert figures(output, "training") == {"n_samples": len(targets), "weighted_loss": pytest.approx(loss)}
+    reported = figures(output, "block_training")
+    assert reported.pop("penalty") in BLOCK_PENALTIES
+    assert reported == {"n_samples": len(targets), "weighted_loss": pytest.approx(loss), "is_stable": True}
 
 
 def test_a_trained_block_model_can_forecast(spark, sample_tables, output):
@@ -131,7 +134,46 @@ def test_every_sensor_gets_a_model_from_its_own_samples(spark, odd_tables, outpu
         assert baseline[own] == pytest.approx(label[own].mean())
         assert np.mean((fitted - label)[own] ** 2) <= label[own].var() + 1e-12
     assert sorted(pq.read_table(f"{output}/sensor_models")["sensor_id"].to_pylist()) == [1, 2, 3]
-    assert {row["sensor_id"] for row in json_lines(f"{output}/reports/skipped_sensors")} == {4, 5, 6, -7, 8, 9}
+    assert {row["sensor_id"] for row in json_lines(f"{output}/reports/one_step_skipped")} == {4, 5, 6, -7, 8, 9}
+
+
+def sensor_model(row):
+    def predict(window):
+        minutes = np.reshape(window, (-1, 2))
+        features = np.ravel([minutes[start:end].mean(axis=0) for start, end in pairwise(row["edges"])])
+        features = (features.clip(row["lowest"][:-1], row["highest"][:-1]) - row["means"][:-1]) / row["scales"][:-1]
+        result = features @ row["weights"] * row["scales"][-1] + row["means"][-1]
+        return [min(max(result, row["lowest"][-1]), row["highest"][-1])]
+
+    return predict
+
+
+def test_every_sensor_is_forecast_by_its_own_model_or_not_at_all(spark, odd_tables, output):
+    forecast = chain.forecast_per_sensor_models(spark, odd_tables, output)
+    sensor, n_train, predicted = columns(forecast, "sensor_id", "n_train", "long_flux_pred")
+    assert set(sensor) == {1, 2, 3}
+    for stored in pq.read_table(f"{output}/models/sensor_models").to_pylist():
+        own, rows = sensor == stored["sensor_id"], complete_series(odd_tables)[stored["sensor_id"]]
+        labels = window_of(rows[721:])[::2]
+        assert set(n_train[own]) == {len(labels)}
+        assert (stored["lowest"][-1], stored["highest"][-1]) == pytest.approx((min(labels), max(labels)))
+        expected = brute_force.forecast(sensor_model(stored), rows[-720:], 1440, hold_short=False)
+        assert np.log10(predicted[own]) == pytest.approx(np.log10(expected))
+    skipped = {row["sensor_id"]: row["status"] for row in json_lines(f"{output}/reports/skipped_sensors")}
+    assert skipped == {4: "no_model", 6: "no_channel"} | dict.fromkeys([5, -7, 8, 9], "too_short")
+
+
+def test_both_models_forecast_from_one_folder(spark, odd_tables, output):
+    both = chain.train_forecast_both_models(spark, odd_tables, output, settings=SMALL_TREES).where("sensor_id = 1")
+    rows, models = complete_series(odd_tables)[1], f"{output}/models"
+    expected = {
+        "one_step": brute_force.forecast(brute_force.one_step_model(models), rows[-720:], 1440, hold_short=False),
+        "block": brute_force.forecast(brute_force.linear_block_model(models), rows[-1440:], 1440, True, -np.inf),
+    }
+    for name, rows_per_sample in (("one_step", 722), ("block", 1501)):
+        n_train, predicted = columns(both.where(both.model_name == name), "n_train", "long_flux_pred")
+        assert set(n_train) == {sum(max(0, len(own) - rows_per_sample + 1) for own in complete_series(odd_tables).values())}
+        assert np.log10(predicted) == pytest.approx(np.log10(expected[name]))
 
 
 def test_the_next_minute_model_beats_the_mean_on_unseen_samples(spark, odd_tables):
