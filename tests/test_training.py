@@ -64,10 +64,11 @@ def test_exported_trees_predict_what_mllib_does(spark, odd_tables, monkeypatch):
     monkeypatch.setattr(GBTRegressor, "fit", lambda self, rows: fitted.append(fit(self, rows)) or fitted[-1])
     shape = SampleShape("small", window=6, target_rows=range(1), rows_after=0)
     samples = training_set(checkpoint(read_samples(spark, odd_tables, shape)), shape)
-    model = fit_trees(samples, Boosting(window_minutes=4, max_rounds=4))
+    model = fit_trees(samples, Boosting(window_minutes=4, fine_minutes=1, max_rounds=4))
     windows = brute_force.samples(odd_tables, 6, range(1), 0)[1][::50]
-    by_mllib = np.array([[fitted[0].predict(Vectors.dense(window[-8:]))] for window in windows])
-    assert len(model.regressor.roots) == 4
+    as_fitted = np.hstack([np.ceil(4 * windows[:, -8:-2]), windows[:, -2:]])
+    by_mllib = np.array([[fitted[0].predict(Vectors.dense(features))] for features in as_fitted])
+    assert len(model.regressor.roots) == 4 and {4, 10} <= set(model.regressor.feature)
     assert model.predict(windows) == pytest.approx(samples.targets.restore(by_mllib), rel=1e-12)
 
 
@@ -78,17 +79,17 @@ def test_a_round_moves_the_prediction_by_five_percent_of_the_residual(spark):
     assert [fitted.predict(features) for features, _ in corners] == pytest.approx([0.95, 1.05, 10.95, 11.05])
 
 
-@pytest.mark.parametrize(("falling_for", "rounds"), [(15, 25), (60, 500)])
+@pytest.mark.parametrize(("falling_for", "rounds"), [(15, 25), (120, 500)])
 def test_all_samples_get_500_rounds_unless_the_held_out_loss_settles(spark, odd_tables, monkeypatch, falling_for, rounds):
     def note_fit(segments, samples, settings, n_rounds):
         fits.append((each_anchor(segments).count(), n_rounds))
 
     fits, held_out = [], held_out_mask(one_step_samples(odd_tables)[0])
     monkeypatch.setattr(boosting, "_fit", note_fit)
-    monkeypatch.setattr(boosting, "_losses", lambda *_: [0.9 ** min(step, falling_for) for step in range(1, 61)])
+    monkeypatch.setattr(boosting, "_losses", lambda *_: [0.9 ** min(step, falling_for) for step in range(1, 121)])
     with stop_at(boosting, "_as_ensemble"), pytest.raises(Stop):
         fit_trees(training_set(checkpoint(read_samples(spark, odd_tables, ONE_STEP)), ONE_STEP))
-    assert fits == [((~held_out).sum(), 60), (len(held_out), rounds)]
+    assert fits == [((~held_out).sum(), 120), (len(held_out), rounds)]
 
 
 def test_a_fifth_can_be_held_out_again_from_what_is_left(spark, odd_tables):
