@@ -80,7 +80,7 @@ def test_a_round_moves_the_prediction_by_five_percent_of_the_residual(spark):
 
 
 @pytest.mark.parametrize(("falling_for", "rounds"), [(15, 25), (120, 500)])
-def test_all_samples_get_500_rounds_unless_the_held_out_loss_settles(spark, odd_tables, monkeypatch, falling_for, rounds):
+def test_all_samples_get_500_rounds_unless_the_loss_settles(spark, odd_tables, monkeypatch, falling_for, rounds):
     def note_fit(segments, samples, settings, n_rounds):
         fits.append((each_anchor(segments).count(), n_rounds))
 
@@ -173,7 +173,7 @@ def test_both_models_forecast_from_one_folder(spark, odd_tables, output):
     }
     for name, rows_per_sample in (("one_step", 722), ("block", 1501)):
         n_train, predicted = columns(both.where(both.model_name == name), "n_train", "long_flux_pred")
-        assert set(n_train) == {sum(max(0, len(own) - rows_per_sample + 1) for own in complete_series(odd_tables).values())}
+        assert set(n_train) == {sum(len(own[rows_per_sample - 1 :]) for own in complete_series(odd_tables).values())}
         assert np.log10(predicted) == pytest.approx(np.log10(expected[name]))
 
 
