@@ -3,45 +3,61 @@
 An encoding is the only sequence of tokens in which no two neighbours would have been merged differently. So of
 the tokens that a prefix ends with, exactly one may follow the last token of what comes before it, and
 count[end] = count[end - len(token)] + 1 (van Antwerpen and Neubeck, "So many tokens, so little time", 2024).
+
+A step looks back only a few bytes, and the same few bytes come up again and again. Each step is therefore
+remembered, which makes most characters cost one lookup.
 """
 
 from __future__ import annotations
 
 import json
 import re
-from array import array
-from collections.abc import Callable, Hashable
-from itertools import accumulate
+from collections.abc import Callable
+from itertools import accumulate, islice
 from math import inf
-from operator import sub
-from typing import Any
+from operator import attrgetter
+from sys import intern
+from typing import NamedTuple
 
 from tokenizers.pre_tokenizers import ByteLevel
 
-# Unicode's White_Space characters.
-_SPACE = "\t-\r \x85\xa0  -     　"
-# A word with the white space before it. No token crosses its ends, wherever the text is cut.
-_WORD = re.compile(f"[{_SPACE}]*+[^{_SPACE}]+|[{_SPACE}]+")
-_LONG_GAP = re.compile(f"[{_SPACE}]{{2,}}+(?=.)")
-_LONG_CONTRACTIONS = frozenset(["'re", "'ve", "'ll"])
+# Byte-level vocabularies spell visible Latin-1 bytes as themselves, and the others in order from U+0100.
+_HIDDEN_BYTES = [byte for byte in range(256) if chr(byte).isspace() or not chr(byte).isprintable()]
+_SPELLING = {byte: 256 + number for number, byte in enumerate(_HIDDEN_BYTES)}
+
+# Besides these, a text is split into runs of letters, digits or other signs, each with the space before it, and
+# runs of white space. No token crosses the end of such a piece.
+_CONTRACTIONS = frozenset(["'s", "'t", "'re", "'ve", "'m", "'ll", "'d"])
+_HALF_CONTRACTIONS = frozenset(["'r", "'v", "'l"])
+_SAMPLE_OF_KIND = {"letter": "a", "digit": "0", "sign": "!"}
+
+# About 200 MB of them; then they are forgotten and learnt anew.
+_REMEMBERED_STEPS = 1_200_000
+
 
-_MEMO_ENTRIES = 250_000
-_MEMO_KEY_LENGTH = 40
+class _Rows(NamedTuple):
+    """The last rows of a piece's table, which are all that later bytes can refer to."""
 
+    tail: str = ""
+    """The piece's longest end that a longer token begins with."""
+    last_tokens: tuple[str, ...] = ("",)
+    """For the prefix before the tail and after each of its bytes: its last token..."""
+    counts: tuple[int, ...] = (0,)
+    """...and its count, less that of the whole."""
 
-class _Memo(dict):
-    """Remembers a function's results for short arguments, and starts afresh when it is full."""
 
-    def __init__(self, function: Callable[[Any], Any]):
-        self.function = function
+class _Prefix(dict):
+    """All that matters about a prefix, and by next character what has been found to follow from it."""
 
-    def __missing__(self, key: Hashable) -> Any:
-        if len(self) >= _MEMO_ENTRIES:
-            self.clear()
-        value = self.function(key)
-        if len(key) <= _MEMO_KEY_LENGTH:
-            self[key] = value
-        return value
+    __slots__ = ("advance", "piece", "rows", "step", "step_byte")
+
+    def __init__(self, advance: Callable[[_Prefix, str], _Prefix], piece: str, rows: _Rows, step: int):
+        """`piece` is the last piece's kind, or if it may yet be split anew, the characters that this depends on."""
+        self.advance, self.piece, self.rows, self.step, self.step_byte = advance, piece, rows, step, step % 256
+
+    def __missing__(self, character: str) -> _Prefix:
+        self[character] = longer = self.advance(self, character)
+        return longer
 
 
 def _check_supported(definition: dict) -> None:
@@ -66,13 +82,12 @@ class PrefixCounter:
         merges = [tuple(pair.split(" ") if isinstance(pair, str) else pair) for pair in definition["model"]["merges"]]
         self._rank = {pair: rank for rank, pair in enumerate(merges)}
         self._origin = {left + right: (rank, left, right) for rank, (left, right) in enumerate(merges)}
-        self._token_starts = {token[:end] for token in self._origin for end in range(2, len(token))}
+        self._token_starts = {token[:end] for token in self._origin for end in range(len(token))}
         specials = sorted((added["content"] for added in definition["added_tokens"]), key=len, reverse=True)
         self._special = re.compile("|".join(map(re.escape, specials)) or "(?!)")
-        self._splitter = ByteLevel(add_prefix_space=False)
-        self._endings = _Memo(self._find_endings)
-        self._may_follow = _Memo(self._stay_apart)
-        self._word_steps = _Memo(self._count_word)
+        self._kinds: dict[str, str] = {}
+        self._prefixes: dict[tuple, _Prefix] = {}
+        self._n_remembered = 0
 
     def steps(self, text: str) -> bytes:
         """One signed byte per character: by how much it changes the count of the prefix before it."""
@@ -80,46 +95,72 @@ class PrefixCounter:
         for special in self._special.finditer(text):
             # A special token is ordinary text until its last character turns all of it into one token.
             ordinary = self._ordinary_steps(text[done : special.end() - 1])
-            parts += [ordinary, array("b", [1 - sum(array("b", ordinary[special.start() - done :]))]).tobytes()]
+            last_step = 1 - sum(memoryview(ordinary).cast("b")[special.start() - done :])
+            parts += [ordinary, last_step.to_bytes(signed=True)]
             done = special.end()
         return b"".join([*parts, self._ordinary_steps(text[done:])])
 
     def _ordinary_steps(self, text: str) -> bytes:
-        return b"".join(map(self._word_steps.__getitem__, _WORD.findall(text)))
-
-    def _count_word(self, word: str) -> bytes:
-        counts = [0]
-        for piece, _ in self._splitter.pre_tokenize_str(word):
-            self._extend(counts, piece)
-            if piece in _LONG_CONTRACTIONS:
-                counts[-2] = counts[-3] + 1  # Cut short, it is an apostrophe and a letter, which never merge.
-        if not word.isascii():
-            counts = [counts[end] for end in accumulate(map(len, map(str.encode, word)), initial=0)]
-        if gap := _LONG_GAP.match(word):
-            counts[gap.end()] = sum(array("b", self._word_steps[gap[0]]))  # At a text's end, a gap is not split.
-        return array("b", map(sub, counts[1:], counts)).tobytes()
-
-    def _extend(self, counts: list[int], piece: str) -> None:
-        """Append the count after each byte of a piece, which is spelt in the tokenizer's alphabet of bytes."""
-        endings, may_follow = self._endings, self._may_follow
-        last_tokens, tail = [""], ""
-        for byte in piece:
-            tail, candidates = endings[tail + byte]
-            for token, start in candidates:
-                if may_follow[last_tokens[start], token]:
-                    last_tokens.append(token)
-                    counts.append(counts[start] + 1)
+        prefixes = accumulate(text, dict.__getitem__, initial=self._prefix("", _Rows(), 0))
+        return bytes(map(attrgetter("step_byte"), islice(prefixes, 1, None)))
+
+    def _prefix(self, *state: object) -> _Prefix:
+        if (prefix := self._prefixes.get(state)) is None:
+            prefix = self._prefixes[state] = _Prefix(self._advance, *state)
+        return prefix
+
+    def _advance(self, prefix: _Prefix, character: str) -> _Prefix:
+        self._n_remembered += 1
+        if self._n_remembered % _REMEMBERED_STEPS == 0:
+            while self._prefixes:
+                self._prefixes.popitem()[1].clear()
+        return self._prefix(*self._after(prefix, character))
+
+    def _after(self, prefix: _Prefix, character: str) -> tuple[str, _Rows, int]:
+        """Go on with the last piece or begin another, splitting the text as if it ended with this character."""
+        piece, kind = prefix.piece, self._kind_of(character)
+        if piece + character in _CONTRACTIONS:
+            return "", _Rows(), self._extend(_Rows(), piece + character)[1] - len(piece)
+        if piece + character in _HALF_CONTRACTIONS:
+            return piece + character, *self._extend(_Rows(), character)
+        if kind == "space":
+            return character, *self._extend(prefix.rows if piece.isspace() else _Rows(), character)
+        if kind == ("sign" if piece == "'" else "letter" if piece in _HALF_CONTRACTIONS else piece):
+            return kind, *self._extend(prefix.rows, character)
+        # A run of white space gives up its last character: a plain space joins the next piece, any other stands alone.
+        if piece == " ":
+            rows, step = self._extend(_Rows(), piece + character)
+            return kind, rows, step - prefix.step
+        rows, step = self._extend(_Rows(), character)
+        if piece.isspace():
+            step += self._extend(_Rows(), piece)[1] - prefix.step
+        return character if character == "'" else kind, rows, step
+
+    def _kind_of(self, character: str) -> str:
+        """The library is asked, since it may know another version of Unicode than Python does."""
+        if character not in self._kinds:
+            split = ByteLevel(add_prefix_space=False).pre_tokenize_str
+            joins = (kind for kind, sample in _SAMPLE_OF_KIND.items() if len(split(sample + character)) == 1)
+            self._kinds[character] = next(joins, "space")
+        return self._kinds[character]
+
+    def _extend(self, rows: _Rows, characters: str) -> tuple[_Rows, int]:
+        """Add a row for each byte of the characters, and tell by how much they change the count."""
+        tail, last_tokens, counts = rows
+        for byte in characters.encode().decode("latin-1").translate(_SPELLING):
+            ends = [tail[start:] + byte for start in range(len(tail) + 1)]
+            for token in ends:
+                if token == byte or (token in self._origin and self._stay_apart(last_tokens[-len(token)], token)):
                     break
+            last_tokens += (intern(token),)
+            counts += (counts[-len(token)] + 1,)
+            tail = intern(next(filter(self._token_starts.__contains__, ends), ""))
+        step, first_kept = counts[-1], -1 - len(tail)
+        return _Rows(tail, last_tokens[first_kept:], tuple(count - step for count in counts[first_kept:])), step
 
-    def _find_endings(self, tail: str) -> tuple[str, list[tuple[str, int]]]:
-        """The longest end of `tail` that a token may go on from, and the tokens it ends with, by negative start."""
-        ends = [tail[start:] for start in range(len(tail))]
-        longest_open = next(end for end in ends if len(end) == 1 or end in self._token_starts)
-        return longest_open, [(end, -len(end)) for end in ends if len(end) == 1 or end in self._origin]
-
-    def _stay_apart(self, neighbours: tuple[str, str]) -> bool:
+    def _stay_apart(self, left: str, right: str) -> bool:
         """Undo both tokens' merges, latest first, and see that none across their border would have come sooner."""
-        (left, right), next_merge = neighbours, inf
+        next_merge = inf
         while self._rank.get((left, right), inf) >= next_merge:
             left_rank, _, left_end = self._origin.get(left, (-1, "", ""))
             right_rank, right_start, _ = self._origin.get(right, (-1, "", ""))
