@@ -79,17 +79,18 @@ def test_a_round_moves_the_prediction_by_five_percent_of_the_residual(spark):
     assert [fitted.predict(features) for features, _ in corners] == pytest.approx([0.95, 1.05, 10.95, 11.05])
 
 
-@pytest.mark.parametrize(("falling_for", "rounds"), [(15, 25), (120, 500)])
-def test_all_samples_get_500_rounds_unless_the_loss_settles(spark, odd_tables, monkeypatch, falling_for, rounds):
-    def note_fit(segments, samples, settings, n_rounds):
+@pytest.mark.parametrize(("falling", "rounds"), [(5, [25, 15]), (16, [25, 100, 26]), (91, [25, 100, 500])])
+def test_all_samples_get_500_rounds_unless_the_held_out_loss_settles(spark, odd_tables, monkeypatch, falling, rounds):
+    def made_up_fit(segments, samples, settings, n_rounds):
         fits.append((each_anchor(segments).count(), n_rounds))
+        return [0.9 ** min(step, falling) for step in range(1, n_rounds + 1)]
 
     fits, held_out = [], held_out_mask(one_step_samples(odd_tables)[0])
-    monkeypatch.setattr(boosting, "_fit", note_fit)
-    monkeypatch.setattr(boosting, "_losses", lambda *_: [0.9 ** min(step, falling_for) for step in range(1, 121)])
+    monkeypatch.setattr(boosting, "_fit", made_up_fit)
+    monkeypatch.setattr(boosting, "_losses", lambda curve, *_: curve)
     with stop_at(boosting, "_as_ensemble"), pytest.raises(Stop):
         fit_trees(training_set(checkpoint(read_samples(spark, odd_tables, ONE_STEP)), ONE_STEP))
-    assert fits == [((~held_out).sum(), 120), (len(held_out), rounds)]
+    assert fits == [*(((~held_out).sum(), trial) for trial in rounds[:-1]), (len(held_out), rounds[-1])]
 
 
 def test_a_fifth_can_be_held_out_again_from_what_is_left(spark, odd_tables):
