@@ -23,6 +23,10 @@ from fluxloom.session import checkpoint
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_letters", "n_capitals")
 
+# Each bucket of a sketch is this much larger than the one before, so quantiles are within half a percent.
+_BUCKET_RATIO = 1.01
+_LEVELS = ("signal", "language", "peers")
+
 _SYMBOLS = b"#*$%&|<>"
 _CAPITALS = ascii_uppercase.encode()
 # In UTF-8, a character beyond ASCII is one lead byte and some continuation bytes. It counts as a letter.
@@ -102,17 +106,29 @@ def _measured(docs: DataFrame) -> DataFrame:
     return packed(docs, doc_id=F.col("doc_id"), peers=F.struct("lang", "source"), counts=counts)
 
 
+def _sketches(measured: DataFrame, rules: QualityRules) -> DataFrame:
+    """A DDSketch (Masson et al., 2019) for each `peers` and `signal`, as rows of a `bucket` value and its `count`.
+
+    Sketches merge by adding counts, so the result is the same however the rows were partitioned, and the buckets
+    of a large source go to many tasks.
+    """
+    values = F.posexplode(F.array(*(signal.value() for signal in rules.signals))).alias("signal", "value")
+    bucket = F.coalesce(F.pow(_BUCKET_RATIO, F.rint(F.log(_BUCKET_RATIO, "value"))), F.lit(0.0))
+    return measured.select("peers", values).groupBy("peers", "signal", bucket.alias("bucket")).count()
+
+
 def _peer_quartiles(measured: DataFrame, rules: QualityRules) -> DataFrame:
-    """For each `peers`, the array `quartiles`: the lower and the upper one of each signal in turn.
+    """For each `peers`, `quartiles`: the lower and the upper one of each signal in turn.
 
-    Every task sketches its own rows and only the sketches are merged, so a large source is no more work for the
-    merging task than a small one.
+    The sketches of all peers are merged further into those of their language and of the corpus.
     """
-    sketched = F.concat(*(F.percentile_approx(signal.value(), [0.25, 0.75], 1000) for signal in rules.signals))
     levels = checkpoint(
-        measured.withColumn("language", F.struct("peers.lang"))
-        .rollup("language", "peers")
-        .agg(F.count("*").alias("n"), sketched.alias("own"))
+        _sketches(measured, rules)
+        .withColumn("language", F.struct("peers.lang"))
+        .groupingSets([_LEVELS[:depth] for depth in (1, 2, 3)], *_LEVELS)
+        .agg(F.sum("count").alias("n"), F.percentile("bucket", [0.25, 0.75], F.col("count")).alias("own"))
+        .groupBy("language", "peers", "n")
+        .agg(F.flatten(F.sort_array(F.collect_list(F.struct("signal", "own")))["own"]).alias("own"))
     )
 
     def leaning_on(wider: Column) -> Column:
