@@ -12,15 +12,17 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Callable
-from itertools import accumulate, islice
+from collections.abc import Sequence
+from itertools import accumulate, pairwise
 from math import inf
-from operator import attrgetter
 from sys import intern
 from typing import NamedTuple
 
+import numpy as np
 from tokenizers.pre_tokenizers import ByteLevel
 
+from fluxloom.llm.step_cache import StepCache
+
 # Byte-level vocabularies spell visible Latin-1 bytes as themselves, and the others in order from U+0100.
 _HIDDEN_BYTES = [byte for byte in range(256) if chr(byte).isspace() or not chr(byte).isprintable()]
 _SPELLING = {byte: 256 + number for number, byte in enumerate(_HIDDEN_BYTES)}
@@ -31,8 +33,7 @@ _CONTRACTIONS = frozenset(["'s", "'t", "'re", "'ve", "'m", "'ll", "'d"])
 _HALF_CONTRACTIONS = frozenset(["'r", "'v", "'l"])
 _SAMPLE_OF_KIND = {"letter": "a", "digit": "0", "sign": "!"}
 
-# About 200 MB of them; then they are forgotten and learnt anew.
-_REMEMBERED_STEPS = 1_200_000
+_WORDS_PER_STRETCH = 8
 
 
 class _Rows(NamedTuple):
@@ -46,21 +47,18 @@ class _Rows(NamedTuple):
     """...and its count, less that of the whole."""
 
 
-class _Prefix(dict):
-    """All that matters about a prefix, and by next character what has been found to follow from it."""
-
-    __slots__ = ("advance", "piece", "rows", "step", "step_byte")
-
-    def __init__(self, advance: Callable[[_Prefix, str], _Prefix], piece: str, rows: _Rows, step: int):
-        """`piece` is the last piece's kind, or if it may yet be split anew, the characters that this depends on."""
-        self.advance, self.piece, self.rows, self.step, self.step_byte = advance, piece, rows, step, step % 256
+class _Prefix(NamedTuple):
+    """All that matters about a prefix for the ones after it."""
 
-    def __missing__(self, character: str) -> _Prefix:
-        self[character] = longer = self.advance(self, character)
-        return longer
+    piece: str
+    """The last piece's kind, or if it may yet be split anew, the characters that this depends on."""
+    rows: _Rows
+    step: int
+    """By how much its last character changed the count."""
 
 
-def _check_supported(definition: dict) -> None:
+def check_supported(definition: dict) -> None:
+    """Refuse a tokenizer definition for which the counts would not be exact."""
     model, splitter = definition["model"], definition["pre_tokenizer"] or {}
     model_options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
     if (
@@ -78,7 +76,7 @@ class PrefixCounter:
 
     def __init__(self, definition_json: str):
         definition = json.loads(definition_json)
-        _check_supported(definition)
+        check_supported(definition)
         merges = [tuple(pair.split(" ") if isinstance(pair, str) else pair) for pair in definition["model"]["merges"]]
         self._rank = {pair: rank for rank, pair in enumerate(merges)}
         self._origin = {left + right: (rank, left, right) for rank, (left, right) in enumerate(merges)}
@@ -86,55 +84,42 @@ class PrefixCounter:
         specials = sorted((added["content"] for added in definition["added_tokens"]), key=len, reverse=True)
         self._special = re.compile("|".join(map(re.escape, specials)) or "(?!)")
         self._kinds: dict[str, str] = {}
-        self._prefixes: dict[tuple, _Prefix] = {}
-        self._n_remembered = 0
-
-    def steps(self, text: str) -> bytes:
-        """One signed byte per character: by how much it changes the count of the prefix before it."""
-        parts, done = [], 0
-        for special in self._special.finditer(text):
+        self._cache = StepCache(self._after, _Prefix("", _Rows(), 0))
+
+    def steps(self, texts: Sequence[str]) -> list[bytes]:
+        """For each text, a signed byte per character: by how much it changes the count of the prefix before it."""
+        bounds = list(accumulate(map(len, texts), initial=0))
+        found = ((start, match) for start, text in zip(bounds, texts) for match in self._special.finditer(text))
+        specials = {start + match.end(): start + match.start() for start, match in found}
+        code_points = np.frombuffer("".join(texts).encode("utf-32-le"), "<u4")
+        characters = code_points.view("<U1")
+        # Nothing carries over from a word to the white space after it, so the table can begin afresh there.
+        word_ends = 1 + np.flatnonzero(np.isin(code_points[1:], list(b" \n")) & ~np.strings.isspace(characters[:-1]))
+        steps = self._cache.walk(code_points, np.union1d([*bounds, *specials], word_ends[::_WORDS_PER_STRETCH]))
+        for end, start in specials.items():
             # A special token is ordinary text until its last character turns all of it into one token.
-            ordinary = self._ordinary_steps(text[done : special.end() - 1])
-            last_step = 1 - sum(memoryview(ordinary).cast("b")[special.start() - done :])
-            parts += [ordinary, last_step.to_bytes(signed=True)]
-            done = special.end()
-        return b"".join([*parts, self._ordinary_steps(text[done:])])
-
-    def _ordinary_steps(self, text: str) -> bytes:
-        prefixes = accumulate(text, dict.__getitem__, initial=self._prefix("", _Rows(), 0))
-        return bytes(map(attrgetter("step_byte"), islice(prefixes, 1, None)))
-
-    def _prefix(self, *state: object) -> _Prefix:
-        if (prefix := self._prefixes.get(state)) is None:
-            prefix = self._prefixes[state] = _Prefix(self._advance, *state)
-        return prefix
-
-    def _advance(self, prefix: _Prefix, character: str) -> _Prefix:
-        self._n_remembered += 1
-        if self._n_remembered % _REMEMBERED_STEPS == 0:
-            while self._prefixes:
-                self._prefixes.popitem()[1].clear()
-        return self._prefix(*self._after(prefix, character))
-
-    def _after(self, prefix: _Prefix, character: str) -> tuple[str, _Rows, int]:
+            steps[end - 1] = 1 - steps[start : end - 1].sum()
+        return [steps[start:end].tobytes() for start, end in pairwise(bounds)]
+
+    def _after(self, prefix: _Prefix, character: str) -> _Prefix:
         """Go on with the last piece or begin another, splitting the text as if it ended with this character."""
         piece, kind = prefix.piece, self._kind_of(character)
         if piece + character in _CONTRACTIONS:
-            return "", _Rows(), self._extend(_Rows(), piece + character)[1] - len(piece)
+            return _Prefix("", _Rows(), self._extend(_Rows(), piece + character)[1] - len(piece))
         if piece + character in _HALF_CONTRACTIONS:
-            return piece + character, *self._extend(_Rows(), character)
+            return _Prefix(piece + character, *self._extend(_Rows(), character))
         if kind == "space":
-            return character, *self._extend(prefix.rows if piece.isspace() else _Rows(), character)
+            return _Prefix(character, *self._extend(prefix.rows if piece.isspace() else _Rows(), character))
         if kind == ("sign" if piece == "'" else "letter" if piece in _HALF_CONTRACTIONS else piece):
-            return kind, *self._extend(prefix.rows, character)
+            return _Prefix(kind, *self._extend(prefix.rows, character))
         # A run of white space gives up its last character: a plain space joins the next piece, any other stands alone.
         if piece == " ":
             rows, step = self._extend(_Rows(), piece + character)
-            return kind, rows, step - prefix.step
+            return _Prefix(kind, rows, step - prefix.step)
         rows, step = self._extend(_Rows(), character)
         if piece.isspace():
             step += self._extend(_Rows(), piece)[1] - prefix.step
-        return character if character == "'" else kind, rows, step
+        return _Prefix(character if character == "'" else kind, rows, step)
 
     def _kind_of(self, character: str) -> str:
         """The library is asked, since it may know another version of Unicode than Python does."""

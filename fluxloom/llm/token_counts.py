@@ -7,32 +7,47 @@ exact, since the shortened text may be encoded differently.
 
 from __future__ import annotations
 
+import json
 import os
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fluxloom.llm.frames import packed, unpacked
-from fluxloom.llm.prefix_counter import PrefixCounter
+from fluxloom.llm.prefix_counter import PrefixCounter, check_supported
 from fluxloom.llm.texts import per_value, utf8
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 MAX_TOKENIZER_BYTES = 64 * 2**20
 
+_TEXTS_AT_ONCE = 512
+
 
 def prefix_table(text: Column, tokenizer: str | None = None) -> Column:
     """The token count of every prefix of the text (null: empty), packed into bytes.
 
     `tokenizer` is the path of a byte-level BPE definition for the `tokenizers` library, by default
-    `DEFAULT_TOKENIZER` in the folder `$TOKENIZER_DIR`. It is sent along with the tasks.
+    `DEFAULT_TOKENIZER` in the folder `$TOKENIZER_DIR`. It is broadcast to the tasks.
     """
     path = Path(tokenizer or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
     if path.stat().st_size > MAX_TOKENIZER_BYTES:
         raise ValueError(f"{path} is too large to send to every task")
-    counter = PrefixCounter(path.read_text(encoding="utf-8"))
-    return per_value(lambda data: counter.steps(data.decode(errors="replace")), "binary")(utf8(text))
+    definition = path.read_text(encoding="utf-8")
+    check_supported(json.loads(definition))
+    shared = SparkSession.active().sparkContext.broadcast({"definition": definition})
+
+    def tabulate(texts: pa.Array) -> pa.Array:
+        # A worker keeps a broadcast value from task to task, and with it the steps that its counter has learnt.
+        if "counter" not in shared.value:
+            shared.value["counter"] = PrefixCounter(shared.value["definition"])
+        groups = batched((text.as_py().decode(errors="replace") for text in texts), _TEXTS_AT_ONCE)
+        return pa.array(chain.from_iterable(map(shared.value["counter"].steps, groups)), pa.binary())
+
+    return F.arrow_udf(tabulate, "binary")(utf8(text))
 
 
 def _unpack(table: bytes) -> np.ndarray:

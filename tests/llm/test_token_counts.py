@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from fluxloom.llm import prefix_counter, queries, token_counts
+from fluxloom.llm import queries, step_cache, token_counts
 from fluxloom.llm.prefix_counter import PrefixCounter
 from tests.llm.made_up import ODD_TEXTS, document, frame, kept_clashes, plan_of, prose, with_clashes, write_tables
 
@@ -42,14 +42,14 @@ def count(definition):
 @example(text=prose(0))
 @example(text="a" * 300 + "-" * 300 + " " * 300 + "\n" * 301 + "x")
 def test_every_prefix_has_its_exact_count(counter, count, text):
-    found = list(accumulate(memoryview(counter.steps(text)).cast("b"), initial=0))
-    assert found == [count(text[:end]) for end in range(len(text) + 1)]
+    found = [list(accumulate(memoryview(steps).cast("b"), initial=0)) for steps in counter.steps([text, "", text])]
+    assert found[0] == found[2] == [count(text[:end]) for end in range(len(text) + 1)] and found[1] == [0]
 
 
 def test_forgetting_the_remembered_steps_changes_nothing(counter, definition, monkeypatch):
-    expected = counter.steps(prose(2))
-    monkeypatch.setattr(prefix_counter, "_REMEMBERED_STEPS", 7)
-    assert PrefixCounter(definition).steps(prose(2)) == expected
+    expected = counter.steps([prose(2)])
+    monkeypatch.setattr(step_cache, "_REMEMBERED_STEPS", 7)
+    assert PrefixCounter(definition).steps([prose(2)]) == expected
 
 
 def test_whole_texts_are_counted_in_one_pass(spark, tmp_path, count):
