@@ -43,10 +43,10 @@ def markup_lines(html: Column) -> Column:
     return F.regexp_replace(html, rf"<(?=(?i:{_BLOCK_TAGS})[\s/>])", "\n<")
 
 
-def _line_hash(line: Column) -> Column:
-    """A hash of the line without its outer white space; null for a blank line."""
-    content = F.btrim(line, F.lit(WHITE_SPACE))
-    return F.when(content != "", F.xxhash64(content))
+def _line_hashes(lines: Column) -> Column:
+    """A hash of each line without its outer white space; null for a blank line."""
+    contents = F.transform(lines, lambda line: F.btrim(line, F.lit(WHITE_SPACE)))
+    return F.transform(contents, lambda content: F.when(content != "", F.xxhash64(content)))
 
 
 def _bucket(line_hash: Column) -> Column:
@@ -59,7 +59,7 @@ def _site_boilerplate(pages: DataFrame, lines: Column, rule: Boilerplate) -> Dat
     However many pages a site has, these are fewer than the lines of its average page divided by `max_share`.
     """
     # Every page also counts once as a blank line, which gives the site's page total in the same pass.
-    hashes = F.array_distinct(F.transform(F.array_append(F.coalesce(lines, F.array()), ""), _line_hash))
+    hashes = F.array_distinct(_line_hashes(F.array_append(F.coalesce(lines, F.array()), "")))
     counts = checkpoint(
         pages.select("site", F.explode_outer(hashes).alias("line"))
         .groupBy("site", "line")
@@ -89,16 +89,15 @@ def strip_boilerplate(
     `with_counts` sets the columns `n_lines` and `n_dropped_lines`.
     """
 
-    def is_content(line: Column) -> Column:
-        candidates = F.col("boilerplate")[_bucket(_line_hash(line))]
-        return ~F.coalesce(F.array_contains(candidates, _line_hash(line)), F.lit(False))
+    def unless_boilerplate(line: Column, line_hash: Column) -> Column:
+        return F.when(F.array_contains(F.col("boilerplate")[_bucket(line_hash)], line_hash), None).otherwise(line)
 
     rows = packed(pages, site=F.struct(site.alias("name")), page_id=page_id)
     lines = F.split(F.col(ROW)["text"], "\n")
     stripped = (
-        attach(rows, _site_boilerplate(rows, lines, rule), "site", salt_by="page_id")
+        attach(rows, checkpoint(_site_boilerplate(rows, lines, rule)), "site", salt_by="page_id")
         .withColumn("lines", lines)
-        .withColumn("content", F.filter("lines", is_content))
+        .withColumn("content", F.array_compact(F.zip_with("lines", _line_hashes(F.col("lines")), unless_boilerplate)))
         .select(
             ROW,
             F.array_join("content", "\n").alias("text"),
