@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fluxloom.session import checkpoint
-
 ROW = "row"
 SALTS = 256
 BROADCAST_BYTES = 16 * 2**20
@@ -44,8 +42,10 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 
 def attach(rows: DataFrame, table: DataFrame, key: str, salt_by: Column | str, how: str = "left") -> DataFrame:
-    """Like `lookup`, for a table that is usually small: if it is, it is broadcast and the rows are not shuffled."""
-    table = checkpoint(table)
+    """Like `lookup`, for a table that is usually small: if it is, it is broadcast and the rows are not shuffled.
+
+    The table is read twice, so it should be a checkpoint or cheap to derive from one.
+    """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), key, how)
     return lookup(rows, table, key, salt_by, how)
