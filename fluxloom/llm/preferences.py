@@ -36,10 +36,7 @@ class ChatTemplate:
 def _side_by_side(chosen: DataFrame, rejected: DataFrame) -> DataFrame:
     """One row per `conv_id` and `turn`, with each side's (role, text), or null where it has no such turn."""
     said = F.struct(*(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")))
-    left, right = (
-        turns.dropna(subset=["conv_id", "turn"]).select("conv_id", "turn", said.alias(side))
-        for side, turns in zip(SIDES, (chosen, rejected))
-    )
+    left, right = (turns.select("conv_id", "turn", said.alias(side)) for side, turns in zip(SIDES, (chosen, rejected)))
     both = left.unionByName(right, allowMissingColumns=True)
     return both.groupBy("conv_id", "turn").agg(*(F.min(side).alias(side) for side in SIDES))
 
@@ -73,7 +70,12 @@ def format_preferences(
     once, and of different rows for the same turn the first by role and text stands. Other columns are ignored,
     and no rows give no rows.
     """
-    turns = _side_by_side(chosen, rejected).withColumn("piece", F.expr(f"turn div {piece_turns:d}"))
+    # The join below implies this filter. Stating it gives both its sides the same plan, and so one shuffle.
+    turns = (
+        _side_by_side(chosen, rejected)
+        .withColumn("piece", F.expr(f"turn div {piece_turns:d}"))
+        .where("conv_id IS NOT NULL AND piece IS NOT NULL")
+    )
     first_difference = F.min(F.when(~F.col("chosen").eqNullSafe(F.col("rejected")), F.col("turn")))
     forks = (
         turns.groupBy("conv_id", "piece")

@@ -6,7 +6,7 @@ from random import Random
 import pytest
 
 from fluxloom.llm.preferences import SIDES, ChatTemplate, format_preferences
-from tests.llm.made_up import frame, prose, with_clashes
+from tests.llm.made_up import frame, plan_of, prose, with_clashes
 
 SHORT = ChatTemplate(turn_start="[", role_end="]", turn_end="$", separator=" ")
 
@@ -49,7 +49,9 @@ def test_pairs_match_a_plain_restatement_however_they_are_cut(spark, piece_turns
     pairs = [(opening + some_turns(), opening + some_turns()) for opening in (some_turns() for _ in range(80))]
     pairs.append(([("assistant", prose(0, 30_000))], []))
     sides = (turns(spark, conversations) for conversations in zip(*pairs))
-    rows = sorted(format_preferences(*sides, SHORT, piece_turns).collect())
+    formatted = format_preferences(*sides, SHORT, piece_turns)
+    rows = sorted(formatted.collect())
+    assert "ReusedExchange" in plan_of(formatted)
     for conv_id, pair in enumerate(pairs):
         pieces = [row for row in rows if row.conv_id == conv_id]
         shared = len(list(takewhile(lambda both: both[0] == both[1], zip(*pair))))
