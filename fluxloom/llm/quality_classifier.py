@@ -2,7 +2,7 @@
 
 A text is a bag of terms. Latent semantic analysis (TF-IDF, then a truncated SVD) of a bounded sample of labelled
 texts maps it to a short unit vector. The labelled vectors are broadcast, every document is compared with every
-one of them, block by block, and its nearest neighbours vote with their similarity as their weight.
+one of them, block by block, and its nearest neighbours vote, weighted by their similarity.
 """
 
 from __future__ import annotations
@@ -50,6 +50,8 @@ class Neighbours:
     """At most so many labelled documents, drawn by a hash of their id, make up the model."""
     dimensions: int = 48
     voters: int = 25
+    sharpness: float = 8.0
+    """A vote weighs its cosine to this power, so that a few close examples outvote many distant ones."""
 
 
 def term_weights(data: bytes) -> np.ndarray:
@@ -80,6 +82,7 @@ class QualityModel:
     examples: np.ndarray
     labels: np.ndarray
     voters: int
+    sharpness: float
 
     def embed(self, terms: np.ndarray) -> np.ndarray:
         """The unit vector of each row of term weights."""
@@ -92,9 +95,10 @@ class QualityModel:
         cosines = vectors @ self.examples.T
         last_voter = -min(self.voters, len(self.labels))
         least = np.partition(cosines, last_voter, axis=1)[:, [last_voter]]
-        cosines *= cosines >= np.maximum(least - _ROUNDING_ERROR, _ROUNDING_ERROR)
-        totals, undecided = cosines.sum(axis=1), np.full(len(vectors), self.labels.mean())
-        return np.divide(cosines @ self.labels, totals, out=undecided, where=totals > 0).clip(0, 1).round(12)
+        row, voter = np.nonzero(cosines >= np.maximum(least - _ROUNDING_ERROR, _ROUNDING_ERROR))
+        weights = cosines[row, voter] ** self.sharpness
+        in_favour, total = (np.bincount(row, votes, len(vectors)) for votes in (weights * self.labels[voter], weights))
+        return np.divide(in_favour, total, out=np.full(len(vectors), self.labels.mean()), where=total > 0).round(12)
 
 
 def _sample(docs: DataFrame, labels: DataFrame, size: int) -> pa.Table:
@@ -128,7 +132,8 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, settings: Neighbours =
     # The right singular vectors of a matrix are the eigenvectors of its Gram matrix, which is much smaller.
     strengths, directions = np.linalg.eigh(terms.T @ terms)
     topics = directions[:, strengths > _ROUNDING_ERROR][:, -settings.dimensions :]
-    return QualityModel(rarity[:, None] * topics, _unit(terms @ topics), sample["label"].to_numpy(), settings.voters)
+    examples, known = _unit(terms @ topics), sample["label"].to_numpy()
+    return QualityModel(rarity[:, None] * topics, examples, known, settings.voters, settings.sharpness)
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:

@@ -36,9 +36,15 @@ def test_held_out_documents_are_classified_without_their_labels(spark, tmp_path)
     assert {row.score for row in held_out if is_good(row.doc_id)} == {1.0}
 
 
+def test_two_examples_are_enough_to_recognise_a_kind_of_junk(spark):
+    docs = frame(spark, [document(n, prose(n) if n > 2 else prose(n).replace(" ", " | ")) for n in range(60)])
+    labels = frame(spark, [(n, int(n > 2)) for n in range(1, 60)], "labels").toDF("doc_id", "label")
+    assert score_quality(docs.where("doc_id = 0"), fit_quality_model(docs, labels)).first().score < 0.3
+
+
 def test_neighbours_vote_by_similarity_and_ties_all_vote():
     examples = np.array([[1, 0], [0.6, 0.8], [0.6, -0.8], [0.28, 0.96], [-1, 0]])
-    model = QualityModel(np.eye(2), examples, np.array([1.0, 0, 1, 0, 0]), voters=2)
+    model = QualityModel(np.eye(2), examples, np.array([1.0, 0, 1, 0, 0]), voters=2, sharpness=1)
     assert model.vote(np.array([[1.0, 0], [-1, 0], [0, 0]])) == pytest.approx([1.6 / 2.2, 0, 0.4])
 
 
@@ -54,7 +60,7 @@ def test_scores_of_odd_rows_match_a_search_of_all_examples(spark):
     for row in scored:
         vector = model.embed(term_weights((row.text or "").encode())[None])[0]
         ranked = sorted(zip(model.examples @ vector, model.labels), reverse=True)
-        voters = [(cosine, label) for cosine, label in ranked if cosine > max(ranked[4][0] - 1e-9, 1e-9)]
+        voters = [(cosine**8, label) for cosine, label in ranked if cosine > max(ranked[4][0] - 1e-9, 1e-9)]
         weights, votes = zip(*voters) if voters else (None, model.labels)
         assert row.score == pytest.approx(np.average(votes, weights=weights))
 
