@@ -2,4 +2,6 @@
 
 Each module holds one operator on DataFrames, and `queries` applies them to a folder of tables. Nothing else in
 the library depends on this package.
+
+Every operator reads a text whole, however long it is, and needs memory in proportion to the longest one.
 """

@@ -71,37 +71,16 @@ def check_supported(definition: dict) -> None:
         raise ValueError("prefix counts need a plain byte-level BPE tokenizer that does not alter its input")
 
 
-class PrefixCounter:
-    """Counts as the `tokenizers` library does with the same definition, without adding special tokens."""
+class _Recurrence:
+    """How the table goes on from one prefix to the next, for a list of merges."""
 
-    def __init__(self, definition_json: str):
-        definition = json.loads(definition_json)
-        check_supported(definition)
-        merges = [tuple(pair.split(" ") if isinstance(pair, str) else pair) for pair in definition["model"]["merges"]]
+    def __init__(self, merges: list[tuple[str, str]]):
         self._rank = {pair: rank for rank, pair in enumerate(merges)}
         self._origin = {left + right: (rank, left, right) for rank, (left, right) in enumerate(merges)}
         self._token_starts = {token[:end] for token in self._origin for end in range(len(token))}
-        specials = sorted((added["content"] for added in definition["added_tokens"]), key=len, reverse=True)
-        self._special = re.compile("|".join(map(re.escape, specials)) or "(?!)")
         self._kinds: dict[str, str] = {}
-        self._cache = StepCache(self._after, _Prefix("", _Rows(), 0))
 
-    def steps(self, texts: Sequence[str]) -> list[bytes]:
-        """For each text, a signed byte per character: by how much it changes the count of the prefix before it."""
-        bounds = list(accumulate(map(len, texts), initial=0))
-        found = ((start, match) for start, text in zip(bounds, texts) for match in self._special.finditer(text))
-        specials = {start + match.end(): start + match.start() for start, match in found}
-        code_points = np.frombuffer("".join(texts).encode("utf-32-le"), "<u4")
-        characters = code_points.view("<U1")
-        # Nothing carries over from a word to the white space after it, so the table can begin afresh there.
-        word_ends = 1 + np.flatnonzero(np.isin(code_points[1:], list(b" \n")) & ~np.strings.isspace(characters[:-1]))
-        steps = self._cache.walk(code_points, np.union1d([*bounds, *specials], word_ends[::_WORDS_PER_STRETCH]))
-        for end, start in specials.items():
-            # A special token is ordinary text until its last character turns all of it into one token.
-            steps[end - 1] = 1 - steps[start : end - 1].sum()
-        return [steps[start:end].tobytes() for start, end in pairwise(bounds)]
-
-    def _after(self, prefix: _Prefix, character: str) -> _Prefix:
+    def after(self, prefix: _Prefix, character: str) -> _Prefix:
         """Go on with the last piece or begin another, splitting the text as if it ended with this character."""
         piece, kind = prefix.piece, self._kind_of(character)
         if piece + character in _CONTRACTIONS:
@@ -156,3 +135,30 @@ class PrefixCounter:
             else:
                 return True
         return False
+
+
+class PrefixCounter:
+    """Counts as the `tokenizers` library does with the same definition, without adding special tokens."""
+
+    def __init__(self, definition_json: str):
+        definition = json.loads(definition_json)
+        check_supported(definition)
+        merges = [tuple(pair.split(" ") if isinstance(pair, str) else pair) for pair in definition["model"]["merges"]]
+        specials = sorted((added["content"] for added in definition["added_tokens"]), key=len, reverse=True)
+        self._special = re.compile("|".join(map(re.escape, specials)) or "(?!)")
+        self._cache = StepCache(_Recurrence(merges).after, _Prefix("", _Rows(), 0))
+
+    def steps(self, texts: Sequence[str]) -> list[bytes]:
+        """For each text, a signed byte per character: by how much it changes the count of the prefix before it."""
+        bounds = list(accumulate(map(len, texts), initial=0))
+        found = ((start, match) for start, text in zip(bounds, texts) for match in self._special.finditer(text))
+        specials = {start + match.end(): start + match.start() for start, match in found}
+        code_points = np.frombuffer("".join(texts).encode("utf-32-le"), "<u4")
+        characters = code_points.view("<U1")
+        # Nothing carries over from a word to the white space after it, so the table can begin afresh there.
+        word_ends = 1 + np.flatnonzero(np.isin(code_points[1:], list(b" \n")) & ~np.strings.isspace(characters[:-1]))
+        steps = self._cache.walk(code_points, np.union1d([*bounds, *specials], word_ends[::_WORDS_PER_STRETCH]))
+        for end, start in specials.items():
+            # A special token is ordinary text until its last character turns all of it into one token.
+            steps[end - 1] = 1 - steps[start : end - 1].sum()
+        return [steps[start:end].tobytes() for start, end in pairwise(bounds)]
