@@ -1,7 +1,8 @@
 """From raw documents to a training mix: quality rules, boilerplate, near duplicates, benchmark overlap, mixing.
 
 Each stage takes (spark, docs, sf_dir) and works on all that the one before it kept. All but the last return the
-columns they were given, extra ones included, and every stage turns no rows into no rows.
+columns they were given, extra ones included, and every stage turns no rows into no rows. Texts are read
+whole, however long they are.
 """
 
 from __future__ import annotations
