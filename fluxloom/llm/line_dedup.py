@@ -31,6 +31,8 @@ class Boilerplate:
     """It is on more than this share of the site's pages..."""
     min_pages: int = 3
     """...and on at least so many, since on a very small site even a unique line has a large share."""
+    copies_count_once: bool = False
+    """Whether a site's pages with the same lines count as one. If not, a much-copied page loses all its lines."""
 
 
 def host_of(url: Column) -> Column:
@@ -60,8 +62,10 @@ def _site_boilerplate(pages: DataFrame, lines: Column, rule: Boilerplate) -> Dat
     """
     # Every page also counts once as a blank line, which gives the site's page total in the same pass.
     hashes = F.array_distinct(_line_hashes(F.array_append(F.coalesce(lines, F.array()), "")))
+    hashed = pages.select("site", hashes.alias("hashes"))
+    counted = hashed.distinct() if rule.copies_count_once else hashed
     counts = checkpoint(
-        pages.select("site", F.explode_outer(hashes).alias("line"))
+        counted.select("site", F.explode_outer("hashes").alias("line"))
         .groupBy("site", "line")
         .agg(F.count("*").alias("n_pages"))
         .where(F.col("n_pages") >= rule.min_pages)
@@ -83,10 +87,10 @@ def strip_boilerplate(
     """Remove from `text` the lines that are boilerplate on the page's site. All rows and columns stay.
 
     Lines end at line feeds and are compared without their outer white space; blank lines always stay. A line
-    counts once per page, and a share of exactly `max_share` is not too much. Repeated rows each count as a page,
-    as do pages with a null text, which stays null. Pages with a null site form one site. A page of nothing but
-    boilerplate becomes empty, and no rows give no rows. `page_id` only serves to split large sites.
-    `with_counts` sets the columns `n_lines` and `n_dropped_lines`.
+    counts once per page, and a share of exactly `max_share` is not too much. Unless `copies_count_once`, repeated
+    rows each count as a page, as do pages with a null text, which stays null. Pages with a null site form one site.
+    A page of nothing but boilerplate becomes empty, and no rows give no rows. `page_id` only serves to split large
+    sites. `with_counts` sets the columns `n_lines` and `n_dropped_lines`.
     """
 
     def unless_boilerplate(line: Column, line_hash: Column) -> Column:

@@ -36,6 +36,14 @@ def test_a_line_goes_only_where_it_exceeds_the_share(spark):
     assert (texts[0], texts[10], texts[15], texts[20]) == ("body 0\n", "menu\nbody 10", None, "menu\nmenu\nmenu")
 
 
+def test_copies_that_count_once_keep_their_lines_and_do_not_hide_the_menu(spark):
+    docs = [document(n, f"menu\nbody {n}" if n < 3 else f"body {n}") for n in range(5)]
+    docs = frame(spark, docs + [document(n, "much\ncopied" + " " * (n % 2)) for n in range(10, 30)])
+    for once, expected in ((False, ("menu\nbody 0", "")), (True, ("body 0", "much\ncopied"))):
+        texts = dict(stripped(docs, Boilerplate(copies_count_once=once)).select("doc_id", "text").collect())
+        assert len(texts) == 25 and (texts[0], texts[10]) == expected
+
+
 @pytest.mark.parametrize("broadcast_bytes", [0, frames.BROADCAST_BYTES])
 def test_odd_rows_match_a_plain_restatement(spark, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(frames, "BROADCAST_BYTES", broadcast_bytes)
