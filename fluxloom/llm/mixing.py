@@ -63,15 +63,16 @@ def _source_targets(sizes: DataFrame, weights: DataFrame, mix: Mix) -> DataFrame
 def _planned(docs: DataFrame, weights: DataFrame, size: Column, tie_break: Column, mix: Mix) -> DataFrame:
     """The packed rows with `size`, `source_size`, `target`, `position` and `taken`."""
     range_bits = (_RANGES_PER_TASK * task_count(docs.sparkSession)).bit_length()
+    doc_id = F.col(ROW)["doc_id"]
     rows = (
         packed(docs, source=F.struct("source"), size=F.greatest(size.cast("long"), F.lit(0)), tie_break=tie_break)
-        .withColumn("key", F.xxhash64(F.lit(mix.seed), F.col(ROW)["doc_id"], "size"))
+        .withColumn("key", F.xxhash64(F.lit(mix.seed), doc_id, "size", F.when(F.isnull(doc_id), F.col("tie_break"))))
         .withColumn("range", F.shiftright("key", 64 - range_bits))
     )
     totals = checkpoint(rows.groupBy("source", "range").agg(F.sum("size").alias("total")))
     targets = _source_targets(totals.groupBy("source").agg(F.sum("total").alias("source_size")), weights, mix)
     ranges = totals.withColumn("start", _sum_before("total", Window.partitionBy("source").orderBy("range")))
-    in_range = Window.partitionBy("source", "range").orderBy("key", F.col(ROW)["doc_id"], "tie_break")
+    in_range = Window.partitionBy("source", "range").orderBy("key", doc_id, "tie_break")
 
     budget, source_size = F.round("target").cast("long"), F.greatest("source_size", F.lit(1))
     whole_epochs, rest = F.call_function("div", budget, source_size), budget % source_size
@@ -102,8 +103,8 @@ def mix_documents(docs: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> Data
     """The mix itself, sized in words: a row of `docs` (doc_id, text, source) for every `epoch` that reads it.
 
     The one document in which a source's budget ends is cut there; `n_words` is the size of each row's text.
-    Documents without words are never taken. Rows that tie on id and size are ordered by their text. All other
-    cases are as in `plan_mix`.
+    Documents without words are never taken. Those without an id draw their place from their text, which also
+    orders rows that tie on id and size. All other cases are as in `plan_mix`.
     """
     size, text = F.col("size"), F.col(ROW)["text"]
     copies = (
