@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fluxloom.models.shapes import N_CHANNELS, SampleShape
 from fluxloom.operators.segments import each_anchor, values_at
 
-_TERMS_PER_ROW = 20
+_DESCRIPTION_SCHEMA = (
+    "sensor_id bigint, ts timestamp_ntz, first_input double, last_input double, input_check double,"
+    " first_target double, last_target double, target_check double"
+)
 
 
 def expand_samples(segments: DataFrame, shape: SampleShape) -> DataFrame:
@@ -23,29 +30,20 @@ def expand_samples(segments: DataFrame, shape: SampleShape) -> DataFrame:
     )
 
 
-def _weighted_stretch(values: str) -> Column:
-    terms = (f"coalesce(get({values}, start + {k}) * (start + {k + 1}), 0)" for k in range(_TERMS_PER_ROW))
-    return F.expr(" + ".join(terms))
+def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in filter(len, batches):
+        columns = {"sensor_id": batch["sensor_id"], "ts": batch["ts"]}
+        for part in ("input", "target"):
+            values = batch[f"{part}s"].flatten().to_numpy().reshape(len(batch), -1)
+            check = np.einsum("sp,p->s", values, np.arange(1.0, values.shape[1] + 1))
+            columns |= {f"first_{part}": values[:, 0], f"last_{part}": values[:, -1], f"{part}_check": check}
+        yield pa.record_batch(columns)
 
 
-def describe_samples(samples: DataFrame, shape: SampleShape) -> DataFrame:
-    """Each sample's first and last input and target, and a check sum of either list.
+def describe_samples(samples: DataFrame) -> DataFrame:
+    """Each sample's first and last input and target, and a check sum of either list. Nothing is shuffled.
 
-    A check is the sum of each value times its position from 1, so it also changes with their order. It is added
-    up from short stretches in generated code, because Spark would interpret `aggregate` value by value.
+    A check is the sum of each value times its position from 1, so it also changes with their order. It is taken
+    on Arrow batches, because Spark would interpret `aggregate` value by value.
     """
-    ends = {
-        f"{end}_{part}": F.element_at(f"{part}s", index)
-        for part in ("input", "target")
-        for end, index in (("first", 1), ("last", -1))
-    }
-    starts = F.sequence(F.lit(0), F.lit(max(shape.n_inputs, shape.n_targets) - 1), F.lit(_TERMS_PER_ROW))
-    return (
-        samples.withColumns(ends)
-        .withColumn("start", F.explode(starts))
-        .groupBy("sensor_id", "ts")
-        .agg(
-            *(F.max(name).alias(name) for name in ends),
-            *(F.sum(_weighted_stretch(f"{part}s")).alias(f"{part}_check") for part in ("input", "target")),
-        )
-    )
+    return samples.mapInArrow(_describe, _DESCRIPTION_SCHEMA)

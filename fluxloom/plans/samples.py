@@ -23,7 +23,7 @@ _SAMPLE_STORAGE = {"compression": "zstd", "parquet.enable.dictionary": "false",
 def _store_samples(spark: SparkSession, tables: str, output: str | None, shape: SampleShape) -> DataFrame:
     path = f"{output or scratch_folder(spark, 'samples')}/{shape.model_name}_samples"
     stored = write_table(expand_samples(read_samples(spark, tables, shape), shape), path, _SAMPLE_STORAGE)
-    return describe_samples(stored, shape)
+    return describe_samples(stored)
 
 
 def one_step_samples(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from fluxloom.models.shapes import ONE_STEP
 from fluxloom.operators import rows as row_operators
 from fluxloom.operators.forecasting import pair_seeds
-from fluxloom.plans import collection, evaluation, feed, forecasts, publishing, series
+from fluxloom.plans import collection, evaluation, feed, forecasts, publishing, samples, series
 from fluxloom.plans.inputs import read_latest_seeds, read_pairs, read_samples
 from fluxloom.session import task_count
 from fluxloom.sources.kept_tables import MergedTable
@@ -118,3 +118,8 @@ def test_few_bytes_of_costly_model_work_are_still_spread_over_all_cores(spark, o
         read_samples(spark, odd_tables, ONE_STEP),
     ]
     assert [rows.rdd.getNumPartitions() for rows in inputs] == [task_count(spark)] * 3
+
+
+def test_stored_samples_are_described_where_they_are_read(spark, odd_tables, plan_of):
+    plan = plan_of(samples.one_step_samples(spark, odd_tables))
+    assert "Exchange" not in plan and "Generate" not in plan
