@@ -9,8 +9,6 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from fluxloom.sources.schemas import SCHEMAS
-
 RELATIVE_TOLERANCE = 1e-9
 
 # Only results on a logarithmic or relative scale get slack around zero; a flux of 1e-12 is a real value.
@@ -20,11 +18,10 @@ _SLACK_AROUND_ZERO = 1e-13
 def run_sql(sql: str, tables: str) -> pa.Table:
     """Run DuckDB SQL over views of a folder's Parquet tables."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            path = Path(tables, f"{name}.parquet")
-            if path.exists():
+        for path in Path(tables).glob("*.parquet"):
+            if path.stem in sql:
                 files = f"{path}/*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+                connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
         return pa.table(connection.sql(sql))
 
 
