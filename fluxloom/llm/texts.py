@@ -1,4 +1,4 @@
-"""Words as column expressions, and the two ways in which operators run Python on Arrow batches.
+"""Words as column expressions, and the ways in which operators run Python on Arrow batches.
 
 A word is a run of anything but ASCII white space, which is also what `bytes.split` yields.
 """
@@ -6,7 +6,7 @@ A word is a run of anything but ASCII white space, which is also what `bytes.spl
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import batched
+from itertools import chain, starmap
 from typing import Any
 
 import numpy as np
@@ -21,6 +21,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
 _ROWS_PER_BATCH = 512
+_BYTES_PER_BATCH = 16 * 2**20
 
 
 def word_count(text: Column) -> Column:
@@ -53,14 +54,31 @@ def per_value(function: Callable[[Any], Any], result_type: str) -> Callable[[Col
     return F.arrow_udf(on_batch, result_type)
 
 
-def flat_map(rows: DataFrame, function: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
-    """Replace each row by the tuples that `function` yields for its values, handed back in small batches."""
+def _small_batches(rows: Iterable[tuple]) -> Iterator[list[tuple]]:
+    """The rows in lists that end at `_ROWS_PER_BATCH` rows, or sooner at `_BYTES_PER_BATCH` of binary values."""
+    some, n_bytes = [], 0
+    for row in rows:
+        some.append(row)
+        n_bytes += sum(len(value) for value in row if isinstance(value, bytes))
+        if len(some) == _ROWS_PER_BATCH or n_bytes >= _BYTES_PER_BATCH:
+            yield some
+            some, n_bytes = [], 0
+    if some:
+        yield some
+
+
+def map_rows(rows: DataFrame, function: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str) -> DataFrame:
+    """Stream each partition's rows through `function` as tuples, and hand back what it yields in small batches."""
     row_type = to_arrow_type(StructType.fromDDL(schema))
 
     def on_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        inputs = (row for batch in batches for row in zip(*batch.columns))
-        outputs = (output for row in inputs for output in function(*(value.as_py() for value in row)))
-        for some in batched(outputs, _ROWS_PER_BATCH):
+        inputs = (tuple(value.as_py() for value in row) for batch in batches for row in zip(*batch.columns))
+        for some in _small_batches(function(inputs)):
             yield pa.RecordBatch.from_struct_array(pa.array(some, row_type))
 
     return rows.mapInArrow(on_partition, schema)
+
+
+def flat_map(rows: DataFrame, function: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
+    """Replace each row by the tuples that `function` yields for its values."""
+    return map_rows(rows, lambda inputs: chain.from_iterable(starmap(function, inputs)), schema)

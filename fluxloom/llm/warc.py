@@ -2,7 +2,8 @@
 
 The segments of a record may lie in any files in any order. Reading groups them by the id of the first, orders them
 by number, checks that none is missing and that they have the stated total length, and only then decodes the
-response. Records in one piece are decoded where they are read and never shuffled.
+response, as a stream, so a record may be larger than a task's memory. Records without segments are decoded where
+they are read and never shuffled.
 """
 
 from __future__ import annotations
@@ -14,20 +15,32 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
+from io import BufferedIOBase, BytesIO
+from itertools import chain, groupby
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fluxloom.llm.frames import lookup
-from fluxloom.llm.texts import flat_map, utf8
-from fluxloom.llm.warc_format import decode_records, digest_text, encode_record, http_payload, http_response
+from fluxloom.llm.texts import flat_map, map_rows, utf8
+from fluxloom.llm.warc_format import (
+    FramingError,
+    decode_records,
+    digest_text,
+    encode_record,
+    http_body,
+    http_response,
+    joined,
+    read_rest,
+)
 from fluxloom.operators.rows import repeat_rows
 from fluxloom.session import checkpoint
 
 RECORD_SCHEMA = (
     "record_id string, record_type string, page_id long, url string, date string, refers_to string, "
-    "n_segments int, payload binary, payload_digest string, status string"
+    "n_segments int, payload_offset long, payload binary, payload_digest string, status string"
 )
+PIECE_BYTES = 32 * 2**20
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _GZIP_LEVEL = 3
@@ -137,30 +150,49 @@ def _number(text: str | None) -> int | None:
     return number if -(2**63) <= number < 2**63 else None
 
 
-def _record_row(fields: dict[str, str], block: bytes | None, n_segments: int, status: str) -> tuple:
-    """A row of `RECORD_SCHEMA`. The block is decoded only if the `status` so far is ok."""
-    payload, digest, record_type = None, None, fields.get("warc-type")
+def _payload_pieces(parts: Iterator[bytes], stated_digest: str | None, piece_bytes: int) -> Iterator[tuple]:
+    """(offset, bytes, digest, status) for each piece of a payload. The last two are known only with the last piece."""
+    sha1, offset, piece = hashlib.sha1(), 0, bytearray()
+    try:
+        for part in parts:
+            sha1.update(part)
+            piece += part
+            while len(piece) > piece_bytes:
+                yield offset, bytes(piece[:piece_bytes]), None, "continued"
+                del piece[:piece_bytes]
+                offset += piece_bytes
+    except FramingError:
+        yield offset, None, None, "bad_framing"
+        return
+    digest = digest_text(sha1.digest())
+    yield offset, bytes(piece), digest, "ok" if stated_digest in (None, digest) else "wrong_digest"
+
+
+def _record_rows(
+    piece_bytes: int, fields: dict[str, str], block: BufferedIOBase, n_segments: int, status: str
+) -> Iterator[tuple]:
+    """A record's rows of `RECORD_SCHEMA`. The block is decoded only if the `status` so far is ok."""
+    record_type = fields.get("warc-type")
     algorithm, _, stated = fields.get("warc-payload-digest", "").upper().partition(":")
     stated = stated if algorithm == "SHA1" and len(stated) == 32 else None
     if record_type == "revisit":
-        digest = stated
-    elif status == "ok":
+        pieces = [(0, None, stated, status)]
+    elif status != "ok":
+        pieces = [(0, None, None, status)]
+    else:
         is_http = fields.get("content-type", "").lower().startswith("application/http")
-        if (payload := http_payload(block) if is_http else block) is None:
-            status = "bad_framing"
-        elif (digest := digest_text(hashlib.sha1(payload).digest())) != (stated or digest):
-            status = "wrong_digest"
+        pieces = _payload_pieces(http_body(block) if is_http else read_rest(block), stated, piece_bytes)
     identity = fields.get("warc-record-id"), record_type, _number(fields.get("warc-page-id"))
     capture = fields.get("warc-target-uri"), fields.get("warc-date"), fields.get("warc-refers-to")
-    return *identity, *capture, n_segments, payload, digest, status
+    return ((*identity, *capture, n_segments, *piece) for piece in pieces)
 
 
-def _whole_records(path: str, content: bytes) -> Iterator[tuple]:
+def _whole_records(piece_bytes: int, path: str, content: bytes) -> Iterator[tuple]:
     for fields, block in decode_records(content):
         if block is None:
-            yield _record_row({"warc-target-uri": path}, None, 0, "damaged_file")
+            yield from _record_rows(piece_bytes, {"warc-target-uri": path}, BytesIO(), 0, "damaged_file")
         elif "warc-segment-number" not in fields:
-            yield _record_row(fields, block, 1, "ok")
+            yield from _record_rows(piece_bytes, fields, BytesIO(block), 1, "ok")
 
 
 def _segment_rows(content: bytes) -> Iterator[tuple]:
@@ -171,46 +203,59 @@ def _segment_rows(content: bytes) -> Iterator[tuple]:
             yield origin, number, total, list(fields.items()) if number == 1 else None, block
 
 
-def _joined_record(origin: str, fields: list | None, blocks: list[bytes], status: str) -> Iterator[tuple]:
-    yield _record_row(dict(fields or [("warc-record-id", origin)]), b"".join(blocks), len(blocks), status)
-
+def _verified_segments(segments: DataFrame) -> DataFrame:
+    """Each origin's segments in order, with the `n_segments` and `status` of their record.
 
-def _reassemble(segments: DataFrame) -> DataFrame:
-    """Join the segments of each origin. Copies of a segment collapse first, so a group is the size of its record."""
-    records = (
-        segments.distinct()
-        .groupBy("origin")
-        .agg(
-            F.max("fields").alias("fields"),
-            F.max("total").alias("total"),
-            F.sum(F.length("block")).alias("length"),
-            F.sort_array(F.collect_list(F.struct("number", "block"))).alias("parts"),
-        )
-    )
-    in_sequence = F.col("parts.number") == F.sequence(F.lit(1).cast("long"), F.size("parts").cast("long"))
+    Copies and rival versions of a segment collapse ahead of the first shuffle.
+    """
+    version = F.xxhash64("fields", "total", "block")
+    is_sound = (F.col("number") >= 1) & (F.min(version) == F.max(version))
+    record = Window.partitionBy("origin").orderBy("number")
+    record = record.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    n_segments, total = F.count("*").over(record), F.max("total").over(record)
+    in_sequence = (F.count_if("is_sound").over(record) == n_segments) & (F.max("number").over(record) == n_segments)
     status = (
-        F.when(~in_sequence | F.isnull("total"), "incomplete")
-        .when(F.col("length") != F.col("total"), "wrong_length")
+        F.when(~in_sequence | F.isnull(total), "incomplete")
+        .when(F.sum(F.length("block")).over(record) != total, "wrong_length")
         .otherwise("ok")
     )
-    checked = records.select("origin", "fields", F.col("parts.block").alias("blocks"), status.alias("status"))
-    return flat_map(checked, _joined_record, RECORD_SCHEMA)
+    return (
+        segments.groupBy("origin", "number")
+        .agg(F.min_by(F.struct("fields", "total", "block"), version).alias("segment"), is_sound.alias("is_sound"))
+        .select("origin", "number", "is_sound", "segment.*")
+        .withColumns({"n_segments": n_segments, "status": status})
+        .sortWithinPartitions("origin", "number")
+        .select("origin", "n_segments", "status", "fields", "block")
+    )
 
 
-def read_warc(spark: SparkSession, path: str) -> DataFrame:
-    """One row of `RECORD_SCHEMA` for each logical record in the plain or gzipped files at `path`.
+def _joined_records(piece_bytes: int, segments: Iterator[tuple]) -> Iterator[tuple]:
+    for (origin, n_segments, status), own in groupby(segments, key=lambda segment: segment[:3]):
+        *_, fields, first = next(own)
+        block = joined(chain([first], (segment[-1] for segment in own)))
+        yield from _record_rows(piece_bytes, dict(fields or [("warc-record-id", origin)]), block, n_segments, status)
+
+
+def read_warc(spark: SparkSession, path: str, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+    """A row of `RECORD_SCHEMA` for each logical record in the plain or gzipped files at `path`.
 
     Nothing is dropped silently. `status` is ok, incomplete (segments are missing or contradict each other),
     wrong_length, bad_framing or wrong_digest; only the first and the last come with a payload. Where a file stops
     being readable there is a damaged_file row, with its path as `url`. A revisit has no payload of its own.
 
+    A payload of over `piece_bytes` comes in pieces, each at its `payload_offset`. The record's row holds the last
+    piece and the digest of all; the earlier pieces have rows of their own, whose `status` is continued.
+
     A task holds one compressed file at a time. Files are read twice, once for whole records and once for segments,
     which costs less than storing or shuffling all payloads.
     """
+    if piece_bytes < 1:
+        raise ValueError("a piece must hold at least one byte")
     files = spark.read.format("binaryFile").load(path)
     segment_schema = "origin string, number long, total long, fields array<array<string>>, block binary"
-    segments = flat_map(files.select("content"), _segment_rows, segment_schema)
-    return flat_map(files.select("path", "content"), _whole_records, RECORD_SCHEMA).union(_reassemble(segments))
+    segments = _verified_segments(flat_map(files.select("content"), _segment_rows, segment_schema))
+    whole = flat_map(files.select("path", "content"), partial(_whole_records, piece_bytes), RECORD_SCHEMA)
+    return whole.union(map_rows(segments, partial(_joined_records, piece_bytes), RECORD_SCHEMA))
 
 
 def page_index(records: DataFrame) -> DataFrame:
@@ -218,9 +263,10 @@ def page_index(records: DataFrame) -> DataFrame:
 
     A revisit takes them from the response that it names, whose page is `refers_to`. They are null if that is absent.
     """
+    payload_bytes = F.col("payload_offset") + F.length("payload")
     records = checkpoint(
-        records.where(F.col("record_type").isin("response", "revisit"))
-        .withColumn("content", F.struct(F.length("payload").cast("long").alias("payload_bytes"), "payload_digest"))
+        records.where("record_type IN ('response', 'revisit') AND status != 'continued'")
+        .withColumn("content", F.struct(payload_bytes.alias("payload_bytes"), "payload_digest"))
         .select("record_id", "record_type", "page_id", "refers_to", "content", "n_segments", "status")
     )
     responses, revisits = records.where("record_type = 'response'"), records.where("record_type = 'revisit'")

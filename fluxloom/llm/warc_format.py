@@ -6,17 +6,54 @@ import gzip
 import re
 import zlib
 from base64 import b32encode
-from collections.abc import Iterator, Mapping
-from io import BufferedIOBase, BytesIO
+from collections.abc import Iterable, Iterator, Mapping
+from io import BufferedIOBase, BufferedReader, BytesIO, RawIOBase
 from urllib.parse import quote
 
 _CRLF = b"\r\n"
 _GZIP_MAGIC = b"\x1f\x8b"
 _HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nTransfer-Encoding: chunked\r\n\r\n"
-_END_OF_HEAD = re.compile(rb"\r?\n\r?\n")
-_IS_CHUNKED = re.compile(rb"^transfer-encoding:.*\bchunked\s*$", re.IGNORECASE | re.MULTILINE)
+_IS_CHUNKED = re.compile(rb"transfer-encoding:.*\bchunked\s*", re.IGNORECASE)
 _CHUNK_SIZE = re.compile(rb"([0-9A-Fa-f]+)[ \t]*(?:;[^\r\n]*)?\r\n")
 _CONTROL_CHARACTERS = re.compile(r"[\x00-\x1f\x7f]")
+_PART_BYTES = 2**20
+
+
+class FramingError(ValueError):
+    """Bytes do not end, or go on, where their framing says."""
+
+
+class _JoinedBlocks(RawIOBase):
+    def __init__(self, blocks: Iterable[bytes]):
+        self._rest, self._block = filter(None, blocks), BytesIO()
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        if size := self._block.readinto(buffer):
+            return size
+        self._block = BytesIO(next(self._rest, b""))
+        return self._block.readinto(buffer)
+
+
+def joined(blocks: Iterable[bytes]) -> BufferedIOBase:
+    """The blocks as one stream, which holds one of them at a time."""
+    return BufferedReader(_JoinedBlocks(blocks))
+
+
+def read_rest(stream: BufferedIOBase) -> Iterator[bytes]:
+    """What is left of a stream, in small parts."""
+    return iter(lambda: stream.read1(_PART_BYTES), b"")
+
+
+def _read_exactly(stream: BufferedIOBase, length: int) -> Iterator[bytes]:
+    """So many bytes in small parts, so that a false length cannot claim more memory than there are bytes."""
+    while length > 0 and (part := stream.read(min(length, _PART_BYTES))):
+        length -= len(part)
+        yield part
+    if length:
+        raise FramingError("the stated length is wrong")
 
 
 def digest_text(sha1: bytes) -> str:
@@ -30,22 +67,23 @@ def http_response(payload: bytes, chunk_bytes: int) -> bytes:
     return b"".join([_HTTP_HEAD, *(b"%x\r\n%b\r\n" % (len(chunk), chunk) for chunk in chunks), b"0\r\n\r\n"])
 
 
-def http_payload(response: bytes) -> bytes | None:
-    """A response's body without any chunked framing, extensions and trailers; None if the framing is broken."""
-    if not (head_end := _END_OF_HEAD.search(response)):
-        return None
-    position, chunks = head_end.end(), []
-    if not _IS_CHUNKED.search(response, 0, position):
-        return response[position:]
-    while size_line := _CHUNK_SIZE.match(response, position):
-        start, end = size_line.end(), size_line.end() + int(size_line[1], 16)
-        if start == end:
-            return b"".join(chunks)
-        position = end + len(_CRLF)
-        if response[end:position] != _CRLF:
+def http_body(response: BufferedIOBase) -> Iterator[bytes]:
+    """A response's body in small parts, without any chunked framing, extensions and trailers."""
+    is_chunked = False
+    while (line := response.readline(_PART_BYTES)) not in (_CRLF, b"\n"):
+        if not line:
+            raise FramingError("the head does not end")
+        is_chunked = is_chunked or bool(_IS_CHUNKED.fullmatch(line))
+    if not is_chunked:
+        yield from read_rest(response)
+        return
+    while size_line := _CHUNK_SIZE.fullmatch(response.readline(_PART_BYTES)):
+        if not (size := int(size_line[1], 16)):
+            return
+        yield from _read_exactly(response, size)
+        if response.read(len(_CRLF)) != _CRLF:
             break
-        chunks.append(response[start:end])
-    return None
+    raise FramingError("no chunk starts here")
 
 
 def encode_record(fields: Mapping[str, object], block: bytes) -> bytes:
@@ -60,7 +98,7 @@ def encode_record(fields: Mapping[str, object], block: bytes) -> bytes:
 
 def _read_record(first_line: bytes, stream: BufferedIOBase) -> tuple[dict[str, str], bytes]:
     if not first_line.startswith(b"WARC/"):
-        raise ValueError("no record starts here")
+        raise FramingError("no record starts here")
     fields, name = {}, ""
     while line := stream.readline().decode(errors="replace").rstrip("\r\n"):
         if name and line[0] in " \t":
@@ -68,11 +106,7 @@ def _read_record(first_line: bytes, stream: BufferedIOBase) -> tuple[dict[str, s
         else:
             name, _, value = line.partition(":")
             fields[name := name.lower()] = value.strip(" \t")
-    length = int(fields.get("content-length", ""))
-    block = stream.read(length)
-    if len(block) != length:
-        raise ValueError("the record is cut short")
-    return fields, block
+    return fields, b"".join(_read_exactly(stream, int(fields.get("content-length", ""))))
 
 
 def decode_records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes | None]]:
@@ -85,5 +119,5 @@ def decode_records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes | Non
         for line in stream:
             if line.strip():
                 yield _read_record(line, stream)
-    except (ValueError, OverflowError, EOFError, gzip.BadGzipFile, zlib.error):
+    except (ValueError, EOFError, gzip.BadGzipFile, zlib.error):
         yield {}, None
