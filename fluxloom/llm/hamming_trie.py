@@ -4,6 +4,11 @@ Two nodes are walked down together. The bits in which their prefixes differ add
 soon as they exceed the budget. Spark walks the top of the trie as a table of node pairs, and goes on wherever a
 pair holds too many fingerprints for one task, so a dense cluster is split deeper than the rest. Tasks then walk
 the remaining bits.
+
+Close fingerprints cannot have most of their differing bits in both of their halves. So a second trie holds them with
+their halves swapped, and the upper half of each trie allows only its part of the budget (Mihov and Schulz, "Fast
+Approximate Search in Large Dictionaries", 2004). At a distance of 2, a fingerprint then belongs to d + 2 node pairs
+of depth d, and not to about d * d / 2.
 """
 
 from __future__ import annotations
@@ -24,6 +29,7 @@ from fluxloom.session import checkpoint, spread
 BITS = 64
 TASK_FINGERPRINTS = 2_000_000
 
+_HALF = BITS // 2
 _BITS_PER_STEP = 4
 _PAIRS_AT_ONCE = 2**15
 
@@ -56,7 +62,12 @@ def build_trie(fingerprints: np.ndarray) -> Trie:
     return Trie(*map(np.concatenate, zip(*levels)))
 
 
-def close_leaves(trie: Trie, forks: np.ndarray, max_distance: int) -> Iterator[np.ndarray]:
+def half_budget(max_distance: int, is_swapped: bool) -> int:
+    """How many bits may differ in a trie's upper half. A pair beyond this in both tries is beyond `max_distance`."""
+    return (max_distance - is_swapped) // 2
+
+
+def close_leaves(trie: Trie, forks: np.ndarray, max_distance: int, in_upper_half: int = _HALF) -> Iterator[np.ndarray]:
     """The close fingerprints that part at one of the `forks`, as 2 x n arrays. Depth first, to bound memory."""
     pending = [(trie.child[forks], trie.child[forks] + 1)]
     while pending:
@@ -66,7 +77,8 @@ def close_leaves(trie: Trie, forks: np.ndarray, max_distance: int) -> Iterator[n
             continue
         left_open, right_open = trie.open_bits[left], trie.open_bits[right]
         open_bits = left_open | right_open
-        in_budget = np.bitwise_count((trie.value[left] ^ trie.value[right]) & ~open_bits) <= max_distance
+        errors = (trie.value[left] ^ trie.value[right]) & ~open_bits
+        in_budget = (np.bitwise_count(errors) <= max_distance) & (np.bitwise_count(errors >> _HALF) <= in_upper_half)
         if (found := in_budget & (open_bits == 0)).any():
             yield np.stack([trie.value[left[found]], trie.value[right[found]]])
         if (alive := in_budget & ~found).any():
@@ -80,7 +92,13 @@ def _prefix(depth: int) -> Column:
     return F.shiftrightunsigned("fingerprint", BITS - depth)
 
 
-def _descend(pairs: DataFrame, max_distance: int) -> DataFrame:
+def _budget(max_distance: int, depth: int) -> Column:
+    if depth > _HALF:
+        return F.lit(max_distance)
+    return F.when(F.col("is_swapped"), half_budget(max_distance, True)).otherwise(half_budget(max_distance, False))
+
+
+def _descend(pairs: DataFrame, budget: Column) -> DataFrame:
     """The pairs of descendants, one step further down, that are still within the budget."""
     digits = F.explode(F.sequence(F.lit(0), F.lit(2**_BITS_PER_STEP - 1)))
     return (
@@ -88,24 +106,28 @@ def _descend(pairs: DataFrame, max_distance: int) -> DataFrame:
         .withColumn("right_digit", digits)
         .where("left != right OR left_digit <= right_digit")
         .selectExpr(
+            "is_swapped",
             f"shiftleft(left, {_BITS_PER_STEP}) | left_digit AS left",
             f"shiftleft(right, {_BITS_PER_STEP}) | right_digit AS right",
             "errors + bit_count(left_digit ^ right_digit) AS errors",
         )
-        .where(F.col("errors") <= max_distance)
+        .where(F.col("errors") <= budget)
     )
 
 
 def _task_pairs(fingerprints: DataFrame, max_distance: int, task_fingerprints: int) -> dict[int, DataFrame]:
-    """By depth, the highest node pairs within the budget that are small enough for a task."""
-    pairs = fingerprints.sparkSession.range(1, numPartitions=1).selectExpr("id AS left", "id AS right", "0 AS errors")
+    """By depth, the highest node pairs of either trie that are within the budget and small enough for a task."""
+    roots = fingerprints.sparkSession.range(2, numPartitions=1)
+    pairs = roots.selectExpr("id = 1 AS is_swapped", "0L AS left", "0L AS right", "0 AS errors")
     fits = F.col("n_left") + F.col("n_right") <= task_fingerprints
     finished = {}
     for depth in range(_BITS_PER_STEP, BITS + 1, _BITS_PER_STEP):
-        nodes = fingerprints.groupBy(_prefix(depth)).count()
-        pairs = _descend(pairs, max_distance).join(nodes.toDF("left", "n_left"), "left")
-        pairs = checkpoint(pairs.join(nodes.toDF("right", "n_right"), "right"))
-        finished[depth] = pairs.where(fits).select(F.lit(depth).alias("depth"), "left", "right")
+        nodes = fingerprints.groupBy("is_swapped", _prefix(depth)).count()
+        pairs = _descend(pairs, _budget(max_distance, depth))
+        for side in ("left", "right"):
+            pairs = pairs.join(nodes.toDF("is_swapped", side, f"n_{side}"), ["is_swapped", side])
+        pairs = checkpoint(pairs)
+        finished[depth] = pairs.where(fits).select("is_swapped", F.lit(depth).alias("depth"), "left", "right")
         pairs = pairs.where(~fits)
         if pairs.isEmpty():
             break
@@ -123,25 +145,27 @@ def link_fingerprints(
         raise ValueError("a task must hold at least two fingerprints")
 
     def walk(pair: tuple[pa.Scalar, ...], members: pa.Table) -> pa.Table:
-        _, left, right = pair
+        is_swapped, _, left, right = (value.as_py() for value in pair)
         trie = build_trie(np.sort(members["fingerprint"].to_numpy().view(np.uint64)))
         # Two different nodes are the children of this trie's root, and only pairs across them are its task.
         forks = np.flatnonzero(trie.open_bits) if left == right else np.array([0])
         links, n_new = [np.empty((2, 0), np.int64)], 0
-        for found in close_leaves(trie, forks, max_distance):
-            links.append(found.view(np.int64))
+        for found in close_leaves(trie, forks, max_distance, half_budget(max_distance, is_swapped)):
+            links.append((found << _HALF | found >> _HALF if is_swapped else found).view(np.int64))
             n_new += found.shape[1]
             if n_new > len(members):
                 links, n_new = [as_stars(np.hstack(links))], 0
         return pa.table(link_batch(as_stars(np.hstack(links))))
 
     def node(depth: Column, prefix: Column) -> Column:
-        return F.struct(depth.alias("depth"), prefix.alias("prefix"))
+        return F.struct("is_swapped", depth.alias("depth"), prefix.alias("prefix"))
 
-    pairs = _task_pairs(fingerprints, max_distance, task_fingerprints)
+    swapped = f"shiftleft(fingerprint, {_HALF}) | shiftrightunsigned(fingerprint, {_HALF})"
+    leaves = fingerprints.selectExpr(f"stack(2, false, fingerprint, true, {swapped}) AS (is_swapped, fingerprint)")
+    pairs = _task_pairs(leaves, max_distance, task_fingerprints)
     both_sides = F.array_distinct(F.array(*(node(F.col("depth"), F.col(side)) for side in ("left", "right"))))
     sides = reduce(DataFrame.union, pairs.values()).withColumn("node", F.explode(both_sides))
     ancestors = F.explode(F.array(*(node(F.lit(depth), _prefix(depth)) for depth in pairs)))
-    members = attach(fingerprints.select("fingerprint", ancestors.alias("node")), sides, "node", "fingerprint", "inner")
-    pair_key = ("depth", "left", "right")
+    members = attach(leaves.select("fingerprint", ancestors.alias("node")), sides, "node", "fingerprint", "inner")
+    pair_key = ("is_swapped", "depth", "left", "right")
     return spread(members.drop("node"), *pair_key).groupBy(*pair_key).applyInArrow(walk, LINK_SCHEMA)

@@ -2,7 +2,7 @@
 
 import re
 from collections import Counter
-from itertools import combinations, pairwise
+from itertools import combinations, pairwise, product
 from random import Random
 
 import numpy as np
@@ -63,6 +63,17 @@ def test_groups_do_not_depend_on_how_deep_the_trie_is_split(spark, task_fingerpr
     assert sorted(roots.collect()) == sorted((node, min(group)) for node, group in groups.items() if node != min(group))
 
 
+@pytest.mark.parametrize("distance", [0, 1, 2, 3])
+def test_a_link_is_found_however_its_bits_fall_on_the_halves(spark, distance):
+    rng, values = Random(distance), set()
+    for n_upper, n_lower, _ in product(range(5), range(5), range(20)):
+        value, bits = rng.getrandbits(64), rng.sample(range(32, 64), n_upper) + rng.sample(range(32), n_lower)
+        values |= {value - 2**63, (value ^ sum(1 << bit for bit in bits)) - 2**63}
+    fingerprints = spark.createDataFrame([(value,) for value in values], "fingerprint long")
+    links = hamming_trie.link_fingerprints(fingerprints, distance).collect()
+    assert {(link.parent, link.node) for link in links} == close_pairs(values, distance)
+
+
 def test_long_chains_and_large_stars_become_one_component_each(spark):
     shuffled = Random(0).sample(range(100, 160), 60)
     links = [*pairwise(range(60)), *pairwise(shuffled), *((999, leaf) for leaf in range(200, 400)), (7, 7), (500, 500)]
