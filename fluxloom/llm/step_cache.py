@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from typing import Protocol
 
 import numpy as np
@@ -10,6 +10,8 @@ import numpy as np
 # About 200 MB of them; then they are forgotten and learnt anew.
 _REMEMBERED_STEPS = 1_200_000
 _STRETCHES_AT_ONCE = 2**13
+# A step of numpy costs as much as this many steps in plain Python, so fewer stretches are walked one by one.
+_FEW_STRETCHES = 32
 _SLOTS = 2_000_003
 
 # A slot packs a state's number, a code point and the next state's number, each in so many bits.
@@ -37,18 +39,26 @@ class StepCache:
         for first in range(0, len(cuts), _STRETCHES_AT_ONCE):
             some = cuts[first : first + _STRETCHES_AT_ONCE + 1]
             at, ends, numbers = some[:-1], some[1:], np.zeros(len(some) - 1, np.int64)
-            while len(at):
+            while len(at) > _FEW_STRETCHES:
                 numbers = self._next(numbers, code_points[at])
                 steps[at] = self._step_of[numbers]
                 goes_on = at + 1 < ends
                 at, ends, numbers = at[goes_on] + 1, ends[goes_on], numbers[goes_on]
+            for start, end, state in zip(at, ends, [self._states[number] for number in numbers]):
+                steps[start:end] = np.fromiter(self._walk_alone(state, code_points[start:end]), np.int8)
         return steps
 
+    def _walk_alone(self, state: State, code_points: np.ndarray) -> Iterator[int]:
+        number = self._number(state)
+        for code_point in map(int, code_points):
+            if len(self._known) > _REMEMBERED_STEPS:
+                (number,) = self._forget_all_but([number])
+            number = self._look_up(number << _BITS | code_point)
+            yield self._states[number].step
+
     def _next(self, numbers: np.ndarray, code_points: np.ndarray) -> np.ndarray:
         if len(self._known) > _REMEMBERED_STEPS:
-            in_use = [self._states[number] for number in numbers]
-            self._forget()
-            numbers = np.array([self._number(state) for state in in_use])
+            numbers = np.array(self._forget_all_but(numbers))
         keys = numbers << _BITS | code_points
         slots = keys % _SLOTS
         entries = self._slots[slots]
@@ -69,6 +79,12 @@ class StepCache:
             self._step_of[number] = state.step
         return number
 
+    def _forget_all_but(self, numbers: Iterable[int]) -> list[int]:
+        """The new numbers of the states that are still in use."""
+        in_use = [self._states[number] for number in numbers]
+        self._forget()
+        return [self._number(state) for state in in_use]
+
     def _forget(self) -> None:
         self._states, self._numbers, self._known = [self._start], {self._start: 0}, {}
         self._step_of, self._slots = np.zeros(2**_BITS, np.int8), np.full(_SLOTS, -1)

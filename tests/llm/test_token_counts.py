@@ -44,10 +44,14 @@ def count(definition):
 def test_every_prefix_has_its_exact_count(counter, count, text):
     found = [list(accumulate(memoryview(steps).cast("b"), initial=0)) for steps in counter.steps([text, "", text])]
     assert found[0] == found[2] == [count(text[:end]) for end in range(len(text) + 1)] and found[1] == [0]
+    side_by_side = counter.steps([text] * (step_cache._FEW_STRETCHES + 1))
+    assert set(side_by_side) == set(counter.steps([text]))
 
 
-def test_forgetting_the_remembered_steps_changes_nothing(counter, definition, monkeypatch):
+@pytest.mark.parametrize("few_stretches", [0, 5, 1000])
+def test_forgetting_the_remembered_steps_changes_nothing(counter, definition, monkeypatch, few_stretches):
     expected = counter.steps([prose(2)])
+    monkeypatch.setattr(step_cache, "_FEW_STRETCHES", few_stretches)
     monkeypatch.setattr(step_cache, "_REMEMBERED_STEPS", 7)
     assert PrefixCounter(definition).steps([prose(2)]) == expected
 
