@@ -31,9 +31,20 @@ _MAX_FILTER_BITS = 2**28
 _PROBE_SHIFTS = (36, 18, 0)
 
 
+def _can_break_all(seeds: list[set[int]], substitutions: int) -> bool:
+    """Whether so many substitutions can touch each of the seeds, given as the positions that they read."""
+    if not seeds:
+        return True
+    left_intact = ([seed for seed in seeds if replaced not in seed] for replaced in seeds[0])
+    return substitutions > 0 and any(_can_break_all(intact, substitutions - 1) for intact in left_intact)
+
+
 @dataclass(frozen=True)
 class Overlap:
-    """What counts as an overlap: among `window` consecutive words, `min_equal` that equal those of an item."""
+    """What counts as an overlap: among `window` consecutive words, `min_equal` that equal those of an item.
+
+    Masks that could miss such an overlap are refused.
+    """
 
     window: int = 16
     min_equal: int = 13
@@ -45,6 +56,15 @@ class Overlap:
     def __post_init__(self) -> None:
         if not 2 <= self.min_equal <= self.window <= 32:
             raise ValueError("need 2 <= min_equal <= window <= 32")
+        # An item shorter than the window has to be found within its own length.
+        for length in range(min(self.min_item_words, self.window), self.window + 1):
+            substitutions = max(0, length - self.min_equal)
+            if _can_break_all(self._seeds_within(length), substitutions):
+                raise ValueError(f"the masks can miss {length} words of which {substitutions} are replaced")
+
+    def _seeds_within(self, length: int) -> list[set[int]]:
+        placed = ((mask, start) for mask in self.masks for start in range(length - len(mask) + 1))
+        return [{at for at, kept in enumerate(mask, start) if kept == "1"} for mask, start in placed]
 
 
 def spaced_seeds(words: np.ndarray, mask: str) -> np.ndarray:

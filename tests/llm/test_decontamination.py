@@ -37,6 +37,13 @@ def test_the_masks_avoid_any_three_substitutions_in_a_window():
         assert any(placement.isdisjoint(replaced) for placement in placements)
 
 
+@pytest.mark.parametrize("change", [{"min_equal": 12}, {"masks": ("111111",)}, {"masks": ()}, {"min_item_words": 6}])
+def test_settings_under_which_the_masks_could_miss_an_overlap_are_refused(change):
+    with pytest.raises(ValueError, match="can miss"):
+        Overlap(**change)
+    assert Overlap(**change | {"masks": ("111",)})
+
+
 @pytest.mark.parametrize("is_benchmark_large", [False, True])
 def test_altered_passages_match_a_search_of_all_alignments(spark, monkeypatch, is_benchmark_large):
     if is_benchmark_large:
