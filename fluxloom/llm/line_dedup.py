@@ -21,6 +21,11 @@ _BUCKETS = 64
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:\s]+)"
 # The HTML elements that begin a new line when a page is shown.
 _BLOCK_TAGS = "address|article|aside|blockquote|body|br|dd|div|dt|footer|h[1-6]|header|li|main|nav|p|pre|section|tr"
+# What a line of HTML does not show: comments, scripts and styles, up to the line's end if they go on, and tags.
+_MARKUP = (
+    r"(?is)<(?:!--.*?(?:-->|\z)|(script|style)[\s>].*?(?:</\1\s*>|\z)"
+    r"""|[a-z/!?](?:[^<>=]++|=\s*+"[^"<]*+"|=\s*+'[^'<]*+'|=)*+>)"""
+)
 
 
 @dataclass(frozen=True)
@@ -33,6 +38,8 @@ class Boilerplate:
     """...and on at least so many, since on a very small site even a unique line has a large share."""
     copies_count_once: bool = False
     """Whether a site's pages with the same lines count as one. If not, a much-copied page loses all its lines."""
+    ignores_markup: bool = False
+    """Whether lines are HTML and compared by their visible text. A line of nothing but markup is then blank."""
 
 
 def host_of(url: Column) -> Column:
@@ -45,9 +52,10 @@ def markup_lines(html: Column) -> Column:
     return F.regexp_replace(html, rf"<(?=(?i:{_BLOCK_TAGS})[\s/>])", "\n<")
 
 
-def _line_hashes(lines: Column) -> Column:
-    """A hash of each line without its outer white space; null for a blank line."""
-    contents = F.transform(lines, lambda line: F.btrim(line, F.lit(WHITE_SPACE)))
+def _line_hashes(lines: Column, rule: Boilerplate) -> Column:
+    """A hash of each line's text without its outer white space; null for a blank line."""
+    texts = F.transform(lines, lambda line: F.regexp_replace(line, _MARKUP, "")) if rule.ignores_markup else lines
+    contents = F.transform(texts, lambda line: F.btrim(line, F.lit(WHITE_SPACE)))
     return F.transform(contents, lambda content: F.when(content != "", F.xxhash64(content)))
 
 
@@ -61,7 +69,8 @@ def _site_boilerplate(pages: DataFrame, lines: Column, rule: Boilerplate) -> Dat
     However many pages a site has, these are fewer than the lines of its average page divided by `max_share`.
     """
     # Every page also counts once as a blank line, which gives the site's page total in the same pass.
-    hashes = F.array_distinct(_line_hashes(F.array_append(F.coalesce(lines, F.array()), "")))
+    # That one comes first, so that pages which differ only in their blank lines are copies.
+    hashes = F.array_distinct(_line_hashes(F.array_prepend(F.coalesce(lines, F.array()), ""), rule))
     hashed = pages.select("site", hashes.alias("hashes"))
     counted = hashed.distinct() if rule.copies_count_once else hashed
     counts = checkpoint(
@@ -98,10 +107,11 @@ def strip_boilerplate(
 
     rows = packed(pages, site=F.struct(site.alias("name")), page_id=page_id)
     lines = F.split(F.col(ROW)["text"], "\n")
+    hashes = _line_hashes(F.col("lines"), rule)
     stripped = (
         attach(rows, checkpoint(_site_boilerplate(rows, lines, rule)), "site", salt_by="page_id")
         .withColumn("lines", lines)
-        .withColumn("content", F.array_compact(F.zip_with("lines", _line_hashes(F.col("lines")), unless_boilerplate)))
+        .withColumn("content", F.array_compact(F.zip_with("lines", hashes, unless_boilerplate)))
         .select(
             ROW,
             F.array_join("content", "\n").alias("text"),

@@ -12,6 +12,8 @@ from fluxloom.session import checkpoint, scratch_folder
 
 HOLD_OUT_EVERY = 5
 MIN_QUALITY_SCORE = 0.3
+# A host rotates its menus, ads and footers, so each of them is on only a small share of its pages.
+HOST_BOILERPLATE = line_dedup.Boilerplate(max_share=0.01, copies_count_once=True, ignores_markup=True)
 
 
 def read_corpus_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -56,11 +58,11 @@ def quality_verdicts(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def site_boilerplate(spark: SparkSession, tables: str) -> DataFrame:
-    """Each page's markup, one block element to a line, without the lines that much of its host repeats."""
+    """Each page's markup, one block element to a line, without the lines whose visible text its host repeats."""
     pages = read_corpus_table(spark, tables, "pages").select(
         "page_id", line_dedup.host_of(F.col("url")).alias("host"), line_dedup.markup_lines(F.col("html")).alias("text")
     )
-    return line_dedup.strip_boilerplate(pages, F.col("host"), F.col("page_id"), with_counts=True)
+    return line_dedup.strip_boilerplate(pages, F.col("host"), F.col("page_id"), HOST_BOILERPLATE, with_counts=True)
 
 
 def token_counts(spark: SparkSession, tables: str, tokenizer: str | None = None) -> DataFrame:

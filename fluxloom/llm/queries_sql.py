@@ -2,6 +2,10 @@
 
 _WHITE_SPACE = r"\x20\x09-\x0D"
 _BLOCK_TAGS = "address|article|aside|blockquote|body|br|dd|div|dt|footer|h[1-6]|header|li|main|nav|p|pre|section|tr"
+_MARKUP = (
+    r"(?is)<!--.*?(?:-->|$)|<script[\s>].*?(?:</script\s*>|$)|<style[\s>].*?(?:</style\s*>|$)"
+    r"""|<[a-z/!?](?:=\s*"[^"<]*"|=\s*\x27[^\x27<]*\x27|[^<>])*>"""
+)
 
 # A response has a head of 87 bytes, chunks of 4,096 bytes with 8 of framing, a shorter one, and 5 bytes at its end.
 ARCHIVED_PAGES_SQL = """
@@ -28,16 +32,26 @@ WITH hosted AS (
            nullif(lower(regexp_extract(authority, '^(?:.*@)?(\[.*\]|[^:\s]+)', 1)), '') AS host
     FROM pages
 ), cut AS MATERIALIZED (
-    SELECT row_number() OVER () AS page_no, page_id, host, count(*) OVER (PARTITION BY host) AS host_pages,
+    SELECT row_number() OVER () AS page_no, page_id, host,
            split(regexp_replace(html, '<(?i:{_BLOCK_TAGS})[{_WHITE_SPACE}/>]', chr(10) || '\0', 'g'), chr(10)) AS lines
     FROM hosted
 ), page_lines AS (
-    SELECT *, regexp_replace(line, '^[{_WHITE_SPACE}]+|[{_WHITE_SPACE}]+$', '', 'g') AS content
-    FROM (SELECT page_no, host, host_pages, unnest(lines) AS line, generate_subscripts(lines, 1) AS line_no FROM cut)
+    SELECT *, regexp_replace(line, '{_MARKUP}', '', 'g') AS visible,
+           regexp_replace(visible, '^[{_WHITE_SPACE}]+|[{_WHITE_SPACE}]+$', '', 'g') AS content
+    FROM (SELECT page_no, host, unnest(lines) AS line, generate_subscripts(lines, 1) AS line_no FROM cut)
+), originals AS (
+    SELECT DISTINCT cut.host, list(content ORDER BY line_no) FILTER (content <> '') AS contents
+    FROM cut LEFT JOIN (SELECT page_no, content, min(line_no) AS line_no FROM page_lines GROUP BY ALL) USING (page_no)
+    GROUP BY page_no, cut.host
+), frequent AS (
+    SELECT host, content
+    FROM (SELECT host, unnest(contents) AS content, count(*) OVER (PARTITION BY host) AS host_pages FROM originals)
+    GROUP BY host, content, host_pages
+    HAVING count(*) >= 3 AND 100 * count(*) > host_pages
 ), judged AS (
-    SELECT page_no, line_no, line, count(DISTINCT page_no) OVER (PARTITION BY host, content) AS n_pages,
-           content <> '' AND n_pages >= 3 AND 5 * n_pages > host_pages AS is_dropped
-    FROM page_lines
+    SELECT page_no, line_no, line, frequent.content IS NOT NULL AS is_dropped
+    FROM page_lines LEFT JOIN frequent
+        ON page_lines.host IS NOT DISTINCT FROM frequent.host AND page_lines.content = frequent.content
 )
 SELECT page_id, host,
        if(count(line) > 0, coalesce(string_agg(line, chr(10) ORDER BY line_no) FILTER (NOT is_dropped), ''), NULL)

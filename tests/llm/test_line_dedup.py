@@ -69,6 +69,25 @@ def test_pages_are_grouped_by_host_and_cut_at_block_elements(spark, tmp_path):
     ]
 
 
+def stripped_pages(spark, folder, htmls):
+    pages = [(n, f"https://example.org/{n}", html) for n, html in enumerate(htmls)]
+    rows = sorted(queries.site_boilerplate(spark, write_tables(folder, pages=pages)).collect())
+    return [row.text.replace("\n", "") for row in rows]
+
+
+def test_a_text_counts_as_one_in_any_markup_and_bare_tags_stay(spark, tmp_path):
+    ads = ['<div title="a > b">Buy now</div>', "<p><b>Buy</b> now<!-- <i>1 -->", '<li>Buy now<script>"</p>"</script>']
+    stories = [f"<article><p>1 < {n} > 0</p><br></article>" for n in range(3)]
+    assert stripped_pages(spark, tmp_path, map(str.__add__, ads, stories)) == stories
+
+
+def test_rotating_ads_go_and_a_much_copied_page_stays(spark, tmp_path):
+    stories = [f"<p>Story {n}</p>" for n in range(240)]
+    copies = [f'{"<br>" * (n % 2)}<p id="{n}">Much copied</p>' for n in range(100)]
+    with_ads = [f"<div>Offer {n % 60}</div>{story}" for n, story in enumerate(stories)]
+    assert stripped_pages(spark, tmp_path, with_ads + copies) == stories + copies
+
+
 def test_hosts_of_odd_urls(spark):
     hosts = {"//user@A.example?x=//b": "a.example", "http://[::1]:80/a b": "[::1]", "no url": None, "file:///x": None}
     assert list(spark.range(1).select(*(host_of(F.lit(url)) for url in hosts)).first()) == list(hosts.values())
