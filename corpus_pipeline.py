@@ -15,8 +15,8 @@ from fluxloom.llm.queries import read_corpus_table
 from fluxloom.session import scratch_folder
 
 # A source pools many sites, so its boilerplate is on a far smaller share of its documents than one site's is.
-# Copies are left to the next stage, which keeps one of them whole.
-SOURCE_BOILERPLATE = line_dedup.Boilerplate(max_share=0.02, copies_count_once=True)
+# Copies are left to the next stage, which keeps one of them whole. It could miss those that lost different lines.
+SOURCE_BOILERPLATE = line_dedup.Boilerplate(max_share=0.005, copies_count_once=True, copies_stay_equal=True)
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,7 +30,8 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove lines that a source repeats and update `n_chars`. Documents have no URL, so the source is their site.
 
-    Copies of a document count once, repeated rows too. Every row stays, and a null text stays null.
+    Copies of a document count once, repeated rows too, and all lose the lines that the one with the smallest id
+    loses. Every row stays, and a null text stays null.
     """
     stripped = line_dedup.strip_boilerplate(docs, F.col("source"), F.col("doc_id"), SOURCE_BOILERPLATE)
     return stripped.withColumn("n_chars", F.length("text").cast("long"))

@@ -38,6 +38,8 @@ class Boilerplate:
     """...and on at least so many, since on a very small site even a unique line has a large share."""
     copies_count_once: bool = False
     """Whether a site's pages with the same lines count as one. If not, a much-copied page loses all its lines."""
+    copies_stay_equal: bool = False
+    """Whether equal texts on several sites all lose the boilerplate of one site, that of the smallest `page_id`."""
     ignores_markup: bool = False
     """Whether lines are HTML and compared by their visible text. A line of nothing but markup is then blank."""
 
@@ -90,6 +92,20 @@ def _site_boilerplate(pages: DataFrame, lines: Column, rule: Boilerplate) -> Dat
     )
 
 
+def _with_site_of_first_copy(pages: DataFrame) -> DataFrame:
+    """Give all pages of equal text the `site` of the one with the smallest `page_id`. Null ids come last."""
+    keyed = pages.withColumn("text_hash", F.xxhash64(F.col(ROW)["text"]))
+    first = F.min(F.struct(F.isnull("page_id"), "page_id", "site"))
+    on_several_sites = checkpoint(
+        keyed.groupBy("text_hash")
+        .agg(first["site"].alias("first_site"), (F.min("site") != F.max("site")).alias("sites_differ"))
+        .where("sites_differ")
+        .select("text_hash", "first_site")
+    )
+    joined = attach(keyed, on_several_sites, "text_hash", salt_by="page_id")
+    return joined.select(ROW, "page_id", F.coalesce("first_site", "site").alias("site"))
+
+
 def strip_boilerplate(
     pages: DataFrame, site: Column, page_id: Column, rule: Boilerplate = Boilerplate(), with_counts: bool = False
 ) -> DataFrame:
@@ -98,8 +114,8 @@ def strip_boilerplate(
     Lines end at line feeds and are compared without their outer white space; blank lines always stay. A line
     counts once per page, and a share of exactly `max_share` is not too much. Unless `copies_count_once`, repeated
     rows each count as a page, as do pages with a null text, which stays null. Pages with a null site form one site.
-    A page of nothing but boilerplate becomes empty, and no rows give no rows. `page_id` only serves to split large
-    sites. `with_counts` sets the columns `n_lines` and `n_dropped_lines`.
+    A page of nothing but boilerplate becomes empty, and no rows give no rows. `page_id` serves to split large
+    sites and to rank copies. `with_counts` sets the columns `n_lines` and `n_dropped_lines`.
     """
 
     def unless_boilerplate(line: Column, line_hash: Column) -> Column:
@@ -108,8 +124,9 @@ def strip_boilerplate(
     rows = packed(pages, site=F.struct(site.alias("name")), page_id=page_id)
     lines = F.split(F.col(ROW)["text"], "\n")
     hashes = _line_hashes(F.col("lines"), rule)
+    placed = _with_site_of_first_copy(rows) if rule.copies_stay_equal else rows
     stripped = (
-        attach(rows, checkpoint(_site_boilerplate(rows, lines, rule)), "site", salt_by="page_id")
+        attach(placed, checkpoint(_site_boilerplate(rows, lines, rule)), "site", salt_by="page_id")
         .withColumn("lines", lines)
         .withColumn("content", F.array_compact(F.zip_with("lines", hashes, unless_boilerplate)))
         .select(
