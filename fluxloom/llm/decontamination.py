@@ -4,14 +4,19 @@ A seed hashes a short run of words but skips the positions that its mask ignores
 there. The seeds of the benchmark and of the corpus are joined, and every hit is verified on the words around it.
 A Bloom filter of the benchmark's seeds keeps nearly all of the corpus's seeds out of that join and loses none.
 
-Words are compared in lower case, and ASCII punctuation separates them like white space.
+Words are compared in lower case, and the punctuation of any script separates them like white space. In scripts
+that are written without spaces, such as Chinese, Japanese and Thai, each character with its marks is a word.
 """
 
 from __future__ import annotations
 
+import logging
+import re
+import unicodedata
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import cache, reduce
+from itertools import groupby
 from string import punctuation
 
 import numpy as np
@@ -19,11 +24,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fluxloom.llm.frames import attach, document_key, fits_broadcast, packed, unpacked
-from fluxloom.llm.texts import flat_map, utf8, word_hashes
+from fluxloom.llm.texts import flat_map, per_value, utf8, word_hashes
 from fluxloom.operators.rows import with_parsed
 from fluxloom.session import checkpoint
 
+log = logging.getLogger("fluxloom")
+
 _PUNCTUATION_TO_SPACE = bytes.maketrans(punctuation.encode(), b" " * len(punctuation))
+# UTF-8 of only these bytes holds nothing but ASCII and the Latin characters from U+00C0 to U+027F.
+_LATIN_BYTES = bytes([*range(0xC0), *range(0xC3, 0xCA)])
+_UNSPACED_SCRIPTS = (
+    r"\u0e00-\u109f\u1780-\u17ff"  # Thai, Lao, Tibetan, Myanmar, Khmer
+    r"\u1950-\u19df\u1a20-\u1aaf\u1b00-\u1b7f\ua000-\ua4cf\ua980-\ua9df"  # Tai, Balinese, Yi, Javanese
+    r"\u3040-\u312f\u31a0-\u31ff\uff66-\uff9f"  # kana, Bopomofo
+    r"\u2e80-\u2fdf\u3005-\u3007\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"  # Han
+)
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 _FILTER_BITS_PER_SEED = 128
@@ -67,6 +82,27 @@ class Overlap:
         return [{at for at, kept in enumerate(mask, start) if kept == "1"} for mask, start in placed]
 
 
+def _character_ranges(categories: str) -> str:
+    """For a regular expression, the characters beyond ASCII whose Unicode category begins with one of these letters."""
+    runs = groupby(map(chr, range(0x80, 0x20000)), lambda character: unicodedata.category(character)[0] in categories)
+    members = (list(run) for is_member, run in runs if is_member)
+    return "".join(f"{run[0]}-{run[-1]}" for run in members)
+
+
+@cache
+def _word_breaks() -> re.Pattern:
+    """Captures a character of an unspaced script, or matches punctuation or white space beyond ASCII."""
+    separator = rf"[\x85{_character_ranges('PZ')}]"
+    return re.compile(f"{separator}|([{_UNSPACED_SCRIPTS}][{_character_ranges('M')}]*)")
+
+
+def _words(data: bytes) -> list[bytes]:
+    text = data.decode(errors="replace").lower()
+    if data.translate(None, _LATIN_BYTES):
+        text = _word_breaks().sub(r" \1 ", text)
+    return text.encode().translate(_PUNCTUATION_TO_SPACE).split()
+
+
 def spaced_seeds(words: np.ndarray, mask: str) -> np.ndarray:
     """For each position at which the mask fits, a hash of the word hashes under its ones."""
     seeds = np.zeros(max(0, len(words) - len(mask) + 1), np.uint64)
@@ -85,7 +121,7 @@ def _seed_rows(texts: DataFrame, rule: Overlap, select: Callable[[np.ndarray], n
     reach = rule.window - 1
 
     def of_text(owner: object, data: bytes) -> Iterator[tuple]:
-        words = word_hashes(data.decode(errors="replace").lower().encode().translate(_PUNCTUATION_TO_SPACE).split())
+        words = word_hashes(_words(data))
         for mask in rule.masks:
             seeds = spaced_seeds(words, mask)
             if len(positions := select(seeds)):
@@ -96,6 +132,12 @@ def _seed_rows(texts: DataFrame, rule: Overlap, select: Callable[[np.ndarray], n
     return flat_map(texts, of_text, f"{owner_name} {owner_type}, n_words int, at long, seed long, around array<int>")
 
 
+def unsearched_items(benchmark: DataFrame, rule: Overlap = Overlap()) -> DataFrame:
+    """The `item_id` and `n_words` of each row of `benchmark` that is too short to search. A null text has no words."""
+    n_words = per_value(lambda data: len(_words(data)), "int")(utf8(F.col("text")))
+    return benchmark.select("item_id", n_words.alias("n_words")).where(F.col("n_words") < rule.min_item_words)
+
+
 def _benchmark_seeds(benchmark: DataFrame, rule: Overlap) -> DataFrame:
     """Each distinct `seed` and surroundings, with the equal words `needed` and the first item that has them."""
     items = benchmark.select("item_id", utf8(F.col("text")).alias("text"))
@@ -142,6 +184,8 @@ def _equal_positions(length: int) -> Column:
 
 def _overlaps(docs: DataFrame, benchmark: DataFrame, rule: Overlap) -> DataFrame:
     """One row for each document `key` with a verified hit."""
+    if n_short := unsearched_items(benchmark, rule).count():
+        log.warning("benchmark items not searched for having fewer than %d words: %d", rule.min_item_words, n_short)
     known = checkpoint(_benchmark_seeds(benchmark, rule))
     texts = docs.select(document_key().alias("key"), utf8(F.col("text")).alias("text"))
     candidates = checkpoint(_seed_rows(texts, rule, _seed_filter(known), padding=-2))
@@ -163,7 +207,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, rule: Overlap = Ov
 
     Null and empty texts match nothing, on either side, and neither does an empty benchmark. Null ids are carried
     along. Repeated documents each keep their row and repeated items count once. Other columns are ignored, and no
-    documents give no rows.
+    documents give no rows. If there are `unsearched_items`, their number is logged as a warning.
     """
     keys = docs.select("doc_id", document_key().alias("key"))
     found = keys.join(_overlaps(docs, benchmark, rule), "key", "left")

@@ -78,6 +78,36 @@ def test_only_contaminated_rows_go_even_if_ids_repeat(spark):
     assert kept_clashes(kept)
 
 
+def test_items_in_unspaced_scripts_and_other_punctuation_are_found(spark):
+    # These questions are made up for the test.
+    chinese = "小明有三个苹果，他又买了五个橘子，请问他现在一共有多少个水果？"
+    japanese = "あかいリンゴをみっつかいました。ぜんぶでいくらですか"
+    thai = "แมวสามตัวนั่งอยู่บนหลังคาบ้านของคุณยายตอนเช้า"
+    leaked = [
+        (0, f"今天的题目是{chinese}答案在下面"),
+        (0, chinese.replace("三", "四").replace("五", "六").replace("，", "\n")),
+        (1, f"もんだい{japanese}こたえ"),
+        (2, f"วันนี้{thai}ครับ"),
+        (3, "«" + ITEMS[2][1].replace(" ", "\xa0") + "»"),
+    ]
+    cases = [*leaked, (None, chinese[::-1]), (None, chinese[:12])]
+    docs = frame(spark, [document(number, text) for number, (_, text) in enumerate(cases)])
+    benchmark = frame(spark, list(enumerate([chinese, japanese, thai, ITEMS[2][1]])), "benchmark")
+    rows = sorted(find_contamination(docs, benchmark).collect())
+    assert [row.item_id for row in rows] == [item_id for item_id, _ in cases]
+
+
+@pytest.mark.parametrize("search", [find_contamination, drop_contaminated])
+def test_items_too_short_to_search_are_reported(spark, caplog, search):
+    docs = frame(spark, [document(1, prose(1))])
+    search(docs, frame(spark, [(0, prose(905, 8))], "benchmark"))
+    assert "not searched" not in caplog.text
+    benchmark = frame(spark, [*ITEMS, (8, "one"), (9, None)], "benchmark")
+    search(docs, benchmark)
+    assert "benchmark items not searched for having fewer than 8 words: 3" in caplog.messages
+    assert sorted(map(tuple, decontamination.unsearched_items(benchmark).collect())) == [(3, 7), (8, 1), (9, 0)]
+
+
 def test_empty_tables(spark):
     docs = frame(spark, [document(1, ITEMS[0][1])])
     assert [row.contaminated for row in find_contamination(docs, frame(spark, [], "benchmark")).collect()] == [False]
