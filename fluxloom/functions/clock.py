@@ -20,6 +20,7 @@ MINUTES_PER_HOUR = HOUR // MINUTE
 MINUTES_PER_DAY = DAY // MINUTE
 
 _ORIGIN = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
 def timestamp(time: datetime) -> Column:
@@ -37,6 +38,16 @@ def from_second(second: Column) -> Column:
     return plus_seconds(F.expr(_ORIGIN), second)
 
 
+def to_instant(ts: Column) -> Column:
+    """A UTC time as Spark's zoned timestamp, which watermarks and event-time windows need."""
+    return F.timestamp_seconds((ts - F.expr(_EPOCH)).cast("decimal(20, 6)"))
+
+
+def from_instant(instant: Column) -> Column:
+    """The UTC time of a zoned timestamp."""
+    return F.expr(_EPOCH) + F.unix_micros(instant) * F.expr("INTERVAL '0.000001' SECOND")
+
+
 def plus_seconds(ts: Column, seconds: Column | int) -> Column:
     """A timestamp moved by whole seconds."""
     return ts + F.lit(seconds).cast("interval second")

@@ -13,7 +13,8 @@ from fluxloom.operators.rows import KeySet, repeat_rows, with_parsed
 READING_KEY = ["sensor_id", "ts", "channel"]
 REJECTION_REASONS = ("bad_time", "unknown_energy", "missing_flux")
 
-VALUES_SCHEMA = "sensor_id bigint, ts timestamp_ntz, channel string, flux double, fetched_at timestamp_ntz"
+READINGS_SCHEMA = "sensor_id bigint, ts timestamp_ntz, channel string, flux double"
+VALUES_SCHEMA = f"{READINGS_SCHEMA}, fetched_at timestamp_ntz"
 _VERSION = "struct<fetched_at:timestamp_ntz, flux:double>"
 INSTANTS_SCHEMA = (
     f"sensor_id bigint, ts timestamp_ntz, long {_VERSION}, short {_VERSION}, long_since timestamp_ntz,"

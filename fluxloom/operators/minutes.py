@@ -36,16 +36,21 @@ def accepted_readings(samples: DataFrame, files: DataFrame) -> DataFrame:
     return KeySet.of(files.where("readable").select("file_id")).restrict(archive_readings(samples))
 
 
-def minute_sums(readings: DataFrame, *keys: str) -> DataFrame:
-    """The `SUM_COLUMNS` of readings per sensor, minute `ts` and any further keys."""
+def reading_sums() -> list[Column]:
+    """Aggregates that give the `SUM_COLUMNS` of readings."""
     sums = [
         aggregate(f"{channel}_flux").alias(f"{channel}_{name}")
         for channel in CHANNELS
         for name, aggregate in (("sum", F.sum), ("count", F.count))
     ]
+    return [*sums, F.count("*").alias("n_samples")]
+
+
+def minute_sums(readings: DataFrame, *keys: str) -> DataFrame:
+    """The `SUM_COLUMNS` of readings per sensor, minute `ts` and any further keys."""
     return (
         readings.groupBy(*keys, "sensor_id", F.floor(to_second(F.col("ts")) / MINUTE).alias("minute"))
-        .agg(*sums, F.count("*").alias("n_samples"))
+        .agg(*reading_sums())
         .select(*keys, "sensor_id", from_second(F.col("minute") * MINUTE).alias("ts"), *SUM_COLUMNS)
     )
 
@@ -72,10 +77,15 @@ def combine_minutes(sums: DataFrame, *also: Column) -> DataFrame:
     return with_means(sums.groupBy("sensor_id", "ts").agg(*added_sums(), *also))
 
 
+def channels_side_by_side(values: DataFrame) -> DataFrame:
+    """Give readings that have a row per `channel` a flux column for each channel, null for the other one."""
+    fluxes = {f"{channel}_flux": F.when(F.col("channel") == channel, F.col("flux")) for channel in CHANNELS}
+    return values.withColumns(fluxes)
+
+
 def channel_means(values: DataFrame) -> DataFrame:
     """The minute means of readings that have a row per `channel`, paired or not."""
-    fluxes = {f"{channel}_flux": F.when(F.col("channel") == channel, F.col("flux")) for channel in CHANNELS}
-    return with_means(minute_sums(values.withColumns(fluxes)))
+    return with_means(minute_sums(channels_side_by_side(values)))
 
 
 def both_tiers(samples: DataFrame, files: DataFrame, pairs: DataFrame) -> DataFrame:

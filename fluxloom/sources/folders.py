@@ -23,6 +23,29 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether an existing path is a folder rather than a file."""
+    file_system, location = _resolve(spark, path)
+    return file_system.getFileStatus(location).isDirectory()
+
+
+def absolute_path(spark: SparkSession, path: str) -> str:
+    """A path from the root of its file system, without that system's name."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toUri().getPath()
+
+
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """A path with the name of its file system in front."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def is_mounted(spark: SparkSession, path: str) -> bool:
+    """Whether a path belongs to the machines' own file tree, where plain file operations reach it."""
+    return qualified_path(spark, path).startswith("file:")
+
+
 def is_written(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write to this folder ran to its end."""
     return exists(spark, f"{folder}/_SUCCESS")
@@ -52,9 +75,19 @@ def write_json(spark: SparkSession, path: str, content: Any) -> None:
         stream.close()
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read one small file."""
+    file_system, location = _resolve(spark, path)
+    stream = file_system.open(location)
+    try:
+        return stream.readAllBytes().decode()
+    finally:
+        stream.close()
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     """Read a file that `write_json` wrote."""
-    return json.loads(spark.read.text(path, wholetext=True).first().value)
+    return json.loads(read_text(spark, path))
 
 
 @contextmanager

@@ -16,6 +16,8 @@ from fluxloom.sources.tables import CSV_OPTIONS, read_stored
 
 log = logging.getLogger("fluxloom")
 
+_FILE_COLUMNS = "path string, modificationTime timestamp_ltz, length bigint, content binary"
+
 
 def write_table(rows: DataFrame, path: str, options: Mapping[str, str] | None = None) -> DataFrame:
     """Replace a Parquet table and return its stored rows."""
@@ -76,11 +78,11 @@ def empty_csv_per_key(keys: DataFrame, path: str, columns: Sequence[str]) -> Non
     """Replace what `write_csv_per_key` wrote earlier for these keys, if anything, by a header without rows."""
     if not exists(keys.sparkSession, path):
         return
-    files = keys.sparkSession.read.format("binaryFile").load(path)
-    if set(keys.columns) <= set(files.columns):
-        stale = keys.join(files.select(keys.columns), keys.columns, "left_semi")
-        headers = stale.withColumns({name: F.lit(name) for name in columns})
-        headers.write.option("partitionOverwriteMode", "dynamic").partitionBy(keys.columns).csv(path, mode="overwrite")
+    # With their types declared, keys are not guessed from the folders' names, which would make 7 of `007`.
+    files = keys.sparkSession.read.load(path, "binaryFile", f"{_FILE_COLUMNS}, {keys.schema.toDDL()}")
+    stale = keys.join(files.select(keys.columns), keys.columns, "left_semi")
+    headers = stale.withColumns({name: F.lit(name) for name in columns})
+    headers.write.option("partitionOverwriteMode", "dynamic").partitionBy(keys.columns).csv(path, mode="overwrite")
 
 
 def write_documents(rows: DataFrame, path: str) -> DataFrame:

@@ -53,6 +53,12 @@ def samples(tables: str, window: int, target_rows: range, rows_after: int) -> tu
     return keys, np.array(inputs), np.array(targets)
 
 
+def held_out_mask(keys) -> np.ndarray:
+    """Which of the ordered samples are among their sensor's latest fifth."""
+    sizes = np.unique([key["sensor_id"] for key in keys], return_counts=True)[1]
+    return np.concatenate([np.arange(size) >= size - size // 5 for size in sizes])
+
+
 def _table(folder: str, name: str) -> list[dict]:
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
 
@@ -65,17 +71,18 @@ def _scalers(folder: str) -> dict[str, tuple[np.ndarray, np.ndarray]]:
     return {row["scaler"]: (np.array(row["means"]), np.array(row["scales"])) for row in _table(folder, "model_scalers")}
 
 
+def leaf(nodes: list[dict], features: list[float]) -> float:
+    node = nodes[0]
+    while node["feature"] is not None:
+        node = nodes[node["left_node" if features[node["feature"]] <= node["threshold"] else "right_node"]]
+    return node["leaf_value"]
+
+
 def one_step_model(folder: str) -> Model:
     folder = _newest_version(folder, "one_step")
     trees, scalers = [row["nodes"] for row in _table(folder, "model_trees")], _scalers(folder)
     (x_means, x_scales), (y_mean, y_scale) = scalers["one_step_x"], scalers["one_step_y"]
 
-    def leaf(nodes: list[dict], features: list[float]) -> float:
-        node = nodes[0]
-        while node["feature"] is not None:
-            node = nodes[node["left_node" if features[node["feature"]] <= node["threshold"] else "right_node"]]
-        return node["leaf_value"]
-
     def predict(window: list[float]) -> list[float]:
         features = ((window - x_means) / x_scales).tolist()
         return (sum(leaf(nodes, features) for nodes in trees) * y_scale + y_mean).tolist()

@@ -267,3 +267,12 @@ def odd_tables() -> dict[str, list[tuple]]:
         "report_requests": report_requests(),
         **models(rng),
     }
+
+
+def write_files(folder: Path, files: dict[str, str | bytes]) -> str:
+    """Write each content under its path in the folder."""
+    folder.mkdir(exist_ok=True)
+    for name, content in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content.encode() if isinstance(content, str) else content)
+    return str(folder)

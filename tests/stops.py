@@ -3,6 +3,8 @@
 from itertools import count
 from unittest.mock import patch
 
+from pyspark.sql.streaming import DataStreamWriter
+
 
 class Stop(Exception):
     """Raised in place of the step at which a test stops a job."""
@@ -18,3 +20,18 @@ def stop_at(owner, name: str, call: int = 1):
         return step(*arguments, **options)
 
     return patch.object(owner, name, step_or_stop)
+
+
+def stop_after_batch(batch_no: int):
+    """A context in which a stream raises `Stop` once that batch is applied, but not yet committed."""
+    for_each_batch = DataStreamWriter.foreachBatch
+
+    def with_a_stop(writer, apply):
+        def apply_then_stop(batch, number):
+            apply(batch, number)
+            if number == batch_no:
+                raise Stop
+
+        return for_each_batch(writer, apply_then_stop)
+
+    return patch.object(DataStreamWriter, "foreachBatch", with_a_stop)
