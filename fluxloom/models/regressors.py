@@ -96,14 +96,17 @@ class TreeEnsemble:
         bounds = [*self.roots.tolist(), len(self.feature)]
         return [[describe(node, root) for node in range(root, end)] for root, end in zip(bounds, bounds[1:])]
 
-    def predict(self, inputs: np.ndarray) -> np.ndarray:
-        n_rows, n_features = inputs.shape
-        row_start = np.arange(n_rows)[:, None] * n_features
-        node = np.broadcast_to(self.roots, (n_rows, len(self.roots)))
+    def leaves(self, values: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """Per sample, the leaf it reaches in each tree. Its features are the `values` from its start on."""
+        node = np.broadcast_to(self.roots, (len(starts), len(self.roots)))
         for _ in range(self.depth):
-            goes_left = inputs.take(row_start + self.feature.take(node)) <= self.threshold.take(node)
+            goes_left = values.take(starts[:, None] + self.feature.take(node)) <= self.threshold.take(node)
             node = self.children.take(2 * node + goes_left)
-        return self.leaf_value.take(node).sum(axis=1, keepdims=True)
+        return node
+
+    def predict(self, inputs: np.ndarray) -> np.ndarray:
+        n_rows, n_features = inputs.shape
+        return self.leaf_value.take(self.leaves(inputs, np.arange(n_rows) * n_features)).sum(axis=1, keepdims=True)
 
     def fits(self, n_inputs: int, n_results: int) -> bool:
         return n_results == 1 and self.feature.max() < n_inputs

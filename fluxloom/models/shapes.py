@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from fluxloom.functions.flux import CHANNELS
 
@@ -60,3 +60,5 @@ NEXT_MINUTE = SampleShape("one_step", window=720, target_rows=range(1), rows_aft
 
 # The block model reads a day and predicts the hour that begins at the anchor.
 BLOCK = SampleShape("block", window=1440, target_rows=range(60), rows_after=60, scaled_per_lag=False)
+# Its tree form has a name of its own, so that one folder can hold both.
+BLOCK_TREES = replace(BLOCK, model_name="block_trees")

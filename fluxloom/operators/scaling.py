@@ -135,6 +135,18 @@ class TrainingSet:
     def mean_label(self) -> float:
         return float(self.targets.means[0])
 
+    def target_range(self) -> tuple[float, float]:
+        """The lowest and the highest of all targets, in log flux."""
+        n_rows = F.col("n_anchors") + self.shape.n_targets - 1
+        stretch = F.slice("values", self.target_positions[0] + 1, N_CHANNELS * n_rows)
+        targets = F.filter(stretch, lambda _, position: position % N_CHANNELS == 0)
+        return tuple(self.segments.agg(F.min(F.array_min(targets)), F.max(F.array_max(targets))).first())
+
+    def target_bounds(self, margin: float) -> np.ndarray:
+        """Per target, the `target_range` widened by a margin in log flux, standardised."""
+        lowest, highest = self.target_range()
+        return self.targets.standardise(np.array([[lowest - margin], [highest + margin]])).T
+
     def forecaster(self, regressor: Regressor) -> Forecaster:
         """Join a regressor that was fitted to these samples with their scalers."""
         return Forecaster(regressor, self.shape.window, self.inputs, self.targets)

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from itertools import batched
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fluxloom.functions.clock import MINUTES_PER_DAY, day_of, plus_minutes
 from fluxloom.functions.flux import flare_class, plain_flux, same_class
 from fluxloom.functions.text import forecast_name
 from fluxloom.models.forecaster import BLOCK_FEEDBACK, FLOOR_SHORT, HOLD_SHORT, Feedback
-from fluxloom.models.shapes import BLOCK, ONE_STEP, SampleShape
+from fluxloom.models.shapes import BLOCK, BLOCK_TREES, ONE_STEP, SampleShape
 from fluxloom.operators import day_reports, forecasting, sensor_models
 from fluxloom.operators.cleaning import log_series
 from fluxloom.operators.forecast_runs import run_spans
@@ -35,7 +35,7 @@ from fluxloom.sources.tables import read_table
 _BACKFILL_SCHEMA = "sensor_id bigint, origin_ts timestamp_ntz, log_flux_pred array<double>, forecast_date date"
 
 
-def _write_named_forecasts(forecast: DataFrame, path: str, model_name: str, horizon: int) -> None:
+def write_named_forecasts(forecast: DataFrame, path: str, model_name: Column | str, horizon: int) -> None:
     """Write each sensor's forecast as CSV under the name of its model and dates, replacing an earlier one."""
     first_ts = plus_minutes(F.col("ts"), 1 - F.col("step"))
     name = forecast_name(F.lit(model_name), first_ts, plus_minutes(first_ts, horizon - 1))
@@ -59,7 +59,7 @@ def _forecast_latest(
         lambda: checkpoint(planned.drop("short_flux_pred")),
         lambda: report_skipped_sensors(spark, tables, output, shape.window),
     )
-    _write_named_forecasts(forecast, f"{output}/forecasts", shape.model_name, horizon)
+    write_named_forecasts(forecast, f"{output}/forecasts", shape.model_name, horizon)
     return forecast
 
 
@@ -93,6 +93,13 @@ def forecast_blocks(
     return _forecast_latest(spark, tables, output, models or tables, horizon, BLOCK, BLOCK_FEEDBACK)
 
 
+def forecast_with_block_trees(
+    spark: SparkSession, tables: str, models: str, output: str | None = None, horizon: int = MINUTES_PER_DAY
+) -> DataFrame:
+    """Forecast as `forecast_blocks` does, with the trees that `train_block_trees` saved in the folder `models`."""
+    return _forecast_latest(spark, tables, output, models, horizon, BLOCK_TREES, BLOCK_FEEDBACK)
+
+
 def forecast_with_sensor_models(
     spark: SparkSession, tables: str, models: str, output: str | None = None, horizon: int = MINUTES_PER_DAY
 ) -> DataFrame:
@@ -114,7 +121,7 @@ def forecast_with_sensor_models(
         lambda: checkpoint(sensor_models.forecast_by_own_model(seeds, own, horizon, FLOOR_SHORT)),
         lambda: report_rows(skipped, output, "skipped_sensors"),
     )
-    _write_named_forecasts(forecast.drop("n_train"), f"{output}/forecasts", "per_sensor", horizon)
+    write_named_forecasts(forecast.drop("n_train"), f"{output}/forecasts", "per_sensor", horizon)
     return forecast
 
 
@@ -251,7 +258,7 @@ def backfill_missing_forecasts(
     calendar = sorted(row.forecast_date for row in missing.select("forecast_date").distinct().collect())
     for days in batched(calendar, days_per_commit):
         seeds = spread(missing.where(F.col("forecast_date").between(days[0], days[-1])), *key)
-        table.append(new_load(), seeds.withColumn("log_flux_pred", log_flux_pred))
+        table.add(new_load(), seeds.withColumn("log_flux_pred", log_flux_pred))
     return forecasting.each_step(table.read(), F.col("log_flux_pred")).select(
         *key, "step", "ts", "long_flux_pred", "goes_class_pred"
     )

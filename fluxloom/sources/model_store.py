@@ -1,7 +1,7 @@
 """Model folders: models and their scalers as small Parquet tables.
 
-A saved model is a version of its own, `<folder>/<model name>/v<number>`, with `model_scalers` and either
-`model_trees` or `model_weights` in the layout of the input tables of those names. So one folder can hold both
+A saved model is a version of its own, `<folder>/<model name>/v<number>`, with `model_scalers` and with
+`model_trees`, `model_weights` or both, in the layout of the input tables of those names. So one folder can hold all
 models, and can be given to any forecasting job. Where a folder has no such version, those tables are read from the
 folder itself. Models have a fixed size whatever they were trained on; it is checked before one is fetched.
 """
@@ -12,11 +12,13 @@ from collections.abc import Mapping
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from fluxloom.models.forecaster import Forecaster, Scaler
+from fluxloom.models.horizon_trees import HorizonTrees
 from fluxloom.models.regressors import BoundedMap, LinearMap, RecurrentNetwork, Regressor, TreeEnsemble
 from fluxloom.models.shapes import SampleShape
 from fluxloom.session import MAX_MODEL_BYTES, model_size_limit
@@ -76,45 +78,61 @@ def load_scaler(spark: SparkSession, folder: str, name: str, length: int) -> Sca
     return _scaler(_read_rows(spark, tables, "model_scalers"), name, length)
 
 
-def _layers_of(regressor: LinearMap | BoundedMap | RecurrentNetwork) -> dict[str, LinearMap]:
-    if isinstance(regressor, LinearMap):
-        return {"head": regressor}
-    if isinstance(regressor, BoundedMap):
-        return {"head": regressor.head, "bounds": LinearMap(regressor.bounds, np.zeros(len(regressor.bounds)))}
-    return {**{f"lstm{number}": layer for number, layer in enumerate(regressor.layers, 1)}, "head": regressor.head}
+def _without_bias(rows: np.ndarray) -> LinearMap:
+    return LinearMap(rows.astype(float), np.zeros(len(rows)))
 
 
-def _from_layers(rows: list[dict]) -> LinearMap | BoundedMap | RecurrentNetwork:
-    def layer(name: str) -> LinearMap:
-        own = sorted((row for row in rows if row["layer"] == name), key=lambda row: row["row_no"])
-        if not own:
-            raise ModelError(f"layer {name} is absent")
-        return LinearMap(np.array([row["weights"] for row in own]), np.array([row["bias"] for row in own]))
+def _parts_of(regressor: Regressor) -> tuple[TreeEnsemble | None, dict[str, LinearMap]]:
+    """A regressor's trees, if it has any, and its other numbers as named layers."""
+    match regressor:
+        case TreeEnsemble():
+            return regressor, {}
+        case HorizonTrees(trees, edges, bounds):
+            return trees, {"spans": _without_bias(edges[None]), "bounds": _without_bias(bounds)}
+        case LinearMap():
+            return None, {"head": regressor}
+        case BoundedMap(head, bounds):
+            return None, {"head": head, "bounds": _without_bias(bounds)}
+        case RecurrentNetwork(layers, head):
+            return None, {**{f"lstm{number}": layer for number, layer in enumerate(layers, 1)}, "head": head}
+    raise ModelError(f"a {type(regressor).__name__} cannot be saved")
+
+
+def _layer(rows: list[dict], name: str) -> LinearMap:
+    own = sorted((row for row in rows if row["layer"] == name), key=lambda row: row["row_no"])
+    if not own:
+        raise ModelError(f"layer {name} is absent")
+    return LinearMap(np.array([row["weights"] for row in own]), np.array([row["bias"] for row in own]))
 
-    beside_head = {row["layer"] for row in rows} - {"head"}
+
+def _from_layers(rows: list[dict]) -> LinearMap | BoundedMap | RecurrentNetwork:
+    head, beside_head = _layer(rows, "head"), {row["layer"] for row in rows} - {"head"}
     if beside_head == {"bounds"}:
-        return BoundedMap(layer("head"), layer("bounds").weights)
-    recurrent = tuple(layer(f"lstm{number}") for number in range(1, len(beside_head) + 1))
-    return RecurrentNetwork(recurrent, layer("head")) if recurrent else layer("head")
+        return BoundedMap(head, _layer(rows, "bounds").weights)
+    recurrent = tuple(_layer(rows, f"lstm{number}") for number in range(1, len(beside_head) + 1))
+    return RecurrentNetwork(recurrent, head) if recurrent else head
 
 
-def _regressor_rows(regressor: Regressor) -> tuple[str, list[dict]]:
-    """The table that holds a regressor of this family, and its rows."""
-    if isinstance(regressor, TreeEnsemble):
-        return "model_trees", [{"tree_id": number, "nodes": nodes} for number, nodes in enumerate(regressor.to_nodes())]
-    return "model_weights", [
-        {"layer": name, "row_no": number, "bias": bias, "weights": weights}
-        for name, layer in _layers_of(regressor).items()
-        for number, (bias, weights) in enumerate(zip(layer.bias, layer.weights))
-    ]
+def _regressor_rows(regressor: Regressor) -> dict[str, list[dict]]:
+    """The tables that hold a regressor of this family, and their rows."""
+    trees, layers = _parts_of(regressor)
+    tables = {
+        "model_trees": [{"tree_id": n, "nodes": nodes} for n, nodes in enumerate(trees.to_nodes() if trees else [])],
+        "model_weights": [
+            {"layer": name, "row_no": number, "bias": bias, "weights": weights}
+            for name, layer in layers.items()
+            for number, (bias, weights) in enumerate(zip(layer.bias, layer.weights))
+        ],
+    }
+    return {table: rows for table, rows in tables.items() if rows}
 
 
 def save_model(spark: SparkSession, folder: str, shape: SampleShape, model: Forecaster) -> None:
     """Make this the folder's model for samples of this shape. Until that is complete, the earlier one is loaded."""
-    table, rows = _regressor_rows(model.regressor)
     scalers = _scaler_table(spark, {shape.input_scaler: model.inputs, shape.target_scaler: model.targets})
     with new_version(spark, f"{folder}/{shape.model_name}") as version:
-        _as_table(spark, table, rows).write.parquet(f"{version}/{table}.parquet")
+        for table, rows in _regressor_rows(model.regressor).items():
+            _as_table(spark, table, rows).write.parquet(f"{version}/{table}.parquet")
         scalers.write.parquet(f"{version}/model_scalers.parquet")
 
 
@@ -123,10 +141,18 @@ def is_saved(spark: SparkSession, folder: str, shape: SampleShape) -> bool:
     return current_version(spark, f"{folder}/{shape.model_name}") is not None
 
 
+def _load_trees(spark: SparkSession, tables: str) -> TreeEnsemble | None:
+    rows = sorted(_read_rows(spark, tables, "model_trees"), key=lambda row: row["tree_id"])
+    return TreeEnsemble.from_nodes([row["nodes"] for row in rows]) if rows else None
+
+
 def _load_regressor(spark: SparkSession, tables: str, shape: SampleShape) -> Regressor:
-    if shape.n_targets == 1 and (trees := _read_rows(spark, tables, "model_trees")):
-        return TreeEnsemble.from_nodes([row["nodes"] for row in sorted(trees, key=lambda row: row["tree_id"])])
-    if weights := _read_rows(spark, tables, "model_weights"):
+    if shape.n_targets == 1 and (trees := _load_trees(spark, tables)):
+        return trees
+    weights = _read_rows(spark, tables, "model_weights")
+    if any(row["layer"] == "spans" for row in weights) and (trees := _load_trees(spark, tables)):
+        return HorizonTrees(trees, _layer(weights, "spans").weights[0].astype(int), _layer(weights, "bounds").weights)
+    if weights:
         return _from_layers(weights)
     raise ModelError(f"{tables} has no {shape.model_name} model")
 
@@ -147,3 +173,18 @@ def save_and_reload(spark: SparkSession, folder: str, shape: SampleShape, model:
     """Save a model and return it as stored, so that what a job goes on to report is what others will load."""
     save_model(spark, folder, shape, model)
     return load_model(spark, folder, shape)
+
+
+def save_pipeline(spark: SparkSession, folder: str, name: str, pipeline: PipelineModel) -> None:
+    """Make a Spark ML pipeline the folder's model of this name. Until that is complete, the earlier one is loaded."""
+    with new_version(spark, f"{folder}/{name}") as version:
+        pipeline.write().session(spark).save(f"{version}/pipeline")
+
+
+def load_pipeline(spark: SparkSession, folder: str, name: str) -> PipelineModel:
+    """Load the newest complete pipeline of this name."""
+    if (version := current_version(spark, f"{folder}/{name}")) is None:
+        raise ModelError(f"{folder} has no {name} model")
+    if size_of(spark, version) > model_size_limit(spark):
+        raise ModelError(f"{version} is larger than {MAX_MODEL_BYTES} allows")
+    return PipelineModel.read().session(spark).load(f"{version}/pipeline")

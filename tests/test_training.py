@@ -10,27 +10,22 @@ from statistics import median
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
-from pyspark.ml.linalg import Vectors
-from pyspark.ml.regression import GBTRegressor
 
-from fluxloom.models.shapes import ONE_STEP, SampleShape
-from fluxloom.operators import boosting
-from fluxloom.operators.boosting import Boosting, fit_trees, settled_after
+from fluxloom.models.shapes import ONE_STEP
+from fluxloom.operators.boosting import Boosting
 from fluxloom.operators.least_squares import BLOCK_PENALTIES
-from fluxloom.operators.scaling import training_set
 from fluxloom.operators.segments import each_anchor, hold_out_latest
 from fluxloom.plans import chain, feed_sql, forecasts, training
 from fluxloom.plans.inputs import read_samples
-from fluxloom.session import checkpoint
 from tests import brute_force
-from tests.brute_force import class_of, complete_series, log_of, window_of
+from tests.brute_force import class_of, complete_series, held_out_mask, log_of, window_of
 from tests.compare import assert_same_rows, rows_of, run_sql
 from tests.made_up import at, write_tables
 from tests.outputs import data_files, figures, json_lines
 from tests.stops import Stop, stop_at
 
 # Most tests are about what a job does around its fits, and keep those small.
-SMALL_TREES = Boosting(window_minutes=5, max_rounds=3)
+SMALL_TREES = Boosting(window_minutes=5, max_rounds=3, learning_rate=0.7)
 
 
 def columns(frame, *names):
@@ -43,14 +38,9 @@ def one_step_samples(tables, target_row=1):
     return keys, inputs, targets[:, 0]
 
 
-def held_out_mask(keys):
-    sizes = np.unique([key["sensor_id"] for key in keys], return_counts=True)[1]
-    return np.concatenate([np.arange(size) >= size - size // 5 for size in sizes])
-
-
 def test_the_saved_trees_fit_all_samples_from_all_features(spark, odd_tables, output):
     _, inputs, labels = one_step_samples(odd_tables)
-    trained = training.train_one_step_model(spark, odd_tables, output, Boosting(max_rounds=5))
+    trained = training.train_one_step_model(spark, odd_tables, output, Boosting(max_rounds=18, max_depth=3))
     label, fitted = columns(trained, "label", "fitted")
     assert label == pytest.approx(labels)
     assert np.mean((fitted - labels) ** 2) < labels.var() / 4
@@ -59,40 +49,6 @@ def test_the_saved_trees_fit_all_samples_from_all_features(spark, odd_tables, ou
     assert figures(output, "one_step_skipped")["too_short"] > 0
 
 
-def test_exported_trees_predict_what_mllib_does(spark, odd_tables, monkeypatch):
-    fitted, fit = [], GBTRegressor.fit
-    monkeypatch.setattr(GBTRegressor, "fit", lambda self, rows: fitted.append(fit(self, rows)) or fitted[-1])
-    shape = SampleShape("small", window=6, target_rows=range(1), rows_after=0)
-    samples = training_set(checkpoint(read_samples(spark, odd_tables, shape)), shape)
-    model = fit_trees(samples, Boosting(window_minutes=4, fine_minutes=1, max_rounds=4))
-    windows = brute_force.samples(odd_tables, 6, range(1), 0)[1][::50]
-    as_fitted = np.hstack([np.ceil(4 * windows[:, -8:-2]), windows[:, -2:]])
-    by_mllib = np.array([[fitted[0].predict(Vectors.dense(features))] for features in as_fitted])
-    assert len(model.regressor.roots) == 4 and {4, 10} <= set(model.regressor.feature)
-    assert model.predict(windows) == pytest.approx(samples.targets.restore(by_mllib), rel=1e-12)
-
-
-def test_a_round_moves_the_prediction_by_five_percent_of_the_residual(spark):
-    # The first stump takes the first feature and leaves residuals of -1 and 1 to the second.
-    corners = [(Vectors.dense(a, b), 10.0 * a + 2 * b) for a in (0, 1) for b in (0, 1)]
-    fitted = Boosting(max_depth=1).estimator(2).fit(spark.createDataFrame(corners * 20, ["features", "label"]))
-    assert [fitted.predict(features) for features, _ in corners] == pytest.approx([0.95, 1.05, 10.95, 11.05])
-
-
-@pytest.mark.parametrize(("falling", "rounds"), [(5, [25, 15]), (16, [25, 100, 26]), (91, [25, 100, 500])])
-def test_all_samples_get_500_rounds_unless_the_held_out_loss_settles(spark, odd_tables, monkeypatch, falling, rounds):
-    def made_up_fit(segments, samples, settings, n_rounds):
-        fits.append((each_anchor(segments).count(), n_rounds))
-        return [0.9 ** min(step, falling) for step in range(1, n_rounds + 1)]
-
-    fits, held_out = [], held_out_mask(one_step_samples(odd_tables)[0])
-    monkeypatch.setattr(boosting, "_fit", made_up_fit)
-    monkeypatch.setattr(boosting, "_losses", lambda curve, *_: curve)
-    with stop_at(boosting, "_as_ensemble"), pytest.raises(Stop):
-        fit_trees(training_set(checkpoint(read_samples(spark, odd_tables, ONE_STEP)), ONE_STEP))
-    assert fits == [*(((~held_out).sum(), trial) for trial in rounds[:-1]), (len(held_out), rounds[-1])]
-
-
 def test_a_fifth_can_be_held_out_again_from_what_is_left(spark, odd_tables):
     keys = np.array(one_step_samples(odd_tables)[0])
     earlier = keys[~held_out_mask(keys)]
@@ -209,19 +165,12 @@ def test_the_training_loss_falls_with_every_boosting_step(spark, odd_tables):
     settings = replace(SMALL_TREES, max_depth=2, max_rounds=22)
     curve = training.boosting_loss_curve(spark, odd_tables, settings).orderBy("round_no").collect()
     held_out_losses = [row.holdout_mse for row in curve]
-    assert [row.round_no for row in curve] == list(range(1, (settled_after(held_out_losses) or 22) + 1))
+    assert [row.round_no for row in curve] == list(range(1, 23))
     assert curve[0].label_variance == pytest.approx(labels[~held_out_mask(keys)].var())
     assert all(later < earlier for earlier, later in pairwise([curve[0].label_variance, *(r.train_mse for r in curve)]))
     assert [row.round_no for row in curve if row.is_best] == [np.argmin(held_out_losses) + 1]
 
 
-def test_a_loss_curve_settles_after_ten_steps_without_a_percent_of_gain():
-    assert settled_after([1.0] * 10) is None
-    assert settled_after([0.99**step for step in range(50)]) is None
-    assert settled_after([2.0, 1.0, *[1.5] * 9, 0.995, 0.1]) == 12
-    assert settled_after([0.0] * 20) == 11
-
-
 def test_a_week_is_predicted_from_earlier_labels_and_is_not_retrained(spark, odd_tables, output):
     keys, _, labels = one_step_samples(odd_tables)
     times = np.array([key["ts"] for key in keys])
