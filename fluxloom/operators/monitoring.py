@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fluxloom.functions.clock import HOUR, MINUTE, floor_to, plus_minutes
+from fluxloom.functions.clock import HOUR, MINUTE, floor_to, plus_minutes, plus_seconds
 from fluxloom.functions.flux import CLASS_THRESHOLDS
 from fluxloom.operators.rows import greatest_before, salted_join
 
@@ -71,16 +71,36 @@ def with_newest_before(records: DataFrame, carried: DataFrame) -> DataFrame:
     return records.join(marks.drop("newest"), DELIVERY_KEY)
 
 
+def out_of_order(records: DataFrame, marks: DataFrame) -> DataFrame:
+    """The sensors whose first fetch among the records, `since`, is not after the last one of their mark."""
+    firsts = records.groupBy("sensor_id").agg(F.min("fetched_at").alias("since"))
+    return firsts.join(marks, "sensor_id").where("since <= fetched_at").select(firsts.columns)
+
+
+def marks_before(reopened: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """For sensors that are `out_of_order`, their fetches before `since`, `as_one_delivery`.
+
+    The first of a sensor's summarised deliveries from then on knows what came before it.
+    """
+    known = deliveries.groupBy("sensor_id").agg(F.min_by("newest_before", "fetched_at").alias("newest"))
+    return reopened.select("sensor_id", plus_seconds(F.col("since"), -1).alias("fetched_at")).join(known, "sensor_id")
+
+
+def with_was_late(records: DataFrame, deliveries: DataFrame, late: Column) -> DataFrame:
+    """Add `was_late`: whether a record was `late` when its delivery was last summarised."""
+    was_late = F.coalesce(late, F.lit(False)).alias("was_late")
+    return records.join(deliveries, DELIVERY_KEY).select(*records.columns, was_late)
+
+
 def is_late(after_minutes: int = LATE_AFTER_MINUTES) -> Column:
     """Whether a record of `with_newest_before` lies more than so many minutes behind what had been delivered."""
     return plus_minutes(F.col("ts"), after_minutes) < F.col("newest_before")
 
 
 def summarise_deliveries(records: DataFrame, late: Column) -> DataFrame:
-    """Per sensor and fetch: how many records it brought, how many were late, and its `newest` instant."""
+    """Per sensor and fetch: how many records it brought, how many were late, and the oldest of those."""
     return records.groupBy(*DELIVERY_KEY, "newest_before").agg(
         F.sum("copies").alias("n_records"),
         F.sum(F.when(late, F.col("copies")).otherwise(0)).alias("n_late"),
         F.min(F.when(late, F.col("ts"))).alias("oldest_late"),
-        F.max("ts").alias("newest"),
     )

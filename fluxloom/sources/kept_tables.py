@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fluxloom.functions.clock import day_of
-from fluxloom.sources.folders import exists, is_written, list_names, read_json, staging_folder, write_json
+from fluxloom.sources.folders import exists, is_written, list_names, read_json, read_text, staging_folder, write_json
 from fluxloom.sources.sinks import replace_partitions, write_partitioned
 from fluxloom.sources.tables import empty_table, read_stored
 
@@ -56,7 +56,7 @@ def by_bucket(spark: SparkSession, folder: str, column: str, buckets: int) -> La
 
 def new_load() -> str:
     """A name for a load that is never replayed, because its job works out anew what is left to do."""
-    return uuid.uuid4().hex
+    return f"run-{uuid.uuid4().hex}"
 
 
 def regrouped(aggregate: Callable[..., DataFrame], *also: Column) -> Combine:
@@ -69,6 +69,10 @@ def replacing(key: str) -> Combine:
     return lambda stored, changes: stored.join(changes.select(key).distinct(), key, "left_anti").unionByName(changes)
 
 
+def _all_stored(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    return stored
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows that a block reads several times; their lineage stays, so a lost executor costs only time."""
@@ -122,13 +126,15 @@ class KeptTable:
         replace_partitions(self._placed(rows), self.path, self.layout.name)
 
     @contextmanager
-    def stored_beside(self, rows: DataFrame) -> Iterator[DataFrame]:
-        """The stored rows of the partitions that `rows` touch; `rows` stay cached for the block."""
+    def stored_beside(self, rows: DataFrame, narrow: Combine = _all_stored) -> Iterator[DataFrame]:
+        """The stored rows, as they are, of the partitions that `rows` touch, or what `narrow(stored, rows)` picks of
+        them. `rows` stay cached for the block.
+        """
         if not self.partitions():
-            yield self.read([])
+            yield empty_table(self.spark, self.schema)
             return
         with cached(rows):
-            yield self.read(self.partitions_of(rows))
+            yield narrow(KeptTable.read(self, self.partitions_of(rows)), rows)
 
     def _placed(self, rows: DataFrame) -> DataFrame:
         return rows.select(self.columns).withColumn(self.layout.name, self.layout.value)
@@ -140,6 +146,7 @@ class StagedTable(KeptTable, ABC):
     Replacing a partition is not atomic, and a stop in the middle would lose rows that exist nowhere else.
     So a load's merged partitions are first written in full to `staged/`, then copied into the table, and the
     load is then noted in `applied/`. A staged load without that note is copied again before anything else.
+    A stream's loads are numbers that only rise, so for them one note of the last is enough.
     """
 
     def has_load(self, load: str) -> bool:
@@ -148,7 +155,7 @@ class StagedTable(KeptTable, ABC):
         return self._is_applied(load)
 
     def applied_loads(self) -> list[str]:
-        """The loads whose rows are in the table, after finishing any that stopped while being copied."""
+        """The named loads whose rows are in the table, after finishing any that stopped while being copied."""
         self._finish_stopped_loads()
         return list_names(self.spark, f"{self.folder}/applied")
 
@@ -156,8 +163,15 @@ class StagedTable(KeptTable, ABC):
         return f"{self.folder}/staged/{name}"
 
     def _is_applied(self, load: str) -> bool:
+        if load.isdecimal():
+            return int(load) <= max(self._batch_marks().values())
         return exists(self.spark, f"{self.folder}/applied/{load}")
 
+    def _batch_marks(self) -> dict[str, int]:
+        """Two files that take turns to hold the last batch's number, so that a stop while writing one loses nothing."""
+        paths = (f"{self.folder}/last_batch/{name}" for name in "ab")
+        return {path: int(exists(self.spark, path) and read_text(self.spark, path) or -1) for path in paths}
+
     def _stage_and_apply(self, load: str, rows: DataFrame) -> None:
         with staging_folder(self.spark, self._staged(load)) as staged:
             write_partitioned(self._placed(rows), staged, self.layout.name)
@@ -168,7 +182,11 @@ class StagedTable(KeptTable, ABC):
         """Copy the staged partitions over the table's, and note the load."""
 
     def _note_applied(self, load: str) -> None:
-        write_json(self.spark, f"{self.folder}/applied/{load}", {"load": load})
+        if load.isdecimal():
+            marks = self._batch_marks()
+            write_json(self.spark, min(marks, key=marks.get), int(load))
+        else:
+            write_json(self.spark, f"{self.folder}/applied/{load}", {"load": load})
 
     def _finish_stopped_loads(self) -> None:
         for name in list_names(self.spark, self._staged()):
@@ -241,18 +259,22 @@ class LayeredTable(StagedTable):
         self._note_applied(load)
 
 
-class AppendedTable(KeptTable):
-    """A table that only grows. Each load has a subfolder in every partition, which a repeat overwrites."""
+@dataclass(frozen=True, eq=False, kw_only=True)
+class AppendedTable(LayeredTable):
+    """A table that only grows. Its rows never change, but its layers are merged, so its files stay few."""
+
+    aggregate: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
-    def append(self, load: str, rows: DataFrame) -> None:
-        """Add a load's rows."""
-        replace_partitions(self._placed(rows).withColumn("load", F.lit(load)), self.path, self.layout.name, "load")
+    def add_new(self, load: str, rows: DataFrame, narrow: Combine = _all_stored) -> None:
+        """Add one copy of each of a load's rows that no other load has brought.
 
-    def append_new(self, load: str, rows: DataFrame) -> None:
-        """Add one copy of each of a load's rows that no other load has brought."""
+        `narrow(stored, rows)` picks the stored rows that can equal any of them, ahead of the join.
+        """
+        if self.has_load(load):
+            return
         offered = rows.distinct()
         with_loads = KeptTable(self.spark, self.folder, f"{self.schema}, load string", self.layout)
-        with with_loads.stored_beside(offered) as stored:
+        with with_loads.stored_beside(offered, narrow) as stored:
             known = stored.where(F.col("load") != load)
             same_row = [offered[column].eqNullSafe(known[column]) for column in offered.columns]
-            self.append(load, offered.join(known, same_row, "left_anti"))
+            self.add(load, offered.join(known, same_row, "left_anti"))

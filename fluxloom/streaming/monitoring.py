@@ -2,19 +2,30 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fluxloom.operators import monitoring, scoring
 from fluxloom.operators.feed import VALUES_SCHEMA, valid_records
+from fluxloom.operators.loads import of_last_batch, with_batch
 from fluxloom.operators.minute_files import timed_minutes
-from fluxloom.operators.rows import repeat_rows
+from fluxloom.operators.rows import KeySet, repeat_rows, salted_join
 from fluxloom.plans.inputs import read_forecasts
-from fluxloom.session import scratch_folder
-from fluxloom.sources.folders import current_version, new_version, read_json, write_json
-from fluxloom.sources.kept_tables import AppendedTable, KeptTable, MergedTable, by_day, cached, regrouped
-from fluxloom.sources.sinks import write_table
-from fluxloom.sources.tables import empty_table, read_stored
+from fluxloom.session import checkpoint, scratch_folder
+from fluxloom.sources.kept_tables import (
+    BUCKETS,
+    AppendedTable,
+    KeptTable,
+    LayeredTable,
+    MergedTable,
+    by_bucket,
+    by_day,
+    cached,
+    regrouped,
+    replacing,
+)
 from fluxloom.streaming.runner import Pace, follow_table
 
 _ALERTS_SCHEMA = (
@@ -25,9 +36,9 @@ _ARRIVALS_SCHEMA = f"{VALUES_SCHEMA}, copies bigint"
 _LATE_SCHEMA = f"{VALUES_SCHEMA}, newest_before timestamp_ntz"
 _DELIVERIES_SCHEMA = (
     "sensor_id bigint, fetched_at timestamp_ntz, newest_before timestamp_ntz, n_records bigint, n_late bigint,"
-    " oldest_late timestamp_ntz, newest timestamp_ntz"
+    " oldest_late timestamp_ntz, batch bigint"
 )
-_CARRIED_SCHEMA = "sensor_id bigint, fetched_at timestamp_ntz, newest timestamp_ntz"
+_MARKS_SCHEMA = "sensor_id bigint, fetched_at timestamp_ntz, newest timestamp_ntz"
 _RUN = "run_id bigint, model_name string, issued_at timestamp_ntz"
 _PREDICTIONS_SCHEMA = f"{_RUN}, sensor_id bigint, ts timestamp_ntz, predicted double"
 _SCORES_SCHEMA = f"{_RUN}, n_compared bigint, n_matched bigint, total_error double, last_ts timestamp_ntz"
@@ -45,22 +56,16 @@ def stream_flare_alerts(spark: SparkSession, tables: str, output: str | None = N
     return alerts.read()
 
 
-def _carried_into(day: str, deliveries: KeptTable, folder: str) -> DataFrame:
-    """All deliveries before a day's partition, as one per sensor.
+def _since(table: LayeredTable, reopened: DataFrame) -> DataFrame:
+    """A table's rows of some sensors, each from the fetch `since` on. Earlier days are not opened."""
+    first_day = table.partitions_of(reopened.withColumnRenamed("since", "fetched_at"))[0]
+    recent = table.layers([day for day in table.partitions() if day >= first_day])
+    own = salted_join(KeySet.of(reopened.select("sensor_id")).restrict(recent), reopened, ["sensor_id"], "fetched_at")
+    return table.aggregate(own.where("fetched_at >= since").select(table.columns))
 
-    The answer is kept in `folder` and carried on from day to day. Only a step back in time rereads the history.
-    """
-    spark = deliveries.spark
-    since, carried = "", empty_table(spark, _CARRIED_SCHEMA)
-    if (version := current_version(spark, folder)) and (kept_for := read_json(spark, f"{version}/day.json")) <= day:
-        since, carried = kept_for, read_stored(spark, f"{version}/rows", _CARRIED_SCHEMA)
-    if since == day:
-        return carried
-    meanwhile = deliveries.read([name for name in deliveries.partitions() if since <= name < day])
-    with new_version(spark, folder) as version:
-        write_json(spark, f"{version}/day.json", day)
-        merged = monitoring.as_one_delivery(carried.unionByName(meanwhile.select(carried.columns)))
-        return write_table(merged, f"{version}/rows")
+
+def _of_sensors(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    return KeySet.of(changes.select("sensor_id")).restrict(stored)
 
 
 def stream_late_records(
@@ -72,30 +77,42 @@ def stream_late_records(
 ) -> DataFrame:
     """Watch the live feed for records that lie more than ten minutes behind what their sensor had delivered.
 
-    Records are kept in `arrivals`, with their number of copies, by the day of their fetch. Each batch derives
-    `deliveries` and the side table `late_records` anew from its earliest such day on: just today while files
-    come in fetch order, and as far back as needed when one does not.
+    A batch is judged by one row per sensor in `marks`, and adds only its own rows to `deliveries`, to the side table
+    `late_records` and to `arrivals`, the records with their number of copies. Only a sensor whose fetch comes out of
+    order is judged again, from that fetch on. That can make more of its records late, but never fewer.
     """
     output = output or scratch_folder(spark, "lateness-stream")
-    by_fetch, late = by_day("fetched_at"), monitoring.is_late(late_after_minutes)
+    by_fetch, by_sensor = by_day("fetched_at"), by_bucket(spark, output, "sensor_id", BUCKETS)
+    late, newest = monitoring.is_late(late_after_minutes), partial(of_last_batch, key=monitoring.DELIVERY_KEY)
+    side_table = AppendedTable(spark, f"{output}/late_records", _LATE_SCHEMA, by_fetch)
+    deliveries = LayeredTable(spark, f"{output}/deliveries", _DELIVERIES_SCHEMA, by_fetch, aggregate=newest)
     arrivals = AppendedTable(spark, f"{output}/arrivals", _ARRIVALS_SCHEMA, by_fetch)
-    deliveries = KeptTable(spark, f"{output}/deliveries", _DELIVERIES_SCHEMA, by_fetch)
-    side_table = KeptTable(spark, f"{output}/late_records", _LATE_SCHEMA, by_fetch)
+    marks = LayeredTable(spark, f"{output}/marks", _MARKS_SCHEMA, by_sensor, aggregate=monitoring.as_one_delivery)
+
+    def judge(arrived: DataFrame, own_marks: DataFrame) -> DataFrame:
+        records = arrived.withColumn("was_late", F.lit(False))
+        if not (reopened := monitoring.out_of_order(arrived, own_marks)).isEmpty():
+            reopened = checkpoint(reopened)
+            stored = _since(deliveries, reopened)
+            earlier_records = monitoring.with_was_late(_since(arrivals, reopened), stored, late)
+            records = checkpoint(records.unionByName(earlier_records))
+            own_marks = checkpoint(replacing("sensor_id")(own_marks, monitoring.marks_before(reopened, stored)))
+        return monitoring.with_newest_before(records, own_marks)
 
     def apply_load(load: str, records: DataFrame) -> None:
+        # Each table is written before those that its rows were derived from, so a replay derives the same rows.
         with cached(monitoring.count_copies(valid_records(records))) as arrived:
-            arrivals.append(load, arrived)
-            days = arrivals.partitions_of(arrived)
-        if not days:
-            return
-        recent = arrivals.read([day for day in arrivals.partitions() if day >= days[0]])
-        earlier = _carried_into(days[0], deliveries, f"{output}/carried")
-        with cached(monitoring.with_newest_before(recent, earlier)) as judged:
-            side_table.replace(repeat_rows(judged.where(late), "copies"))
-            deliveries.replace(monitoring.summarise_deliveries(judged, late))
+            if not deliveries.has_load(load):
+                with marks.stored_beside(arrived, _of_sensors) as stored:
+                    judged = judge(arrived, monitoring.as_one_delivery(stored))
+                with cached(judged):
+                    side_table.add(load, repeat_rows(judged.where(late & ~F.col("was_late")), "copies"))
+                    deliveries.add(load, with_batch(monitoring.summarise_deliveries(judged, late), load))
+            arrivals.add(load, arrived)
+            marks.add(load, monitoring.as_one_delivery(arrived.withColumnRenamed("ts", "newest")))
 
     follow_table(spark, tables, "feed_records", output, pace, apply_load)
-    return deliveries.read().drop("newest")
+    return deliveries.read().drop("batch")
 
 
 def stream_forecast_accuracy(
