@@ -45,6 +45,12 @@ HOLD_SHORT = Feedback("hold")
 BLOCK_FEEDBACK = Feedback("hold", floor_long=False)
 
 
+def check_horizon(horizon: int, block: int) -> None:
+    """Refuse a horizon that whole blocks cannot fill."""
+    if horizon < 1 or horizon % block:
+        raise ValueError(f"the horizon must be a positive multiple of {block} minutes, not {horizon}")
+
+
 @dataclass(frozen=True, eq=False)
 class Forecaster:
     """Maps `window` minutes of log flux (oldest first, long before short) to the next `block` log fluxes."""
@@ -64,17 +70,13 @@ class Forecaster:
         return N_CHANNELS * self.window
 
     @cached_property
-    def _per_position(self) -> Scaler:
+    def per_position(self) -> Scaler:
+        """The scaler of the inputs with an entry for every position, even if it was fitted per channel."""
         return Scaler(np.resize(self.inputs.means, self.n_inputs), np.resize(self.inputs.scales, self.n_inputs))
 
-    def check_horizon(self, horizon: int) -> None:
-        """Refuse a horizon that whole blocks cannot fill."""
-        if horizon < 1 or horizon % self.block:
-            raise ValueError(f"the horizon must be a positive multiple of {self.block} minutes, not {horizon}")
-
     def predict(self, windows: np.ndarray) -> np.ndarray:
         """One row of `block` log fluxes for each row of `windows`."""
-        return self.targets.restore(self.regressor.predict(self._per_position.standardise(windows)))
+        return self.targets.restore(self.regressor.predict(self.per_position.standardise(windows)))
 
     def roll(self, seeds: np.ndarray, horizon: int, feedback: Feedback) -> tuple[np.ndarray, np.ndarray]:
         """The long and short log flux of `horizon` minutes after each seed window, all seeds stepping together."""

@@ -22,7 +22,7 @@ from fluxloom.functions.clock import (
     plus_minutes,
 )
 from fluxloom.functions.flux import flare_class, log_error, log_flux, plain_flux, same_class
-from fluxloom.models.forecaster import Feedback, Forecaster
+from fluxloom.models.forecaster import Feedback, Forecaster, check_horizon
 from fluxloom.models.shapes import N_CHANNELS, SampleShape
 from fluxloom.operators.rows import newest_rows
 from fluxloom.operators.segments import cut_segments, each_anchor, value_at
@@ -102,7 +102,7 @@ def midnight_seeds(series: DataFrame, window: int, compared_minutes: int = 0) ->
 
 def rolled_forward(model: Forecaster, horizon: int, feedback: Feedback) -> Column:
     """The forecast from the column `seed`: a struct of `horizon` `long` and as many `short` log fluxes."""
-    model.check_horizon(horizon)
+    check_horizon(horizon, model.block)
     get_model = broadcast_model(model)
 
     @F.pandas_udf("long array<double>, short array<double>")
