@@ -32,7 +32,7 @@ def read_pairs(spark: SparkSession, tables: str) -> DataFrame:
 
 def read_pairs_on(spark: SparkSession, tables: str, days: KeySet) -> DataFrame:
     """The same for some sensors and days only; no other record is paired."""
-    return current_pairs(valid_records_on(read_table(spark, tables, "feed_records"), days))
+    return current_pairs(valid_records_on(read_table(spark, tables, "feed_records", days), days))
 
 
 def read_archive(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
@@ -47,8 +47,8 @@ def read_tiers(spark: SparkSession, tables: str) -> DataFrame:
 
 def read_collected(spark: SparkSession, tables: str, routed: DataFrame) -> DataFrame:
     """The minutes of routed requests. Only readings of the sensors and days they ask for are aggregated."""
-    days, (samples, files) = requested_days(routed), read_archive(spark, tables)
-    samples = days.restrict(samples, day=day_of(F.col("sample_time")))
+    days, files = requested_days(routed), read_table(spark, tables, "archive_files")
+    samples = days.restrict(read_table(spark, tables, "archive_samples", days), day=day_of(F.col("sample_time")))
     return collect_minutes(routed, both_tiers(samples, files, read_pairs_on(spark, tables, days)))
 
 

@@ -3,6 +3,7 @@
 A table lives in a folder of tables as `<name>.parquet`, or failing that as `<name>.csv` or `<name>.json`
 (JSON lines). Each of these may be one file or a folder of files. `tables` may list several folders, separated by
 commas; the first that has a table supplies it, so one job's output can be put in front of the other inputs.
+`archive_samples` and `feed_records` may be partitioned by `day`, the UTC day on which a reading was taken.
 """
 
 from __future__ import annotations
@@ -13,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fluxloom.sources.folders import exists
+from fluxloom.operators.rows import KeySet
+from fluxloom.sources.folders import exists, is_folder
 from fluxloom.sources.schemas import SCHEMAS
 
 # Standard CSV that keeps every cell as it is: quotes are doubled, and spaces and line breaks are content.
@@ -42,11 +44,24 @@ def locate_table(spark: SparkSession, tables: str, name: str) -> tuple[str, str]
     raise FileNotFoundError(f"no table {name} in {tables}")
 
 
-def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
-    """Read one of the input tables."""
+def has_table(spark: SparkSession, tables: str, name: str) -> bool:
+    """Whether any of the folders supplies a table."""
+    places = product(tables.split(","), _FORMAT_OPTIONS)
+    return any(exists(spark, f"{folder}/{name}.{file_format}") for folder, file_format in places)
+
+
+def read_table(spark: SparkSession, tables: str, name: str, days: KeySet | None = None) -> DataFrame:
+    """Read one of the input tables.
+
+    If it is partitioned by `day`, only the folders of the `days` are opened: their first and last prune the scan when
+    it is planned, and the days between them through dynamic partition pruning.
+    """
     folder, file_format = locate_table(spark, tables, name)
     reader = spark.read.schema(SCHEMAS[name]).options(**_FORMAT_OPTIONS[file_format])
-    return reader.load(f"{folder}/{name}.{file_format}", file_format).selectExpr(*columns_of(name))
+    rows = reader.load(f"{folder}/{name}.{file_format}", file_format)
+    if days and "day" in rows.columns:
+        rows = KeySet.of(days.keys.select("day")).restrict(rows)
+    return rows.selectExpr(*columns_of(name))
 
 
 def stream_table(spark: SparkSession, tables: str, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -56,7 +71,9 @@ def stream_table(spark: SparkSession, tables: str, name: str, files_per_batch: i
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream takes a folder or a glob; the braces make a glob of a table that is a single file.
-    return reader.load(f"{folder}/{{{name}.{file_format}}}", file_format).selectExpr(*columns_of(name))
+    table = f"{name}.{file_format}"
+    path = f"{folder}/{table}" if is_folder(spark, f"{folder}/{table}") else f"{folder}/{{{table}}}"
+    return reader.load(path, file_format).selectExpr(*columns_of(name))
 
 
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
