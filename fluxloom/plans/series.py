@@ -14,17 +14,9 @@ from fluxloom.operators.scaling import standardise_channels
 from fluxloom.plans.inputs import read_extents, read_minutes
 from fluxloom.session import checkpoint, run_together, scratch_folder
 from fluxloom.sources.model_store import load_scaler
-from fluxloom.sources.series_files import HEADER_NAMES, check_series_files, read_series_files
-from fluxloom.sources.sinks import (
-    counted,
-    empty_csv_per_key,
-    report_figures,
-    report_rows,
-    write_csv,
-    write_csv_per_key,
-    write_table,
-)
-from fluxloom.sources.tables import columns_of, read_table
+from fluxloom.sources.series_files import check_series_files, read_series_files, store_series
+from fluxloom.sources.sinks import counted, report_figures, report_rows, write_csv, write_table
+from fluxloom.sources.tables import read_table
 
 
 def read_minute_csv(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
@@ -46,20 +38,12 @@ def read_minute_csv(spark: SparkSession, tables: str, output: str | None = None)
     return stored
 
 
-def _store_series(rows: DataFrame, files: DataFrame, kind: str, output: str, table: str) -> None:
-    """Replace the imported series of one kind in a CSV table whose first column is their id."""
-    (key, *columns), path, of_kind = columns_of(table), f"{output}/{table}.csv", F.col("kind") == kind
-    own = rows.where(of_kind).select("series_id", *HEADER_NAMES[kind]).toDF(key, *columns)
-    offered = files.where(of_kind).select(F.col("series_id").alias(key))
-    empty_csv_per_key(offered.subtract(own.select(key).distinct()), path, columns)
-    write_csv_per_key(own, path, [key], "ts")
-
-
 def import_series_files(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Import single-series CSV files, `minutes/<sensor id>.csv` and `forecast/<run id>.csv`, from the folder `tables`.
 
-    Columns are found by each file's header, and files that lack one are reported and left out. The rows are stored
-    with their ids as the tables `minute_rows` and `forecast_rows`; importing a series again replaces only its rows.
+    Columns are found by each file's header, and files that lack one, empty files too, are reported and left out. The
+    rows are stored with their ids as the tables `minute_rows` and `forecast_rows`; importing a series again replaces
+    only its rows.
     """
     output = output or scratch_folder(spark, "imported")
     files = checkpoint(check_series_files(spark, tables))
@@ -67,8 +51,8 @@ def import_series_files(spark: SparkSession, tables: str, output: str | None = N
     rows = checkpoint(read_series_files(accepted, tables))
     run_together(
         spark,
-        lambda: _store_series(rows, accepted, "minutes", output, "minute_rows"),
-        lambda: _store_series(rows, accepted, "forecast", output, "forecast_rows"),
+        lambda: store_series(rows, accepted, "minutes", output),
+        lambda: store_series(rows, accepted, "forecast", output),
         lambda: report_rows(files.where("NOT is_accepted").drop("is_accepted"), output, "rejected_files"),
     )
     return rows
