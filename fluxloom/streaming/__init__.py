@@ -3,5 +3,6 @@
 A job is called like a batch job, works through what has arrived and returns its table. Called again with the
 same `output`, it continues with the files added since. Readings may come days late and still count, so the state
 of these jobs lives in their partitioned tables, not in a state store that would have to keep every key forever.
-Only `stream_closed_minutes` gives up late readings in exchange for a watermark.
+The exceptions set late readings aside in exchange for final results: `stream_closed_minutes` with a watermark per
+sensor, and the jobs of `windows` with Spark's own watermark and state store.
 """
