@@ -49,3 +49,15 @@ def attach(rows: DataFrame, table: DataFrame, key: str, salt_by: Column | str, h
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), key, how)
     return lookup(rows, table, key, salt_by, how)
+
+
+def least_frequent_count(table: DataFrame, count: str, max_rows: int) -> int:
+    """The lowest value of the column `count` that at most `max_rows` rows reach; 0 if there are no more rows than that.
+
+    Only the number of rows per count is fetched, and counts that add up to n take fewer than √(2n) values.
+    """
+    n_rows = 0
+    for value, n_with_value in sorted(table.groupBy(count).agg(F.count("*")).collect(), reverse=True):
+        if (n_rows := n_rows + n_with_value) > max_rows:
+            return value + 1
+    return 0

@@ -6,7 +6,7 @@ A word is a run of anything but ASCII white space, which is also what `bytes.spl
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import chain, starmap
+from itertools import chain, pairwise, starmap
 from typing import Any
 
 import numpy as np
@@ -44,6 +44,17 @@ def word_hashes(words: list[bytes]) -> np.ndarray:
     return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
 
 
+def slices_of(sizes: np.ndarray, limit: int) -> Iterator[slice]:
+    """Cut a sequence into runs whose sizes, but for each run's last, add up to less than `limit`."""
+    run_of = (np.cumsum(sizes) - sizes) // limit
+    return starmap(slice, pairwise([*np.flatnonzero(np.diff(run_of, prepend=-1)).tolist(), len(sizes)]))
+
+
+def running_total(sizes: np.ndarray) -> np.ndarray:
+    """Where each of several pieces begins when they are laid end to end, and then where the last one ends."""
+    return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+
+
 def per_value(function: Callable[[Any], Any], result_type: str) -> Callable[[Column], Column]:
     """An Arrow UDF that applies `function` to each value, with only one of them as a Python object at a time."""
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))
