@@ -6,7 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fluxloom.llm import decontamination, line_dedup, mixing, pii, quality_classifier, quality_rules, simhash, warc
+from fluxloom.llm.kneser_ney import fit_language_model
+from fluxloom.llm.lm_scoring import score_texts
+from fluxloom.llm.spelling import group_variants, letter_runs
 from fluxloom.llm.texts import word_count
+from fluxloom.llm.token_alignment import align_tokens, score_links
 from fluxloom.llm.token_counts import count_tokens
 from fluxloom.session import checkpoint, scratch_folder
 
@@ -21,6 +25,11 @@ def read_corpus_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables}/{name}.parquet")
 
 
+def _in_fold(number: int) -> Column:
+    """Whether a document belongs to this one of `HOLD_OUT_EVERY` folds. One without an id belongs to none."""
+    return (F.crc32(F.col("doc_id").cast("string")) % HOLD_OUT_EVERY).eqNullSafe(number)
+
+
 def simhash_groups(spark: SparkSession, tables: str) -> DataFrame:
     """Each document's SimHash fingerprint in hexadecimal, and the smallest id among its near duplicates."""
     groups = simhash.near_duplicate_groups(read_corpus_table(spark, tables, "documents"))
@@ -30,7 +39,7 @@ def simhash_groups(spark: SparkSession, tables: str) -> DataFrame:
 def quality_scores(spark: SparkSession, tables: str) -> DataFrame:
     """Each document's quality by the vote of its labelled neighbours. A fifth is held out to judge the model."""
     docs = read_corpus_table(spark, tables, "documents").select("doc_id", "text")
-    held_out = (F.crc32(F.col("doc_id").cast("string")) % HOLD_OUT_EVERY).eqNullSafe(0)
+    held_out = _in_fold(0)
     labels = read_corpus_table(spark, tables, "labels").where(~held_out).selectExpr("doc_id", "quality AS label")
     scored = quality_classifier.score_quality(docs, quality_classifier.fit_quality_model(docs, labels))
     predicted = (F.col("score") >= MIN_QUALITY_SCORE).cast("int")
@@ -93,3 +102,37 @@ def personal_data(spark: SparkSession, tables: str) -> DataFrame:
         listed(F.col("spans")).alias("spans"),
         F.array_max("spans.score").alias("top_score"),
     )
+
+
+def token_alignment(
+    spark: SparkSession, tables: str, tokenizer_a: str | None = None, tokenizer_b: str | None = None
+) -> DataFrame:
+    """How each document's tokens in two vocabularies line up, and how usual its links are in the whole corpus."""
+    docs, sizes = read_corpus_table(spark, tables, "documents"), ["n_a", "n_b", "n_groups", "n_links"]
+    aligned = align_tokens(docs.select("doc_id", "text"), tokenizer_a, tokenizer_b, [*sizes, "links", "groups"])
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    scored = score_links(aligned.select("doc_id", *sizes, "links", digest))
+    return scored.select("doc_id", *sizes, "n_best", "count_sum", "groups_sha256")
+
+
+def language_model_scores(spark: SparkSession, tables: str, model_folder: str | None = None) -> DataFrame:
+    """Each document's log10 probability and perplexity by a Kneser-Ney model of the corpus, beside its `base_score` by
+    word frequencies alone. A fifth is held out to judge the model.
+    """
+    docs, held_out = read_corpus_table(spark, tables, "documents"), _in_fold(1)
+    model = fit_language_model(docs.where(~held_out), model_folder)
+    return score_texts(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        F.col("unigram_score").alias("base_score"),
+        "score",
+        "perplexity",
+    )
+
+
+def spelling_variants(spark: SparkSession, tables: str) -> DataFrame:
+    """Every long word of the documents, and the much more frequent spelling that it is a variant of, if any."""
+    return group_variants(letter_runs(read_corpus_table(spark, tables, "documents")))
