@@ -22,23 +22,27 @@ from fluxloom.plans import (
     evaluation,
     feed,
     forecasts,
+    landing,
+    linear,
     publishing,
     samples,
     series,
+    serving,
     training,
 )
 from fluxloom.session import build_session
-from fluxloom.streaming import ingest, live, monitoring
+from fluxloom.streaming import ingest, live, monitoring, windows
 
-BATCH_MODULES = (feed, collection, datasets, series, samples, training, forecasts, publishing, evaluation, chain)
-STREAM_MODULES = (ingest, live, monitoring)
+DATA_MODULES = (feed, landing, collection, serving, datasets, series, samples)
+MODEL_MODULES = (training, linear, forecasts, publishing, evaluation, chain)
+STREAM_MODULES = (ingest, windows, live, monitoring)
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the job modules that take a session and a folder of tables."""
     return {
         name: function
-        for module in (*BATCH_MODULES, *STREAM_MODULES)
+        for module in (*DATA_MODULES, *MODEL_MODULES, *STREAM_MODULES)
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
