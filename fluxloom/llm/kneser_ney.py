@@ -42,7 +42,7 @@ FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
 # A task turns so many bytes of text into n-grams at a time, and into words.
 CHUNK_BYTES = 6 * 2**20
-_WORD_CHUNK_BYTES = 16 * 2**20
+_WORD_CHUNK_BYTES = 32 * 2**20
 
 # What each shard adds to the `Tally` of its order is written beside the shards, as this order.
 _TALLIES = 0
@@ -142,7 +142,7 @@ def _to_files(shuffler: Shuffler, batches: Batches) -> Batches:
     """The contents of a task's shard, and of its share of the tally."""
     for grams in shuffler.received(batches):
         keys, is_kept = keys_of(grams.tokens), ~grams.is_padded
-        matrix = np.array([row[is_kept] for row in grams.counts])
+        matrix = np.array([row[is_kept] for row in grams.counts()])
         counts = Counts(*matrix)
         rare = (counts.adjusted == count for count in (1, 2, 3, 4))
         totals = (counts.adjusted > 0, counts.adjusted, counts.occurrences, *rare)

@@ -67,7 +67,12 @@ def keys_of(rows: np.ndarray) -> np.ndarray:
 
 
 class Grams(NamedTuple):
-    """N-grams as the columns of a matrix: `order` rows of tokens, then their `Counts`, or only their occurrences."""
+    """N-grams as the columns of a matrix: `order` rows of tokens, then rows of sums from which their `counts` follow.
+
+    At the highest order there is one, of occurrences. Below it there are the six `Counts`, in which only continuations
+    that were seen repeatedly take part, and then the occurrences that those explain. Each remaining occurrence is a
+    continuation of its own, so the great majority of n-grams, seen once, never has to tell its context.
+    """
 
     order: int
     cells: np.ndarray
@@ -83,10 +88,14 @@ class Grams(NamedTuple):
     def tokens(self) -> np.ndarray:
         return self.cells[: self.order]
 
-    @property
     def counts(self) -> Counts:
-        stored = self.cells[self.order :]
-        return Counts(*stored) if len(stored) > 1 else Counts(*stored, *stored, *[np.zeros_like(stored[0])] * 4)
+        """The counts of distinct n-grams whose sums are complete."""
+        sums = self.cells[self.order :]
+        if len(sums) == 1:
+            return Counts(*sums, *sums, *[np.zeros_like(sums[0])] * 4)
+        partial, explained = Counts(*sums[:-1]), sums[-1]
+        singles = (partial.occurrences - explained) * (self.tokens[-1] != END)
+        return partial._replace(after=partial.after + singles, after_once=partial.after_once + singles)
 
     @property
     def is_padded(self) -> np.ndarray:
@@ -104,19 +113,21 @@ class Grams(NamedTuple):
 
     def shortened(self) -> Iterator[Grams]:
         """What distinct, fully counted n-grams add to the order below: to their ends, and to their beginnings."""
-        counts, is_padded = self.counts, self.is_padded
-
-        seen = np.flatnonzero(counts.adjusted)
-        ends = np.zeros((self.order - 1 + len(counts), len(seen)), np.uint64)
-        added, occurrences = Counts(*ends[self.order - 1 :]), counts.occurrences[seen]
-        ends[: self.order - 1] = self.tokens[1:].take(seen, axis=1)
-        added.adjusted[:], added.occurrences[:] = np.where(is_padded[seen], occurrences, 1), occurrences
-        yield Grams(self.order - 1, ends)
-
-        seen = seen[~is_padded[seen]]
-        beginnings = np.zeros((len(ends), len(seen)), np.uint64)
-        added, own = Counts(*beginnings[self.order - 1 :]), counts.adjusted[seen]
-        beginnings[: self.order - 1] = self.tokens[:-1].take(seen, axis=1)
-        added.after[:] = own
-        added.after_once[:], added.after_twice[:], added.after_more[:] = own == 1, own == 2, own > 2
-        yield Grams(self.order - 1, beginnings)
+        adjusted, occurrences, *_ = self.counts()
+        is_padded = self.is_padded
+        yield self._part(adjusted > 0, self.tokens[1:], np.where(is_padded, occurrences, 1), occurrences, *[0] * 5)
+
+        # `BEGIN` has no occurrences of its own, so all that continue it tell it so, and explain none.
+        opens = self.tokens[-2] == BEGIN
+        tells = (opens | (occurrences > 1)) & ~is_padded
+        after = (adjusted, adjusted == 1, adjusted == 2, adjusted > 2)
+        yield self._part(tells, self.tokens[:-1], 0, 0, *after, occurrences * ~opens)
+
+    @classmethod
+    def _part(cls, is_chosen: np.ndarray, tokens: np.ndarray, *sums: np.ndarray | int) -> Grams:
+        chosen = np.flatnonzero(is_chosen)
+        cells = np.zeros((len(tokens) + len(sums), len(chosen)), np.uint64)
+        for row, values in zip(cells, (*tokens, *sums)):
+            if np.ndim(values):
+                row[:] = values[chosen]
+        return cls(len(tokens), cells)
