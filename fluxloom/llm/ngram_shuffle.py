@@ -40,6 +40,13 @@ Batches = Iterator[pa.RecordBatch]
 Source = Callable[[Batches], Iterator[Grams]]
 
 
+def _ranking(keys: np.ndarray) -> np.ndarray:
+    """`keys.argsort()`, at twice the speed: positions ride in the keys' last bits, and a second sort settles those."""
+    last_bits = np.uint64(2 ** len(keys).bit_length() - 1)
+    nearly = (np.sort(keys & ~last_bits | np.arange(len(keys), dtype=np.uint64)) & last_bits).view(np.int64)
+    return nearly[keys[nearly].argsort(kind="stable")]
+
+
 @dataclass(frozen=True, eq=False)
 class Codebook:
     """Up to `MAX_CODES` word hashes, the most frequent first, numbered from 1. Code 0 stands for any other word."""
@@ -124,7 +131,7 @@ class Shuffler:
         if blocks := [block for batch in batches for block in batch["block"].to_pylist()]:
             grams = self.codebook.value.unpack(blocks)
             keys = keys_of(grams.tokens)
-            grams, _ = grams.added_up(keys, keys.argsort())
+            grams, _ = grams.added_up(keys, _ranking(keys))
             yield grams
 
     def _send(self, source: Source, stride: int, batches: Batches) -> Batches:
@@ -134,7 +141,7 @@ class Shuffler:
             keys = keys_of(grams.tokens)
             # A single sort, by task, first word and key, also makes neighbours of equal n-grams.
             by_task_and_word = keys % self.n_shards // stride % FAN_OUT << CODE_BITS | codebook.codes(grams.tokens[0])
-            grams, keys = grams.added_up(keys, (by_task_and_word << 32 | keys >> 32).argsort())
+            grams, keys = grams.added_up(keys, _ranking(by_task_and_word << 34 | keys >> 30))
             tasks = (keys % self.n_shards // stride * stride + own_place).astype(np.int32)
             firsts = np.flatnonzero(np.diff(tasks, prepend=-1))
             blocks = pa.array(codebook.pack(grams, np.append(firsts, len(tasks))), pa.binary())
