@@ -120,8 +120,9 @@ def near_pairs(words: DataFrame, settings: PartEnum = PartEnum()) -> DataFrame:
     point, once in either direction.
     """
     placed = place_in_buckets(words, settings)
-    others = placed.toDF("bucket", "other", "other_is_longer").hint("merge")
+    shorter = placed.where("NOT is_longer").selectExpr("bucket", "word AS other").hint("merge")
     # The edit distance, which implies the Hamming distance, is the last and costliest of the conditions.
-    candidates = placed.join(others, "bucket").where("word < other AND NOT (is_longer AND other_is_longer)")
-    pairs = candidates.where(F.levenshtein("word", "other", 1) == 1).select("word", "other").distinct()
+    candidates = placed.join(shorter, "bucket").where("is_longer OR word < other")
+    verified = candidates.where(F.levenshtein("word", "other", 1) == 1)
+    pairs = verified.selectExpr("least(word, other) AS word", "greatest(word, other) AS other").distinct()
     return pairs.selectExpr("stack(2, word, other, other, word) AS (word, other)")
