@@ -3,6 +3,8 @@
 A seed hashes a short run of words but skips the positions that its mask ignores, so it survives substitutions
 there. The seeds of the benchmark and of the corpus are joined, and every hit is verified on the words around it.
 A Bloom filter of the benchmark's seeds keeps nearly all of the corpus's seeds out of that join and loses none.
+An item too short for any mask is one seed. A seed that many items share, such as a question's usual opening, is
+extended by one more word before the join.
 
 Words are compared in lower case, and the punctuation of any script separates them like white space. In scripts
 that are written without spaces, such as Chinese, Japanese and Thai, each character with its marks is a word.
@@ -10,12 +12,11 @@ that are written without spaces, such as Chinese, Japanese and Thai, each charac
 
 from __future__ import annotations
 
-import logging
 import re
 import unicodedata
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import cache, reduce
+from functools import cache, partial, reduce
 from itertools import groupby
 from string import punctuation
 
@@ -28,8 +29,6 @@ from fluxloom.llm.texts import flat_map, per_value, utf8, word_hashes
 from fluxloom.operators.rows import with_parsed
 from fluxloom.session import checkpoint
 
-log = logging.getLogger("fluxloom")
-
 _PUNCTUATION_TO_SPACE = bytes.maketrans(punctuation.encode(), b" " * len(punctuation))
 # UTF-8 of only these bytes holds nothing but ASCII and the Latin characters from U+00C0 to U+027F.
 _LATIN_BYTES = bytes([*range(0xC0), *range(0xC3, 0xCA)])
@@ -41,10 +40,15 @@ _UNSPACED_SCRIPTS = (
 )
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
+# A seed with more different surroundings in the benchmark is extended.
+_CROWDED_SEED = 8
+
 _FILTER_BITS_PER_SEED = 128
 _MAX_FILTER_BITS = 2**28
 _PROBE_SHIFTS = (36, 18, 0)
 
+SeedFinder = Callable[[np.ndarray], Iterator[tuple[int, int]]]
+
 
 def _can_break_all(seeds: list[set[int]], substitutions: int) -> bool:
     """Whether so many substitutions can touch each of the seeds, given as the positions that they read."""
@@ -65,15 +69,15 @@ class Overlap:
     min_equal: int = 13
     masks: tuple[str, ...] = ("1110111", "110100000111")
     """0 marks an ignored position. Wherever three of 16 words are replaced, one of these two avoids them all."""
-    min_item_words: int = 8
-    """Items below `min_equal` words must occur whole. Those below this length are too common to be evidence."""
+    min_item_words: int = 5
+    """Items below `min_equal` words must occur whole. One below this length is reported, but is no contamination."""
 
     def __post_init__(self) -> None:
         if not 2 <= self.min_equal <= self.window <= 32:
             raise ValueError("need 2 <= min_equal <= window <= 32")
         # An item shorter than the window has to be found within its own length.
-        for length in range(min(self.min_item_words, self.window), self.window + 1):
-            substitutions = max(0, length - self.min_equal)
+        for length in range(self.min_equal, self.window + 1):
+            substitutions = length - self.min_equal
             if _can_break_all(self._seeds_within(length), substitutions):
                 raise ValueError(f"the masks can miss {length} words of which {substitutions} are replaced")
 
@@ -113,8 +117,8 @@ def spaced_seeds(words: np.ndarray, mask: str) -> np.ndarray:
     return seeds.view(np.int64)
 
 
-def _seed_rows(texts: DataFrame, rule: Overlap, select: Callable[[np.ndarray], np.ndarray], padding: int) -> DataFrame:
-    """For (owner, text) rows, the seeds at the positions that `select` picks, each with the words around it.
+def _seed_rows(texts: DataFrame, rule: Overlap, find_seeds: SeedFinder, padding: int) -> DataFrame:
+    """For (owner, text) rows, the seeds that `find_seeds` picks from the word hashes, each with the words around it.
 
     Those are short hashes, never negative; `padding` stands for words beyond the text's ends.
     """
@@ -122,33 +126,79 @@ def _seed_rows(texts: DataFrame, rule: Overlap, select: Callable[[np.ndarray], n
 
     def of_text(owner: object, data: bytes) -> Iterator[tuple]:
         words = word_hashes(_words(data))
-        for mask in rule.masks:
-            seeds = spaced_seeds(words, mask)
-            if len(positions := select(seeds)):
-                padded = np.pad((words >> 33).astype(np.int32), reach, constant_values=padding)
-                yield from ((owner, len(words), at, seeds[at], padded[at : at + 2 * reach + 1]) for at in positions)
+        if found := list(find_seeds(words)):
+            padded = np.pad((words >> 33).astype(np.int32), reach, constant_values=padding)
+            yield from ((owner, len(words), at, seed, padded[at : at + 2 * reach + 1]) for at, seed in found)
 
     owner_name, owner_type = texts.dtypes[0]
     return flat_map(texts, of_text, f"{owner_name} {owner_type}, n_words int, at long, seed long, around array<int>")
 
 
-def unsearched_items(benchmark: DataFrame, rule: Overlap = Overlap()) -> DataFrame:
-    """The `item_id` and `n_words` of each row of `benchmark` that is too short to search. A null text has no words."""
-    n_words = per_value(lambda data: len(_words(data)), "int")(utf8(F.col("text")))
-    return benchmark.select("item_id", n_words.alias("n_words")).where(F.col("n_words") < rule.min_item_words)
+def _item_seeds(rule: Overlap, words: np.ndarray) -> Iterator[tuple[int, int]]:
+    is_unmasked = 0 < len(words) < min(map(len, rule.masks))
+    for mask in ["1" * len(words)] if is_unmasked else rule.masks:
+        yield from enumerate(spaced_seeds(words, mask))
+
+
+def _text_seeds(
+    rule: Overlap, lengths: Sequence[int], select: Callable[[np.ndarray], np.ndarray], words: np.ndarray
+) -> Iterator[tuple[int, int]]:
+    """The selected seeds of a text, and each distinct selected run of the `lengths` that unmasked items have."""
+    for mask in (*rule.masks, *("1" * length for length in lengths)):
+        seeds = spaced_seeds(words, mask)
+        positions = select(seeds)
+        if mask not in rule.masks:
+            positions = positions[np.unique(seeds[positions], return_index=True)[1]]
+        yield from zip(positions, seeds[positions])
 
 
 def _benchmark_seeds(benchmark: DataFrame, rule: Overlap) -> DataFrame:
     """Each distinct `seed` and surroundings, with the equal words `needed` and the first item that has them."""
     items = benchmark.select("item_id", utf8(F.col("text")).alias("text"))
+    needed, is_short = F.least("n_words", F.lit(rule.min_equal)), F.col("n_words") < rule.min_item_words
     return (
-        _seed_rows(items, rule, lambda seeds: np.arange(len(seeds)), padding=-1)
-        .where(F.col("n_words") >= rule.min_item_words)
-        .groupBy("seed", F.col("around").alias("in_item"), F.least("n_words", F.lit(rule.min_equal)).alias("needed"))
+        _seed_rows(items, rule, partial(_item_seeds, rule), padding=-1)
+        .groupBy("seed", F.col("around").alias("in_item"), needed.alias("needed"), is_short.alias("is_short"))
         .agg(F.min("item_id").alias("item_id"))
     )
 
 
+def _telling_offsets(window: int, entry: dict) -> list[int]:
+    """Offsets around a seed of which any overlap has one equal: in each window, one more than may differ.
+
+    They are those whose words the fewest items share.
+    """
+    rarest_first, chosen = [word["offset"] for word in entry["words"]], set()
+    for start in range(window):
+        inside = [offset for offset in rarest_first if start <= offset < start + window]
+        chosen.update(inside[: max(0, len(inside) - entry["needed"] + 1)])
+    return sorted(chosen)
+
+
+def _extend_crowded(known: DataFrame, candidates: DataFrame, rule: Overlap) -> tuple[DataFrame, DataFrame]:
+    """Give each crowded seed one more word on both sides: any word around it in a text, a telling one in an item."""
+    crowded = checkpoint(known.groupBy("seed").count().where(F.col("count") > _CROWDED_SEED))
+    if crowded.isEmpty():
+        return known, candidates
+    marked = attach(known, crowded, "seed", salt_by="in_item")
+    words = marked.where("count IS NOT NULL").select(*known.columns, F.posexplode("in_item").alias("offset", "word"))
+    words = words.where("word >= 0").withColumn("longer", F.xxhash64("seed", "offset", "word"))
+    offsets = per_value(partial(_telling_offsets, rule.window), "array<int>")(F.struct("words", "needed"))
+    extended = (
+        attach(words, checkpoint(words.groupBy("longer").count()), "longer", salt_by="in_item")
+        .groupBy(known.columns)
+        .agg(F.sort_array(F.collect_list(F.struct("count", "offset"))).alias("words"))
+        .withColumn("offset", F.explode(offsets))
+        .withColumn("seed", F.xxhash64("seed", "offset", F.col("in_item")[F.col("offset")]))
+    )
+    every_word = F.transform("around", lambda word, offset: F.xxhash64("seed", offset, word))
+    own_seeds = F.explode(F.when(F.isnull("count"), F.array("seed")).otherwise(every_word))
+    return (
+        checkpoint(marked.where("count IS NULL").select(known.columns).union(extended.select(known.columns))),
+        attach(candidates, crowded, "seed", salt_by="key").withColumn("seed", own_seeds).drop("count"),
+    )
+
+
 def _seed_filter(known: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
     """A function that gives the positions of those seeds that may be among the `known`.
 
@@ -182,40 +232,54 @@ def _equal_positions(length: int) -> Column:
     return reduce(Column.bitwiseOR, (bit.cast("long") for bit in bits))
 
 
-def _overlaps(docs: DataFrame, benchmark: DataFrame, rule: Overlap) -> DataFrame:
-    """One row for each document `key` with a verified hit."""
-    if n_short := unsearched_items(benchmark, rule).count():
-        log.warning("benchmark items not searched for having fewer than %d words: %d", rule.min_item_words, n_short)
+def seed_hits(docs: DataFrame, benchmark: DataFrame, rule: Overlap = Overlap()) -> DataFrame:
+    """The join of the documents' seeds with the benchmark's, before it is verified."""
     known = checkpoint(_benchmark_seeds(benchmark, rule))
+    unmasked = known.select("needed").where(F.col("needed") < min(map(len, rule.masks))).distinct()
+    find_seeds = partial(_text_seeds, rule, [length for (length,) in unmasked.collect()], _seed_filter(known))
     texts = docs.select(document_key().alias("key"), utf8(F.col("text")).alias("text"))
-    candidates = checkpoint(_seed_rows(texts, rule, _seed_filter(known), padding=-2))
+    known, candidates = _extend_crowded(known, checkpoint(_seed_rows(texts, rule, find_seeds, padding=-2)), rule)
+    return attach(candidates, known, "seed", salt_by="key", how="inner")
+
+
+def _overlaps(docs: DataFrame, benchmark: DataFrame, rule: Overlap) -> DataFrame:
+    """One row for each document `key` with a verified hit."""
+
+    def as_evidence(name: str) -> Column:
+        return F.when(~F.col("is_short"), F.col(name))
+
     windows = (((1 << rule.window) - 1) << start for start in range(rule.window))
-    hits = attach(candidates, known, "seed", salt_by="key", how="inner")
     return (
-        with_parsed(hits, "equal", _equal_positions(2 * rule.window - 1))
+        with_parsed(seed_hits(docs, benchmark, rule), "equal", _equal_positions(2 * rule.window - 1))
         .withColumn("n_equal", F.greatest(*(F.bit_count(F.col("equal").bitwiseAND(window)) for window in windows)))
         .where("n_equal >= needed")
         .groupBy("key")
-        .agg(F.min("item_id").alias("item_id"), F.min("at").alias("first_word"), F.max("n_equal").alias("n_equal"))
+        .agg(
+            F.min(as_evidence("item_id")).alias("item_id"),
+            F.min(as_evidence("at")).alias("first_word"),
+            F.max(as_evidence("n_equal")).alias("n_equal"),
+            F.min(F.when(F.col("is_short"), F.col("item_id"))).alias("short_item_id"),
+        )
     )
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, rule: Overlap = Overlap()) -> DataFrame:
     """For each row of `docs` (doc_id, text): `doc_id`, and whether it is `contaminated` by `benchmark`
     (item_id, text). If so, `item_id` is the smallest matching item, `first_word` the position of the first hit
-    and `n_equal` the most equal words in one window; otherwise these are null.
+    and `n_equal` the most equal words in one window; otherwise these are null. `short_item_id` is the smallest item
+    of fewer than `min_item_words` that the text holds whole.
 
-    Null and empty texts match nothing, on either side, and neither does an empty benchmark. Null ids are carried
-    along. Repeated documents each keep their row and repeated items count once. Other columns are ignored, and no
-    documents give no rows. If there are `unsearched_items`, their number is logged as a warning.
+    Every item with a word is searched, in whole texts of any length. Null and empty texts match nothing, on either
+    side, and neither does an empty benchmark. Null ids are carried along. Repeated documents each keep their row and
+    repeated items count once. Other columns are ignored, and no documents give no rows.
     """
-    keys = docs.select("doc_id", document_key().alias("key"))
-    found = keys.join(_overlaps(docs, benchmark, rule), "key", "left")
-    return found.select("doc_id", F.isnotnull("n_equal").alias("contaminated"), "item_id", "first_word", "n_equal")
+    overlaps = _overlaps(docs, benchmark, rule)
+    found = docs.select("doc_id", document_key().alias("key")).join(overlaps, "key", "left")
+    return found.select("doc_id", F.isnotnull("n_equal").alias("contaminated"), *overlaps.drop("key").columns)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: Overlap = Overlap()) -> DataFrame:
     """The rows that `find_contamination` finds clean, with all their columns."""
-    keys = checkpoint(_overlaps(docs, benchmark, rule).select("key"))
+    keys = checkpoint(_overlaps(docs, benchmark, rule).where("n_equal IS NOT NULL").select("key"))
     keys = F.broadcast(keys) if fits_broadcast(keys) else keys
     return unpacked(packed(docs, key=document_key()).join(keys, "key", "left_anti"))

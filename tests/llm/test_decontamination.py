@@ -23,7 +23,7 @@ def most_equal_words(text, item):
 
 def is_contaminated(text):
     sized = ((item, len(item.split())) for _, item in ITEMS)
-    return any(size >= 8 and most_equal_words(text, item) >= min(13, size) for item, size in sized)
+    return any(size >= 5 and most_equal_words(text, item) >= min(13, size) for item, size in sized)
 
 
 def test_the_masks_avoid_any_three_substitutions_in_a_window():
@@ -37,18 +37,20 @@ def test_the_masks_avoid_any_three_substitutions_in_a_window():
         assert any(placement.isdisjoint(replaced) for placement in placements)
 
 
-@pytest.mark.parametrize("change", [{"min_equal": 12}, {"masks": ("111111",)}, {"masks": ()}, {"min_item_words": 6}])
+@pytest.mark.parametrize("change", [{"min_equal": 12}, {"masks": ("111111",)}, {"masks": ()}])
 def test_settings_under_which_the_masks_could_miss_an_overlap_are_refused(change):
     with pytest.raises(ValueError, match="can miss"):
         Overlap(**change)
     assert Overlap(**change | {"masks": ("111",)})
 
 
-@pytest.mark.parametrize("is_benchmark_large", [False, True])
-def test_altered_passages_match_a_search_of_all_alignments(spark, monkeypatch, is_benchmark_large):
+@pytest.mark.parametrize(("is_benchmark_large", "are_seeds_crowded"), [(False, False), (True, False), (False, True)])
+def test_altered_passages_match_a_search_of_all_alignments(spark, monkeypatch, is_benchmark_large, are_seeds_crowded):
     if is_benchmark_large:
         monkeypatch.setattr(frames, "BROADCAST_BYTES", 0)
         monkeypatch.setattr(decontamination, "_MAX_FILTER_BITS", 256)
+    if are_seeds_crowded:
+        monkeypatch.setattr(decontamination, "_CROWDED_SEED", 0)
     rng, texts = Random(3), []
     for number in range(200):
         words = rng.choice(ITEMS)[1].split()[rng.choice([0, 0, 1, 20]) :]
@@ -66,12 +68,14 @@ def test_the_report_names_the_item_and_the_place(spark, tmp_path):
     docs = [document(1, f"{prose(1, 40_000)} {shouted}"), document(2, " ".join(ITEMS[0][1].split()[:12]))]
     tables = write_tables(tmp_path, documents=docs, benchmark=[*ITEMS, (7, ITEMS[1][1])])
     rows = sorted(queries.benchmark_overlaps(spark, tables).collect())
-    assert list(map(tuple, rows)) == [(1, True, 1, 40_000, 14), (2, False, None, None, None)]
+    assert list(map(tuple, rows)) == [(1, True, 1, 40_000, 14, None), (2, False, None, None, None, None)]
 
 
 def test_only_contaminated_rows_go_even_if_ids_repeat(spark):
     clean = [document(1, prose(1)), document(1, prose(1)), *(document(None, text) for text in ODD_TEXTS)]
     leaked = [document(1, ITEMS[0][1]), document(None, ITEMS[4][1])] * 2
+    # The odd texts are items too, and one of them has five words.
+    leaked.append(clean.pop(clean.index(document(None, ODD_TEXTS[5]))))
     benchmark = frame(spark, [*ITEMS, *ITEMS, *((9, text) for text in ODD_TEXTS)], "benchmark")
     kept = drop_contaminated(with_clashes(frame(spark, clean + leaked)), with_clashes(benchmark)).collect()
     assert Counter(row[:5] for row in kept) == Counter(clean)
@@ -97,15 +101,26 @@ def test_items_in_unspaced_scripts_and_other_punctuation_are_found(spark):
     assert [row.item_id for row in rows] == [item_id for item_id, _ in cases]
 
 
-@pytest.mark.parametrize("search", [find_contamination, drop_contaminated])
-def test_items_too_short_to_search_are_reported(spark, caplog, search):
-    docs = frame(spark, [document(1, prose(1))])
-    search(docs, frame(spark, [(0, prose(905, 8))], "benchmark"))
-    assert "not searched" not in caplog.text
-    benchmark = frame(spark, [*ITEMS, (8, "one"), (9, None)], "benchmark")
-    search(docs, benchmark)
-    assert "benchmark items not searched for having fewer than 8 words: 3" in caplog.messages
-    assert sorted(map(tuple, decontamination.unsearched_items(benchmark).collect())) == [(3, 7), (8, 1), (9, 0)]
+@pytest.mark.parametrize("min_item_words", [1, 5, 20])
+def test_items_of_any_length_are_found_whole(spark, min_item_words):
+    items = {length: prose(910 + length, length) for length in range(1, 10)}
+    docs = [document(length, f"zz {item} zz {item}") for length, item in items.items()]
+    docs += [document(-length, f"zz {item.partition(' ')[2]}") for length, item in items.items()]
+    benchmark = frame(spark, list(items.items()), "benchmark")
+    for row in find_contamination(frame(spark, docs), benchmark, Overlap(min_item_words=min_item_words)).collect():
+        assert row.contaminated == (row.doc_id >= min_item_words) == (row.item_id == row.doc_id)
+        assert row.short_item_id == (row.doc_id if 0 < row.doc_id < min_item_words else None)
+
+
+def test_a_shared_opening_does_not_pair_every_item_with_every_document(spark):
+    opening = "which of the following statements is true"
+    benchmark = frame(spark, [(number, f"{opening} {prose(number, 20)}") for number in range(300)], "benchmark")
+    docs = [document(number, f"{opening} {prose(1000 + number, 20)}") for number in range(300)]
+    # These replacements leave no seed intact but that of the opening.
+    altered = ["zz" if position in (0, 2, 3) else word for position, word in enumerate(prose(77, 20).split()[:9])]
+    docs = frame(spark, [*docs, document(-1, " ".join([opening, *altered]))])
+    assert decontamination.seed_hits(docs, benchmark).count() < 300 * 300 / 100
+    assert find_contamination(docs, benchmark).where("contaminated").collect() == [(-1, True, 77, 0, 13, None)]
 
 
 def test_empty_tables(spark):
