@@ -23,6 +23,19 @@ class ChatTemplate:
     turn_end: str = "<|im_end|>"
     separator: str = "\n"
     trained_role: str = "assistant"
+    marker_break: str = "\N{WORD JOINER}"
+    """Goes after the first character of a turn's marker inside a role or text, which then is no marker any more."""
+
+    def escaped(self, turn: Column) -> Column:
+        """A (role, text) struct that cannot pass for more than one turn; null if it is absent."""
+
+        def broken(text: Column) -> Column:
+            for marker in filter(None, (self.turn_start, self.turn_end)):
+                text = F.replace(text, F.lit(marker), F.lit(marker[0] + self.marker_break + marker[1:]))
+            return text
+
+        role = broken(F.replace(turn["role"], F.lit(self.role_end), F.lit(" ")))
+        return F.when(turn.isNotNull(), F.struct(role.alias("role"), broken(turn["text"]).alias("text")))
 
     def header(self, turn: Column) -> Column:
         """What comes before the text of a (role, text) struct."""
@@ -34,65 +47,83 @@ class ChatTemplate:
 
 
 def _side_by_side(chosen: DataFrame, rejected: DataFrame) -> DataFrame:
-    """One row per `conv_id` and `turn`, with each side's (role, text), or null where it has no such turn."""
+    """One row per `conv_id` and `position` from 0, with each side's (role, text), or null where it has no such turn.
+
+    This is the only shuffle: every later step groups or sorts within a conversation.
+    """
+    has_place = F.isnotnull("conv_id") & F.isnotnull("turn")
     said = F.struct(*(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")))
-    left, right = (turns.select("conv_id", "turn", said.alias(side)) for side, turns in zip(SIDES, (chosen, rejected)))
-    both = left.unionByName(right, allowMissingColumns=True)
-    return both.groupBy("conv_id", "turn").agg(*(F.min(side).alias(side) for side in SIDES))
+    placed = ("conv_id", F.when(has_place, F.col("turn")).alias("turn"), F.when(has_place, said).alias("said"))
+    left, right = (turns.select(*placed, F.lit(side).alias("side")) for side, turns in zip(SIDES, (chosen, rejected)))
+    n_left_out = F.when(F.isnull("turn"), F.sum("count")).otherwise(F.count("*") - 1)
+    return (
+        left.union(right)
+        .repartition("conv_id")
+        .groupBy("conv_id", "side", "turn", "said")
+        .count()
+        .groupBy("conv_id", "side", "turn")
+        .agg(F.min("said").alias("said"), n_left_out.alias("n_left_out"))
+        .withColumn("n_so_far", F.count("said").over(Window.partitionBy("conv_id", "side").orderBy("turn")))
+        .groupBy("conv_id", F.greatest(F.col("n_so_far") - 1, F.lit(0)).alias("position"))
+        .agg(
+            *(F.min(F.when(F.col("side") == side, F.col("said"))).alias(side) for side in SIDES),
+            F.sum("n_left_out").alias("n_left_out"),
+        )
+    )
 
 
-def _in_turn_order(name: str) -> Column:
+def _in_order(name: str) -> Column:
     """The group's values of a column that are not null."""
-    return F.sort_array(F.collect_list(F.when(F.isnotnull(name), F.struct("turn", name))))[name]
+    return F.sort_array(F.collect_list(F.when(F.isnotnull(name), F.struct("position", name))))[name]
 
 
 def _trained_span(side: str, template: ChatTemplate) -> Column:
     """Where in its completion a turn is trained on; null if it is not."""
     turn, length = F.col(side), F.length(template.render(F.col(side)))
-    end = F.sum(length).over(Window.partitionBy("conv_id", "piece").orderBy("turn"))
+    end = F.sum(length).over(Window.partitionBy("conv_id", "piece").orderBy("position"))
     start = end - length + F.length(template.header(turn))
     span = F.struct(start.alias("start"), (end - len(template.separator)).alias("end"))
     return F.when(turn["role"] == template.trained_role, span)
 
 
 def format_preferences(
-    chosen: DataFrame, rejected: DataFrame, template: ChatTemplate = ChatTemplate(), piece_turns: int = 1024
+    chosen: DataFrame, rejected: DataFrame, template: ChatTemplate = ChatTemplate(), piece_turns: int | None = None
 ) -> DataFrame:
-    """Format the pairs in two tables of turns (conv_id, turn, role, text) that number their turns alike, from 0.
+    """Format the pairs in two tables of turns (conv_id, turn, role, text), one row per pair.
+
+    Turns are compared by their position, so the sides may number them differently and leave gaps. Returns `conv_id`,
+    `status`, the texts `prompt`, `chosen` and `rejected`, their numbers of turns, and `chosen_mask` and
+    `rejected_mask`: the spans of each completion that carry loss, in code points, the end excluded. The status is
+    `equal` for conversations that are all prompt, `no_chosen` or `no_rejected` if only that completion is empty, and
+    otherwise `ok`. `n_escaped` counts the turns in which a marker of the template had to be broken.
 
-    Returns `conv_id`, `piece`, the texts `prompt`, `chosen` and `rejected`, their numbers of turns, and
-    `chosen_mask` and `rejected_mask`: the spans of each completion that carry loss, in code points, the end
-    excluded. A pair is one row, with `piece` 0. Only after every `piece_turns` turn numbers does it go on in
-    another row, so that no conversation has to fit in memory; its texts are then its pieces' texts in order.
+    Texts are kept whole, however long. With `piece_turns`, a pair goes on in another row after every so many turns,
+    numbered by `piece`, so that no conversation has to fit in memory; its texts are then its pieces' texts in order.
 
-    Equal conversations are all prompt, and one that a side lacks is all completion of the other. A null role or
-    text is empty. Rows without `conv_id` or `turn` have no place in a pair and are left out. Repeated rows count
-    once, and of different rows for the same turn the first by role and text stands. Other columns are ignored,
-    and no rows give no rows.
+    A null role or text is empty. Repeated rows count once, and of different rows for the same turn the first by role
+    and text stands. `n_left_out` counts the others, and the rows without a `turn`; rows without a `conv_id` are
+    counted so in one row of their own. Other columns are ignored, and no rows give no rows.
     """
-    # The join below implies this filter. Stating it gives both its sides the same plan, and so one shuffle.
-    turns = (
-        _side_by_side(chosen, rejected)
-        .withColumn("piece", F.expr(f"turn div {piece_turns:d}"))
-        .where("conv_id IS NOT NULL AND piece IS NOT NULL")
-    )
-    first_difference = F.min(F.when(~F.col("chosen").eqNullSafe(F.col("rejected")), F.col("turn")))
-    forks = (
-        turns.groupBy("conv_id", "piece")
-        .agg(first_difference.alias("fork"))
-        .withColumn("fork", F.min("fork").over(Window.partitionBy("conv_id")))
-    )
-    is_shared = F.isnull("fork") | (F.col("turn") < F.col("fork"))
+    at_fork = F.when(F.isnull("chosen"), "no_chosen").when(F.isnull("rejected"), "no_rejected").otherwise("ok")
+    difference = F.when(~F.col("chosen").eqNullSafe(F.col("rejected")), F.struct("position", at_fork.alias("status")))
+    is_shared = F.isnull("fork") | (F.col("position") < F.col("fork.position"))
     parts = {"prompt": F.when(is_shared, F.col("chosen"))} | {side: F.when(~is_shared, F.col(side)) for side in SIDES}
-    return (
-        turns.join(forks, ["conv_id", "piece"])
-        .withColumns(parts)
+    escaped = {part: template.escaped(F.col(part)) for part in parts}
+    pairs = (
+        _side_by_side(chosen, rejected)
+        .withColumn("fork", F.min(difference).over(Window.partitionBy("conv_id")))
+        .withColumn("piece", F.floor(F.col("position") / piece_turns) if piece_turns else F.lit(0))
+        .withColumns({**parts, "status": F.coalesce("fork.status", F.lit("equal"))})
+        .withColumn("n_escaped", sum((~turn.eqNullSafe(F.col(part))).cast("int") for part, turn in escaped.items()))
+        .withColumns(escaped)
         .withColumns({f"{side}_mask": _trained_span(side, template) for side in SIDES})
         .withColumns({part: template.render(F.col(part)) for part in parts})
-        .groupBy("conv_id", "piece")
+        .groupBy("conv_id", "piece", "status")
         .agg(
-            *(F.array_join(_in_turn_order(part), "").alias(part) for part in parts),
+            *(F.array_join(_in_order(part), "").alias(part) for part in parts),
             *(F.count(part).alias(f"{part}_turns") for part in parts),
-            *(_in_turn_order(f"{side}_mask").alias(f"{side}_mask") for side in SIDES),
+            *(_in_order(f"{side}_mask").alias(f"{side}_mask") for side in SIDES),
+            *(F.sum(count).alias(count) for count in ("n_escaped", "n_left_out")),
         )
     )
+    return pairs if piece_turns else pairs.drop("piece")

@@ -20,11 +20,13 @@ SCHEMAS = {
     "pages": pa.schema({"page_id": pa.int64(), "url": pa.string(), "html": pa.string()}),
     "conversations": pa.schema({"conv_id": pa.int64(), "turn": pa.int64(), "role": pa.string(), "text": pa.string()}),
 }
+SCHEMAS |= dict.fromkeys(("chosen", "rejected"), SCHEMAS["conversations"])
 
 # Names that the operators use for columns of their own.
 CLASHING_NAMES = (
     "row key salt site line lines content boilerplate counts peers kept quartiles fingerprint root component_id "
-    "range target taken weight seed around spans score label answer digest payload copies piece fork chosen a.b"
+    "range target taken weight seed around spans score label answer digest payload copies piece fork chosen a.b "
+    "row_no aligned a_id n word run chunk shard side said"
 ).split()
 
 ODD_TEXTS = (None, "", " \t\r\n\x0b\x0c", "one", "Two WORDS", "É\xa0é \x1c \U0001f600 İ\x00", "\n\nx\n\nx\n")
