@@ -21,11 +21,9 @@ _BUCKETS = 64
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:\s]+)"
 # The HTML elements that begin a new line when a page is shown.
 _BLOCK_TAGS = "address|article|aside|blockquote|body|br|dd|div|dt|footer|h[1-6]|header|li|main|nav|p|pre|section|tr"
-# What a line of HTML does not show: comments, scripts and styles, up to the line's end if they go on, and tags.
-_MARKUP = (
-    r"(?is)<(?:!--.*?(?:-->|\z)|(script|style)[\s>].*?(?:</\1\s*>|\z)"
-    r"""|[a-z/!?](?:[^<>=]++|=\s*+"[^"<]*+"|=\s*+'[^'<]*+'|=)*+>)"""
-)
+# What a page does not show: comments, scripts and styles, up to the page's end if they are never closed.
+_HIDDEN = r"(?is)<(?:!--.*?(?:-->|\z)|(script|style)[\s>].*?(?:</\1\s*>|\z))"
+_REST_OF_TAG = r"""(?:[^<>=]++|=\s*+"[^"<]*+"|=\s*+'[^'<]*+'|=)*+>"""
 
 
 @dataclass(frozen=True)
@@ -40,8 +38,6 @@ class Boilerplate:
     """Whether a site's pages with the same lines count as one. If not, a much-copied page loses all its lines."""
     copies_stay_equal: bool = False
     """Whether equal texts on several sites all lose the boilerplate of one site, that of the smallest `page_id`."""
-    ignores_markup: bool = False
-    """Whether lines are HTML and compared by their visible text. A line of nothing but markup is then blank."""
 
 
 def host_of(url: Column) -> Column:
@@ -49,15 +45,17 @@ def host_of(url: Column) -> Column:
     return F.nullif(F.lower(F.regexp_extract(url, _HOST, 1)), F.lit(""))
 
 
-def markup_lines(html: Column) -> Column:
-    """HTML with each block element on a line of its own, since pages are often served as one long line."""
-    return F.regexp_replace(html, rf"<(?=(?i:{_BLOCK_TAGS})[\s/>])", "\n<")
+def visible_text(html: Column) -> Column:
+    """What a page shows, a block element to a line and without blank lines. Entities stay as they are written."""
+    shown = F.regexp_replace(html, _HIDDEN, "")
+    broken = F.regexp_replace(shown, rf"(?i)</?(?:{_BLOCK_TAGS})(?=[\s/>]){_REST_OF_TAG}", "\n")
+    text = F.regexp_replace(broken, f"<[A-Za-z/!?]{_REST_OF_TAG}", "")
+    return F.btrim(F.regexp_replace(text, r"\n\s++", "\n"), F.lit(WHITE_SPACE))
 
 
-def _line_hashes(lines: Column, rule: Boilerplate) -> Column:
-    """A hash of each line's text without its outer white space; null for a blank line."""
-    texts = F.transform(lines, lambda line: F.regexp_replace(line, _MARKUP, "")) if rule.ignores_markup else lines
-    contents = F.transform(texts, lambda line: F.btrim(line, F.lit(WHITE_SPACE)))
+def _line_hashes(lines: Column) -> Column:
+    """A hash of each line without its outer white space; null for a blank line."""
+    contents = F.transform(lines, lambda line: F.btrim(line, F.lit(WHITE_SPACE)))
     return F.transform(contents, lambda content: F.when(content != "", F.xxhash64(content)))
 
 
@@ -66,23 +64,23 @@ def _bucket(line_hash: Column) -> Column:
 
 
 def _site_boilerplate(pages: DataFrame, lines: Column, rule: Boilerplate) -> DataFrame:
-    """Each `site` with `boilerplate`, its frequent lines' hashes by bucket.
+    """Each `site` with its `site_pages` and `boilerplate`, its frequent lines' hashes by bucket.
 
     However many pages a site has, these are fewer than the lines of its average page divided by `max_share`.
     """
     # Every page also counts once as a blank line, which gives the site's page total in the same pass.
     # That one comes first, so that pages which differ only in their blank lines are copies.
-    hashes = F.array_distinct(_line_hashes(F.array_prepend(F.coalesce(lines, F.array()), ""), rule))
+    hashes = F.array_distinct(_line_hashes(F.array_prepend(F.coalesce(lines, F.array()), "")))
     hashed = pages.select("site", hashes.alias("hashes"))
     counted = hashed.distinct() if rule.copies_count_once else hashed
     counts = checkpoint(
         counted.select("site", F.explode_outer("hashes").alias("line"))
         .groupBy("site", "line")
         .agg(F.count("*").alias("n_pages"))
-        .where(F.col("n_pages") >= rule.min_pages)
+        .where(F.isnull("line") | (F.col("n_pages") >= rule.min_pages))
     )
     totals = counts.where("line IS NULL").select("site", F.col("n_pages").alias("site_pages"))
-    return (
+    frequent = (
         attach(counts.where("line IS NOT NULL"), totals, "site", salt_by="line")
         .where(F.col("n_pages") / F.col("site_pages") > rule.max_share)
         .groupBy("site", _bucket(F.col("line")).alias("bucket"))
@@ -90,6 +88,7 @@ def _site_boilerplate(pages: DataFrame, lines: Column, rule: Boilerplate) -> Dat
         .groupBy("site")
         .agg(F.map_from_entries(F.collect_list(F.struct("bucket", "lines"))).alias("boilerplate"))
     )
+    return totals.join(frequent, "site", "left")
 
 
 def _with_site_of_first_copy(pages: DataFrame) -> DataFrame:
@@ -115,7 +114,10 @@ def strip_boilerplate(
     counts once per page, and a share of exactly `max_share` is not too much. Unless `copies_count_once`, repeated
     rows each count as a page, as do pages with a null text, which stays null. Pages with a null site form one site.
     A page of nothing but boilerplate becomes empty, and no rows give no rows. `page_id` serves to split large
-    sites and to rank copies. `with_counts` sets the columns `n_lines` and `n_dropped_lines`.
+    sites and to rank copies. Every line of a very long page counts.
+
+    `with_counts` sets `n_lines`, `n_dropped_lines`, `site_pages` and `site_max_share`, the share of those pages that a
+    line had to exceed. On a small site that is more than `max_share`, because of `min_pages`.
     """
 
     def unless_boilerplate(line: Column, line_hash: Column) -> Column:
@@ -123,17 +125,18 @@ def strip_boilerplate(
 
     rows = packed(pages, site=F.struct(site.alias("name")), page_id=page_id)
     lines = F.split(F.col(ROW)["text"], "\n")
-    hashes = _line_hashes(F.col("lines"), rule)
+    hashes = _line_hashes(F.col("lines"))
     placed = _with_site_of_first_copy(rows) if rule.copies_stay_equal else rows
+    counts = {
+        "n_lines": F.coalesce(F.array_size("lines"), F.lit(0)),
+        "n_dropped_lines": F.coalesce(F.array_size("lines") - F.array_size("content"), F.lit(0)),
+        "site_pages": F.col("site_pages"),
+        "site_max_share": F.greatest(F.lit(rule.max_share), (rule.min_pages - 1) / F.col("site_pages")),
+    }
     stripped = (
         attach(placed, checkpoint(_site_boilerplate(rows, lines, rule)), "site", salt_by="page_id")
         .withColumn("lines", lines)
         .withColumn("content", F.array_compact(F.zip_with("lines", hashes, unless_boilerplate)))
-        .select(
-            ROW,
-            F.array_join("content", "\n").alias("text"),
-            F.coalesce(F.array_size("lines"), F.lit(0)).alias("n_lines"),
-            F.coalesce(F.array_size("lines") - F.array_size("content"), F.lit(0)).alias("n_dropped_lines"),
-        )
+        .withColumns({"text": F.array_join("content", "\n"), **counts})
     )
-    return unpacked(stripped, "text", *(("n_lines", "n_dropped_lines") if with_counts else ()))
+    return unpacked(stripped, "text", *(counts if with_counts else ()))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fluxloom.llm import decontamination, line_dedup, mixing, pii, quality_classifier, quality_rules, simhash, warc
 from fluxloom.llm.kneser_ney import fit_language_model
 from fluxloom.llm.lm_scoring import score_texts
+from fluxloom.llm.preferences import SIDES, format_preferences
 from fluxloom.llm.spelling import group_variants, letter_runs
 from fluxloom.llm.texts import word_count
 from fluxloom.llm.token_alignment import align_tokens, score_links
@@ -17,7 +18,7 @@ from fluxloom.session import checkpoint, scratch_folder
 HOLD_OUT_EVERY = 5
 MIN_QUALITY_SCORE = 0.3
 # A host rotates its menus, ads and footers, so each of them is on only a small share of its pages.
-HOST_BOILERPLATE = line_dedup.Boilerplate(max_share=0.01, copies_count_once=True, ignores_markup=True)
+HOST_BOILERPLATE = line_dedup.Boilerplate(max_share=0.01, copies_count_once=True)
 
 
 def read_corpus_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -67,9 +68,9 @@ def quality_verdicts(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def site_boilerplate(spark: SparkSession, tables: str) -> DataFrame:
-    """Each page's markup, one block element to a line, without the lines whose visible text its host repeats."""
+    """Each page's visible text, one block element to a line, without the lines that its host repeats."""
     pages = read_corpus_table(spark, tables, "pages").select(
-        "page_id", line_dedup.host_of(F.col("url")).alias("host"), line_dedup.markup_lines(F.col("html")).alias("text")
+        "page_id", line_dedup.host_of(F.col("url")).alias("host"), line_dedup.visible_text(F.col("html")).alias("text")
     )
     return line_dedup.strip_boilerplate(pages, F.col("host"), F.col("page_id"), HOST_BOILERPLATE, with_counts=True)
 
@@ -80,6 +81,11 @@ def token_counts(spark: SparkSession, tables: str, tokenizer: str | None = None)
     return count_tokens(docs, tokenizer=tokenizer).drop("text")
 
 
+def preference_pairs(spark: SparkSession, tables: str) -> DataFrame:
+    """The conversations of the tables `chosen` and `rejected` as pairs of one prompt and two masked completions."""
+    return format_preferences(*(read_corpus_table(spark, tables, side) for side in SIDES))
+
+
 def benchmark_overlaps(spark: SparkSession, tables: str) -> DataFrame:
     """Whether each document holds a passage of the benchmark, word for word or with some words replaced."""
     docs, benchmark = (read_corpus_table(spark, tables, name) for name in ("documents", "benchmark"))

@@ -2,10 +2,10 @@
 
 _WHITE_SPACE = r"\x20\x09-\x0D"
 _BLOCK_TAGS = "address|article|aside|blockquote|body|br|dd|div|dt|footer|h[1-6]|header|li|main|nav|p|pre|section|tr"
-_MARKUP = (
-    r"(?is)<!--.*?(?:-->|$)|<script[\s>].*?(?:</script\s*>|$)|<style[\s>].*?(?:</style\s*>|$)"
-    r"""|<[a-z/!?](?:=\s*"[^"<]*"|=\s*\x27[^\x27<]*\x27|[^<>])*>"""
-)
+_HIDDEN = r"(?is)<!--.*?(?:-->|$)|<script[\s>].*?(?:</script\s*>|$)|<style[\s>].*?(?:</style\s*>|$)"
+_REST_OF_TAG = r"""(?:=\s*"[^"<]*"|=\s*\x27[^\x27<]*\x27|[^<>])*>"""
+_BLOCK_TAG = f"(?i)</?(?:{_BLOCK_TAGS})(?:>|[{_WHITE_SPACE}/]{_REST_OF_TAG})"
+_OUTER_SPACE = f"^[{_WHITE_SPACE}]+|[{_WHITE_SPACE}]+$"
 
 # A response has a head of 87 bytes, chunks of 4,096 bytes with 8 of framing, a shorter one, and 5 bytes at its end.
 ARCHIVED_PAGES_SQL = """
@@ -29,15 +29,18 @@ FROM framed
 SITE_BOILERPLATE_SQL = rf"""
 WITH hosted AS (
     SELECT *, regexp_extract(url, '^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//([^/?#]*)', 1) AS authority,
-           nullif(lower(regexp_extract(authority, '^(?:.*@)?(\[.*\]|[^:\s]+)', 1)), '') AS host
+           nullif(lower(regexp_extract(authority, '^(?:.*@)?(\[.*\]|[^:\s]+)', 1)), '') AS host,
+           regexp_replace(html, '{_HIDDEN}', '', 'g') AS shown,
+           regexp_replace(shown, '{_BLOCK_TAG}', chr(10), 'g') AS broken,
+           regexp_replace(broken, '<[A-Za-z/!?]{_REST_OF_TAG}', '', 'g') AS visible,
+           regexp_replace(visible, '\n[{_WHITE_SPACE}]+', chr(10), 'g') AS dense
     FROM pages
 ), cut AS MATERIALIZED (
     SELECT row_number() OVER () AS page_no, page_id, host,
-           split(regexp_replace(html, '<(?i:{_BLOCK_TAGS})[{_WHITE_SPACE}/>]', chr(10) || '\0', 'g'), chr(10)) AS lines
+           split(regexp_replace(dense, '{_OUTER_SPACE}', '', 'g'), chr(10)) AS lines
     FROM hosted
 ), page_lines AS (
-    SELECT *, regexp_replace(line, '{_MARKUP}', '', 'g') AS visible,
-           regexp_replace(visible, '^[{_WHITE_SPACE}]+|[{_WHITE_SPACE}]+$', '', 'g') AS content
+    SELECT *, regexp_replace(line, '{_OUTER_SPACE}', '', 'g') AS content
     FROM (SELECT page_no, host, unnest(lines) AS line, generate_subscripts(lines, 1) AS line_no FROM cut)
 ), originals AS (
     SELECT DISTINCT cut.host, list(content ORDER BY line_no) FILTER (content <> '') AS contents
@@ -56,7 +59,10 @@ WITH hosted AS (
 SELECT page_id, host,
        if(count(line) > 0, coalesce(string_agg(line, chr(10) ORDER BY line_no) FILTER (NOT is_dropped), ''), NULL)
            AS text,
-       count(line)::INT AS n_lines, (count(*) FILTER (is_dropped))::INT AS n_dropped_lines
+       count(line)::INT AS n_lines, (count(*) FILTER (is_dropped))::INT AS n_dropped_lines,
+       (SELECT count(*) FROM originals WHERE originals.host IS NOT DISTINCT FROM cut.host) AS site_pages,
+       (SELECT greatest(0.01, 2 / count(*)) FROM originals WHERE originals.host IS NOT DISTINCT FROM cut.host)
+           AS site_max_share
 FROM cut LEFT JOIN judged USING (page_no)
 GROUP BY page_no, page_id, host
 """
