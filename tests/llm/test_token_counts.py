@@ -1,6 +1,5 @@
 """Prefix counts against encoding every prefix anew with the tokenizer's own library."""
 
-import os
 from collections import Counter
 from itertools import accumulate
 from pathlib import Path
@@ -15,6 +14,8 @@ from fluxloom.llm import queries, step_cache, token_counts
 from fluxloom.llm.prefix_counter import PrefixCounter
 from tests.llm.made_up import ODD_TEXTS, document, frame, kept_clashes, plan_of, prose, with_clashes, write_tables
 
+pytestmark = pytest.mark.usefixtures("tokenizer_dir")
+
 FRAGMENTS = (
     *"'re 'll 've 's 'r 'l ' e l the ing a 1 000 . ! = é ß 中 \U0001f600 <|endoftext|> <| |>".split(),
     *" \n\t\r\x1c\x85\xa0᠎ ​ 　",
@@ -22,8 +23,8 @@ FRAGMENTS = (
 
 
 @pytest.fixture(scope="module")
-def definition():
-    return Path(os.environ["TOKENIZER_DIR"], token_counts.DEFAULT_TOKENIZER).read_text(encoding="utf-8")
+def definition(tokenizer_dir):
+    return Path(tokenizer_dir, token_counts.DEFAULT_TOKENIZER).read_text(encoding="utf-8")
 
 
 @pytest.fixture(scope="module")
@@ -84,7 +85,7 @@ def test_truncation_keeps_the_longest_prefix_that_fits(spark):
 
 def test_a_tokenizer_that_alters_its_input_is_refused():
     with pytest.raises(ValueError, match="byte-level"):
-        PrefixCounter(Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text(encoding="utf-8"))
+        PrefixCounter(Path(tokenizer_dir, "word_bpe_49k.json").read_text(encoding="utf-8"))
 
 
 def test_no_rows_give_no_rows(spark):
