@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from fluxloom.llm.components import connected_components
-from fluxloom.llm.frames import ROW, document_key, lookup, packed, unpacked
+from fluxloom.llm.frames import ROW, document_key, fits_broadcast, lookup, packed, unpacked
 from fluxloom.llm.hamming_trie import TASK_FINGERPRINTS, link_fingerprints
 from fluxloom.llm.texts import per_value, utf8
 from fluxloom.session import checkpoint
@@ -64,20 +64,32 @@ def near_duplicate_groups(docs: DataFrame, settings: SimHash = SimHash()) -> Dat
 
     Null and empty texts share fingerprint 0, which links like any other. Repeated rows and ids each keep their
     row. A row without an id links too, and a group of only such rows has a null `component_id`. Other columns
-    are ignored, and no rows give no rows.
+    are ignored, and no rows give no rows. Every shingle of a very long text counts.
     """
     grouped = checkpoint(_grouped(docs, settings))
     smallest = grouped.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     return lookup(grouped, smallest, "root", salt_by="doc_id").select("doc_id", "fingerprint", "component_id")
 
 
+def _one_per_key(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("key").agg(F.min_by(ROW, F.to_json(F.col(ROW).dropFields("text"))).alias(ROW))
+
+
 def drop_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> DataFrame:
     """Exactly one row of each of the `near_duplicate_groups`, with all its columns: that with the smallest id.
 
-    Null ids come last. Rows that tie on the id are ranked by their content, so reruns keep the same one.
+    Null ids come last. Rows that tie on the id are ranked by their content, so reruns keep the same one. Losers and
+    repeated rows are found among the fingerprints, and while their keys fit a broadcast, only repeats are shuffled.
     """
-    rank = F.struct(F.isnull("doc_id"), "doc_id", "key")
-    keys = _grouped(docs, settings, document_key().alias("key")).groupBy("root").agg(F.min_by("key", rank).alias("key"))
-    first_copy = F.min_by(ROW, F.to_json(F.col(ROW).dropFields("text")))
-    rows = packed(docs, key=document_key()).groupBy("key").agg(first_copy.alias(ROW))
-    return unpacked(rows.join(keys, "key", "left_semi"))
+    keys = checkpoint(_grouped(docs, settings, document_key().alias("key")).groupBy("root", "doc_id", "key").count())
+    winners = keys.groupBy("root").agg(F.min_by("key", F.struct(F.isnull("doc_id"), "doc_id", "key")).alias("winner"))
+    judged = lookup(keys, winners, "root", salt_by="key").withColumn("stays", F.col("key") == F.col("winner"))
+    exceptions = checkpoint(judged.where("count > 1 OR NOT stays").select("key", "stays"))
+
+    rows, repeated = packed(docs, key=document_key()), exceptions.where("stays")
+    if not fits_broadcast(exceptions):
+        return unpacked(_one_per_key(rows).join(exceptions.where("NOT stays"), "key", "left_anti"))
+    kept = rows.join(F.broadcast(exceptions), "key", "left_anti")
+    if not repeated.isEmpty():
+        kept = kept.unionByName(_one_per_key(rows.join(F.broadcast(repeated), "key", "left_semi")))
+    return unpacked(kept)

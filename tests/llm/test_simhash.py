@@ -119,7 +119,9 @@ def test_one_shingle_is_hashed_as_spark_hashes_it(spark):
     assert spark.range(1).select(own == by_spark).first()[0]
 
 
-def test_exactly_one_row_of_each_group_stays(spark, corpus):
+@pytest.mark.parametrize("are_losers_few", [True, False])
+def test_exactly_one_row_of_each_group_stays(spark, corpus, monkeypatch, are_losers_few):
+    monkeypatch.setattr(simhash, "fits_broadcast", lambda _: are_losers_few)
     expected, groups = expected_groups(corpus)
     kept = simhash.drop_near_duplicates(with_clashes(frame(spark, corpus))).collect()
     assert Counter((min(groups[plain_fingerprint(row.text)]), row.doc_id) for row in kept) == Counter(
