@@ -72,6 +72,8 @@ def site_boilerplate(spark: SparkSession, tables: str) -> DataFrame:
     pages = read_corpus_table(spark, tables, "pages").select(
         "page_id", line_dedup.host_of(F.col("url")).alias("host"), line_dedup.visible_text(F.col("html")).alias("text")
     )
+    # Lines are counted in one pass and dropped in another, and the markup is to be parsed only once.
+    pages = checkpoint(pages)
     return line_dedup.strip_boilerplate(pages, F.col("host"), F.col("page_id"), HOST_BOILERPLATE, with_counts=True)
 
 
