@@ -38,21 +38,30 @@ def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the smallest id, of each group of SimHash near duplicates, repeated rows included."""
+    """Keep one row, that with the smallest id, of each group of SimHash near duplicates, repeated rows included.
+
+    Null and empty texts form one group, and rows that tie on the id are ranked by their content.
+    """
     return simhash.drop_near_duplicates(docs)
 
 
 def remove_benchmark_overlap(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of the table `benchmark`. Null and empty texts hold none."""
+    """Drop documents that hold a passage of the table `benchmark`, or a whole item of five words or more.
+
+    Null and empty texts hold none. Repeated rows share their fate, and rows that tie on the id are judged apart.
+    """
     return decontamination.drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw a mix of as many words as are left, its sources weighing 1, 2, 3, 1, ... and a null source coming last.
 
-    A document has a row for each `epoch` that reads it, with the `n_words` read; one without words has none.
+    A document has a row for each `epoch` that reads it, with the `n_words` read; one without words has none. Repeated
+    rows each count, and rows that tie on the id are ordered by their text. Weights are dealt over the sources of the
+    table `documents`, so a source that earlier stages emptied shifts no other's.
     """
-    mixed = mixing.mix_documents(docs, mixing.cycling_weights(docs))
+    sources = read_corpus_table(spark, sf_dir, "documents").select("source").union(docs.select("source"))
+    mixed = mixing.mix_documents(docs, mixing.cycling_weights(sources))
     return mixed.withColumn("n_chars", F.length("text").cast("long"))
 
 
