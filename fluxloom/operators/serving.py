@@ -45,12 +45,13 @@ def spans_within(asked: DataFrame, first_day: date, last_day: date) -> DataFrame
 
     However long a span is, it then costs no more than the stored history.
     """
+    first, last = (F.lit(day.isoformat()).cast("date") for day in (first_day, last_day))
     return (
         asked.where("reason IS NULL")
         .select(SPAN_KEY)
         .distinct()
-        .withColumn("read_from", F.greatest("span_start", midnight(F.lit(first_day))))
-        .withColumn("read_to", F.least("span_end", _last_second(F.lit(last_day))))
+        .withColumn("read_from", F.greatest("span_start", midnight(first)))
+        .withColumn("read_to", F.least("span_end", _last_second(last)))
     )
 
 
