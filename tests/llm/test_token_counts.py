@@ -83,7 +83,7 @@ def test_truncation_keeps_the_longest_prefix_that_fits(spark):
     assert kept_clashes(rows)
 
 
-def test_a_tokenizer_that_alters_its_input_is_refused():
+def test_a_tokenizer_that_alters_its_input_is_refused(tokenizer_dir):
     with pytest.raises(ValueError, match="byte-level"):
         PrefixCounter(Path(tokenizer_dir, "word_bpe_49k.json").read_text(encoding="utf-8"))
 
