@@ -16,7 +16,7 @@ import re
 import unicodedata
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import cache, partial, reduce
+from functools import partial, reduce
 from itertools import groupby
 from string import punctuation
 
@@ -93,17 +93,14 @@ def _character_ranges(categories: str) -> str:
     return "".join(f"{run[0]}-{run[-1]}" for run in members)
 
 
-@cache
-def _word_breaks() -> re.Pattern:
-    """Captures a character of an unspaced script, or matches punctuation or white space beyond ASCII."""
-    separator = rf"[\x85{_character_ranges('PZ')}]"
-    return re.compile(f"{separator}|([{_UNSPACED_SCRIPTS}][{_character_ranges('M')}]*)")
+# Matches punctuation or white space beyond ASCII, or captures a character of an unspaced script.
+_WORD_BREAKS = re.compile(rf"[\x85{_character_ranges('PZ')}]|([{_UNSPACED_SCRIPTS}][{_character_ranges('M')}]*)")
 
 
 def _words(data: bytes) -> list[bytes]:
     text = data.decode(errors="replace").lower()
     if data.translate(None, _LATIN_BYTES):
-        text = _word_breaks().sub(r" \1 ", text)
+        text = _WORD_BREAKS.sub(r" \1 ", text)
     return text.encode().translate(_PUNCTUATION_TO_SPACE).split()
 
 

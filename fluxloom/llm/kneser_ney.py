@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from fluxloom.llm.frames import least_frequent_count
 from fluxloom.llm.ngram_shards import Shard
-from fluxloom.llm.ngram_shuffle import MAX_CODES, Batches, Codebook, Shuffler
+from fluxloom.llm.ngram_shuffle import MAX_CODES, Batches, Shuffler
 from fluxloom.llm.ngrams import END, Counts, Grams, distinct_words, keys_of, token_run
 from fluxloom.llm.texts import slices_of, utf8
 from fluxloom.session import checkpoint, scratch_folder
@@ -126,7 +126,7 @@ def _plan_shuffle(texts: DataFrame, shard_tokens: int) -> Shuffler:
     words = checkpoint(per_chunk.groupBy("word").agg(F.sum("n").alias("n")))
     n_tokens = words.agg(F.sum("n")).first()[0] or 0
     frequent = words.where(F.col("n") >= least_frequent_count(words, "n", MAX_CODES)).toArrow()
-    codebook = Codebook(frequent.sort_by([("n", "descending")])["word"].to_numpy().view(np.uint64))
+    codebook = {"frequent": frequent.sort_by([("n", "descending")])["word"].to_numpy().view(np.uint64)}
     return Shuffler(context.broadcast(codebook), max(ceil(n_tokens / shard_tokens), context.defaultParallelism))
 
 

@@ -32,7 +32,7 @@ FAN_OUT = 1024
 _CODE_BYTES = 3
 _SLOTS_PER_CODE = 4
 _LARGE_COUNT = 255
-_HEADER = struct.Struct("<BBI")
+_HEADER = "<BBI"
 # From so many n-grams on, it pays to let each byte of a code have statistics of its own.
 _LARGE_BLOCK = 1000
 
@@ -85,7 +85,7 @@ class Codebook:
         for start, end in pairwise(bounds):
             own, rest = planes[:, start:end], grams.cells[:, start:end].T[in_full[:, start:end].T].tobytes()
             stream = compressor.compressobj(own.size + len(rest))
-            block = [_HEADER.pack(grams.order, len(planes), end - start)]
+            block = [struct.pack(_HEADER, grams.order, len(planes), end - start)]
             for part in own if end - start >= _LARGE_BLOCK else [own]:
                 block += [stream.compress(part.tobytes()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
             yield b"".join([*block, stream.compress(rest), stream.flush()])
@@ -94,8 +94,8 @@ class Codebook:
         """The n-grams of some blocks of one order."""
         decompressor, planes, rests = zstandard.ZstdDecompressor(), [], []
         for block in blocks:
-            order, n_planes, n_grams = _HEADER.unpack_from(block)
-            content = decompressor.decompress(block[_HEADER.size :])
+            order, n_planes, n_grams = struct.unpack_from(_HEADER, block)
+            content = decompressor.decompress(block[struct.calcsize(_HEADER) :])
             planes.append(np.frombuffer(content, np.uint8, n_planes * n_grams).reshape(n_planes, n_grams))
             rests.append(content[n_planes * n_grams :])
         sizes = [own.shape[1] for own in planes]
@@ -112,9 +112,15 @@ class Codebook:
 class Shuffler:
     """Sends n-grams to `n_shards` tasks, with a broadcast `Codebook`."""
 
-    codebook: Broadcast
+    shared: Broadcast
+    """Holds the codebook's `frequent` words as plain data, which a worker can load without this package."""
     n_shards: int
 
+    @property
+    def codebook(self) -> Codebook:
+        """Built once per worker, which keeps a broadcast value from task to task."""
+        return self.shared.value.setdefault("codebook", Codebook(self.shared.value["frequent"]))
+
     def to_shards(self, rows: DataFrame, source: Source) -> DataFrame:
         """Shuffle the n-grams that `source` finds in each partition. Partition i of the result is shard i."""
         stride = 1
@@ -129,14 +135,14 @@ class Shuffler:
     def received(self, batches: Batches) -> Iterator[Grams]:
         """The distinct n-grams that were sent to this task, if any, in the order of their keys."""
         if blocks := [block for batch in batches for block in batch["block"].to_pylist()]:
-            grams = self.codebook.value.unpack(blocks)
+            grams = self.codebook.unpack(blocks)
             keys = keys_of(grams.tokens)
             grams, _ = grams.added_up(keys, _ranking(keys))
             yield grams
 
     def _send(self, source: Source, stride: int, batches: Batches) -> Batches:
         """Send each n-gram to one of the `stride` neighbouring tasks among which its shard lies."""
-        codebook, own_place = self.codebook.value, TaskContext.get().partitionId() % stride
+        codebook, own_place = self.codebook, TaskContext.get().partitionId() % stride
         for grams in source(batches):
             keys = keys_of(grams.tokens)
             # A single sort, by task, first word and key, also makes neighbours of equal n-grams.
