@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from fluxloom.llm.frames import least_frequent_count
 from fluxloom.llm.ngram_shards import Shard
 from fluxloom.llm.ngram_shuffle import MAX_CODES, Batches, Shuffler
-from fluxloom.llm.ngrams import END, Counts, Grams, distinct_words, keys_of, token_run
+from fluxloom.llm.ngrams import END, Counts, Grams, hashed_words, keys_of, token_run
 from fluxloom.llm.texts import slices_of, utf8
 from fluxloom.session import checkpoint, scratch_folder
 from fluxloom.sources.folders import exists, read_json, write_json
@@ -40,9 +40,10 @@ SHARD_TOKENS = 1_000_000
 # The discounts for counts of one, two and more where an order's counts are too few or too odd to estimate them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
-# A task turns so many bytes of text into n-grams at a time, and into words.
+# A task turns so many bytes of text at a time into n-grams, into word counts, and for those into hashes.
 CHUNK_BYTES = 6 * 2**20
 _WORD_CHUNK_BYTES = 32 * 2**20
+_HASHED_BYTES = 2**19
 
 # What each shard adds to the `Tally` of its order is written beside the shards, as this order.
 _TALLIES = 0
@@ -112,8 +113,8 @@ def chunks_of(batches: Batches, n_bytes: int = CHUNK_BYTES) -> Batches:
 def _repeated_words(batches: Batches) -> Batches:
     """Each word that a chunk repeats, with its count. All its other tokens are counted as if they were `END`."""
     for chunk in chunks_of(batches, _WORD_CHUNK_BYTES):
-        hashes, words, _ = distinct_words(chunk["text"])
-        counts = np.bincount(words, minlength=len(hashes))
+        words = np.concatenate([hashed_words(some["text"])[0] for some in chunks_of([chunk], _HASHED_BYTES)])
+        hashes, counts = np.unique(words, return_counts=True)
         hashes, counts = hashes[counts > 1], counts[counts > 1]
         others = len(words) + len(chunk) - counts.sum()
         yield pa.record_batch({"word": np.append(hashes, END).view(np.int64), "n": np.append(counts, others)})

@@ -44,7 +44,7 @@ def _ranking(keys: np.ndarray) -> np.ndarray:
     """`keys.argsort()`, at twice the speed: positions ride in the keys' last bits, and a second sort settles those."""
     last_bits = np.uint64(2 ** len(keys).bit_length() - 1)
     nearly = (np.sort(keys & ~last_bits | np.arange(len(keys), dtype=np.uint64)) & last_bits).view(np.int64)
-    return nearly[keys[nearly].argsort(kind="stable")]
+    return nearly.take(keys.take(nearly, mode="clip").argsort(kind="stable"))
 
 
 @dataclass(frozen=True, eq=False)
@@ -136,8 +136,7 @@ class Shuffler:
         """The distinct n-grams that were sent to this task, if any, in the order of their keys."""
         if blocks := [block for batch in batches for block in batch["block"].to_pylist()]:
             grams = self.codebook.unpack(blocks)
-            keys = keys_of(grams.tokens)
-            grams, _ = grams.added_up(keys, _ranking(keys))
+            grams = grams.added_up(_ranking(keys_of(grams.tokens)))
             yield grams
 
     def _send(self, source: Source, stride: int, batches: Batches) -> Batches:
@@ -147,8 +146,8 @@ class Shuffler:
             keys = keys_of(grams.tokens)
             # A single sort, by task, first word and key, also makes neighbours of equal n-grams.
             by_task_and_word = keys % self.n_shards // stride % FAN_OUT << CODE_BITS | codebook.codes(grams.tokens[0])
-            grams, keys = grams.added_up(keys, _ranking(by_task_and_word << 34 | keys >> 30))
-            tasks = (keys % self.n_shards // stride * stride + own_place).astype(np.int32)
+            grams = grams.added_up(_ranking(by_task_and_word << 34 | keys >> 30))
+            tasks = (keys_of(grams.tokens) % self.n_shards // stride * stride + own_place).astype(np.int32)
             firsts = np.flatnonzero(np.diff(tasks, prepend=-1))
             blocks = pa.array(codebook.pack(grams, np.append(firsts, len(tasks))), pa.binary())
             yield pa.record_batch({"task": tasks[firsts], "block": blocks})

@@ -13,12 +13,16 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 
 from fluxloom.llm.texts import running_total, word_hashes
 
 BEGIN, END = np.uint64(1), np.uint64(2)
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+# Words of up to so many bytes are hashed side by side, eight bytes a step. The few longer ones are hashed one by one.
+_SHORT_WORD = 32
+_FIRST_BYTES = np.array([2 ** (8 * n) - 1 for n in range(9)], np.uint64)
 
 
 class Counts(NamedTuple):
@@ -35,28 +39,45 @@ class Counts(NamedTuple):
     """How many of those have an adjusted count of three or more; the two fields before, of one and of two."""
 
 
-def distinct_words(texts: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The hashes of the texts' distinct words, which of them each word is, and each text's number of words."""
-    pieces = pc.ascii_split_whitespace(pc.ascii_lower(texts.cast(pa.binary()).view(pa.string())))
-    coded = pieces.flatten().view(pa.binary()).dictionary_encode()
-    # White space at either end of a text leaves an empty piece.
-    is_word = pc.binary_length(pieces.flatten()).to_numpy() > 0
-    n_words = np.diff(running_total(is_word)[pieces.offsets.to_numpy()])
-    return word_hashes(coded.dictionary.to_numpy(zero_copy_only=False)), coded.indices.to_numpy()[is_word], n_words
+def _hashes_of(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each of some stretches of bytes, all of which end at least seven bytes before `data` does."""
+    eight_from = sliding_window_view(data, 8).view("<u8")[:, 0]
+
+    def absorbed(so_far: np.ndarray, at: np.ndarray, n_left: np.ndarray) -> np.ndarray:
+        return extended(extended(so_far, eight_from[at] & _FIRST_BYTES.take(n_left, mode="clip")), END)
+
+    hashes = absorbed(lengths.view(np.uint64) * _MULTIPLIER, starts, lengths)
+    for n_done in range(8, _SHORT_WORD, 8):
+        longer = np.flatnonzero(lengths > n_done)
+        hashes[longer] = absorbed(hashes[longer], starts[longer] + n_done, lengths[longer] - n_done)
+    longest = np.flatnonzero(lengths > _SHORT_WORD)
+    hashes[longest] = word_hashes([data[starts[word] :][: lengths[word]] for word in longest])
+    return hashes
+
+
+def hashed_words(texts: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every word of the texts, one text after the other, and each text's number of words."""
+    lowered = pc.ascii_lower(texts.cast(pa.binary()).view(pa.string())).view(pa.binary())
+    data = np.frombuffer(b" ".join([b"", *lowered.to_pylist(), b" " * 8]), np.uint8)
+    is_space = (data == ord(" ")) | ((data >= ord("\t")) & (data <= ord("\r")))
+    starts, ends = (np.flatnonzero(is_space[1:] != is_space[:-1]) + 1).reshape(-1, 2).T
+    n_before = np.searchsorted(starts, running_total(pc.binary_length(lowered).to_numpy() + 1))
+    return _hashes_of(data, starts, ends - starts), np.diff(n_before)
 
 
 def token_run(texts: pa.BinaryArray, order: int) -> np.ndarray:
     """The tokens of all texts, one text after the other."""
-    hashes, words, n_words = distinct_words(texts)
+    words, n_words = hashed_words(texts)
     tokens = np.full(len(words) + order * len(texts), BEGIN)
-    tokens[np.arange(len(words)) + np.repeat(order * np.arange(1, len(texts) + 1) - 1, n_words)] = hashes[words]
+    tokens[np.arange(len(words)) + np.repeat(order * np.arange(1, len(texts) + 1) - 1, n_words)] = words
     tokens[np.cumsum(n_words + order) - 1] = END
     return tokens
 
 
 def extended(keys: np.ndarray | np.uint64, tokens: np.ndarray) -> np.ndarray:
     """The keys of n-grams, from those of their first n - 1 tokens (0 for none) and their last token."""
-    mixed = (keys ^ tokens) * _MULTIPLIER
+    mixed = keys ^ tokens
+    mixed *= _MULTIPLIER
     mixed ^= mixed >> 32
     return mixed
 
@@ -80,9 +101,11 @@ class Grams(NamedTuple):
     @classmethod
     def in_run(cls, tokens: np.ndarray, order: int) -> Grams:
         """One occurrence of the n-gram that ends in each token of a `token_run`."""
-        ends = np.flatnonzero(tokens != BEGIN)
-        rows = [tokens[ends - back] for back in reversed(range(order))]
-        return cls(order, np.stack([*rows, np.ones_like(rows[0])]))
+        starts = np.flatnonzero(tokens != BEGIN) - (order - 1)
+        cells = np.ones((order + 1, len(starts)), np.uint64)
+        for place in range(order):
+            tokens[place:].take(starts, out=cells[place], mode="clip")
+        return cls(order, cells)
 
     @property
     def tokens(self) -> np.ndarray:
@@ -101,15 +124,21 @@ class Grams(NamedTuple):
     def is_padded(self) -> np.ndarray:
         return (self.tokens[1:2] == BEGIN).any(axis=0)
 
-    def added_up(self, keys: np.ndarray, ranking: np.ndarray) -> tuple[Grams, np.ndarray]:
-        """Add up neighbours with equal keys in the order of a ranking. Also returns the keys that are left."""
-        ranked = keys[ranking]
-        lasts = np.flatnonzero(np.append(ranked[1:] != ranked[:-1], True)[: len(keys)])
-        cells = np.empty((len(self.cells), len(lasts)), np.uint64)
-        cells[: self.order] = self.tokens.take(ranking[lasts], axis=1)
+    def added_up(self, ranking: np.ndarray) -> Grams:
+        """Add up equal n-grams that are neighbours in the order of a ranking."""
+        ranked, is_repeat = self.tokens.take(ranking, axis=1, mode="clip"), np.zeros(len(ranking), bool)
+        is_repeat[1:] = (ranked[:, 1:] == ranked[:, :-1]).all(axis=0)
+        firsts, repeats = np.flatnonzero(~is_repeat), np.flatnonzero(is_repeat)
+        cells = np.zeros((len(self.cells), len(firsts)), np.uint64)
+        ranked.take(firsts, axis=1, out=cells[: self.order], mode="clip")
+        sum_of_repeat, firsts, repeats = repeats - np.arange(1, len(repeats) + 1), ranking[firsts], ranking[repeats]
         for sums, counts in zip(cells[self.order :], self.cells[self.order :]):
-            sums[:] = np.diff(counts[ranking].cumsum()[lasts], prepend=np.uint64(0)) if counts.any() else 0
-        return Grams(self.order, cells), ranked[lasts]
+            if highest := counts.max(initial=0):
+                # Counts are read in random order, and in their narrowest type they stay in the processor's cache.
+                narrow = counts.astype(np.min_scalar_type(highest))
+                sums[:] = narrow.take(firsts)
+                np.add.at(sums, sum_of_repeat, narrow.take(repeats).astype(np.uint64))
+        return Grams(self.order, cells)
 
     def shortened(self) -> Iterator[Grams]:
         """What distinct, fully counted n-grams add to the order below: to their ends, and to their beginnings."""
