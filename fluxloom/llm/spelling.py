@@ -8,10 +8,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fluxloom.llm.frames import lookup
+from fluxloom.llm.frames import attach, document_key, fits_broadcast, lookup, packed, unpacked
 from fluxloom.llm.part_enum import PartEnum, near_pairs
 from fluxloom.session import checkpoint
 
@@ -33,6 +33,17 @@ class Spelling:
         if self.min_length < 1 or self.min_ratio <= 1:
             raise ValueError("words need a letter, and a form must be more frequent than its variants")
 
+    @property
+    def pattern(self) -> Column:
+        """Matches the runs of letters that are long enough."""
+        return F.lit(f"[{self.letters}]{{{self.min_length},}}")
+
+
+def _lowered(run: Column) -> Column:
+    """Lower-case only A-Z. On ASCII, the much faster `lower` does the same."""
+    of_ascii = F.when(F.length(run) == F.octet_length(run), F.lower(run))
+    return of_ascii.otherwise(F.translate(run, ascii_uppercase, ascii_lowercase))
+
 
 def letter_runs(docs: DataFrame, settings: Spelling = Spelling()) -> DataFrame:
     """The `doc_id` and `word` of every maximal run of letters that is long enough, with only A-Z lower-cased.
@@ -40,13 +51,8 @@ def letter_runs(docs: DataFrame, settings: Spelling = Spelling()) -> DataFrame:
     Texts are read whole, however long. A null or empty one has no runs, a null id is carried along, and repeated rows
     each give theirs. Other columns are ignored.
     """
-    runs = F.regexp_extract_all("text", F.lit(f"[{settings.letters}]{{{settings.min_length},}}"), 0)
-    run = F.col("run")
-    # On ASCII, the much faster `lower` does the same.
-    lowered = F.when(F.length(run) == F.octet_length(run), F.lower(run))
-    return docs.select("doc_id", F.explode(runs).alias("run")).select(
-        "doc_id", lowered.otherwise(F.translate(run, ascii_uppercase, ascii_lowercase)).alias("word")
-    )
+    runs = docs.select("doc_id", F.explode(F.regexp_extract_all("text", settings.pattern, 0)).alias("run"))
+    return runs.select("doc_id", _lowered(F.col("run")).alias("word"))
 
 
 def _roots(forms: DataFrame) -> DataFrame:
@@ -80,3 +86,46 @@ def group_variants(occurrences: DataFrame, settings: Spelling = Spelling()) -> D
     roots = _roots(formed.where("form IS NOT NULL").select("word", F.col("form").alias("root")))
     rooted = formed.join(roots, "word", "left").fillna(0, ["n_near"])
     return rooted.select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
+
+
+def _cased_like(root: Column, run: Column) -> Column:
+    """The root in capitals if the run is, or with a first capital if the run has one. Only A-Z have a case."""
+    raised = F.translate(root, ascii_lowercase, ascii_uppercase)
+    capitalised = F.concat(F.left(raised, F.lit(1)), F.substr(root, F.lit(2)))
+    in_capitals = run.rlike("[A-Z]") & ~run.rlike("[a-z]")
+    return F.when(in_capitals, raised).when(run.rlike("^[A-Z]"), capitalised).otherwise(root)
+
+
+def _edited(text: Column, edits: Column, settings: Spelling) -> Column:
+    """The text with the `root` of each of the sorted `edits` in place of its run, in time linear in its length."""
+
+    def since_last_edit(edit: Column, number: Column) -> Column:
+        n_untouched = edit["at"] - F.coalesce(F.get(edits, number - 1)["at"] + 1, F.lit(0))
+        return F.array_append(F.array_repeat(F.lit(None).cast("string"), n_untouched), edit["root"])
+
+    roots, runs = F.flatten(F.transform(edits, since_last_edit)), F.regexp_extract_all(text, settings.pattern, 0)
+    words = F.zip_with(roots, runs, lambda root, run: F.coalesce(root, run))
+    pieces = F.zip_with(F.split(text, settings.pattern), words, lambda gap, word: F.concat_ws("", gap, word))
+    return F.array_join(pieces, "")
+
+
+def respell(docs: DataFrame, groups: DataFrame, settings: Spelling = Spelling()) -> DataFrame:
+    """Write each variant in the whole `text` of `docs` (doc_id, text) as its root, and count those in `n_respelt`.
+
+    `groups` are rows of `group_variants`, each word once. A rare word is taken for a variant even if it is right, so
+    leave out those that must stay. Capitals carry over, and all else in a text stays as it is. Null and empty texts
+    and null ids stay too, and repeated rows each keep their row. Other columns stay unless they are named like a
+    result, and no rows give no rows. Texts are shuffled only if their edits are too many to broadcast.
+    """
+    variants = checkpoint(groups.where("word != root").select("word", "root"))
+    rows, run, text = packed(docs, key=document_key(), text=F.col("text")), F.col("run"), F.col("text")
+    runs = rows.select("key", F.posexplode(F.regexp_extract_all(text, settings.pattern, 0)).alias("at", "run"))
+    found = attach(runs.withColumn("word", _lowered(run)), variants, "word", salt_by=F.struct("key", "at"), how="inner")
+    edit = F.struct("at", _cased_like(F.col("root"), run).alias("root"))
+    edits = checkpoint(found.groupBy("key").agg(F.sort_array(F.collect_set(edit)).alias("edits")))
+    results = {
+        "text": F.when(F.isnull("edits"), text).otherwise(_edited(text, F.col("edits"), settings)),
+        "n_respelt": F.coalesce(F.array_size("edits"), F.lit(0)).cast("long"),
+    }
+    joined = rows.join(F.broadcast(edits) if fits_broadcast(edits) else edits, "key", "left")
+    return unpacked(joined.withColumns(results), *results)
