@@ -16,12 +16,13 @@ from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fluxloom.llm.kneser_ney import LanguageModel, chunks_of
-from fluxloom.llm.ngram_shards import Shard
+from fluxloom.llm.ngram_shards import Extract, Shard
 from fluxloom.llm.ngram_shuffle import Batches
 from fluxloom.llm.ngrams import BEGIN, END, Counts, extended, token_run
 from fluxloom.llm.texts import flat_map, map_rows, utf8
@@ -113,6 +114,13 @@ def _score_mapped(texts: DataFrame, model: LanguageModel, schema: str) -> DataFr
     return texts.mapInArrow(score, schema)
 
 
+def _compressed(chunk: pa.RecordBatch) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, chunk.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+        writer.write_batch(chunk)
+    return sink.getvalue().to_pybytes()
+
+
 def _answer(rows: Iterator[tuple]) -> Iterator[tuple]:
     """Replace each chunk's keys by an extract of their shard, which comes just before them if it has any n-gram."""
     for _, same_shard in groupby(rows, lambda row: row[:2]):
@@ -121,31 +129,39 @@ def _answer(rows: Iterator[tuple]) -> Iterator[tuple]:
             if chunk is None:
                 shard = Shard.parse(content)
             else:
-                yield order, number, chunk, shard.extract(np.frombuffer(content, np.uint64)).to_bytes()
+                extract = Extract.from_shard(shard, np.frombuffer(content, np.uint64))
+                yield order, number, chunk, zstandard.compress(extract.to_bytes(), 1)
 
 
 def _score_routed(texts: DataFrame, model: LanguageModel, schema: str) -> DataFrame:
-    """A chunk asks for each of its keys once, so the shards of frequent n-grams get no more than the others."""
+    """A chunk asks for each of its keys once, so the shards of frequent n-grams get no more than the others.
 
-    def tokenise(batches: Batches) -> Batches:
-        for chunk in chunks_of(batches):
-            doc_ids = pa.ListArray.from_arrays([0, len(chunk)], chunk["doc_id"])
-            yield pa.record_batch({"doc_ids": doc_ids, "tokens": [token_run(chunk["text"], model.order).tobytes()]})
+    It waits for the answers as compressed text, which is much smaller than its tokens.
+    """
 
-    def ask(chunk: int, tokens: bytes) -> Iterator[tuple]:
-        for order, number, _, keys in _keys_by_shard(model, np.frombuffer(tokens, np.uint64)):
+    def compress(batches: Batches) -> Batches:
+        return (pa.record_batch({"texts": [_compressed(chunk)]}) for chunk in chunks_of(batches))
+
+    def tokenise(compressed: bytes) -> tuple[pa.Array, np.ndarray]:
+        chunk = pa.ipc.open_stream(compressed).read_next_batch()
+        return chunk["doc_id"], token_run(chunk["text"], model.order)
+
+    def ask(chunk: int, compressed: bytes) -> Iterator[tuple]:
+        for order, number, _, keys in _keys_by_shard(model, tokenise(compressed)[1]):
             yield order, number, chunk, np.unique(keys).tobytes()
 
     def score(chunk: pa.Table, answers: pa.Table) -> pa.Table:
-        shards = {(row["order"], row["shard"]): Shard.parse(row["content"]) for row in answers.to_pylist()}
-        doc_ids, tokens = chunk["doc_ids"][0].values, np.frombuffer(chunk["tokens"][0].as_py(), np.uint64)
-        return pa.table(_score(model, lambda *place: shards[place], doc_ids, tokens))
+        contents = {(row["order"], row["shard"]): row["content"] for row in answers.to_pylist()}
+
+        def open_extract(order: int, number: int) -> Shard:
+            return Extract.parse(zstandard.decompress(contents[order, number]))
+
+        return pa.table(_score(model, open_extract, *tokenise(chunk["texts"][0].as_py())))
 
-    tokenised = texts.mapInArrow(tokenise, f"doc_ids array<{texts.dtypes[0][1]}>, tokens binary")
-    chunks = checkpoint(tokenised.withColumn("chunk", F.monotonically_increasing_id()))
+    chunks = checkpoint(texts.mapInArrow(compress, "texts binary").withColumn("chunk", F.monotonically_increasing_id()))
     files = texts.sparkSession.read.load(model.path, "binaryFile")
     stored = files.where("order > 0").select("order", "shard", "content")
-    asked = flat_map(chunks.select("chunk", "tokens"), ask, _ROUTED).unionByName(stored, allowMissingColumns=True)
+    asked = flat_map(chunks.select("chunk", "texts"), ask, _ROUTED).unionByName(stored, allowMissingColumns=True)
     in_order = asked.repartition("order", "shard").sortWithinPartitions("order", "shard", F.asc_nulls_first("chunk"))
     answers = map_rows(in_order, _answer, _ROUTED)
     return chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(score, schema)

@@ -83,7 +83,17 @@ class Shard(NamedTuple):
         """The row of `records` for each key."""
         return (self._find(keys) & self.record_mask).view(np.int64)
 
-    def extract(self, keys: np.ndarray) -> Shard:
-        """A shard that knows only these distinct, sorted keys, and knows the same of them."""
-        rows = self.record_numbers(keys)
-        return Shard.of(keys[rows > 0], self.records[rows[rows > 0]].T)
+
+class Extract(Shard):
+    """What a shard knows of some keys, without the keys: an entry is only a record's number, in the keys' order."""
+
+    @classmethod
+    def from_shard(cls, shard: Shard, keys: np.ndarray) -> Extract:
+        """The extract for distinct, sorted keys."""
+        rows = shard.record_numbers(keys)
+        is_used = np.bincount(rows, minlength=len(shard.records)) > 0
+        return cls(shard.records[is_used], (is_used.cumsum() - 1).astype(np.uint64)[rows])
+
+    def record_numbers(self, keys: np.ndarray) -> np.ndarray:
+        """The row of `records` for each of the same keys, in any order and however often."""
+        return self.entries[np.unique(keys, return_inverse=True)[1]].view(np.int64)
