@@ -65,12 +65,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
-def write_json(spark: SparkSession, path: str, content: Any) -> None:
+def write_json(spark: SparkSession, path: str, content: Any, indent: int | None = 2) -> None:
     """Write one small JSON file, creating its folder."""
     file_system, location = _resolve(spark, path)
     stream = file_system.create(location, True)
     try:
-        stream.write(json.dumps(content, indent=2).encode())
+        stream.write(json.dumps(content, indent=indent).encode())
     finally:
         stream.close()
 
