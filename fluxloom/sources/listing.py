@@ -14,14 +14,15 @@ from fluxloom.functions.clock import from_instant
 from fluxloom.sources.folders import absolute_path
 
 
-def _plain(uri: Column) -> Column:
+def plain_path(uri: Column) -> Column:
+    """A file's URI as a path: absolute, unescaped and without the file system's name."""
     escaped = F.regexp_replace(uri, "^[^:/]+:(//[^/]*)?", "")
     return F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
 
 
 def file_path() -> Column:
-    """The `path` of the file that a row is read from: absolute, unescaped and without the file system's name."""
-    return _plain(F.col("_metadata.file_path")).alias("path")
+    """The plain `path` of the file that a row is read from."""
+    return plain_path(F.col("_metadata.file_path")).alias("path")
 
 
 def file_time() -> Column:
@@ -32,7 +33,7 @@ def file_time() -> Column:
 def listed_files(scan: DataFrame) -> DataFrame:
     """The `path` of every file of a scan. They come from its own listing, so the folder is not listed again."""
     uris = pa.table({"uri": pa.array(scan.inputFiles(), pa.string())})
-    return scan.sparkSession.createDataFrame(uris).select(_plain(F.col("uri")).alias("path"))
+    return scan.sparkSession.createDataFrame(uris).select(plain_path(F.col("uri")).alias("path"))
 
 
 def path_within(spark: SparkSession, folder: str) -> Column:
