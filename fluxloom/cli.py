@@ -29,12 +29,13 @@ from fluxloom.plans import (
     series,
     serving,
     training,
+    tree_pipeline,
 )
 from fluxloom.session import build_session
 from fluxloom.streaming import ingest, live, monitoring, windows
 
 DATA_MODULES = (feed, landing, collection, serving, datasets, series, samples)
-MODEL_MODULES = (training, linear, forecasts, publishing, evaluation, chain)
+MODEL_MODULES = (training, linear, tree_pipeline, forecasts, publishing, evaluation, chain)
 STREAM_MODULES = (ingest, windows, live, monitoring)
 
 

@@ -1,4 +1,4 @@
-"""Linear models as Spark ML pipelines, whose stages are plain column expressions and so run in the JVM.
+"""Linear and tree models as Spark ML pipelines, whose stages are plain column expressions and so run in the JVM.
 
 A pipeline reads the array `inputs`, a window of log flux. It adds `fitted`, the model's results in log flux, and
 `predicted`, the same kept within a range. It is saved and loaded like any other `PipelineModel`.
@@ -16,9 +16,9 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fluxloom.functions.arrays import dot, numbers, once
+from fluxloom.functions.arrays import added_up, dot, numbers, once
 from fluxloom.models.forecaster import Forecaster, Scaler
-from fluxloom.models.regressors import BoundedMap, LinearMap
+from fluxloom.models.regressors import BoundedMap, LinearMap, Regressor, TreeEnsemble
 
 
 class ArrayStage(Transformer, HasInputCol, HasOutputCol, DefaultParamsReadable, DefaultParamsWritable):
@@ -74,6 +74,32 @@ class LinearHead(ArrayStage):
         return once(values, lambda inputs: F.zip_with(weights, bias, lambda row, own: own + dot(row, inputs)))
 
 
+class TreeHead(ArrayStage):
+    """The sum of the leaves that an input reaches in the trees of a `TreeEnsemble`, as a single result.
+
+    The trees are arrays that one fold walks, so the expression is the same size however many there are.
+    """
+
+    roots = Param(Params._dummy(), "roots", "the first node of each tree", TypeConverters.toListInt)
+    features = Param(Params._dummy(), "features", "the position that each node tests", TypeConverters.toListInt)
+    values = Param(Params._dummy(), "values", "each node's threshold or leaf value", TypeConverters.toListFloat)
+    children = Param(Params._dummy(), "children", "each node's right and left child", TypeConverters.toListInt)
+    depth = Param(Params._dummy(), "depth", "the most splits above any leaf", TypeConverters.toInt)
+
+    def apply(self, values: Column) -> Column:
+        whole_numbers = (self.roots, self.features, self.children)
+        roots, features, children = (numbers(self.getOrDefault(param), "int") for param in whole_numbers)
+        value_of, levels = numbers(self.getOrDefault(self.values)), numbers(range(self.getOrDefault(self.depth)))
+
+        def leaf_sum(inputs: Column) -> Column:
+            def descend(node: Column, _: Column) -> Column:
+                return children[2 * node + F.when(inputs[features[node]] <= value_of[node], 1).otherwise(0)]
+
+            return F.array(added_up(F.transform(roots, lambda root: value_of[F.aggregate(levels, root, descend)])))
+
+        return once(values, leaf_sum)
+
+
 class Clipper(ArrayStage):
     """Keeps every value between a lowest and a highest one."""
 
@@ -84,25 +110,44 @@ class Clipper(ArrayStage):
         return F.transform(values, lambda value: F.least(F.greatest(value, lowest), highest))
 
 
+def _head_of(regressor: Regressor, **columns: str) -> ArrayStage:
+    match regressor:
+        case LinearMap(weights, bias) | BoundedMap(LinearMap(weights, bias)):
+            return LinearHead(weights=weights, bias=bias, **columns)
+        case TreeEnsemble(roots, features, thresholds, children, leaf_values, depth):
+            values = np.where(children[:, 0] == np.arange(len(children)), leaf_values, thresholds)
+            nodes = {"roots": roots, "features": features, "values": values, "children": children.ravel()}
+            return TreeHead(depth=depth, **{name: array.tolist() for name, array in nodes.items()}, **columns)
+    raise TypeError(f"a {type(regressor).__name__} cannot be a pipeline stage")
+
+
 def as_pipeline(model: Forecaster, lowest: float, highest: float) -> PipelineModel:
-    """A linear model with both its scalers, and the range in log flux that its predictions are kept in."""
-    head = model.regressor.head if isinstance(model.regressor, BoundedMap) else model.regressor
-    if not isinstance(head, LinearMap):
-        raise TypeError(f"a {type(head).__name__} is not linear")
+    """A linear or tree model with both its scalers, and the range in log flux that its predictions are kept in."""
     inputs, targets = model.per_position, model.targets
     return PipelineModel(
         [
             Standardiser(inputCol="inputs", outputCol="z_inputs", means=inputs.means, scales=inputs.scales),
-            LinearHead(inputCol="z_inputs", outputCol="z_fitted", weights=head.weights, bias=head.bias),
+            _head_of(model.regressor, inputCol="z_inputs", outputCol="z_fitted"),
             Restorer(inputCol="z_fitted", outputCol="fitted", means=targets.means, scales=targets.scales),
             Clipper(inputCol="fitted", outputCol="predicted", limits=[lowest, highest]),
         ]
     )
 
 
-def fused(pipeline: PipelineModel) -> tuple[LinearHead, Clipper]:
-    """A pipeline with both scalers multiplied into its weights, so that a window is walked once, not twice."""
+def sizes_of(pipeline: PipelineModel) -> tuple[int, int]:
+    """How many inputs a pipeline reads, and how many results it gives."""
+    standardiser, _, restorer, _ = pipeline.stages
+    return len(standardiser.scaler()), len(restorer.scaler())
+
+
+def fused(pipeline: PipelineModel) -> list[ArrayStage]:
+    """A pipeline's stages. Weights take both scalers into them, so that a window is walked once, not twice.
+
+    Thresholds do not, since rounding them could send a window to another leaf.
+    """
     standardiser, head, restorer, clipper = pipeline.stages
+    if not isinstance(head, LinearHead):
+        return pipeline.stages
     inputs, linear, targets = standardiser.scaler(), head.linear_map(), restorer.scaler()
     bias = targets.restore(linear.predict(inputs.standardise(np.zeros(len(inputs)))))
-    return LinearHead(weights=linear.weights / inputs.scales * targets.scales[:, None], bias=bias), clipper
+    return [LinearHead(weights=linear.weights / inputs.scales * targets.scales[:, None], bias=bias), clipper]

@@ -1,4 +1,4 @@
-"""Scoring and forecasting with a linear pipeline, entirely in Catalyst: no Python worker takes part.
+"""Scoring and forecasting with a model's pipeline, entirely in Catalyst: no Python worker takes part.
 
 A forecast is a fold over its steps. What is carried along is a buffer of the newest window, which drops as many
 old rows as it gains predicted ones, and the predictions so far. Every seed is a row, so forecasts run side by side.
@@ -7,6 +7,7 @@ old rows as it gains predicted ones, and the predictions so far. Every seed is a
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
@@ -16,7 +17,7 @@ from fluxloom.functions.arrays import once
 from fluxloom.functions.flux import LOG_FLOOR
 from fluxloom.models.forecaster import check_horizon
 from fluxloom.models.shapes import N_CHANNELS, SampleShape
-from fluxloom.models.stages import fused
+from fluxloom.models.stages import fused, sizes_of
 from fluxloom.operators.forecasting import each_step
 from fluxloom.operators.segments import each_anchor, value_at, values_at
 from fluxloom.session import spread
@@ -33,8 +34,7 @@ def score_samples(segments: DataFrame, pipeline: PipelineModel, shape: SampleSha
 
 def folded_forward(pipeline: PipelineModel, seed: Column, short: Column, horizon: int) -> Column:
     """The long log flux of `horizon` minutes after a seed window, each fed back with `short` beside it."""
-    head, clipper = fused(pipeline)
-    block, n_inputs = head.linear_map().weights.shape
+    n_inputs, block = sizes_of(pipeline)
     check_horizon(horizon, block)
 
     def gain(state: Column, predicted: Column) -> Column:
@@ -43,7 +43,8 @@ def folded_forward(pipeline: PipelineModel, seed: Column, short: Column, horizon
         return F.struct(buffer.alias("buffer"), F.concat(state["path"], predicted).alias("path"))
 
     def step(state: Column, _: Column) -> Column:
-        return once(clipper.apply(head.apply(state["buffer"])), lambda predicted: gain(state, predicted))
+        results = reduce(lambda values, stage: stage.apply(values), fused(pipeline), state["buffer"])
+        return once(results, lambda predicted: gain(state, predicted))
 
     start = F.struct(seed, F.array()).cast("struct<buffer:array<double>, path:array<double>>")
     return F.aggregate(F.sequence(F.lit(1), F.lit(horizon // block)), start, step, lambda state: state["path"])
