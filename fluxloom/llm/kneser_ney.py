@@ -5,7 +5,7 @@ above: one shuffle per order, and nothing is pruned. Every order is stored in sh
 hash array. They hold counts, not probabilities, so no order has to be joined to another; `lm_scoring` interpolates.
 
     <folder>/model.json
-    <folder>/<name>/order=<n>/shard=<number>/part-*
+    <folder>/<name>/<name>-order=<n>/shard=<number>/part-*
 
 N-grams are told apart by about 50 bits of a hash within their shard, so roughly one lookup in a billion errs.
 """
@@ -71,6 +71,10 @@ class Tally:
         return estimates if min(estimates) > 0 else FALLBACK_DISCOUNTS
 
 
+def _order_column(name: str) -> str:
+    return f"{name}-order"
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """Where a model's shards are, and a `Tally` for each of its orders, from 1 up."""
@@ -90,6 +94,10 @@ class LanguageModel:
     def path(self) -> str:
         return f"{self.folder}/{self.name}"
 
+    def path_of(self, order: int) -> str:
+        """The folder of one order's shards. Spark fetches a folder by its last name alone, so that is unique."""
+        return f"{self.path}/{_order_column(self.name)}={order}"
+
     @property
     def order(self) -> int:
         return len(self.tallies)
@@ -187,7 +195,8 @@ def fit_language_model(
     # they are, and commits them safely on any file system.
     files = (own.mapInArrow(partial(_to_files, shuffler), "order long, shard long, content binary") for own in orders)
     as_text = reduce(DataFrame.union, files).withColumn("content", F.col("content").cast("string"))
-    as_text.write.partitionBy("order", "shard").text(f"{folder}/{name}", compression="none")
-    tallies = _read_tallies(spark, f"{folder}/{name}/order={_TALLIES}", order)
+    path, column = f"{folder}/{name}", _order_column(name)
+    as_text.withColumnRenamed("order", column).write.partitionBy(column, "shard").text(path, compression="none")
+    tallies = _read_tallies(spark, f"{path}/{column}={_TALLIES}", order)
     write_json(spark, f"{folder}/model.json", {"name": name, "n_shards": shuffler.n_shards, "tallies": tallies})
     return LanguageModel.load(spark, folder)

@@ -5,14 +5,16 @@ token's probability one order lower, over the context's total. Below the single
 are equally likely.
 
 Workers map a model where it lies if that is a mounted folder, and otherwise a copy that Spark fetches for each
-executor. A model can outgrow any machine, so beyond a size the texts' keys are sent to the shards instead.
+executor. A model can outgrow any machine, so only its lower orders are mapped, as many as fit into a size. For the
+others, the texts' keys are sent to the shards, but for those that the mapped orders show to be absent.
 """
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Callable, Iterator
-from functools import partial
-from itertools import groupby, pairwise
+from functools import partial, reduce
+from itertools import accumulate, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +29,7 @@ from fluxloom.llm.ngram_shuffle import Batches
 from fluxloom.llm.ngrams import BEGIN, END, Counts, extended, token_run
 from fluxloom.llm.texts import flat_map, map_rows, utf8
 from fluxloom.session import checkpoint
-from fluxloom.sources.folders import absolute_path, is_mounted, qualified_path, size_of
+from fluxloom.sources.folders import absolute_path, exists, is_mounted, qualified_path, size_of
 
 MAX_MAPPED_BYTES = 16 * 2**30
 
@@ -38,36 +40,57 @@ _SCORES = "n_tokens long, n_known long, unigram_score double, score double"
 _ROUTED = "order int, shard int, chunk long, content binary"
 
 OpenShard = Callable[[int, int], Shard]
+# For each order that workers can reach as files, a function that tells them where.
+LocalFolders = dict[int, Callable[[], str]]
 
 
-def _keys_by_shard(model: LanguageModel, tokens: np.ndarray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """For each order, from 1 up, and each shard: where the n-grams that belong to it end, and their keys."""
-    keys = np.zeros_like(tokens)
-    for order in range(1, model.order + 1):
-        keys = extended(np.roll(keys, 1), tokens)
-        shards = (keys % model.n_shards).astype(np.min_scalar_type(model.n_shards))
-        ranking = shards.argsort(kind="stable")
-        for start, end in pairwise([0, *np.flatnonzero(np.diff(shards[ranking])) + 1, len(keys)]):
-            yield order, int(shards[ranking[start]]), ranking[start:end], keys[ranking[start:end]]
-
-
-def _counts_by_order(
-    model: LanguageModel, tokens: np.ndarray, open_shard: OpenShard
-) -> Iterator[tuple[Counts, np.ndarray]]:
-    """For each order, a table of counts, and which of them are those of the n-gram that ends in each token."""
-    for _, lookups in groupby(_keys_by_shard(model, tokens), lambda lookup: lookup[0]):
-        record_of, records, n_records = np.empty(len(tokens), np.intp), [], 0
-        for order, number, positions, keys in lookups:
-            shard = open_shard(order, number)
-            found = shard.record_numbers(keys)
+def _by_shard(keys: np.ndarray, n_shards: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each shard that any of the keys belongs to, and which those are."""
+    shards = (keys % n_shards).astype(np.min_scalar_type(n_shards))
+    ranking = shards.argsort(kind="stable")
+    for start, end in pairwise([0, *np.flatnonzero(np.diff(shards[ranking])) + 1, len(keys)] if len(keys) else []):
+        yield int(shards[ranking[start]]), ranking[start:end]
+
+
+class _Lookups:
+    """The n-grams that end in each token of a `token_run`, one order after the other.
+
+    A model is not pruned, so it holds an n-gram only if it holds the two shorter ones that overlap in it. Beyond the
+    `n_mapped` orders, where a lookup costs a shuffle, no other n-gram is looked up.
+    """
+
+    def __init__(self, model: LanguageModel, tokens: np.ndarray, n_mapped: int) -> None:
+        self.n_shards, self.tokens, self.n_mapped = model.n_shards, tokens, n_mapped
+        self.order, self.keys, self.is_possible = 0, np.zeros_like(tokens), np.ones(len(tokens), bool)
+
+    def next_keys(self) -> list[tuple[int, np.ndarray]]:
+        """Go up one order. For each of its shards, the positions of the `keys` that it has to be asked for."""
+        self.order, self.keys = self.order + 1, extended(np.roll(self.keys, 1), self.tokens)
+        if self.order <= self.n_mapped:
+            return list(_by_shard(self.keys, self.n_shards))
+        self.is_possible &= np.roll(self.is_possible, 1)
+        asked = np.flatnonzero(self.is_possible)
+        return [(number, asked[own]) for number, own in _by_shard(self.keys[asked], self.n_shards)]
+
+    def next_counts(self, open_shard: OpenShard) -> tuple[Counts, np.ndarray]:
+        """Go up one order. A table of counts, and which of them are those of the n-gram that ends in each token."""
+        record_of, records, n_records = np.zeros(len(self.tokens), np.intp), [Shard().records], 1
+        for number, positions in self.next_keys():
+            shard = open_shard(self.order, number)
+            found = shard.record_numbers(self.keys[positions])
             is_used = np.bincount(found, minlength=len(shard.records)) > 0
             record_of[positions] = (n_records - 1 + is_used.cumsum())[found]
             records.append(shard.records[is_used])
             n_records += len(records[-1])
-        yield Counts(*np.vstack(records).T.astype(float)), record_of
+        table = np.vstack(records)
+        if self.order == self.n_mapped:
+            self.is_possible = table.any(axis=1)[record_of]
+        return Counts(*table.T.astype(float)), record_of
 
 
-def _score(model: LanguageModel, open_shard: OpenShard, doc_ids: pa.Array, tokens: np.ndarray) -> pa.RecordBatch:
+def _score(
+    model: LanguageModel, n_mapped: int, open_shard: OpenShard, doc_ids: pa.Array, tokens: np.ndarray
+) -> pa.RecordBatch:
     """The `_SCORES` of the texts of a `token_run`."""
     is_scored, starts = tokens != BEGIN, np.append(0, np.flatnonzero(tokens == END)[:-1] + 1)
 
@@ -78,7 +101,9 @@ def _score(model: LanguageModel, open_shard: OpenShard, doc_ids: pa.Array, token
     singles, scores = model.tallies[0], {"doc_id": doc_ids, "n_tokens": per_text(1)}
     after = (singles.adjusted, singles.n1, singles.n2, singles.n_grams - singles.n1 - singles.n2)
     contexts, context_of, probability = Counts(*np.array([[0, 0, *after]], float).T), 0, 1 / (model.n_distinct + 1)
-    for tally, (counts, record_of) in zip(model.tallies, _counts_by_order(model, tokens, open_shard)):
+    lookups = _Lookups(model, tokens, n_mapped)
+    for tally in model.tallies:
+        counts, record_of = lookups.next_counts(open_shard)
         if "n_known" not in scores:
             shares = (counts.occurrences + UNIGRAM_PRIOR) / (model.n_tokens + UNIGRAM_PRIOR * (model.n_distinct + 1))
             scores["n_known"] = per_text((counts.occurrences > 0)[record_of])
@@ -93,23 +118,24 @@ def _score(model: LanguageModel, open_shard: OpenShard, doc_ids: pa.Array, token
     return pa.record_batch(scores | {"score": per_text(np.log10(probability))})
 
 
-def _local_folder(spark: SparkSession, model: LanguageModel) -> Callable[[], str]:
-    """A function that tells a worker where it can map the model's shards."""
-    if is_mounted(spark, model.path):
-        return partial(str, absolute_path(spark, model.path))
-    spark.sparkContext.addFile(qualified_path(spark, model.path), recursive=True)
-    return partial(SparkFiles.get, model.name)
+def _local_folder(spark: SparkSession, path: str) -> Callable[[], str]:
+    """A function that tells a worker where it can map the shards in a shared folder."""
+    if is_mounted(spark, path):
+        return partial(str, absolute_path(spark, path))
+    spark.sparkContext.addFile(qualified_path(spark, path), recursive=True)
+    return partial(SparkFiles.get, posixpath.basename(path))
+
 
+def _map_shard(folders: LocalFolders, order: int, number: int) -> Shard:
+    return Shard.mapped(f"{folders[order]()}/shard={number}") if order in folders else Shard()
 
-def _score_mapped(texts: DataFrame, model: LanguageModel, schema: str) -> DataFrame:
-    folder = _local_folder(texts.sparkSession, model)
 
-    def open_shard(order: int, number: int) -> Shard:
-        return Shard.mapped(f"{folder()}/order={order}/shard={number}")
+def _score_mapped(texts: DataFrame, model: LanguageModel, folders: LocalFolders, schema: str) -> DataFrame:
+    mapped = partial(_map_shard, folders)
 
     def score(batches: Batches) -> Batches:
         for chunk in chunks_of(batches):
-            yield _score(model, open_shard, chunk["doc_id"], token_run(chunk["text"], model.order))
+            yield _score(model, model.order, mapped, chunk["doc_id"], token_run(chunk["text"], model.order))
 
     return texts.mapInArrow(score, schema)
 
@@ -121,10 +147,10 @@ def _compressed(chunk: pa.RecordBatch) -> bytes:
     return sink.getvalue().to_pybytes()
 
 
-def _answer(rows: Iterator[tuple]) -> Iterator[tuple]:
-    """Replace each chunk's keys by an extract of their shard, which comes just before them if it has any n-gram."""
-    for _, same_shard in groupby(rows, lambda row: row[:2]):
-        shard = Shard()
+def _answer(mapped: OpenShard, rows: Iterator[tuple]) -> Iterator[tuple]:
+    """Replace each chunk's keys by an extract of their shard. One that cannot be mapped comes just before them."""
+    for place, same_shard in groupby(rows, lambda row: row[:2]):
+        shard = mapped(*place)
         for order, number, chunk, content in same_shard:
             if chunk is None:
                 shard = Shard.parse(content)
@@ -133,11 +159,15 @@ def _answer(rows: Iterator[tuple]) -> Iterator[tuple]:
                 yield order, number, chunk, zstandard.compress(extract.to_bytes(), 1)
 
 
-def _score_routed(texts: DataFrame, model: LanguageModel, schema: str) -> DataFrame:
+def _score_routed(
+    texts: DataFrame, model: LanguageModel, n_mapped: int, folders: LocalFolders, schema: str
+) -> DataFrame:
     """A chunk asks for each of its keys once, so the shards of frequent n-grams get no more than the others.
 
-    It waits for the answers as compressed text, which is much smaller than its tokens.
+    It waits for the answers as compressed text, which is much smaller than its tokens. A mounted shard is mapped by
+    the one task that answers for it, and only a remote one is shuffled.
     """
+    routed, mapped = range(n_mapped + 1, model.order + 1), partial(_map_shard, folders)
 
     def compress(batches: Batches) -> Batches:
         return (pa.record_batch({"texts": [_compressed(chunk)]}) for chunk in chunks_of(batches))
@@ -147,23 +177,32 @@ def _score_routed(texts: DataFrame, model: LanguageModel, schema: str) -> DataFr
         return chunk["doc_id"], token_run(chunk["text"], model.order)
 
     def ask(chunk: int, compressed: bytes) -> Iterator[tuple]:
-        for order, number, _, keys in _keys_by_shard(model, tokenise(compressed)[1]):
-            yield order, number, chunk, np.unique(keys).tobytes()
+        lookups = _Lookups(model, tokenise(compressed)[1], n_mapped)
+        for _ in range(n_mapped):
+            lookups.next_counts(mapped)
+        for order in routed:
+            for number, positions in lookups.next_keys():
+                yield order, number, chunk, np.unique(lookups.keys[positions]).tobytes()
 
     def score(chunk: pa.Table, answers: pa.Table) -> pa.Table:
         contents = {(row["order"], row["shard"]): row["content"] for row in answers.to_pylist()}
 
-        def open_extract(order: int, number: int) -> Shard:
+        def open_shard(order: int, number: int) -> Shard:
+            if order not in routed:
+                return mapped(order, number)
             return Extract.parse(zstandard.decompress(contents[order, number]))
 
-        return pa.table(_score(model, open_extract, *tokenise(chunk["texts"][0].as_py())))
+        return pa.table(_score(model, n_mapped, open_shard, *tokenise(chunk["texts"][0].as_py())))
+
+    def shards_of(order: int) -> DataFrame:
+        files = texts.sparkSession.read.load(model.path_of(order), "binaryFile")
+        return files.select(F.lit(order).alias("order"), "shard", F.lit(None).cast("long").alias("chunk"), "content")
 
     chunks = checkpoint(texts.mapInArrow(compress, "texts binary").withColumn("chunk", F.monotonically_increasing_id()))
-    files = texts.sparkSession.read.load(model.path, "binaryFile")
-    stored = files.where("order > 0").select("order", "shard", "content")
-    asked = flat_map(chunks.select("chunk", "texts"), ask, _ROUTED).unionByName(stored, allowMissingColumns=True)
+    remote = (shards_of(order) for order in routed if order not in folders)
+    asked = reduce(DataFrame.union, remote, flat_map(chunks.select("chunk", "texts"), ask, _ROUTED))
     in_order = asked.repartition("order", "shard").sortWithinPartitions("order", "shard", F.asc_nulls_first("chunk"))
-    answers = map_rows(in_order, _answer, _ROUTED)
+    answers = map_rows(in_order, partial(_answer, mapped), _ROUTED)
     return chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(score, schema)
 
 
@@ -178,6 +217,13 @@ def score_texts(docs: DataFrame, model: LanguageModel, max_mapped_bytes: int = M
     that knows no token, every text has probability 1.
     """
     texts = docs.select("doc_id", utf8(F.col("text")).alias("text"))
-    fits = not model.n_tokens or size_of(docs.sparkSession, model.path) <= max_mapped_bytes
-    scored = (_score_mapped if fits else _score_routed)(texts, model, f"doc_id {texts.dtypes[0][1]}, {_SCORES}")
+    spark, schema = docs.sparkSession, f"doc_id {texts.dtypes[0][1]}, {_SCORES}"
+    paths = {order: path for order in range(1, model.order + 1) if exists(spark, path := model.path_of(order))}
+    n_mapped = sum(size <= max_mapped_bytes for size in accumulate(size_of(spark, path) for path in paths.values()))
+    reachable = paths if is_mounted(spark, model.path) else list(paths)[:n_mapped]
+    folders = {order: _local_folder(spark, paths[order]) for order in reachable}
+    if n_mapped == len(paths):
+        scored = _score_mapped(texts, model, folders, schema)
+    else:
+        scored = _score_routed(texts, model, n_mapped, folders, schema)
     return scored.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
