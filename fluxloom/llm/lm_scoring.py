@@ -14,10 +14,11 @@ from __future__ import annotations
 import posixpath
 from collections.abc import Callable, Iterator
 from functools import partial, reduce
-from itertools import accumulate, groupby, pairwise
+from itertools import accumulate, groupby
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +34,9 @@ from fluxloom.sources.folders import absolute_path, exists, is_mounted, qualifie
 
 MAX_MAPPED_BYTES = 16 * 2**30
 
+# Each mapping of a shard, whose pages all have to be faulted in, serves so many bytes of text.
+_MAPPED_CHUNK_BYTES = 18 * 2**20
+
 # What the unigram yardstick adds to every count.
 UNIGRAM_PRIOR = 0.5
 
@@ -44,47 +48,57 @@ OpenShard = Callable[[int, int], Shard]
 LocalFolders = dict[int, Callable[[], str]]
 
 
-def _by_shard(keys: np.ndarray, n_shards: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Each shard that any of the keys belongs to, and which those are."""
+def _by_shard(keys: np.ndarray, n_shards: int) -> tuple[np.ndarray, list[tuple[int, np.ndarray]]]:
+    """The ranking that sorts keys by their shards, and each shard that has any, with its keys."""
     shards = (keys % n_shards).astype(np.min_scalar_type(n_shards))
-    ranking = shards.argsort(kind="stable")
-    for start, end in pairwise([0, *np.flatnonzero(np.diff(shards[ranking])) + 1, len(keys)] if len(keys) else []):
-        yield int(shards[ranking[start]]), ranking[start:end]
+    ranking, ends = shards.argsort(kind="stable"), np.bincount(shards).cumsum()
+    return ranking, [(number, own) for number, own in enumerate(np.split(keys.take(ranking), ends)) if len(own)]
+
+
+def _look_up(keys: np.ndarray, n_shards: int, open_shard: Callable[[int], Shard]) -> tuple[np.ndarray, np.ndarray]:
+    """A table of records, of which the first is all zero, and each key's row in it."""
+    ranking, shards = _by_shard(keys, n_shards)
+    rows, records, n_records = [np.zeros(0, np.int32)], [Shard().records], 1
+    for number, own in shards:
+        shard = open_shard(number)
+        found = shard.record_numbers(own)
+        is_used = np.bincount(found, minlength=len(shard.records)) > 0
+        rows.append((n_records - 1 + is_used.cumsum(dtype=np.int32)).take(found))
+        records.append(shard.records[is_used])
+        n_records += len(records[-1])
+    row_of = np.empty(len(keys), np.int32)
+    row_of[ranking] = np.concatenate(rows)
+    return np.vstack(records), row_of
 
 
 class _Lookups:
     """The n-grams that end in each token of a `token_run`, one order after the other.
 
-    A model is not pruned, so it holds an n-gram only if it holds the two shorter ones that overlap in it. Beyond the
-    `n_mapped` orders, where a lookup costs a shuffle, no other n-gram is looked up.
+    A model is not pruned, so it holds an n-gram only if it holds the two shorter ones that overlap in it. No n-gram is
+    looked up that the first `n_mapped` orders rule out in this way.
     """
 
     def __init__(self, model: LanguageModel, tokens: np.ndarray, n_mapped: int) -> None:
         self.n_shards, self.tokens, self.n_mapped = model.n_shards, tokens, n_mapped
         self.order, self.keys, self.is_possible = 0, np.zeros_like(tokens), np.ones(len(tokens), bool)
 
-    def next_keys(self) -> list[tuple[int, np.ndarray]]:
-        """Go up one order. For each of its shards, the positions of the `keys` that it has to be asked for."""
+    def next_keys(self) -> np.ndarray:
+        """Go up one order. The keys of the n-grams that are still possible."""
         self.order, self.keys = self.order + 1, extended(np.roll(self.keys, 1), self.tokens)
-        if self.order <= self.n_mapped:
-            return list(_by_shard(self.keys, self.n_shards))
         self.is_possible &= np.roll(self.is_possible, 1)
-        asked = np.flatnonzero(self.is_possible)
-        return [(number, asked[own]) for number, own in _by_shard(self.keys[asked], self.n_shards)]
+        return self.keys[self.is_possible]
 
     def next_counts(self, open_shard: OpenShard) -> tuple[Counts, np.ndarray]:
         """Go up one order. A table of counts, and which of them are those of the n-gram that ends in each token."""
-        record_of, records, n_records = np.zeros(len(self.tokens), np.intp), [Shard().records], 1
-        for number, positions in self.next_keys():
-            shard = open_shard(self.order, number)
-            found = shard.record_numbers(self.keys[positions])
-            is_used = np.bincount(found, minlength=len(shard.records)) > 0
-            record_of[positions] = (n_records - 1 + is_used.cumsum())[found]
-            records.append(shard.records[is_used])
-            n_records += len(records[-1])
-        table = np.vstack(records)
-        if self.order == self.n_mapped:
-            self.is_possible = table.any(axis=1)[record_of]
+        keys, key_of, record_of = self.next_keys(), slice(None), np.zeros(len(self.tokens), np.int32)
+        if self.order == 1:
+            # Only single tokens repeat so often that it pays to look each up once.
+            encoded = pc.dictionary_encode(keys)
+            keys, key_of = encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
+        table, row_of = _look_up(keys, self.n_shards, partial(open_shard, self.order))
+        record_of[self.is_possible] = row_of[key_of]
+        if self.order <= self.n_mapped:
+            self.is_possible = table.any(axis=1).take(record_of)
         return Counts(*table.T.astype(float)), record_of
 
 
@@ -112,8 +126,10 @@ def _score(
         kept = counts.adjusted - np.choose(counts.adjusted.clip(max=3).astype(int), (0, once, twice, more))
         freed = once * contexts.after_once + twice * contexts.after_twice + more * contexts.after_more
         # After a context that was never continued, the lower order decides alone.
-        freed, total = (np.where(contexts.after > 0, values, 1)[context_of] for values in (freed, contexts.after))
-        probability = (kept[record_of] + freed * probability) / total
+        freed, total = (np.where(contexts.after > 0, values, 1) for values in (freed, contexts.after))
+        probability = probability * freed[context_of]
+        probability += kept[record_of]
+        probability /= total[context_of]
         contexts, context_of = counts, np.roll(record_of, 1)
     return pa.record_batch(scores | {"score": per_text(np.log10(probability))})
 
@@ -134,7 +150,7 @@ def _score_mapped(texts: DataFrame, model: LanguageModel, folders: LocalFolders,
     mapped = partial(_map_shard, folders)
 
     def score(batches: Batches) -> Batches:
-        for chunk in chunks_of(batches):
+        for chunk in chunks_of(batches, _MAPPED_CHUNK_BYTES):
             yield _score(model, model.order, mapped, chunk["doc_id"], token_run(chunk["text"], model.order))
 
     return texts.mapInArrow(score, schema)
@@ -181,8 +197,8 @@ def _score_routed(
         for _ in range(n_mapped):
             lookups.next_counts(mapped)
         for order in routed:
-            for number, positions in lookups.next_keys():
-                yield order, number, chunk, np.unique(lookups.keys[positions]).tobytes()
+            for number, keys in _by_shard(lookups.next_keys(), model.n_shards)[1]:
+                yield order, number, chunk, np.unique(keys).tobytes()
 
     def score(chunk: pa.Table, answers: pa.Table) -> pa.Table:
         contents = {(row["order"], row["shard"]): row["content"] for row in answers.to_pylist()}

@@ -7,7 +7,8 @@ by the number of its record.
 
 from __future__ import annotations
 
-from pathlib import Path
+import mmap
+import os
 from typing import NamedTuple
 
 import numpy as np
@@ -52,7 +53,7 @@ class Shard(NamedTuple):
         return shard._replace(entries=keys & ~shard.record_mask | record_of.astype(np.uint64))
 
     @classmethod
-    def parse(cls, content: bytes | np.ndarray) -> Shard:
+    def parse(cls, content: bytes | mmap.mmap) -> Shard:
         """A view of a shard's bytes. The line break that ends a file is left aside."""
         numbers = np.frombuffer(content, "<u8", len(content) // 8)
         end = 1 + int(numbers[0]) * N_COUNTS
@@ -61,8 +62,11 @@ class Shard(NamedTuple):
     @classmethod
     def mapped(cls, folder: str) -> Shard:
         """The shard in a local or mounted folder, memory-mapped for as long as it is used. Without one it is empty."""
-        path = next(Path(folder).glob("part-*"), None)
-        return cls.parse(np.memmap(path, mode="r")) if path else cls()
+        for name in os.listdir(folder) if os.path.isdir(folder) else ():
+            if name.startswith("part-"):
+                with open(f"{folder}/{name}", "rb", buffering=0) as file:
+                    return cls.parse(mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ))
+        return cls()
 
     @property
     def record_mask(self) -> np.uint64:
