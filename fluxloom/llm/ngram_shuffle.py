@@ -5,7 +5,7 @@ added up before they are sent. What goes to one task travels as a compressed blo
 codes instead of hashes. The codes only save space: they change no count.
 
 Blocks must stay large to compress, so a task sends to at most `FAN_OUT` others. With more shards than that, n-grams
-reach theirs in several hops, and are added up again at each.
+reach theirs in several hops. Each hop is dealt evenly over its tasks, which pass on a bounded portion at a time.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ import struct
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
-from itertools import pairwise
+from itertools import count, pairwise
 from math import ceil
 
 import numpy as np
@@ -27,9 +27,13 @@ from fluxloom.llm.ngrams import Grams, keys_of
 
 CODE_BITS = 20
 MAX_CODES = 2**CODE_BITS - 1
-FAN_OUT = 1024
+# Up to about so many tasks, smaller blocks cost fewer bytes than a further hop.
+FAN_OUT = 4096
+RELAYED_GRAMS = 2**20
 
 _CODE_BYTES = 3
+# What is left for a key in 64 bits, behind a task and a word's code.
+_KEY_BITS = 64 - (FAN_OUT - 1).bit_length() - CODE_BITS
 _SLOTS_PER_CODE = 4
 _LARGE_COUNT = 255
 _HEADER = "<BBI"
@@ -47,6 +51,13 @@ def _ranking(keys: np.ndarray) -> np.ndarray:
     return nearly.take(keys.take(nearly, mode="clip").argsort(kind="stable"))
 
 
+def _strides(n_shards: int) -> list[int]:
+    """For each hop, among how many neighbouring tasks an n-gram's shard lies after it. All hops fan out alike."""
+    n_hops = next(n for n in count(1) if FAN_OUT**n >= n_shards)
+    fan_out = next(n for n in count(1) if n**n_hops >= n_shards)
+    return [fan_out**hops_left for hops_left in reversed(range(n_hops))]
+
+
 @dataclass(frozen=True, eq=False)
 class Codebook:
     """Up to `MAX_CODES` word hashes, the most frequent first, numbered from 1. Code 0 stands for any other word."""
@@ -123,13 +134,10 @@ class Shuffler:
 
     def to_shards(self, rows: DataFrame, source: Source) -> DataFrame:
         """Shuffle the n-grams that `source` finds in each partition. Partition i of the result is shard i."""
-        stride = 1
-        while stride * FAN_OUT < self.n_shards:
-            stride *= FAN_OUT
-        while stride:
+        for stride in _strides(self.n_shards):
             blocks = rows.mapInArrow(partial(self._send, source, stride), "task int, block binary")
             rows = blocks.repartitionById(ceil(self.n_shards / stride) * stride, "task")
-            source, stride = self.received, stride // FAN_OUT
+            source = self._relayed
         return rows
 
     def received(self, batches: Batches) -> Iterator[Grams]:
@@ -139,15 +147,27 @@ class Shuffler:
             grams = grams.added_up(_ranking(keys_of(grams.tokens)))
             yield grams
 
+    def _relayed(self, batches: Batches) -> Iterator[Grams]:
+        """The n-grams that pass through this task, about `RELAYED_GRAMS` at a time however many there are."""
+        blocks, n_grams = [], 0
+        for block in (value.as_py() for batch in batches for value in batch["block"]):
+            blocks.append(block)
+            n_grams += struct.unpack_from(_HEADER, block)[-1]
+            if n_grams >= RELAYED_GRAMS:
+                yield self.codebook.unpack(blocks)
+                blocks, n_grams = [], 0
+        if blocks:
+            yield self.codebook.unpack(blocks)
+
     def _send(self, source: Source, stride: int, batches: Batches) -> Batches:
-        """Send each n-gram to one of the `stride` neighbouring tasks among which its shard lies."""
-        codebook, own_place = self.codebook, TaskContext.get().partitionId() % stride
-        for grams in source(batches):
-            keys = keys_of(grams.tokens)
+        """Send each n-gram to one of the `stride` neighbouring tasks among which its shard lies; they take turns."""
+        codebook = self.codebook
+        for turn, grams in enumerate(source(batches), TaskContext.get().partitionId()):
+            keys, place = keys_of(grams.tokens), turn % stride
             # A single sort, by task, first word and key, also makes neighbours of equal n-grams.
             by_task_and_word = keys % self.n_shards // stride % FAN_OUT << CODE_BITS | codebook.codes(grams.tokens[0])
-            grams = grams.added_up(_ranking(by_task_and_word << 34 | keys >> 30))
-            tasks = (keys_of(grams.tokens) % self.n_shards // stride * stride + own_place).astype(np.int32)
+            grams = grams.added_up(_ranking(by_task_and_word << _KEY_BITS | keys >> 64 - _KEY_BITS))
+            tasks = (keys_of(grams.tokens) % self.n_shards // stride * stride + place).astype(np.int32)
             firsts = np.flatnonzero(np.diff(tasks, prepend=-1))
             blocks = pa.array(codebook.pack(grams, np.append(firsts, len(tasks))), pa.binary())
             yield pa.record_batch({"task": tasks[firsts], "block": blocks})
