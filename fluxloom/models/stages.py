@@ -1,4 +1,4 @@
-"""Linear and tree models as Spark ML pipelines, whose stages are plain column expressions and so run in the JVM.
+"""Linear and tree models as Spark ML pipelines, whose stages are column expressions that run in the JVM.
 
 A pipeline reads the array `inputs`, a window of log flux. It adds `fitted`, the model's results in log flux, and
 `predicted`, the same kept within a range. It is saved and loaded like any other `PipelineModel`.
@@ -7,16 +7,18 @@ A pipeline reads the array `inputs`, a window of log flux. It adds `fitted`, the
 from __future__ import annotations
 
 from abc import abstractmethod
+from dataclasses import replace
 
 import numpy as np
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCol, HasOutputCol
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fluxloom.functions.arrays import added_up, dot, numbers, once
+from fluxloom.models.compiled import mllib_trees, prediction_of
 from fluxloom.models.forecaster import Forecaster, Scaler
 from fluxloom.models.regressors import BoundedMap, LinearMap, Regressor, TreeEnsemble
 
@@ -77,7 +79,7 @@ class LinearHead(ArrayStage):
 class TreeHead(ArrayStage):
     """The sum of the leaves that an input reaches in the trees of a `TreeEnsemble`, as a single result.
 
-    The trees are arrays that one fold walks, so the expression is the same size however many there are.
+    MLlib walks the trees in compiled code, so the expression is the same size however many there are.
     """
 
     roots = Param(Params._dummy(), "roots", "the first node of each tree", TypeConverters.toListInt)
@@ -86,18 +88,17 @@ class TreeHead(ArrayStage):
     children = Param(Params._dummy(), "children", "each node's right and left child", TypeConverters.toListInt)
     depth = Param(Params._dummy(), "depth", "the most splits above any leaf", TypeConverters.toInt)
 
-    def apply(self, values: Column) -> Column:
-        whole_numbers = (self.roots, self.features, self.children)
-        roots, features, children = (numbers(self.getOrDefault(param), "int") for param in whole_numbers)
-        value_of, levels = numbers(self.getOrDefault(self.values)), numbers(range(self.getOrDefault(self.depth)))
-
-        def leaf_sum(inputs: Column) -> Column:
-            def descend(node: Column, _: Column) -> Column:
-                return children[2 * node + F.when(inputs[features[node]] <= value_of[node], 1).otherwise(0)]
+    def ensemble(self) -> TreeEnsemble:
+        params = (self.roots, self.features, self.values, self.children)
+        roots, features, values, children = (np.array(self.getOrDefault(param)) for param in params)
+        return TreeEnsemble(roots, features, values, children.reshape(-1, 2), values, self.getOrDefault(self.depth))
 
-            return F.array(added_up(F.transform(roots, lambda root: value_of[F.aggregate(levels, root, descend)])))
+    def apply(self, values: Column) -> Column:
+        return once(values, self._compiled)
 
-        return once(values, leaf_sum)
+    def _compiled(self, inputs: Column) -> Column:
+        spark = SparkSession.active()
+        return F.array(prediction_of(spark, mllib_trees(spark, self.ensemble()))(inputs))
 
 
 class Clipper(ArrayStage):
@@ -140,14 +141,34 @@ def sizes_of(pipeline: PipelineModel) -> tuple[int, int]:
     return len(standardiser.scaler()), len(restorer.scaler())
 
 
-def fused(pipeline: PipelineModel) -> list[ArrayStage]:
-    """A pipeline's stages. Weights take both scalers into them, so that a window is walked once, not twice.
+def _on_plain_inputs(trees: TreeEnsemble, inputs: Scaler) -> TreeEnsemble:
+    """The same trees for inputs that are not standardised.
 
-    Thresholds do not, since rounding them could send a window to another leaf.
+    Restoring a threshold rounds it, which could send a window to another leaf. So the greatest double that is
+    standardised to at most the threshold is searched for instead, a bit of its rank among all doubles at a time.
     """
+    scaler, sign = Scaler(inputs.means[trees.feature], inputs.scales[trees.feature]), np.uint64(2**63)
+
+    def double_at(ranks: np.ndarray) -> np.ndarray:
+        size = np.minimum(np.where(ranks >= sign, ranks, ~ranks) & ~sign, np.float64(np.inf).view(np.uint64))
+        return (size | ~ranks & sign).view(float)
+
+    ranks = np.zeros(len(trees.threshold), np.uint64)
+    with np.errstate(over="ignore"):
+        for bit in range(64):
+            higher = ranks | sign >> bit
+            ranks = np.where(scaler.standardise(double_at(higher)) > trees.threshold, ranks, higher)
+    return replace(trees, threshold=double_at(ranks))
+
+
+def fused(pipeline: PipelineModel) -> list[ArrayStage]:
+    """Stages with the same results as a pipeline's, whose weights or thresholds spare them standardising a window."""
     standardiser, head, restorer, clipper = pipeline.stages
-    if not isinstance(head, LinearHead):
-        return pipeline.stages
-    inputs, linear, targets = standardiser.scaler(), head.linear_map(), restorer.scaler()
+    inputs, column = standardiser.scaler(), standardiser.getInputCol()
+    if isinstance(head, TreeHead):
+        trees = _on_plain_inputs(head.ensemble(), inputs)
+        return [_head_of(trees, inputCol=column, outputCol=head.getOutputCol()), restorer, clipper]
+    linear, targets = head.linear_map(), restorer.scaler()
     bias = targets.restore(linear.predict(inputs.standardise(np.zeros(len(inputs)))))
-    return [LinearHead(weights=linear.weights / inputs.scales * targets.scales[:, None], bias=bias), clipper]
+    weights = linear.weights / inputs.scales * targets.scales[:, None]
+    return [LinearHead(weights=weights, bias=bias, inputCol=column, outputCol=restorer.getOutputCol()), clipper]
