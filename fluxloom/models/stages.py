@@ -58,6 +58,9 @@ class Restorer(_ScalerStage):
     """z * scale + mean at each position."""
 
     def apply(self, values: Column) -> Column:
+        if len(scaler := self.scaler()) == 1:
+            # A lambda would also make Spark interpret the stage before this one.
+            return F.array(values[0] * float(scaler.scales[0]) + float(scaler.means[0]))
         means, scales = numbers(self.scaler().means), numbers(self.scaler().scales)
         return F.transform(values, lambda value, position: value * scales[position] + means[position])
 
@@ -96,6 +99,10 @@ class TreeHead(ArrayStage):
     def apply(self, values: Column) -> Column:
         return once(values, self._compiled)
 
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        """A column needs no lambda to be read several times, and outside one Spark compiles what reads it."""
+        return dataset.withColumn(self.getOutputCol(), self._compiled(F.col(self.getInputCol())))
+
     def _compiled(self, inputs: Column) -> Column:
         spark = SparkSession.active()
         return F.array(prediction_of(spark, mllib_trees(spark, self.ensemble()))(inputs))

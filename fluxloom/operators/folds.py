@@ -29,7 +29,7 @@ def score_samples(segments: DataFrame, pipeline: PipelineModel, shape: SampleSha
     """Per sample its first target as `label`, and the pipeline's `fitted` results. No window is shuffled."""
     samples = each_anchor(segments).withColumn("inputs", values_at(0, shape.n_inputs))
     label = value_at(shape.target_positions()[0])
-    return pipeline.transform(samples).select("sensor_id", "ts", label.alias("label"), "fitted")
+    return PipelineModel(fused(pipeline)).transform(samples).select("sensor_id", "ts", label.alias("label"), "fitted")
 
 
 def folded_forward(pipeline: PipelineModel, seed: Column, short: Column, horizon: int) -> Column:
