@@ -9,10 +9,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml import PredictionModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressionModel
+from pyspark.ml.regression import GBTRegressionModel, LinearRegressionModel
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from fluxloom.functions.arrays import numbers
 from fluxloom.models.regressors import TreeEnsemble
 from fluxloom.session import scratch_folder
 from fluxloom.sources.folders import staging_folder, write_json
@@ -65,3 +66,12 @@ def mllib_trees(spark: SparkSession, ensemble: TreeEnsemble) -> GBTRegressionMod
         data.coalesce(1).write.parquet(f"{folder}/data")
         weights.coalesce(1).write.parquet(f"{folder}/treesMetadata")
         return GBTRegressionModel.load(folder)
+
+
+def mllib_linear(spark: SparkSession, weights: np.ndarray, bias: float) -> LinearRegressionModel:
+    """The model that predicts `bias + weights · input`."""
+    columns = {"intercept": F.lit(bias), "coefficients": array_to_vector(numbers(weights)), "scale": F.lit(1.0)}
+    with staging_folder(spark, scratch_folder(spark, "weights")) as folder:
+        write_json(spark, f"{folder}/metadata/part-00000", _metadata(spark, "Linear"), None)
+        spark.range(1, numPartitions=1).withColumns(columns).drop("id").write.parquet(f"{folder}/data")
+        return LinearRegressionModel.load(folder)

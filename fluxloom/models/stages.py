@@ -18,10 +18,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fluxloom.functions.arrays import added_up, dot, numbers, once
-from fluxloom.models.compiled import mllib_trees, prediction_of
+from fluxloom.models.compiled import mllib_linear, mllib_trees, prediction_of
 from fluxloom.models.forecaster import Forecaster, Scaler
 from fluxloom.models.regressors import BoundedMap, LinearMap, Regressor, TreeEnsemble
 
+# Fewer weights than these are not worth the jobs that it takes to hand them to MLlib.
+_COMPILED_WEIGHTS = 64
+
 
 class ArrayStage(Transformer, HasInputCol, HasOutputCol, DefaultParamsReadable, DefaultParamsWritable):
     """A stage that maps one array of doubles to another."""
@@ -75,9 +78,21 @@ class LinearHead(ArrayStage):
         return LinearMap(np.array(self.getOrDefault(self.weights)), np.array(self.getOrDefault(self.bias)))
 
     def apply(self, values: Column) -> Column:
+        if self._is_compiled():
+            return once(values, self._compiled)
         weights, bias = numbers(self.getOrDefault(self.weights)), numbers(self.getOrDefault(self.bias))
         return once(values, lambda inputs: F.zip_with(weights, bias, lambda row, own: own + dot(row, inputs)))
 
+    def _is_compiled(self) -> bool:
+        n_results, n_inputs = self.linear_map().weights.shape
+        return n_results == 1 and n_inputs >= _COMPILED_WEIGHTS
+
+    def _compiled(self, inputs: Column) -> Column:
+        """The only result, by MLlib. It is null if an input is."""
+        spark, linear = SparkSession.active(), self.linear_map()
+        result = prediction_of(spark, mllib_linear(spark, linear.weights[0], float(linear.bias[0])))(inputs)
+        return F.array(F.nanvl(result, F.when(F.forall(inputs, lambda value: value.isNotNull()), np.nan)))
+
 
 class TreeHead(ArrayStage):
     """The sum of the leaves that an input reaches in the trees of a `TreeEnsemble`, as a single result.

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 
-from fluxloom.models.forecaster import Forecaster, Scaler
+from fluxloom.models.forecaster import HOLD_SHORT, Forecaster, Scaler
 from fluxloom.models.regressors import LinearMap
 from fluxloom.models.stages import as_pipeline
 from fluxloom.operators.folds import forecast_by_folding
@@ -109,3 +109,23 @@ def test_a_pipeline_replaces_only_its_own_earlier_version_and_only_once_it_is_co
 def test_without_samples_there_are_no_rows_and_no_model(spark, tmp_path, output, job):
     tables = write_tables(tmp_path, minute_rows=[(1, str(at(minute)), "1e-6", "1e-7", "C") for minute in (0, 720)])
     assert job(spark, tables, output).isEmpty() and not list(Path(output).rglob("pipeline"))
+
+
+def wide_model(n_results, span=1):
+    """A model of fifty minutes, whose weights change every `span` inputs."""
+    weights = np.random.default_rng(0).random((n_results, 100 // span)).repeat(span, axis=1) / 50
+    inputs, targets = Scaler(np.full(1, -6.0), np.full(1, 2.0)), Scaler(np.full(n_results, -6.0), np.ones(n_results))
+    return Forecaster(LinearMap(weights, np.zeros(n_results)), 50, inputs, targets)
+
+
+def plan_of_checked_fold(spark, model):
+    seed = np.random.default_rng(1).uniform(-8, -5, (1, 100))
+    seeds = spark.createDataFrame([(at(0), seed[0].tolist())], "origin_ts timestamp_ntz, seed array<double>")
+    forecast = forecast_by_folding(seeds, as_pipeline(model, -12, 0), 6, ["hold_last"])
+    found = np.log10([row.long_flux_pred for row in forecast.collect()])
+    assert found == pytest.approx(model.roll(seed, 6, HOLD_SHORT)[0][0], abs=1e-12)
+    return plan_of(forecast)
+
+
+def test_a_fold_multiplies_many_weights_in_compiled_code(spark):
+    assert "zip_with" not in plan_of_checked_fold(spark, wide_model(1))
