@@ -83,6 +83,11 @@ class LinearHead(ArrayStage):
         weights, bias = numbers(self.getOrDefault(self.weights)), numbers(self.getOrDefault(self.bias))
         return once(values, lambda inputs: F.zip_with(weights, bias, lambda row, own: own + dot(row, inputs)))
 
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        """A column needs no lambda to be read several times, and outside one Spark compiles what reads it."""
+        result = self._compiled if self._is_compiled() else self.apply
+        return dataset.withColumn(self.getOutputCol(), result(F.col(self.getInputCol())))
+
     def _is_compiled(self) -> bool:
         n_results, n_inputs = self.linear_map().weights.shape
         return n_results == 1 and n_inputs >= _COMPILED_WEIGHTS
