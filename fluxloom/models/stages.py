@@ -68,6 +68,22 @@ class Restorer(_ScalerStage):
         return F.transform(values, lambda value, position: value * scales[position] + means[position])
 
 
+def _pooled(weights: np.ndarray, values: Column) -> tuple[np.ndarray, Column]:
+    """Add up the inputs that have the same weight in every row, such as the minutes of a span, if that saves work."""
+    distinct, pool_of, sizes = np.unique(weights, axis=1, return_inverse=True, return_counts=True)
+    if weights.shape[1] + distinct.size >= weights.size:
+        return weights, values
+    positions, firsts = numbers(pool_of.ravel().argsort(kind="stable"), "int"), sizes.cumsum() - sizes + 1
+
+    def sums(inputs: Column) -> Column:
+        def pool_sum(first: Column, size: Column) -> Column:
+            return F.aggregate(F.slice(positions, first, size), F.lit(0.0), lambda total, at: total + F.get(inputs, at))
+
+        return F.zip_with(numbers(firsts, "int"), numbers(sizes, "int"), pool_sum)
+
+    return distinct, once(values, sums)
+
+
 class LinearHead(ArrayStage):
     """`bias + weights · input`, with one row of weights per result."""
 
@@ -80,7 +96,9 @@ class LinearHead(ArrayStage):
     def apply(self, values: Column) -> Column:
         if self._is_compiled():
             return once(values, self._compiled)
-        weights, bias = numbers(self.getOrDefault(self.weights)), numbers(self.getOrDefault(self.bias))
+        linear = self.linear_map()
+        pooled_weights, values = _pooled(linear.weights, values)
+        weights, bias = numbers(pooled_weights), numbers(linear.bias)
         return once(values, lambda inputs: F.zip_with(weights, bias, lambda row, own: own + dot(row, inputs)))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:

@@ -138,3 +138,8 @@ def test_many_weights_score_outside_a_lambda_and_a_null_input_gives_null(spark):
     assert "transform(array(" not in plan_of(scored)
     expected = pytest.approx(model.predict(np.array([window]))[0, 0], abs=1e-12)
     assert [row.fitted for row in scored.collect()] == [[expected], [None], [None]]
+
+
+def test_inputs_that_share_their_weights_are_added_up_before_they_are_multiplied(spark):
+    assert "zip_with([1,26,51,76], [25,25,25,25]" in plan_of_checked_fold(spark, wide_model(3, span=25))
+    assert plan_of_checked_fold(spark, wide_model(3)).count("zip_with(") == 2
