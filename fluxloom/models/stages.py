@@ -94,7 +94,7 @@ class LinearHead(ArrayStage):
         return LinearMap(np.array(self.getOrDefault(self.weights)), np.array(self.getOrDefault(self.bias)))
 
     def apply(self, values: Column) -> Column:
-        if self._is_compiled():
+        if self.is_one_wide_row():
             return once(values, self._compiled)
         linear = self.linear_map()
         pooled_weights, values = _pooled(linear.weights, values)
@@ -103,10 +103,11 @@ class LinearHead(ArrayStage):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         """A column needs no lambda to be read several times, and outside one Spark compiles what reads it."""
-        result = self._compiled if self._is_compiled() else self.apply
+        result = self._compiled if self.is_one_wide_row() else self.apply
         return dataset.withColumn(self.getOutputCol(), result(F.col(self.getInputCol())))
 
-    def _is_compiled(self) -> bool:
+    def is_one_wide_row(self) -> bool:
+        """Whether there is a single result, with too many weights to interpret them one by one."""
         n_results, n_inputs = self.linear_map().weights.shape
         return n_results == 1 and n_inputs >= _COMPILED_WEIGHTS
 

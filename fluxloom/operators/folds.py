@@ -1,14 +1,17 @@
-"""Scoring and forecasting with a model's pipeline, entirely in Catalyst: no Python worker takes part.
+"""Scoring and forecasting with a model's pipeline, as Catalyst expressions.
 
 A forecast is a fold over its steps. What is carried along is a buffer of the newest window, which drops as many
 old rows as it gains predicted ones, and the predictions so far. Every seed is a row, so forecasts run side by side.
-"""
 
-from __future__ import annotations
+Catalyst copies both arrays at every step. For a wide linear model that predicts a minute at a time, that is nearly
+all the work, so this fold alone runs on Arrow batches, where the window slides over a buffer that stays in place.
+"""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
 
+import numpy as np
+import pandas as pd
 from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,13 +20,15 @@ from fluxloom.functions.arrays import once
 from fluxloom.functions.flux import LOG_FLOOR
 from fluxloom.models.forecaster import check_horizon
 from fluxloom.models.shapes import N_CHANNELS, SampleShape
-from fluxloom.models.stages import fused, sizes_of
+from fluxloom.models.stages import Clipper, LinearHead, fused, sizes_of
 from fluxloom.operators.forecasting import each_step
 from fluxloom.operators.segments import each_anchor, value_at, values_at
 from fluxloom.session import spread
 
 SHORT_FILLS = ("floor", "hold_last")
 
+_SEEDS_AT_ONCE = 64
+
 
 def score_samples(segments: DataFrame, pipeline: PipelineModel, shape: SampleShape) -> DataFrame:
     """Per sample its first target as `label`, and the pipeline's `fitted` results. No window is shuffled."""
@@ -32,10 +37,34 @@ def score_samples(segments: DataFrame, pipeline: PipelineModel, shape: SampleSha
     return PipelineModel(fused(pipeline)).transform(samples).select("sensor_id", "ts", label.alias("label"), "fitted")
 
 
+def _folded_in_place(head: LinearHead, clipper: Clipper, seed: Column, short: Column, horizon: int) -> Column:
+    """The fold of a linear model with one result. A window with a null gives the lowest value, as in `Clipper`."""
+    linear, (lowest, highest) = head.linear_map(), clipper.getOrDefault(clipper.limits)
+    (weights,), (bias,) = linear.weights, linear.bias
+
+    @F.pandas_udf("array<double>")
+    def fold(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        for seeds, shorts in batches:
+            for start in range(0, len(seeds), _SEEDS_AT_ONCE):
+                some = slice(start, start + _SEEDS_AT_ONCE)
+                new_rows = shorts.to_numpy()[some, None].repeat(N_CHANNELS * horizon, axis=1)
+                buffer = np.hstack([np.stack(seeds.array[some]), new_rows])
+                path = buffer[:, len(weights) :: N_CHANNELS]
+                for step in range(horizon):
+                    window = buffer[:, N_CHANNELS * step :][:, : len(weights)]
+                    path[:, step] = np.fmin(np.fmax(np.vecdot(window, weights) + bias, lowest), highest)
+                yield pd.Series(list(path.copy()))
+
+    return fold(F.coalesce(seed, F.array_repeat(F.lit(np.nan), len(weights))), short)
+
+
 def folded_forward(pipeline: PipelineModel, seed: Column, short: Column, horizon: int) -> Column:
     """The long log flux of `horizon` minutes after a seed window, each fed back with `short` beside it."""
     n_inputs, block = sizes_of(pipeline)
     check_horizon(horizon, block)
+    head, *_, clipper = stages = fused(pipeline)
+    if isinstance(head, LinearHead) and head.is_one_wide_row():
+        return _folded_in_place(head, clipper, seed, short, horizon)
 
     def gain(state: Column, predicted: Column) -> Column:
         new_rows = F.flatten(F.transform(predicted, lambda long: F.array(long, short)))
@@ -43,7 +72,7 @@ def folded_forward(pipeline: PipelineModel, seed: Column, short: Column, horizon
         return F.struct(buffer.alias("buffer"), F.concat(state["path"], predicted).alias("path"))
 
     def step(state: Column, _: Column) -> Column:
-        results = reduce(lambda values, stage: stage.apply(values), fused(pipeline), state["buffer"])
+        results = reduce(lambda values, stage: stage.apply(values), stages, state["buffer"])
         return once(results, lambda predicted: gain(state, predicted))
 
     start = F.struct(seed, F.array()).cast("struct<buffer:array<double>, path:array<double>>")

@@ -1,4 +1,4 @@
-"""Jobs that keep the linear models as Spark ML pipelines, and score and forecast with them in the JVM.
+"""Jobs that keep the linear models as Spark ML pipelines, and score and forecast with them.
 
 Each trains its model on the cleaned minute files, saves it with its scalers as one `PipelineModel`, and goes on with
 what it reloads. Without samples a job returns no rows and saves nothing.

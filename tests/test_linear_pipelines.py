@@ -143,3 +143,21 @@ def test_many_weights_score_outside_a_lambda_and_a_null_input_gives_null(spark):
 def test_inputs_that_share_their_weights_are_added_up_before_they_are_multiplied(spark):
     assert "zip_with([1,26,51,76], [25,25,25,25]" in plan_of_checked_fold(spark, wide_model(3, span=25))
     assert plan_of_checked_fold(spark, wide_model(3)).count("zip_with(") == 2
+
+
+def test_a_wide_fold_copies_no_window_and_feeds_back_each_seeds_own_clipped_results(spark):
+    model, windows = wide_model(1), np.random.default_rng(2).uniform(-8, -5, (300, 100))
+    rows = [(number, at(0), window.tolist()) for number, window in enumerate(windows)]
+    seeds = spark.createDataFrame(rows, "sensor_id bigint, origin_ts timestamp_ntz, seed array<double>")
+    forecast = forecast_by_folding(seeds, as_pipeline(model, -6.3, -6.25), 5)
+    assert "slice(" not in plan_of(forecast) and plan_of(forecast).count("ArrowEvalPython") == 1
+
+    expected = []
+    for seed in windows:
+        for short in (-12, seed[-1]):
+            window = seed
+            for _ in range(5):
+                expected.append(model.predict(window[None])[0, 0].clip(-6.3, -6.25))
+                window = np.append(window[2:], [expected[-1], short])
+    found = forecast.orderBy("sensor_id", "short_fill", "step").toArrow()["long_flux_pred"]
+    assert {-6.3, -6.25} < set(expected) and np.log10(found) == pytest.approx(expected, abs=1e-12)
