@@ -9,6 +9,7 @@ from fluxloom.functions.clock import HOUR, day_of, floor_to
 from fluxloom.functions.flux import CHANNELS, flare_class, same_class, usable
 from fluxloom.functions.text import parse_channel, parse_time_tag
 from fluxloom.operators.rows import KeySet, repeat_rows, with_parsed
+from fluxloom.session import in_portions
 
 READING_KEY = ["sensor_id", "ts", "channel"]
 REJECTION_REASONS = ("bad_time", "unknown_energy", "missing_flux")
@@ -138,7 +139,7 @@ def newest_instants(instants: DataFrame, n_pairs: int) -> DataFrame:
 
 def current_pairs(records: DataFrame) -> DataFrame:
     """The feed's current state: one classified long and short reading per sensor and instant."""
-    return pairs_of(instants_of(records)).drop("paired_at")
+    return pairs_of(instants_of(in_portions(records, "sensor_id", "ts"))).drop("paired_at")
 
 
 def unpaired_instants(records: DataFrame) -> DataFrame:

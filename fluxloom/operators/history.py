@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fluxloom.functions.clock import DAY, MINUTE, day_of, from_second, to_second
 from fluxloom.functions.flux import CHANNELS, CLASS_THRESHOLDS, FLARE_CLASSES, flare_class, log_error, same_class
+from fluxloom.session import in_portions
 
 FLUX_QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}
 
@@ -87,7 +88,8 @@ def compare_tiers(tiers: DataFrame) -> DataFrame:
     archive, feed = F.col("archive"), F.col("feed")
     gap = F.abs(log_error(archive, feed))
     return (
-        tiers.groupBy("sensor_id", "ts")
+        in_portions(tiers, "sensor_id", "ts")
+        .groupBy("sensor_id", "ts")
         .agg(mean_where(F.col("file_id").isNotNull()).alias("archive"), mean_where(F.isnull("file_id")).alias("feed"))
         .where(archive.isNotNull() & feed.isNotNull())
         .groupBy("sensor_id", day_of(F.col("ts")).alias("flux_date"))

@@ -1,7 +1,7 @@
 """Reducing archive samples and feed pairs to one row per sensor and minute.
 
 Means are carried as sums and counts until the very end. Those add up across files, sources and loads, so
-every reading weighs the same and the raw samples shrink before they are shuffled or joined.
+every reading weighs the same and the raw samples shrink before they are joined.
 """
 
 from __future__ import annotations
@@ -9,10 +9,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fluxloom.functions.clock import MINUTE, from_second, to_second
+from fluxloom.functions.clock import MINUTE, floor_to
 from fluxloom.functions.flux import CHANNELS, flare_class, usable
 from fluxloom.operators.rows import KeySet
+from fluxloom.session import in_portions
 
+MINUTE_KEY = ("sensor_id", "ts")
 SUM_COLUMNS = ("long_sum", "long_count", "short_sum", "short_count", "n_samples")
 MINUTES_SCHEMA = (
     "sensor_id bigint, ts timestamp_ntz, long_flux double, short_flux double, goes_class string,"
@@ -46,19 +48,16 @@ def reading_sums() -> list[Column]:
     return [*sums, F.count("*").alias("n_samples")]
 
 
-def minute_sums(readings: DataFrame, *keys: str) -> DataFrame:
+def minute_sums(readings: DataFrame, *keys: str, n_portions: int | None = None) -> DataFrame:
     """The `SUM_COLUMNS` of readings per sensor, minute `ts` and any further keys."""
-    return (
-        readings.groupBy(*keys, "sensor_id", F.floor(to_second(F.col("ts")) / MINUTE).alias("minute"))
-        .agg(*reading_sums())
-        .select(*keys, "sensor_id", from_second(F.col("minute") * MINUTE).alias("ts"), *SUM_COLUMNS)
-    )
+    floored = readings.withColumn("ts", floor_to(F.col("ts"), MINUTE))
+    return in_portions(floored, *MINUTE_KEY, n_portions=n_portions).groupBy(*keys, *MINUTE_KEY).agg(*reading_sums())
 
 
-def archive_sums(samples: DataFrame, files: DataFrame) -> DataFrame:
+def archive_sums(samples: DataFrame, files: DataFrame, n_portions: int | None = None) -> DataFrame:
     """The minute sums of each readable file, with its `file_day`. The files are joined to sums, not samples."""
     readable = files.where("readable").select("file_id", "file_day")
-    return minute_sums(archive_readings(samples), "file_id").join(readable, "file_id")
+    return minute_sums(archive_readings(samples), "file_id", n_portions=n_portions).join(readable, "file_id")
 
 
 def added_sums() -> list[Column]:
@@ -72,9 +71,10 @@ def with_means(sums: DataFrame) -> DataFrame:
     return sums.withColumns(means).withColumn("goes_class", flare_class(F.col("long_flux")))
 
 
-def combine_minutes(sums: DataFrame, *also: Column) -> DataFrame:
+def combine_minutes(sums: DataFrame, *also: Column, n_portions: int | None = None) -> DataFrame:
     """One row per sensor and minute: the added sums, any further aggregates, the means and the class."""
-    return with_means(sums.groupBy("sensor_id", "ts").agg(*added_sums(), *also))
+    per_minute = in_portions(sums, *MINUTE_KEY, n_portions=n_portions).groupBy(*MINUTE_KEY)
+    return with_means(per_minute.agg(*added_sums(), *also))
 
 
 def channels_side_by_side(values: DataFrame) -> DataFrame:

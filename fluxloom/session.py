@@ -9,6 +9,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from math import ceil
 from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -17,6 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 MAX_MODEL_BYTES = "spark.fluxloom.maxModelBytes"
 
+# Compressed readings grow about thirtyfold in a task's hash table or sort buffer, so this much of them is a portion.
+PORTION_BYTES = 4 * 2**20
+
 Result = TypeVar("Result")
 
 
@@ -96,6 +100,24 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
+def portion_count(rows: DataFrame) -> int:
+    """How many portions the files make that these rows are read from. A file counts for every scan of it."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    scans = (leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName() == "LogicalRelation")
+    files = (scan.relation() for scan in scans if scan.relation().getClass().getSimpleName() == "HadoopFsRelation")
+    return ceil(sum(table.sizeInBytes() for table in files) / PORTION_BYTES)
+
+
+def in_portions(rows: DataFrame, *keys: str, n_portions: int | None = None) -> DataFrame:
+    """Shuffle a large input into a task per portion, ahead of an aggregate that has nearly a group per row.
+
+    Spark would size that aggregate's tasks by compressed bytes, which leaves gigabytes of groups in each. An input of
+    at most a portion per core is left as it is. `n_portions` is for rows that do not come straight from files.
+    """
+    n_portions, n_cores = n_portions or portion_count(rows), rows.sparkSession.sparkContext.defaultParallelism
+    return rows if n_portions <= n_cores else rows.repartition(ceil(n_portions / n_cores) * n_cores, *keys)
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], Result], at_once: int = 6) -> list[Result]:
     """Submit independent Spark actions side by side, so that one's idle cores serve the others."""
     with ThreadPoolExecutor(at_once) as pool:
