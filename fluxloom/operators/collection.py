@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from fluxloom.functions.clock import DAY, day_of, days_between, plus_seconds
 from fluxloom.operators.minutes import added_sums, with_means
-from fluxloom.operators.rows import KeySet, join_ranges
+from fluxloom.operators.rows import KeySet, join_ranges, with_hour
+from fluxloom.session import in_portions
 
 FEED_DAYS = 7
 
@@ -70,15 +71,16 @@ def collect_minutes(routed: DataFrame, tiers: DataFrame) -> DataFrame:
     """Each routed request's classified minutes, from the minute sums of `both_tiers`.
 
     Archive files are taken whole by their day, so their readings may run past the archive span and blend
-    with the feed's there.
+    with the feed's there. Large tiers are shuffled once, by sensor and hour, for the join and both aggregates.
     """
     from_feed = F.col("file_day").isNull() & (F.col("ts") >= F.col("feed_from"))
     from_archive = F.col("file_day").between(day_of(F.col("archive_from")), day_of(F.col("archive_to")))
-    per_file_day = tiers.groupBy("sensor_id", "ts", "file_day").agg(*added_sums())
+    by_hour = in_portions(with_hour(tiers), "sensor_id", "_hour")
+    per_file_day = by_hour.groupBy("sensor_id", "_hour", "ts", "file_day").agg(*added_sums())
     return (
         join_ranges(per_file_day, routed, "sensor_id", "range_from", "range_to")
         .where(from_feed | from_archive)
-        .groupBy("request_id", "ts", "sensor_id", "dataset", "run_at")
+        .groupBy("request_id", "ts", "sensor_id", "_hour", "dataset", "run_at")
         .agg(*added_sums())
         .transform(with_means)
         .select("request_id", "ts", "sensor_id", "long_flux", "short_flux", "goes_class", "dataset", "run_at")

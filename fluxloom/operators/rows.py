@@ -70,21 +70,28 @@ class KeySet:
         return salted_join(keyed, self.keys, names, F.struct(*rows.columns), "left_semi").select(rows.columns)
 
 
+def with_hour(rows: DataFrame) -> DataFrame:
+    """Add `_hour`, which `join_ranges` joins on. Rows that are partitioned by their key and it stay where they are."""
+    return rows.withColumn("_hour", F.floor(to_second(F.col("ts")) / HOUR))
+
+
 def join_ranges(rows: DataFrame, ranges: DataFrame, key: str, first: str, last: str) -> DataFrame:
     """Join each row to the closed time ranges of its key that contain its `ts`.
 
     A range is listed under every clock hour that it touches. That turns the range join into an equi-join, and
     spreads a key with many rows or many ranges over its hours.
     """
-    first_hour, last_hour, hour = (F.floor(to_second(F.col(time)) / HOUR) for time in (first, last, "ts"))
+    if "_hour" not in rows.columns:
+        return join_ranges(with_hour(rows), ranges, key, first, last).drop("_hour")
+    first_hour, last_hour = (F.floor(to_second(F.col(time)) / HOUR) for time in (first, last))
     range_hours = (
         ranges.where(F.col(first) <= F.col(last))
         .withColumn("_hour", F.explode(F.sequence(first_hour, last_hour, F.lit(HOURS_PER_DAY))))
         .withColumn("_hour", F.explode(F.sequence("_hour", F.least(F.col("_hour") + (HOURS_PER_DAY - 1), last_hour))))
     )
     # The planner sizes exploded rows as if they were the ranges themselves, so it must not broadcast them.
-    joined = rows.withColumn("_hour", hour).join(range_hours.hint("merge"), [key, "_hour"])
-    return joined.where(F.col("ts").between(F.col(first), F.col(last))).drop("_hour")
+    joined = rows.join(range_hours.hint("merge"), [key, "_hour"])
+    return joined.where(F.col("ts").between(F.col(first), F.col(last)))
 
 
 def newest_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int) -> DataFrame:
