@@ -24,10 +24,13 @@ from pyspark.sql import functions as F
 
 from fluxloom.functions.clock import MINUTE, MINUTES_PER_DAY, from_second
 from fluxloom.models.shapes import N_CHANNELS, SampleShape
-from fluxloom.session import spread
+from fluxloom.session import portion_count, task_count
 
 SEGMENT_MINUTES = MINUTES_PER_DAY
 
+# At most so many consecutive segments go to one task together. A small input has fewer, to fill all cores.
+_SEGMENTS_PER_STRETCH = 8
+
 
 def cut_segments(
     series: DataFrame,
@@ -40,8 +43,9 @@ def cut_segments(
 ) -> DataFrame:
     """Group a `log_series` into segments, with an anchor every `stride` minutes between two numbered seconds.
 
-    A row goes to every segment with an anchor that needs it. Besides the segment's columns, the result has the
-    series' `anchors_from` and `anchors_to`, and `measured` with one entry per row of `values`.
+    A row goes to every segment with an anchor that needs it, but is shuffled only once for a stretch of segments.
+    Besides the segment's columns, the result has the series' `anchors_from` and `anchors_to`, and `measured` with one
+    entry per row of `values`.
     """
     if segment_minutes % stride:
         raise ValueError(f"a stride of {stride} minutes does not divide segments of {segment_minutes}")
@@ -49,17 +53,25 @@ def cut_segments(
     start, end, second = F.col("anchors_from"), F.col("anchors_to"), F.col("second")
     first_needing = F.greatest(F.ceil((second - rows_after * MINUTE - start) / step) * step, F.lit(0))
     last_needing = F.least(second + rows_before * MINUTE, end) - start
+    n_portions = portion_count(series)
+    per_stretch = min(max(n_portions, 1), _SEGMENTS_PER_STRETCH)
+
+    def needing(seconds: int) -> Column:
+        return F.explode(F.sequence(F.floor(first_needing / seconds), F.floor(last_needing / seconds)))
+
     placed = (
         series.withColumns({"anchors_from": anchors_from, "anchors_to": anchors_to})
         .where(first_needing <= last_needing)
-        .withColumn("segment", F.explode(F.sequence(F.floor(first_needing / length), F.floor(last_needing / length))))
+        .withColumn("stretch", needing(per_stretch * length))
+        .repartition(max(task_count(series.sparkSession), n_portions), "sensor_id", "stretch")
+        .withColumn("segment", needing(length))
+        .where(F.floor(F.col("segment") / per_stretch) == F.col("stretch"))
     )
     row = F.struct("second", F.array("log_long", "log_short").alias("values"), "measured")
     first_anchor = start + F.col("segment") * length
     n_anchors = F.least(F.floor((end - first_anchor) / step) + 1, F.lit(segment_minutes // stride))
     return (
-        spread(placed, "sensor_id", "segment")
-        .groupBy("sensor_id", "segment", "anchors_from", "anchors_to")
+        placed.groupBy("sensor_id", "stretch", "segment", "anchors_from", "anchors_to")
         .agg(F.sort_array(F.collect_list(row)).alias("rows"))
         .select(
             "sensor_id",
@@ -76,7 +88,7 @@ def cut_segments(
 def sample_segments(series: DataFrame, shape: SampleShape, segment_minutes: int = SEGMENT_MINUTES) -> DataFrame:
     """The segments that hold all training samples of a model, one sample per anchor."""
     return cut_segments(
-        series,
+        series.withColumn("measured", F.lit(None).cast("double")),
         anchors_from=F.col("first_second") + shape.window * MINUTE,
         anchors_to=F.col("last_second") - shape.rows_after * MINUTE,
         rows_before=shape.window,
