@@ -53,7 +53,7 @@ def import_series_files(spark: SparkSession, tables: str, output: str | None = N
         spark,
         lambda: store_series(rows, accepted, "minutes", output),
         lambda: store_series(rows, accepted, "forecast", output),
-        lambda: report_rows(files.where("NOT is_accepted").drop("is_accepted"), output, "rejected_files"),
+        lambda: report_rows(files.where("NOT is_accepted").drop("is_accepted", "uri"), output, "rejected_files"),
     )
     return rows
 
