@@ -3,14 +3,43 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
+from itertools import chain
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fluxloom.functions.clock import from_second
 from fluxloom.models.shapes import N_CHANNELS, SampleShape
 from fluxloom.operators.segments import each_anchor, values_at
+from fluxloom.sources.folders import absolute_path, is_mounted, staging_folder
+from fluxloom.sources.sinks import write_table
+from fluxloom.sources.tables import empty_table
+from fluxloom.sources.task_files import task_file
+
+# Small row groups keep a reader's batch of these very wide rows to a few megabytes.
+_GROUP_ROWS = 512
+# Neighbouring samples repeat each other's values in order, which zstd finds only if no dictionary hides it.
+_SPARK_STORAGE = {
+    "compression": "zstd",
+    "parquet.enable.dictionary": "false",
+    "parquet.block.row.count.limit": str(_GROUP_ROWS),
+}
+_ARROW_STORAGE = {
+    "compression": "zstd",
+    "use_dictionary": False,
+    "data_page_size": 2**22,
+    "write_statistics": ["sensor_id", "ts"],
+}
+# Arrow writes a list in one piece only if its values cannot be null.
+_VALUES = pa.list_(pa.field("element", pa.float64(), nullable=False))
+_STORED = pa.schema({"sensor_id": pa.int64(), "ts": pa.timestamp("us"), "inputs": _VALUES, "targets": _VALUES})
+_ROWS_READ_AT_ONCE = 64
 
 _DESCRIPTION_SCHEMA = (
     "sensor_id bigint, ts timestamp_ntz, first_input double, last_input double, input_check double,"
@@ -30,6 +59,63 @@ def expand_samples(segments: DataFrame, shape: SampleShape) -> DataFrame:
     )
 
 
+def _as_lists(matrix: np.ndarray) -> pa.ListArray:
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
+    return pa.ListArray.from_arrays(offsets, matrix.ravel(), _VALUES)
+
+
+def _row_groups(shape: SampleShape, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of `expand_samples`, a few hundred at a time."""
+    for batch in batches:
+        starts, counts = batch["first_ts"].to_numpy(), batch["n_anchors"].to_pylist()
+        for sensor_id, first_ts, n_anchors, segment in zip(batch["sensor_id"], starts, counts, batch["values"]):
+            values = segment.values.to_numpy()
+            inputs = sliding_window_view(values, shape.n_inputs)[::N_CHANNELS]
+            targets = sliding_window_view(values[shape.target_positions()[0] :: N_CHANNELS], shape.n_targets)
+            for first in range(0, n_anchors, _GROUP_ROWS):
+                some = np.arange(first, min(first + _GROUP_ROWS, n_anchors))
+                keys = pa.repeat(sensor_id, len(some)), first_ts + some.astype("timedelta64[m]")
+                yield pa.record_batch([*keys, _as_lists(inputs[some]), _as_lists(targets[some])], schema=_STORED)
+
+
+def _write_file(shape: SampleShape, folder: Path, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    groups = _row_groups(shape, batches)
+    if first := next(groups, None):
+        with task_file(folder, "parquet") as file, pq.ParquetWriter(file, _STORED, **_ARROW_STORAGE) as writer:
+            for group in chain([first], groups):
+                writer.write_batch(group)
+    yield from ()
+
+
+def store_samples(segments: DataFrame, shape: SampleShape, path: str) -> DataFrame:
+    """Replace a Parquet table by the rows of `expand_samples`, and return `describe_samples` of what is stored.
+
+    Spark's Parquet writer and reader take a list value by value. So in a mounted folder, every task writes the samples
+    of its segments with Arrow, and another reads that file back.
+    """
+    spark, samples = segments.sparkSession, expand_samples(segments, shape)
+    if not is_mounted(spark, path):
+        return describe_samples(write_table(samples, path, _SPARK_STORAGE))
+    timed = segments.select("sensor_id", from_second(F.col("first_anchor")).alias("first_ts"), "n_anchors", "values")
+    with staging_folder(spark, path) as staging:
+        written = Path(absolute_path(spark, staging))
+        timed.mapInArrow(partial(_write_file, shape, written), "unused int").write.save(format="noop", mode="append")
+        write_table(empty_table(spark, samples.schema), path)
+        table, names = Path(absolute_path(spark, path)), [file.name for file in written.glob("*.parquet")]
+        for name in names:
+            (written / name).rename(table / name)
+    numbers = spark.range(len(names), numPartitions=max(len(names), 1))
+    return numbers.mapInArrow(partial(_describe_files, table, names), _DESCRIPTION_SCHEMA)
+
+
+def _describe_files(table: Path, names: list[str], numbers: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for number in chain.from_iterable(batch["id"].to_pylist() for batch in numbers):
+        with pq.ParquetFile(table / names[number]) as file:
+            for group in range(file.num_row_groups):
+                batches = file.iter_batches(_ROWS_READ_AT_ONCE, [group], use_threads=False)
+                yield from pa.Table.from_batches(list(_describe(batches))).combine_chunks().to_batches()
+
+
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in filter(len, batches):
         columns = {"sensor_id": batch["sensor_id"], "ts": batch["ts"]}

@@ -8,22 +8,16 @@ from pyspark.sql import functions as F
 from fluxloom.models.shapes import BLOCK, N_CHANNELS, ONE_STEP, SampleShape
 from fluxloom.operators import scaling
 from fluxloom.operators.cleaning import log_series
-from fluxloom.operators.samples import describe_samples, expand_samples
+from fluxloom.operators.samples import store_samples
 from fluxloom.operators.segments import sample_segments
 from fluxloom.plans.inputs import read_minutes, read_samples
 from fluxloom.session import checkpoint, scratch_folder
 from fluxloom.sources.model_store import save_scalers
-from fluxloom.sources.sinks import write_table
-
-# Neighbouring samples repeat each other's values in order, which zstd finds only if no dictionary hides it.
-# Small row groups keep a reader's batch of these very wide rows to a few megabytes.
-_SAMPLE_STORAGE = {"compression": "zstd", "parquet.enable.dictionary": "false", "parquet.block.row.count.limit": "512"}
 
 
 def _store_samples(spark: SparkSession, tables: str, output: str | None, shape: SampleShape) -> DataFrame:
     path = f"{output or scratch_folder(spark, 'samples')}/{shape.model_name}_samples"
-    stored = write_table(expand_samples(read_samples(spark, tables, shape), shape), path, _SAMPLE_STORAGE)
-    return describe_samples(stored)
+    return store_samples(read_samples(spark, tables, shape), shape, path)
 
 
 def one_step_samples(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
