@@ -3,20 +3,31 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
-
+from collections.abc import Iterator, Mapping, Sequence
+from functools import partial
+from itertools import groupby
+from operator import itemgetter
+from pathlib import Path
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from fluxloom.functions.clock import day_of
 from fluxloom.functions.text import TIME_FORMAT
 from fluxloom.session import spread, task_count
-from fluxloom.sources.folders import exists, write_json
+from fluxloom.sources.folders import absolute_path, exists, is_mounted, staging_folder, write_json
 from fluxloom.sources.tables import CSV_OPTIONS, read_stored
+from fluxloom.sources.task_files import task_file
 
 log = logging.getLogger("fluxloom")
 
 _FILE_COLUMNS = "path string, modificationTime timestamp_ltz, length bigint, content binary"
+_CSV_WRITING = {**CSV_OPTIONS, "timestampNTZFormat": TIME_FORMAT}
+# What Spark calls the folder of a null key.
+_NULL_KEY = "__HIVE_DEFAULT_PARTITION__"
 
 
 def write_table(rows: DataFrame, path: str, options: Mapping[str, str] | None = None) -> DataFrame:
@@ -62,7 +73,54 @@ def write_by_day(rows: DataFrame, path: str) -> DataFrame:
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Replace a folder of CSV files, each with a header."""
-    rows.write.options(**CSV_OPTIONS, timestampNTZFormat=TIME_FORMAT).csv(path, mode="overwrite")
+    rows.write.options(**_CSV_WRITING).csv(path, mode="overwrite")
+
+
+def _texts_by_key(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, pa.Buffer]]:
+    """Each stretch of lines with one key as one text. The lines are a batch's last column."""
+    for batch in filter(len, batches):
+        *keys, lines = batch.columns
+        ends = sorted({end for key in keys for end in pc.run_end_encode(key).run_ends.to_pylist()})
+        texts = pc.binary_join(pa.ListArray.from_arrays([0, *ends], lines), pa.scalar("", lines.type))
+        for first, text in zip([0, *ends], texts):
+            yield tuple(key[first].as_py() for key in keys), text.as_buffer()
+
+
+def _write_key_files(
+    folder: Path, keys: Sequence[str], header: str, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for values, texts in groupby(_texts_by_key(batches), itemgetter(0)):
+        names = (f"{key}={_NULL_KEY if value is None else value}" for key, value in zip(keys, values))
+        with task_file(folder.joinpath(*names), "csv") as file:
+            file.write(header.encode())
+            file.writelines(text for _, text in texts)
+    yield from ()
+
+
+def write_csv_folders(rows: DataFrame, path: str, keys: Sequence[str]) -> None:
+    """Write partitions that are sorted by `keys` as a CSV file per key, replacing only those keys' folders.
+
+    Without its native library, Hadoop starts three processes for every folder with a file on a mounted disk, which
+    takes longer than writing the rows. So there, the tasks write the lines of a new table with numbers for keys
+    themselves. Spark's writer does the rest: it escapes other keys, and replaces the folders of an existing table.
+    """
+    spark, columns = rows.sparkSession, rows.drop(*keys).columns
+    has_numbers = all(isinstance(rows.schema[key].dataType, IntegralType) for key in keys)
+    if exists(spark, path) or not (has_numbers and is_mounted(spark, path)):
+        rows.write.options(**_CSV_WRITING, partitionOverwriteMode="dynamic").partitionBy(*keys).csv(path, "overwrite")
+        return
+
+    def line_of(cells: Sequence[Column | str]) -> Column:
+        return F.concat(F.to_csv(F.struct(*cells), _CSV_WRITING), F.lit("\n"))
+
+    (header,) = spark.range(1, numPartitions=1).select(line_of(list(map(F.lit, columns)))).first()
+    with staging_folder(spark, path) as staging:
+        folder = Path(absolute_path(spark, staging))
+        folder.mkdir(parents=True)
+        lines = rows.select(*keys, F.coalesce(line_of(columns), F.lit("")).alias("_line"))
+        written = lines.mapInArrow(partial(_write_key_files, folder, keys, header), "unused int")
+        written.write.save(format="noop", mode="append")
+        folder.rename(absolute_path(spark, path))
 
 
 def write_csv_per_key(rows: DataFrame, path: str, keys: Sequence[str], time: str) -> None:
@@ -71,13 +129,8 @@ def write_csv_per_key(rows: DataFrame, path: str, keys: Sequence[str], time: str
     A key's rows of one calendar month always share a file. Longer exports may continue in further files,
     whose names sort in time order, so that no key is too long for a task. `rows` is read twice.
     """
-    (
-        rows.repartitionByRange(task_count(rows.sparkSession), *keys, F.trunc(day_of(F.col(time)), "month"))
-        .sortWithinPartitions(*keys, time)
-        .write.options(**CSV_OPTIONS, timestampNTZFormat=TIME_FORMAT, partitionOverwriteMode="dynamic")
-        .partitionBy(*keys)
-        .csv(path, mode="overwrite")
-    )
+    placed = rows.repartitionByRange(task_count(rows.sparkSession), *keys, F.trunc(day_of(F.col(time)), "month"))
+    write_csv_folders(placed.sortWithinPartitions(*keys, time), path, keys)
 
 
 def empty_csv_per_key(keys: DataFrame, path: str, columns: Sequence[str]) -> None:
