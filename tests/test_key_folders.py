@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+from fluxloom.plans.collection import collect_flux_minutes
 from fluxloom.sources import sinks
 from tests.made_up import at
 from tests.outputs import csv_rows
@@ -39,3 +40,9 @@ def test_a_second_write_replaces_only_its_own_keys(spark, output):
     sinks.write_csv_per_key(rows, output, ["id"], "ts")
     sinks.write_csv_per_key(rows.where("id = 1 AND label = '#1'"), output, ["id"], "ts")
     assert [len(csv_rows(f"{output}/id={key}")) for key in (1, -7, 5)] == [2, len(LABELS), 1]
+
+
+def test_the_files_of_collected_requests_are_written_by_the_tasks(spark, odd_tables, output):
+    n_collected, table = collect_flux_minutes(spark, odd_tables, output).count(), Path(output, "minute_rows.csv")
+    assert sum(len(csv_rows(folder)) for folder in table.iterdir()) == n_collected > 0
+    assert not list(table.rglob("*.crc"))
