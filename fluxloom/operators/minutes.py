@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from fluxloom.functions.clock import MINUTE, floor_to
 from fluxloom.functions.flux import CHANNELS, flare_class, usable
 from fluxloom.operators.rows import KeySet
-from fluxloom.session import in_portions
+from fluxloom.session import in_portions, portion_count
 
 MINUTE_KEY = ("sensor_id", "ts")
 SUM_COLUMNS = ("long_sum", "long_count", "short_sum", "short_count", "n_samples")
@@ -55,9 +55,15 @@ def minute_sums(readings: DataFrame, *keys: str, n_portions: int | None = None)
 
 
 def archive_sums(samples: DataFrame, files: DataFrame, n_portions: int | None = None) -> DataFrame:
-    """The minute sums of each readable file, with its `file_day`. The files are joined to sums, not samples."""
+    """The minute sums of each readable file, with its `file_day`. The files are joined to sums, not samples.
+
+    A list of files of one portion is broadcast. A longer one meets the sums in portions, since the join sorts them.
+    """
     readable = files.where("readable").select("file_id", "file_day")
-    return minute_sums(archive_readings(samples), "file_id", n_portions=n_portions).join(readable, "file_id")
+    sums = minute_sums(archive_readings(samples), "file_id", n_portions=n_portions)
+    if portion_count(files) == 1:
+        return sums.join(F.broadcast(readable), "file_id")
+    return in_portions(sums, "file_id", n_portions=n_portions).join(readable, "file_id")
 
 
 def added_sums() -> list[Column]:
