@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fluxloom.functions.clock import MINUTE, floor_to
+from fluxloom.functions.clock import MINUTE, day_of, floor_to
 from fluxloom.functions.flux import CHANNELS, flare_class, usable
 from fluxloom.operators.rows import KeySet
 from fluxloom.session import in_portions, portion_count
@@ -100,9 +100,13 @@ def both_tiers(samples: DataFrame, files: DataFrame, pairs: DataFrame) -> DataFr
 
 
 def minute_table(tiers: DataFrame) -> DataFrame:
-    """The canonical minute table of `both_tiers`, with how many readings each tier gave."""
+    """The canonical minute table of `both_tiers`, with how many readings each tier gave.
+
+    A portion holds whole days of its sensors, so a summary by hour or day shrinks before it is shuffled.
+    """
     n_archive = F.sum(F.when(F.col("file_id").isNotNull(), F.col("n_samples")).otherwise(0)).alias("n_archive")
-    return combine_minutes(tiers, n_archive).select(
+    whole_days = in_portions(tiers.withColumn("_day", day_of(F.col("ts"))), "sensor_id", "_day")
+    return with_means(whole_days.groupBy("_day", *MINUTE_KEY).agg(*added_sums(), n_archive)).select(
         "sensor_id",
         "ts",
         "long_flux",
