@@ -25,6 +25,8 @@ _PARTS = ("means", "scales", "lowest", "highest", "weights")
 MODELS_SCHEMA = "sensor_id bigint, n_train bigint, edges array<int>, " + ", ".join(f"{p} array<double>" for p in _PARTS)
 
 _SEEDS_AT_ONCE = 128
+# A summary has thousands of numbers, and each is a Python object on its way back to Spark.
+_SEGMENTS_AT_ONCE = 32
 
 # A variance of log flux below this is rounding noise from a constant column.
 _LEAST_VARIANCE = 1e-12
@@ -56,8 +58,11 @@ def fit_sensor_models(
         return {"sums": (columns.T @ columns).ravel(), "lowest": columns.min(0)[1:], "highest": columns.max(0)[1:]}
 
     @F.pandas_udf("sums array<double>, lowest array<double>, highest array<double>")
-    def summarise(segments: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame([summary_of(rows, n) for rows, n in unpack_segments([segments])])
+    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for start in range(0, len(batch), _SEGMENTS_AT_ONCE):
+                some = batch.iloc[start : start + _SEGMENTS_AT_ONCE]
+                yield pd.DataFrame([summary_of(rows, n) for rows, n in unpack_segments([some])])
 
     @F.pandas_udf("means array<double>, scales array<double>, weights array<double>")
     def solve(sums: pd.Series) -> pd.DataFrame:
